@@ -1,0 +1,47 @@
+"""Keyed tables that a stream updates at the cost of the changed rows, not of the whole table."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.sources.shop import Change, Shop
+
+WRITES_PER_COMPACTION = 16
+
+
+@dataclass(frozen=True)
+class Changelog:
+    """A shop table to which new versions of rows are appended; a key's latest version counts.
+
+    Every so often it is rewritten with the latest versions only, which keeps reads cheap.
+    """
+
+    table: str
+    key: tuple[str, ...]
+    schema: str
+
+    def current(self, shop: Shop, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching`` on its columns."""
+        if not shop.has(self.table):
+            return shop.spark.createDataFrame([], self.schema)
+        versions = shop.table(self.table)
+        if matching is not None:
+            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
+        if len(shop.paths(self.table)) > 1:
+            versions = self._latest(versions)
+        return versions.drop("version")
+
+    def upsert(self, shop: Shop, rows: DataFrame) -> Change:
+        """The change that inserts the rows or makes them supersede those with the same key."""
+        versions = rows.withColumn("version", F.lit(shop.version))
+        if shop.has(self.table) and len(shop.paths(self.table)) >= WRITES_PER_COMPACTION:
+            everything = shop.table(self.table).unionByName(versions)
+            return Change(replace={self.table: self._latest(everything)})
+        return Change(append={self.table: versions})
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.columns), "version")
+        return versions.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
