@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -21,6 +22,19 @@ from tillbook.sql import equivalent_sql
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def arrow_table(schema: StructType, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows given as tuples or partial dicts, with money and dates as plain numbers and text."""
 
