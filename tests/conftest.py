@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.odd_shop import odd_tables
 from tests.support import settings, write_tables
 from tillbook.session import build_session
+from tillbook.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +57,21 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def stop_before_every_commit(monkeypatch) -> list[str]:
+    """Make each commit fail once, after its data is written; the list collects those that did."""
+    create_text, stopped = Folder.create_text, []
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if name not in stopped:
+            stopped.append(name)
+            raise InterruptedError("stopped by the test")
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", create_or_stop)
+    return stopped
+
+
 @pytest.fixture
 def shop_dir(tmp_path) -> str:
     return str(tmp_path / "shop")

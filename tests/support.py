@@ -12,11 +12,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType
 
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.shop import Shop
 from tillbook.sql import equivalent_sql
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -35,6 +37,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def run_until_done(run: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job again for as long as the test stops it."""
+    while True:
+        try:
+            return run()
+        except (InterruptedError, StreamingQueryException) as error:
+            if "stopped by the test" not in str(error):
+                raise
+
+
 def arrow_table(schema: StructType, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows given as tuples or partial dicts, with money and dates as plain numbers and text."""
 
@@ -86,6 +98,20 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order((result.select(*columns) if columns else result).collect())
 
 
+def contents(shop: Shop) -> dict[str, list[tuple]]:
+    """The rows of all tables in a shop, read without Spark."""
+
+    def rows(name: str) -> list[tuple]:
+        tables = [pq.read_table(path, partitioning=None) for path in _local(shop.paths(name))]
+        return in_order(row.values() for table in tables for row in table.to_pylist())
+
+    return {name: rows(name) for name in shop.table_names()}
+
+
+def _local(paths: Iterable[str]) -> list[str]:
+    return [path.removeprefix("file:") for path in paths]
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal in any order: floats to nine digits and everything else exactly."""
 

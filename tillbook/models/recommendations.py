@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.predicates import all_present
 from tillbook.operators.baskets import product_pairs
 from tillbook.operators.lines import with_sale
-from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.ordered import with_positions
 from tillbook.session import checkpoint
 
 # The model: each product's strongest companions, among those seen with it more than once.
@@ -83,7 +83,7 @@ def _companions(purchases: DataFrame) -> DataFrame:
 def _popular(owned: DataFrame, k: int) -> DataFrame:
     """For each customer, just enough of the most bought products that ``k`` of them are new."""
     buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("falling"))
-    ranking = OrderedGroups.of(buyers, [], ["falling", "product_id"]).row_number("rank").rows
+    ranking = with_positions(buyers, "rank", ["falling", "product_id"])
     last_in_block = F.least(F.col("block") + _RANKS_PER_BLOCK - 1, "depth")
     return (
         owned.groupBy("customer_id")

@@ -34,10 +34,10 @@ def segment_customers(sale_items: DataFrame, sale_headers: DataFrame, k: int) ->
     unscaled = buyers.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(unscaled)
     points = scaler.transform(unscaled)
-    model = min(
-        (KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(STARTS)),
-        key=lambda fitted: fitted.summary.trainingCost,
-    )
+    # The row solver also copes with fewer distinct buyers than segments.
+    k_means = KMeans(k=k, maxIter=50, tol=0.01, solver="row")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(STARTS))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

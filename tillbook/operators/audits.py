@@ -157,8 +157,9 @@ def repeated_sales(sale_headers: DataFrame, sale_items: DataFrame) -> DataFrame:
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "line")) for half in (0, 1)))
     sales = checkpoint(
         sale_items.join(suspects, "sale_id")
+        .hint("rebalance")
         .groupBy("sale_id", "visit", line.alias("line"))
-        .agg(F.count("*").alias("n_lines"), F.sum(line_amount()).alias("amount"))
+        .agg(F.count("*").alias("n_lines"), total(line_amount()).alias("amount"))
         .groupBy("sale_id", "visit")
         .agg(
             fingerprint.alias("lines"),

@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField
 from tillbook.functions.parsing import parse, parse_member
 from tillbook.functions.predicates import all_present
 from tillbook.operators.joins import attach
+from tillbook.session import checkpoint
 
 VIOLATIONS = "violations"
 
@@ -101,14 +102,19 @@ def check_unique(
     if VIOLATIONS in rows.columns:
         claims = claims.where(F.size(VIOLATIONS) == 0)
 
-    def first_per_key(candidates: DataFrame, is_new: bool, name: str) -> DataFrame:
-        holder = F.struct(F.lit(is_new).alias("is_new"), order_by, *show)
-        return candidates.groupBy(*key).agg(F.min(holder).alias(name))
-
-    earliest = first_per_key(claims, True, "earliest")
-    contested = attach(existing, earliest.select(*key), key, "left_semi")
-    holders = earliest.join(first_per_key(contested, False, "stored"), list(key), "left").select(
-        *key, F.coalesce("stored", "earliest").alias("holder")
+    def first_per_key(candidates: DataFrame, is_new: bool) -> DataFrame:
+        holder = F.struct(
+            F.lit(is_new).alias("is_new"),
+            F.min(order_by).alias(order_by),
+            *(F.min_by(name, order_by).alias(name) for name in show),
+        )
+        return candidates.groupBy(*key).agg(holder.alias("new" if is_new else "stored"))
+
+    earliest = checkpoint(first_per_key(claims, is_new=True))
+    # The existing table is only filtered, which takes no shuffle of it when the new keys are few.
+    contested = existing.join(earliest, list(key), "left_semi").hint("rebalance")
+    holders = earliest.join(first_per_key(contested, is_new=False), list(key), "left").select(
+        *key, F.coalesce("stored", "new").alias("holder")
     )
     taken = ~F.col("holder.is_new") | (F.col("holder")[order_by] < F.col(order_by))
     return _flag(attach(rows, holders, key, "left"), Rule.UNIQUE, {",".join(key): taken})

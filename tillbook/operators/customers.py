@@ -86,7 +86,7 @@ def cohort_retention(sale_items: DataFrame, sale_headers: DataFrame) -> DataFram
     active_months = (
         valued_sales(sale_items, sale_headers.where(all_present("customer_id", "sale_date")))
         .groupBy("customer_id", month_of("sale_date").alias("month"))
-        .agg(F.sum("amount").alias("revenue"))
+        .agg(total_or_zero("amount").alias("revenue"))
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     )
     months_since = month_index("month") - month_index("cohort")
@@ -105,10 +105,6 @@ def same_person(customers: DataFrame) -> DataFrame:
 
     Records are linked if they have the same sex and birth date and names that differ by at most
     one character once case, accents and white space are ignored. Links chain.
-
-    Names are never compared in pairs, which a placeholder birth date would make quadratic. Each
-    distinct spelling emits the patterns made by putting a wildcard over or between its characters;
-    spellings share a pattern exactly if they are one edit apart.
     """
     spelling = ["sex", "birth_date", "name"]
     records = checkpoint(
@@ -118,21 +114,7 @@ def same_person(customers: DataFrame) -> DataFrame:
         .select("id", *spelling)
     )
     spellings = checkpoint(records.groupBy(spelling).agg(F.min("id").alias("node")))
-
-    # A space serves as the wildcard, since the names have none left.
-    patterns = (
-        spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("name"))))
-        .withColumn("covers", F.explode(F.array(F.lit(0), F.lit(1))))
-        .where(F.col("at") + F.col("covers") <= F.length("name"))
-        .withColumn("pattern", F.overlay("name", F.lit(" "), F.col("at") + 1, "covers"))
-    )
-    # The spellings of one pattern differ in one character, so the alphabet bounds each list.
-    links = (
-        patterns.groupBy("sex", "birth_date", "pattern")
-        .agg(F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
-    )
+    links = _one_edit_apart(_sharing_a_half(spellings))
     people = spellings.join(connected_components(links), "node", "left").select(
         *spelling, F.coalesce("component", "node").alias("person_id")
     )
@@ -161,3 +143,38 @@ def merge_duplicates(
         )
     )
     return attach(records, people, "person_id").select("customer_id", *people.columns)
+
+
+def _sharing_a_half(spellings: DataFrame) -> DataFrame:
+    """Set aside the spellings that cannot be one edit from any other, which is most of them.
+
+    One edit leaves the first or the last half of the shorter name intact. A spelling may be the
+    shorter or the longer of a pair, so it offers its halves for both lengths.
+    """
+    halves = [
+        F.xxhash64("sex", "birth_date", shorter, F.lit(end.__name__), end("name", F.floor(shorter / 2)))
+        for shorter in (F.length("name"), F.length("name") - 1)
+        for end in (F.left, F.right)
+    ]
+    offered = spellings.select("node", F.explode(F.array(*halves)).alias("half"))
+    shared = offered.groupBy("half").count().where(F.col("count") > 1)
+    return spellings.join(attach(offered, shared, "half"), "node", "left_semi")
+
+
+def _one_edit_apart(spellings: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the spellings which differ by one character.
+
+    Names are never compared in pairs, which a placeholder birth date would make quadratic. Each
+    emits the patterns made by putting a wildcard over or between its characters, and two share a
+    pattern exactly if they are one edit apart. A space serves as the wildcard; names have none left.
+    """
+    # The spellings of one pattern differ in one character, so the alphabet bounds each window.
+    same_pattern = Window.partitionBy("pattern", "birth_date", "sex")
+    return (
+        spellings.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("name"))))
+        .withColumn("covers", F.explode(F.array(F.lit(0), F.lit(1))))
+        .where(F.col("at") + F.col("covers") <= F.length("name"))
+        .withColumn("pattern", F.overlay("name", F.lit(" "), F.col("at") + 1, "covers"))
+        .select(F.min("node").over(same_pattern).alias("a"), F.col("node").alias("b"))
+        .where(F.col("a") != F.col("b"))
+    )

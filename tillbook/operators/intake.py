@@ -2,7 +2,8 @@
 
 The loading and registering functions return one *verdict* per distinct request: its ``seq``, the
 columns of the target table, ``reason`` (null if it is accepted) and ``raw``, the request as it
-came. The table's columns are meaningful only on accepted rows.
+came. The table's columns are meaningful only on accepted rows. Verdicts are computed once, so
+they can be split and written several ways at little cost.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tillbook.functions.text import strip
 from tillbook.operators import constraints
 from tillbook.operators.constraints import Rule, violates
 from tillbook.operators.ordered import assign_ids
+from tillbook.session import checkpoint
 from tillbook.sources.schemas import (
     DEFAULT_PRODUCT_TYPE,
     ENUMS,
@@ -31,8 +33,8 @@ CATALOGUE_ROLES = ("gerente", "CEO")
 
 
 def without_copies(requests: DataFrame) -> DataFrame:
-    """Keep one row of each request, however often it was delivered."""
-    return requests.dropDuplicates(["seq"])
+    """Keep one row of each request. Repeated deliveries are equal in all columns."""
+    return requests.distinct()
 
 
 def is_omitted(column: str) -> Column:
@@ -129,7 +131,7 @@ def register_sale_items(
     parents = {"sale_id": sale_headers, "product_id": products}
     # Requests for one key share both references, so those can be checked after uniqueness.
     checked = (
-        _distinct_with_raw(requests)
+        without_copies(requests)
         .transform(constraints.check_not_null, SALE_ITEM_KEY)
         .transform(constraints.check_not_negative, ["quantity", "unit_price"])
         .transform(constraints.check_unique, sale_items, SALE_ITEM_KEY, "seq")
@@ -143,7 +145,8 @@ def register_sale_items(
         .when(~F.col("holder.is_new"), "already_stored")
         .when(violates(Rule.UNIQUE), "duplicate")
     )
-    return checked.select(*SCHEMAS["sale_items"].names, reason.alias("reason"), "raw")
+    verdicts = checkpoint(checked.select(*requests.columns, reason.alias("reason")))
+    return verdicts.withColumn("raw", F.struct(*requests.columns))
 
 
 def _distinct_with_raw(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from tillbook.session import checkpoint
 SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_POSITION_BITS = 33
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -31,12 +35,14 @@ class OrderedGroups:
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
+    one_slice_per_task: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice the rows. With no ``by`` columns, the whole table is one group."""
-        sliced = in_slices(rows, [*by, *order], **({} if by else {_WHOLE_TABLE: F.lit(True)}))
-        return cls(sliced, tuple(by) or (_WHOLE_TABLE,), tuple(order))
+        if not by:
+            rows, by = rows.withColumn(_WHOLE_TABLE, F.lit(True)), [_WHOLE_TABLE]
+        return cls(in_slices(rows, [*by, *order]), tuple(by), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -109,8 +115,15 @@ class OrderedGroups:
         # Only the first and last group of a slice reach into other slices, so there are at most
         # two carries per slice however many rows and groups there are.
         same_run = [F.col(key).eqNullSafe(F.col(f"_for_{key}")) for key in keys]
-        joined = self.sliced.join(F.broadcast(carries), same_run, "left")
-        return replace(self, sliced=joined.withColumn(name, result).drop(*carries.columns))
+        joined = self._by_slice().join(F.broadcast(carries), same_run, "left")
+        added = joined.withColumn(name, result).drop(*carries.columns)
+        return replace(self, sliced=added, one_slice_per_task=True)
+
+    def _by_slice(self) -> DataFrame:
+        """Hand each slice to one task, where hashing would give some tasks several and others none."""
+        if self.one_slice_per_task:
+            return self.sliced
+        return self.sliced.repartitionById(max(self.sliced.rdd.getNumPartitions(), 1), SLICE)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
@@ -119,21 +132,33 @@ class OrderedGroups:
         return Window.partitionBy(*self.by).orderBy(SLICE)
 
 
-def in_slices(rows: DataFrame, order: Sequence[str], **extra: Column) -> DataFrame:
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range-partition the rows and number the partitions in order, in the column ``SLICE``.
 
     Range bounds come from a sample, so the result is checkpointed: every later use must see the
     same slices.
     """
-    partitioned = rows.repartitionByRange(*order)
-    return checkpoint(partitioned.withColumns({SLICE: F.spark_partition_id(), **extra}))
+    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def with_positions(rows: DataFrame, name: str, order: Sequence[str], first: int = 1) -> DataFrame:
+    """Number all rows consecutively in an ``order`` that is unique.
+
+    Each slice numbers its own rows, and only the slices' sizes are collected to offset them. The
+    result rests on a checkpoint and is cheap to use several times.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_slice = F.monotonically_increasing_id() % 2**_POSITION_BITS
+    sliced = checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), name: in_slice}))
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
+    return sliced.withColumn(name, F.col(name) + F.lit(list(starts))[F.col(SLICE)]).drop(SLICE)
 
 
 def assign_ids(new_rows: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Give new rows consecutive ids that follow the largest existing ``id``, or start at 1."""
-    last_id = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = OrderedGroups.of(new_rows, [], order_by).row_number("id").rows
-    return numbered.withColumn("id", F.col("id") + last_id)
+    last_id = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    return with_positions(new_rows, "id", order_by, first=last_id + 1)
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int) -> DataFrame:

@@ -19,7 +19,7 @@ from tillbook.operators.joins import attach
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.session import checkpoint
 
-SMALL_GROUP = 32
+SMALL_GROUP = 256
 
 Requirement = Callable[[Column, Column], Column]
 

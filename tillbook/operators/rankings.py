@@ -58,13 +58,11 @@ def worst_product_by_units(sale_items: DataFrame, k: int = 1) -> DataFrame:
 
 def best_and_worst_by_units(sale_items: DataFrame, k: int) -> DataFrame:
     """Both ends of the ranking by units, ``k`` places each."""
-
-    def placed(side: str, products: DataFrame, direction) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(direction("units"), "product_id"))
-        return products.select(F.lit(side).alias("side"), place.alias("place"), "*")
-
-    best = placed("best", best_product_by_units(sale_items, k), F.desc)
-    return best.unionByName(placed("worst", worst_product_by_units(sale_items, k), F.asc))
+    best = best_product_by_units(sale_items, k).withColumn("side", F.lit("best"))
+    worst = worst_product_by_units(sale_items, k).withColumn("side", F.lit("worst"))
+    best_first = F.when(F.col("side") == "best", F.col("units")).desc()
+    place = F.row_number().over(Window.partitionBy("side").orderBy(best_first, "units", "product_id"))
+    return best.union(worst).select("side", place.alias("place"), "product_id", "units")
 
 
 def sales_statistics(

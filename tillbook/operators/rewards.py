@@ -22,6 +22,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.money import AMOUNT, or_zero, scaled, total_or_zero
 from tillbook.operators.lines import valued_sales
 from tillbook.operators.ordered import OrderedGroups
+from tillbook.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -122,7 +123,8 @@ def monthly_reward_cost(
     lines: DataFrame, bonus: RewardRule = BONUS, cashback: RewardRule = CASHBACK
 ) -> DataFrame:
     """What the rules cost per month of sale when replayed from nothing, and who newly qualifies."""
-    lines = lines.withColumn("month", month_of("sale_date"))
+    month = month_of("sale_date").alias("month")
+    lines = checkpoint(lines.select("seq", bonus.party, cashback.party, "amount", month))
     bonuses = (
         _rewarded_lines(lines, bonus, keep=["month"])
         .rows.groupBy(bonus.party)

@@ -143,7 +143,8 @@ def _settle_openings(sliced: DataFrame) -> dict[Run, int]:
 
 
 def _try_openings(sliced: DataFrame, openings: Mapping[Run, int]) -> dict[Run, _Trial]:
-    runs = sliced.sparkSession.createDataFrame(list(openings), f"product_id bigint, {SLICE} int")
+    products, slices = zip(*openings)
+    runs = sliced.sparkSession.createDataFrame(pa.table({"product_id": products, SLICE: slices}))
     missing = F.when(~F.col("granted"), F.col("quantity") - F.col("stock_before"))
     results = (
         _walk(sliced.join(F.broadcast(runs), runs.columns, "left_semi"), openings)

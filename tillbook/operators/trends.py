@@ -6,12 +6,14 @@ calendar bounds their size, not the number of sales.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
 from tillbook.functions.dates import month_index, month_of
-from tillbook.functions.money import AMOUNT, line_amount, total_or_zero
+from tillbook.functions.money import AMOUNT, line_amount, total, total_or_zero
 from tillbook.functions.predicates import all_present
 from tillbook.operators.lines import with_sale
 
@@ -49,41 +51,63 @@ def revenue_rollup(
 ) -> DataFrame:
     """Units, revenue, sales and buyers by year, month and product type, with all subtotals.
 
-    A sale lies in one month but may span types. Counting it under its first type only makes the
-    number of sales add up in the subtotals, which leaves customers as the one distinct count.
+    Distinct counts do not add up, and rolling them up directly would shuffle every row once per
+    level. Instead a sale or customer is counted only at its first appearance in each subtotal, so
+    that plain sums over the finest groups give every level.
     """
-    first_type = F.min("type").over(Window.partitionBy("sale_id"))
+
+    def is_first(*within: str, order: Sequence[str]) -> Column:
+        return F.row_number().over(Window.partitionBy(*within).orderBy(*order)) == 1
+
+    def is_new(*period: str) -> Column:
+        history = Window.partitionBy("customer_id").orderBy(*levels)
+        return ~F.struct(*period).eqNullSafe(F.lag(F.struct(*period)).over(history))
+
+    levels = ("year", "month", "type")
     per_customer = (
         _sales_by_type(sale_items, sale_headers, products)
-        .withColumn("is_first_type", F.col("type") == first_type)
-        .groupBy(
-            F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
-            "type", "customer_id",
-        )
+        .withColumn("opens_sale", is_first("sale_id", order=["type"]))
+        .withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+        .groupBy("customer_id", *levels)
         .agg(
             F.sum("units").alias("units"),
-            F.sum("revenue").alias("revenue"),
-            F.count("*").alias("sales_of_type"),
-            F.count_if("is_first_type").alias("sales_counted_once"),
+            total("revenue").alias("revenue"),
+            F.count("*").alias("sales"),
+            F.count_if("opens_sale").alias("sales_opened"),
         )
     )
-    level = (
-        F.when(F.grouping("year") == 1, "all")
-        .when(F.grouping("month") == 1, "year")
-        .when(F.grouping("type") == 1, "month")
-        .otherwise("type")
+    firsts = {"all": is_new("customer_id"), "year": is_new("year"), "month": is_new("year", "month")}
+    finest = (
+        per_customer.withColumns({f"new_in_{level}": first for level, first in firsts.items()})
+        .groupBy(*levels)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("units", "revenue", "sales", "sales_opened")),
+            *(
+                F.count(F.when(F.col(f"new_in_{level}"), F.col("customer_id"))).alias(f"new_in_{level}")
+                for level in firsts
+            ),
+            F.count("customer_id").alias("new_in_type"),
+        )
     )
-    n_sales = F.when(level == "type", F.sum("sales_of_type")).otherwise(F.sum("sales_counted_once"))
+
+    def by_level(choose: Callable[[str], Column]) -> Column:
+        return (
+            F.when(F.grouping("year") == 1, choose("all"))
+            .when(F.grouping("month") == 1, choose("year"))
+            .when(F.grouping("type") == 1, choose("month"))
+            .otherwise(choose("type"))
+        )
+
     return (
-        per_customer.rollup("year", "month", "type")
+        finest.rollup(*levels)
         .agg(
-            level.alias("level"),
+            by_level(F.lit).alias("level"),
             sum_or_zero("units").alias("units"),
             total_or_zero("revenue").alias("revenue"),
-            n_sales.alias("n_sales"),
-            F.count_distinct("customer_id").alias("n_customers"),
+            by_level(lambda level: F.sum("sales" if level == "type" else "sales_opened")).alias("n_sales"),
+            by_level(lambda level: F.sum(f"new_in_{level}")).alias("n_customers"),
         )
-        .select("level", "year", "month", "type", "units", "revenue", "n_sales", "n_customers")
+        .select("level", *levels, "units", "revenue", "n_sales", "n_customers")
     )
 
 
@@ -98,10 +122,10 @@ def daily_revenue_trend(
     """
     visits = (
         _sales_by_type(sale_items, sale_headers.where(all_present("sale_date")), products)
-        .groupBy("type", "customer_id", F.unix_date("sale_date").alias("day"))
+        .groupBy("customer_id", "type", F.unix_date("sale_date").alias("day"))
         .agg(total_or_zero("revenue").alias("revenue"))
     )
-    next_visit = F.lead("day").over(Window.partitionBy("type", "customer_id").orderBy("day"))
+    next_visit = F.lead("day").over(Window.partitionBy("customer_id", "type").orderBy("day"))
     known_buyer = F.col("customer_id").isNotNull().cast("int")
     arrival = F.struct("day", "revenue", known_buyer.alias("buyers"))
     departure = F.struct(
@@ -111,7 +135,7 @@ def daily_revenue_trend(
         visits.withColumn("until", F.least(next_visit, F.col("day") + LONG_TREND_DAYS))
         .select("type", F.inline(F.array(arrival, departure)))
         .groupBy("type", "day")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("buyers").alias("buyers"))
+        .agg(total("revenue").alias("revenue"), F.sum("buyers").alias("buyers"))
     )
     by_day = Window.partitionBy("type").orderBy("day")
 
@@ -159,6 +183,6 @@ def _sales_by_type(
     parts = (
         sale_items.join(types, "product_id")
         .groupBy("sale_id", "type")
-        .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), total(line_amount()).alias("revenue"))
     )
     return with_sale(parts, sale_headers)

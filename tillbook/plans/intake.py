@@ -61,7 +61,6 @@ class Intake:
 
     def record(self, verdicts: DataFrame, batch: int) -> Change:
         """Split verdicts into the rows for the table, the quarantine and the receipts."""
-        verdicts = checkpoint(verdicts)
         accepted = F.col("reason").isNull()
         return Change(
             append={

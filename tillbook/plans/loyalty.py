@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import loyalty
 from tillbook.plans.intake import unseen
-from tillbook.session import checkpoint
+from tillbook.session import checkpoint, empty_table
 from tillbook.sources.shop import Change, Shop
 from tillbook.sources.tables import SALES, read_table, read_tables
 
@@ -58,11 +58,13 @@ def edit_balances(shop: Shop, edits: DataFrame) -> Change:
     fresh = unseen(shop, edits, EDIT_LOG)
     if fresh is None:
         return Change()
-    net = loyalty.net_edits(fresh)
-    if shop.has(EDIT_LOG):
-        applied = latest_edits(shop).withColumnRenamed("last_seq", "applied_seq")
-        is_newer = F.col("applied_seq").isNull() | (F.col("last_seq") > F.col("applied_seq"))
-        net = net.join(applied, "customer_id", "left").where(F.col("redeemed") | is_newer)
+    applied = latest_edits(shop).withColumnRenamed("last_seq", "applied_seq")
+    is_newer = F.col("applied_seq").isNull() | (F.col("last_seq") > F.col("applied_seq"))
+    net = (
+        loyalty.net_edits(fresh)
+        .join(applied, "customer_id", "left")
+        .where(F.col("redeemed") | is_newer)
+    )
     members = loyalty.purge_zero_cashback(shop.table("special_customers"), net)
     return Change(
         replace={"special_customers": members},
@@ -72,6 +74,8 @@ def edit_balances(shop: Shop, edits: DataFrame) -> Change:
 
 def latest_edits(shop: Shop) -> DataFrame:
     """(customer_id, last_seq): each customer's newest edit that the shop has applied."""
+    if not shop.has(EDIT_LOG):
+        return empty_table(shop.spark, "customer_id bigint, last_seq bigint")
     return shop.table(EDIT_LOG).groupBy("customer_id").agg(F.max("seq").alias("last_seq"))
 
 

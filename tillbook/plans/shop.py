@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.intake import load_table
 from tillbook.plans import intake, loyalty, rankings, rewards, stock, totals
-from tillbook.session import new_folder
+from tillbook.session import empty_table, new_folder
 from tillbook.sources.schemas import STORED_TABLES
 from tillbook.sources.shop import Change, Shop
 from tillbook.sources.tables import read_table
@@ -43,7 +43,7 @@ def rebuild_shop_tables(
     import_rows = read_table(spark, data_dir, "import_rows")
     change = Change()
     for name, schema in STORED_TABLES.items():
-        empty = spark.createDataFrame([], schema)
+        empty = empty_table(spark, schema)
         if name in intake.IMPORTS:
             change |= intake.IMPORTS[name].record(load_table(import_rows, name, empty), batch=1)
         else:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.session import new_folder
+from tillbook.session import empty_table, new_folder
 from tillbook.sources.files import Folder
 from tillbook.sources.schemas import STORED_TABLES
 
@@ -73,7 +73,7 @@ class Shop:
         if not shop.version:
             source = Folder(spark, data_dir).path
             shop._state["tables"] = {
-                name: {"schema": schema.jsonValue(), "source": f"{source}/{name}.parquet"}
+                name: _new_entry(schema) | {"source": f"{source}/{name}.parquet"}
                 for name, schema in STORED_TABLES.items()
             }
         return shop
@@ -98,7 +98,7 @@ class Shop:
     def paths(self, name: str) -> list[str]:
         """The Parquet paths that make up a table, for tools that read it directly."""
         entry = self._state["tables"][name]
-        written = [f"{self.path}/{folder}" for folder in entry.get("folders", [])]
+        written = [f"{self.path}/{folder}" for folder in entry["folders"]]
         return [entry["source"], *written] if "source" in entry else written
 
     def table(self, name: str) -> DataFrame:
@@ -106,9 +106,9 @@ class Shop:
         entry = self._state["tables"][name]
         schema = StructType.fromJson(entry["schema"])
         if not self.paths(name):
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema)
-        if "partition_by" in entry:
+        if entry["partition_by"]:
             reader = reader.option("basePath", f"{self.path}/{name}")
         return reader.parquet(*self.paths(name)).select(*schema.names)
 
@@ -125,16 +125,26 @@ class Shop:
         """Commit a change that supersedes every table and mark the shop had."""
         self._commit(change, _blank_state(self.generation + 1))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in many small files."""
+        column = self._state["tables"][name]["partition_by"]
+        rows = self.table(name).hint("rebalance", *filter(None, [column]))
+        self.commit(Change(replace={name: rows}, partition_by={name: column}))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded versions and stopped jobs, to delete once no job is running."""
+        in_use = {path for name in self.table_names() for path in self.paths(name)}
+        found = self._folder.find(f"*/{_WRITE_ID}=*") + self._folder.find(f"*/*=*/{_WRITE_ID}=*")
+        return sorted({f"{self.path}/{folder}" for folder in found} - in_use)
+
     def _commit(self, change: Change, base: dict) -> None:
         kept = {name: entry for name, entry in base["tables"].items() if name not in change.replace}
+        writes = {}
         with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(
-                    inheritable_thread_target(self.spark)(self._write),
-                    name, rows, kept.get(name) or _new_entry(rows, change.partition_by.get(name)),
-                )
-                for name, rows in {**change.append, **change.replace}.items()
-            }
+            for name, rows in {**change.append, **change.replace}.items():
+                entry = kept.get(name) or _new_entry(rows.schema, change.partition_by.get(name))
+                write = inheritable_thread_target(self.spark)(self._write)
+                writes[name] = pool.submit(write, name, rows, entry)
         state = {
             "generation": base["generation"],
             "marks": {**base["marks"], **change.marks},
@@ -149,16 +159,15 @@ class Shop:
     def _write(self, name: str, rows: DataFrame, entry: dict) -> dict:
         """Write rows into new folders of a table and return its entry with those added."""
         write_id = uuid.uuid4().hex
-        partitions = [entry["partition_by"]] if "partition_by" in entry else []
-        (
-            rows.to(StructType.fromJson(entry["schema"]).toNullable())
-            .withColumn(_WRITE_ID, F.lit(write_id))
-            .write.partitionBy(*partitions, _WRITE_ID)
-            .parquet(f"{self.path}/{name}", mode="append")
-        )
-        pattern = "/".join([name, *(f"{column}=*" for column in partitions)])
-        written = self._folder.find(f"{pattern}/{_WRITE_ID}={write_id}")
-        return {**entry, "folders": entry.get("folders", []) + written}
+        rows = rows.to(StructType.fromJson(entry["schema"]))
+        if column := entry["partition_by"]:
+            writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
+            writer.partitionBy(column, _WRITE_ID).parquet(f"{self.path}/{name}")
+            written = self._folder.find(f"{name}/{column}=*/{_WRITE_ID}={write_id}")
+        else:
+            written = [f"{name}/{_WRITE_ID}={write_id}"]
+            rows.write.parquet(f"{self.path}/{written[0]}")
+        return {**entry, "folders": entry["folders"] + written}
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one of any number."""
@@ -179,6 +188,5 @@ def _blank_state(generation: int = 0) -> dict:
     return {"generation": generation, "marks": {}, "tables": {}}
 
 
-def _new_entry(rows: DataFrame, partition_by: str | None) -> dict:
-    entry = {"schema": rows.schema.jsonValue()}
-    return {**entry, "partition_by": partition_by} if partition_by else entry
+def _new_entry(schema: StructType, partition_by: str | None = None) -> dict:
+    return {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by, "folders": []}

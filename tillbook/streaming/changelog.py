@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import empty_table
 from tillbook.sources.shop import Change, Shop
 
 WRITES_PER_COMPACTION = 16
@@ -26,7 +27,7 @@ class Changelog:
     def current(self, shop: Shop, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` on its columns."""
         if not shop.has(self.table):
-            return shop.spark.createDataFrame([], self.schema)
+            return empty_table(shop.spark, self.schema)
         versions = shop.table(self.table)
         if matching is not None:
             versions = versions.join(matching.distinct(), matching.columns, "left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.joins import attach
 from tillbook.plans.intake import ITEM_INTAKE, SALE_INTAKE, Intake
 from tillbook.plans.loyalty import edit_balances, latest_edits
+from tillbook.session import empty_table
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import read_stream
 from tillbook.streaming.sink import apply_stream
@@ -63,4 +64,6 @@ def stream_cashback_updates(
 def _accepted(shop: Shop, intake: Intake, data_dir: str, files_per_batch: int | None) -> DataFrame:
     requests = read_stream(shop.spark, data_dir, intake.feed, files_per_batch)
     register_continuously(shop, intake, requests).awaitTermination()
+    if not shop.has(intake.receipts):
+        shop.commit(intake.change(shop, empty_table(shop.spark, requests.schema)))
     return shop.table(intake.receipts).where(F.col("reason").isNull()).drop("reason", "batch")

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.predicates import all_present
 from tillbook.operators import stock
+from tillbook.operators.intake import without_copies
+from tillbook.plans.intake import unseen
 from tillbook.session import checkpoint
 from tillbook.sources.shop import Change, Shop
 from tillbook.sources.tables import read_stream
 from tillbook.streaming.changelog import Changelog
 from tillbook.streaming.sink import apply_stream
 
+REQUESTS_SEEN = "streamed_stock_requests"
 LEVELS = Changelog(
     "streamed_stock_levels",
     ("id",),
@@ -38,25 +40,22 @@ def keep_stock_current(shop: Shop, requests: DataFrame, every: str | None = None
     """Serve each request once, however often it is delivered, and keep the levels written."""
 
     def change_for(batch: DataFrame) -> Change:
-        touched = batch.select(F.col("product_id").alias("id")).distinct()
+        fresh = unseen(shop, without_copies(batch), REQUESTS_SEEN)
+        if fresh is None:
+            return Change()
+        touched = fresh.select(F.col("product_id").alias("id")).distinct()
         before = checkpoint(stock_levels(shop, touched))
-        moved = stock.stock_movements(stock.serve_requests(before, batch))
-        after = before.alias("before").join(moved.alias("moved"), "id").select(
+        moved = stock.stock_movements(stock.serve_requests(before, fresh))
+        after = before.join(moved, "id").select(
             "id",
-            F.col("moved.stock_left").alias("stock"),
-            (F.col("before.units_refused") + F.col("moved.units_refused")).alias("units_refused"),
-            F.coalesce("before.first_refused_seq", "moved.first_refused_seq").alias(
-                "first_refused_seq"
-            ),
+            moved.stock_left.alias("stock"),
+            (before.units_refused + moved.units_refused).alias("units_refused"),
+            F.coalesce(before.first_refused_seq, moved.first_refused_seq).alias("first_refused_seq"),
         )
-        return LEVELS.upsert(shop, after)
+        return LEVELS.upsert(shop, after) | Change(append={REQUESTS_SEEN: fresh.select("seq")})
 
-    first_deliveries = (
-        requests.where(all_present("product_id", "quantity"))
-        .select("seq", "product_id", "quantity")
-        .dropDuplicates(["seq"])
-    )
-    return apply_stream(shop, "stock_levels", first_deliveries, change_for, every)
+    wanted = requests.select("seq", "product_id", "quantity")
+    return apply_stream(shop, "stock_levels", wanted, change_for, every)
 
 
 def stream_stock_levels(
