@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.predicates import all_present
 from tillbook.operators.graphs import connected_components, page_rank
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, lookup_side
 from tillbook.operators.lines import with_sale
 from tillbook.operators.overlap import overlapping_pairs
 from tillbook.session import checkpoint
@@ -91,7 +91,8 @@ def similar_products(
         )
 
     purchases = with_sale(sale_items, sale_headers.where(all_present("customer_id")))
-    return overlapping_pairs(_memberships(purchases, "customer_id"), required, min_buyers).select(
+    buyers = checkpoint(_memberships(purchases, "customer_id"))
+    return overlapping_pairs(buyers, required, min_buyers).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         F.col("shared").alias("n_shared"),
@@ -106,16 +107,16 @@ def frequent_sets(
 
     Sets grow by one product per pass. A *tail* row says that ``n`` baskets hold the set ``prefix``
     followed by the products ``rest``; equal tails are merged, and only frequent sets keep theirs.
-    No array outgrows the number of frequent products, which is at most the mean basket size
+    No array outgrows the number of frequent products, which is at most the mean lines per sale
     divided by ``min_share`` at any scale.
     """
     baskets = _memberships(sale_items, "sale_id")
     needed = max(min_baskets, math.ceil(baskets.select("group").distinct().count() * min_share))
-    frequent_products = baskets.groupBy("item").count().where(F.col("count") >= needed)
+    frequent_products = lookup_side(baskets.groupBy("item").count().where(F.col("count") >= needed))
     tails = (
-        attach(baskets, frequent_products, "item", "left_semi")
+        baskets.join(frequent_products, "item", "left_semi")
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(F.sort_array(F.collect_set("item")).alias("rest"))
         .select(F.array().cast("array<bigint>").alias("prefix"), "rest", F.lit(1).alias("n"))
     )
     found: list[DataFrame] = []
@@ -155,8 +156,7 @@ def _extend_prefixes(tails: DataFrame) -> DataFrame:
 
 
 def _memberships(lines: DataFrame, group: str) -> DataFrame:
-    pairs = lines.select(F.col(group).alias("group"), F.col("product_id").alias("item"))
-    return checkpoint(pairs.distinct())
+    return lines.select(F.col(group).alias("group"), F.col("product_id").alias("item"))
 
 
 def _share_of(count: Column, share: Fraction) -> Column:

@@ -7,6 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import checkpoint
+
+# Some tens of megabytes for rows of a few numbers.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def lookup_side(summary: DataFrame) -> DataFrame:
+    """Compute a table of a few numeric columns once, to be joined to a much larger one.
+
+    It is broadcast only if a count shows that it is small, which spares the large side a shuffle.
+    Otherwise the join shuffles, and adaptive execution splits its hot keys.
+    """
+    summary = checkpoint(summary)
+    return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how: str = "inner"

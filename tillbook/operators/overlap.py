@@ -15,10 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, lookup_side
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.session import checkpoint
 
+# Groups up to this size are paired up in full, at no more than half as many pairs per row.
 SMALL_GROUP = 256
 
 Requirement = Callable[[Column, Column], Column]
@@ -29,80 +30,78 @@ def overlapping_pairs(
 ) -> DataFrame:
     """(a, b, shared, n_a, n_b) for the pairs of items a < b that share enough groups.
 
-    ``memberships`` holds distinct (group, item) rows, and ``n`` is an item's number of groups.
-    Items with fewer than ``min_groups`` take no part. ``required(n_a, n_b)`` is the number of
-    groups that a pair must share; it is symmetric and does not fall when either argument grows.
+    ``memberships`` holds (group, item) rows, repeats allowed, and ``n`` is an item's number of
+    groups. Items with fewer than ``min_groups`` take no part. ``required(n_a, n_b)`` is how many
+    groups a pair must share; it is symmetric and does not fall when either argument grows.
     """
-    rows = checkpoint(_with_sizes(memberships, required, min_groups, small_group))
-    in_large = rows.where(F.col("size").isNotNull())
-    ranked = checkpoint(
-        OrderedGroups.of(in_large.withColumn("falling", -F.col("size")), ["item"], ["falling", "group"])
-        .row_number("rank")
-        .rows
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    large_groups = lookup_side(sizes.where(F.col("size") > small_group))
+    rows = checkpoint(memberships.distinct().join(large_groups, "group", "left"))
+
+    fewest_needed = required(F.count("*"), F.lit(min_groups))
+    items = lookup_side(
+        rows.groupBy("item")
+        .agg(F.count("*").alias("n"), F.least(F.count("size"), fewest_needed - 1).alias("sat_out"))
+        .where(F.col("n") >= min_groups)
     )
+    in_small = rows.where(F.col("size").isNull()).join(items, "item")
+    in_large = _largest_first(rows.where(F.col("size").isNotNull()).join(items, "item"))
     sits_out = F.col("rank") <= F.col("sat_out")
-    paired = rows.where(F.col("size").isNull()).unionByName(
-        ranked.where(~sits_out).select(rows.columns)
-    )
+    blocks = _whole_groups(in_small).union(_tile_pairs(in_large.where(~sits_out), small_group))
 
     needed = required(F.col("n_a"), F.col("n_b"))
     # All items rank their groups in the same order, so the shared groups that go unseen are all
     # among those sat out by one of the two.
-    candidates = checkpoint(
-        _count_meetings(paired, required, small_group).where(
-            F.col("seen") + F.col("sat_out") >= needed
-        )
-    )
-    unseen = _count_unseen(candidates, ranked.where(sits_out), in_large)
+    promising = F.col("seen") + F.col("sat_out") >= needed
+    candidates = checkpoint(_count_meetings(blocks, needed).where(promising))
     return (
-        candidates.join(unseen, ["a", "b"], "left")
+        candidates.join(_count_unseen(candidates, in_large, sits_out), ["a", "b"], "left")
         .withColumn("shared", F.col("seen") + F.coalesce("unseen", F.lit(0)))
         .where(F.col("shared") >= needed)
         .select("a", "b", "shared", "n_a", "n_b")
     )
 
 
-def _with_sizes(
-    memberships: DataFrame, required: Requirement, min_groups: int, small_group: int
-) -> DataFrame:
-    """Add the group's ``size`` (null if small), the item's ``n`` and how many it has ``sat_out``."""
-    large_groups = (
-        memberships.groupBy("group")
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") > small_group)
+def _largest_first(rows: DataFrame) -> DataFrame:
+    """Add each group's ``rank`` among those of the item."""
+    by_size = OrderedGroups.of(
+        rows.withColumn("falling", -F.col("size")), ["item"], ["falling", "group"]
     )
-    rows = attach(memberships, large_groups, "group", "left")
-    n = F.count("*")
-    items = (
-        rows.groupBy("item")
-        .agg(n.alias("n"), F.least(F.count("size"), required(n, F.lit(min_groups)) - 1).alias("sat_out"))
-        .where(F.col("n") >= min_groups)
-    )
-    return attach(rows, items, "item")
+    return checkpoint(by_size.row_number("rank").rows)
+
+
+def _members() -> Column:
+    return F.collect_list(F.struct("item", "n", "sat_out")).alias("members")
+
+
+def _whole_groups(rows: DataFrame) -> DataFrame:
+    """One block of (members, partners) per small group, in which the group meets itself."""
+    groups = rows.groupBy("group").agg(_members())
+    return groups.select("members", F.col("members").alias("partners"))
 
 
-def _count_meetings(rows: DataFrame, required: Requirement, tile_size: int) -> DataFrame:
-    """Count the groups in which two items meet, spreading a large group over many join keys."""
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
+def _tile_pairs(rows: DataFrame, tile_size: int) -> DataFrame:
+    """Blocks for large groups, which are cut into tiles so that no task holds one whole."""
+    tile_counts = rows.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    tile = F.pmod(F.xxhash64("item"), F.col("n_tiles")).alias("tile")
+    tiles = attach(rows, tile_counts, "group").groupBy("group", "n_tiles", tile).agg(_members())
+    visitors = tiles.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    hosts = tiles.select("group", "tile", F.col("members").alias("partners"))
+    return visitors.join(hosts, ["group", "tile"]).select("members", "partners")
 
-    def side(name: str, tile: Column) -> DataFrame:
-        return rows.select(
-            "group", tile.alias("tile"), F.col("item").alias(name),
-            F.col("n").alias(f"n_{name}"), F.col("sat_out").alias(f"sat_out_{name}"),
-        )
 
-    left = side("a", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    right = side("b", F.pmod(F.xxhash64("item"), tiles))
-    within_reach = required(F.col("n_a"), F.col("n_b")) <= F.least("n_a", "n_b")
+def _count_meetings(blocks: DataFrame, needed: Column) -> DataFrame:
+    """Count where two items meet, unless one of them has too few groups to ever qualify."""
     return (
-        left.join(right, ["group", "tile"])
-        .where((F.col("a") < F.col("b")) & within_reach)
+        blocks.select("partners", F.inline("members").alias("a", "n_a", "sat_out_a"))
+        .select("*", F.inline("partners").alias("b", "n_b", "sat_out_b"))
+        .where((F.col("a") < F.col("b")) & (needed <= F.least("n_a", "n_b")))
         .groupBy("a", "b", "n_a", "n_b", F.greatest("sat_out_a", "sat_out_b").alias("sat_out"))
         .agg(F.count("*").alias("seen"))
     )
 
 
-def _count_unseen(candidates: DataFrame, sat_out: DataFrame, in_large: DataFrame) -> DataFrame:
+def _count_unseen(candidates: DataFrame, in_large: DataFrame, sits_out: Column) -> DataFrame:
     """Per candidate pair, count the shared groups that either item sat out."""
     each_way = F.array(
         F.struct(F.col("a").alias("item"), F.col("b").alias("partner")),
@@ -111,7 +110,7 @@ def _count_unseen(candidates: DataFrame, sat_out: DataFrame, in_large: DataFrame
     partners = in_large.select("group", F.col("item").alias("partner"))
     return (
         candidates.select("a", "b", F.inline(each_way))
-        .join(sat_out.select("item", "group"), "item")
+        .join(in_large.where(sits_out).select("item", "group"), "item")
         .join(partners, ["group", "partner"])
         .groupBy("a", "b")
         .agg(F.count_distinct("group").alias("unseen"))
