@@ -40,8 +40,9 @@ DESCRIPTIONS = [
     "Ração fina ", 'Diz "olá",\r\nem duas\\linhas', "", "null", " \N{FISH}é" * 80, None,
 ]
 PEOPLE = [
-    "Ana Lima", "ANA  LIMA", "Aná Lima", "Ana Limas", "Ana Lemas", "Ana Lmia", "Bna Lima", "na Lima",
-    f"Ana{NBSP}Lima", "A", "B", "Ab", "", " ", "Ана Лима", "Ана Лина", "\N{FISH}a", "\N{BLOWFISH}a",
+    "Ana Lima", "ANA  LIMA", "Aná Lima", "Ana Limas", "Ana Lemas", "Ana Lmia", "Bna Lima",
+    "na Lima", f"Ana{NBSP}Lima", "A", "B", "Ab", "", " ", "Ана Лима", "Ана Лина",
+    "\N{FISH}a", "\N{BLOWFISH}a",
 ]
 SALE_DAYS = [
     "2023-01-10", "2023-12-31", "2024-01-01", "2024-01-07", "2024-01-08", "2024-01-28",
@@ -99,7 +100,8 @@ def odd_tables(seed: int) -> dict[str, list]:
     lines = [line(nullable=False) for _ in range(700)]
     for copy, header in enumerate(rng.choices(sale_headers[1:], k=25), start=1000):
         sale_headers.append((copy, *header[1:]))
-        lines += [(copy, *rest) for sale, *rest in lines if sale == header[0] and rng.random() < 0.9]
+        originals = [rest for sale, *rest in lines if sale == header[0]]
+        lines += [(copy, *rest) for rest in originals if rng.random() < 0.9]
     balances = [5, 5, "7.50", 20, -1, None, None]
     return {
         "customers": [
@@ -111,7 +113,8 @@ def odd_tables(seed: int) -> dict[str, list]:
         ],
         "products": [
             (
-                product, pick(["Neon", "Musgo", ""]), pick(["Peixe", "peixe", "Planta", "Acessorio"]),
+                product, pick(["Neon", "Musgo", ""]),
+                pick(["Peixe", "peixe", "Planta", "Acessorio"]),
                 pick([10, 25, 0, -1]), pick([0, 3, 10, 10, 40, -2, INT_MAX]), pick(DESCRIPTIONS),
             )
             for product in products

@@ -34,7 +34,8 @@ def test_checks_add_up_and_keep_every_row(spark):
 
 def test_a_null_reference_is_valid(spark):
     rows = frame(spark, "seq int, customer_id bigint", [(1, 7), (2, 99), (3, None)])
-    checked = constraints.check_foreign_keys(rows, {"customer_id": frame(spark, "id bigint", [(7,)])})
+    customers = frame(spark, "id bigint", [(7,)])
+    checked = constraints.check_foreign_keys(rows, {"customer_id": customers})
     assert violations(checked) == {1: [], 2: [("customer_id", "reference")], 3: []}
 
 

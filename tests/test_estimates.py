@@ -19,10 +19,11 @@ LINES = "sale_items JOIN sale_headers ON id = sale_id"
 def crowded_dir(tmp_path_factory) -> str:
     """Enough customers, products and values that no sketch can simply hold them all."""
     sales = range(90_000)
+    products = [n if n % 2 else -(30_000 // (n % 5000 + 1)) for n in sales]
     return write_tables(
         tmp_path_factory.mktemp("crowded"),
         sale_headers=[(n, n % 70_001, n % 2, f"2024-{n % 3 + 1:02d}-15") for n in sales],
-        sale_items=[(n, n, n if n % 2 else -int(30_000 / (n % 5000 + 1)), 1, n % 997) for n in sales],
+        sale_items=[(n, n, products[n], 1, n % 997) for n in sales],
     )
 
 
@@ -83,7 +84,8 @@ def test_sale_value_percentiles(spark, data_dir):
     result = estimates.approx_sale_value_percentiles(spark, data_dir).collect()
     by_month = dict(duck(data_dir).sql(f"""
         SELECT date_trunc('month', sale_date)::DATE, list(value)
-        FROM (SELECT sale_date, sum(quantity * unit_price) AS value FROM {LINES} GROUP BY id, sale_date)
+        FROM (SELECT sale_date, sum(quantity * unit_price) AS value
+              FROM {LINES} GROUP BY id, sale_date)
         WHERE value IS NOT NULL GROUP BY 1
     """).fetchall())
     assert in_order(row[:2] for row in result) == in_order((m, len(v)) for m, v in by_month.items())

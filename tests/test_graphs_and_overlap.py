@@ -27,7 +27,8 @@ def components(nodes, edges) -> dict[int, set[int]]:
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = random.Random(1).sample(range(-100, 100), 200)
-    edges = [*pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (700, 700), (801, 800)] * 2
+    star = [(999, leaf) for leaf in range(500, 600)]
+    edges = [*pairwise(chain), *star, (700, 700), (801, 800)] * 2
     found = components({node for edge in edges for node in edge}, edges)
     result = graphs.connected_components(frame(spark, "a bigint, b bigint", edges))
     assert rows_of(result) == sorted((node, min(c), len(c)) for node, c in found.items())
@@ -57,18 +58,21 @@ def test_overlapping_pairs_are_exact_wherever_large_groups_begin(
 ):
     rng = random.Random(2)
     sizes = [40, 40, 35, 20, 20] + [rng.randint(1, 9) for _ in range(50)]
-    memberships = [(group, item) for group, n in enumerate(sizes) for item in rng.sample(range(45), n)]
+    memberships = [
+        (group, item) for group, size in enumerate(sizes) for item in rng.sample(range(45), size)
+    ]
     groups = defaultdict(set)
     for group, item in memberships:
         groups[item].add(group)
     expected = [
         (a, b, shared, len(groups[a]), len(groups[b]))
         for a, b in combinations(sorted(groups), 2)
-        if (shared := len(groups[a] & groups[b])) >= max(4, share * len(groups[a]), share * len(groups[b]))
+        if (shared := len(groups[a] & groups[b]))
+        >= max(4, share * len(groups[a]), share * len(groups[b]))
     ]
 
     result = overlapping_pairs(
-        frame(spark, "group bigint, item bigint", memberships),
+        frame(spark, "group bigint, item bigint", memberships + memberships[-60:]),
         lambda n_a, n_b: F.greatest(F.lit(4), F.ceil(F.greatest(n_a, n_b) * share)),
         min_groups=4,
         small_group=small_group,
@@ -78,7 +82,7 @@ def test_overlapping_pairs_are_exact_wherever_large_groups_begin(
 
 def test_a_giant_group_is_not_paired_up(spark):
     """Its 200,000 items would make twenty billion pairs."""
-    giant = spark.range(200_000).select(F.lit(-1).cast("bigint").alias("group"), F.col("id").alias("item"))
+    giant = spark.range(200_000).selectExpr("-1L AS group", "id AS item")
     couples = giant.withColumn("group", F.floor(F.col("item") / 2))
     pairs = overlapping_pairs(giant.union(couples), lambda n_a, n_b: F.lit(2), min_groups=2)
     assert rows_of(pairs.groupBy(F.col("b") - F.col("a"), "shared").count()) == [(1, 2, 100_000)]
@@ -89,11 +93,15 @@ def test_frequent_sets_of_every_size(spark):
     kit = [-3, 2, 9, 10, 11, 100]
     baskets = [{*rng.sample(kit, rng.randint(4, 6)), *rng.sample(range(15), 2)} for _ in range(40)]
     counts = Counter(
-        subset for basket in baskets for n in range(2, 9) for subset in combinations(sorted(basket), n)
+        subset
+        for basket in baskets
+        for size in range(2, len(basket) + 1)
+        for subset in combinations(sorted(basket), size)
     )
     lines = [(sale, product) for sale, basket in enumerate(baskets) for product in basket] * 2
 
-    result = frequent_sets(frame(spark, "sale_id bigint, product_id bigint", lines), 3, Fraction(1, 5))
+    sale_items = frame(spark, "sale_id bigint, product_id bigint", lines)
+    result = frequent_sets(sale_items, min_baskets=3, min_share=Fraction(1, 5))
     expected = [(",".join(map(str, s)), len(s), n) for s, n in counts.items() if n >= 8]
     assert rows_of(result) == sorted(expected) and max(row[1] for row in expected) == 6
 
@@ -107,12 +115,13 @@ def test_names_one_edit_apart_are_linked_wherever_the_edit_is(spark):
 
     rng = random.Random(6)
     # Made-up names over a tiny alphabet, so that near misses are common.
-    people = [
-        (n, "".join(rng.choices("ab\N{FISH}", k=rng.randint(1, 6))), "F", 30, f"1990-01-{rng.randint(1, 28):02d}")
-        for n in range(400)
-    ]
+    names = ["".join(rng.choices("ab\N{FISH}", k=rng.randint(1, 6))) for _ in range(400)]
+    born = [f"1990-01-{rng.randint(1, 28):02d}" for _ in names]
+    people = [(n, names[n], "F", 30, born[n]) for n in range(400)]
     links = [
-        (a[0], b[0]) for a, b in combinations(people, 2) if a[4] == b[4] and one_edit_apart(a[1], b[1])
+        (a, b)
+        for a, b in combinations(range(400), 2)
+        if born[a] == born[b] and one_edit_apart(names[a], names[b])
     ]
     expected = [(n, min(person)) for n, person in components(range(400), links).items()]
     assert rows_of(same_person(frame(spark, "customers", people))) == expected

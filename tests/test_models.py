@@ -125,7 +125,10 @@ def test_loyalty_entry_chances_are_better_than_spend_alone(spark, data_dir, samp
     ("job", "cutoff", "learned"),
     [
         (predictions.recommend_products, "2024-07-01", ["customer_id", "product_id", "score"]),
-        (predictions.forecast_product_demand, "2024-10-01", ["product_id", "month", "forecast_units"]),
+        (
+            predictions.forecast_product_demand, "2024-10-01",
+            ["product_id", "month", "forecast_units"],
+        ),
         (predictions.predict_repeat_purchase, "2024-07-01", ["customer_id", "probability"]),
         (predictions.predict_loyalty_entry, "2024-07-01", ["customer_id", "probability"]),
     ],
@@ -157,7 +160,7 @@ def test_product_types_are_learned_from_the_text(spark, data_dir, sample_dir):
 
 
 def test_held_out_products_teach_nothing_and_case_makes_no_difference(spark):
-    texts = {1: "musgo verde", 2: "filtro externo", 5: "MUSGO VERDE", 10: "Musgo Verde", 15: "FILTRO"}
+    texts = {1: "musgo verde", 2: "filtro", 5: "MUSGO VERDE", 10: "Musgo Verde", 15: "FILTRO"}
     types = {1: "Planta", 2: "Acessorio"}
     products = frame(
         spark, "products",
@@ -182,7 +185,8 @@ def test_segments_are_compact_and_ordered_by_spend(spark, data_dir, sample_dir):
     rows = result.toPandas()
     assert rows.segment.between(1, 5).all()
     if data_dir == sample_dir:
-        logs = np.log1p(rows[["recency_days", "n_sales", "total_spent"]].astype(float).clip(lower=0))
+        measures = rows[["recency_days", "n_sales", "total_spent"]].astype(float)
+        logs = np.log1p(measures.clip(lower=0))
         points = (logs - logs.mean()) / logs.std(ddof=0)
         centres = points.groupby(rows.segment).mean()
         distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)

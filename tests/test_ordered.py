@@ -18,13 +18,13 @@ pytestmark = pytest.mark.usefixtures("many_slices")
 @pytest.fixture
 def rows(spark):
     rng = random.Random(3)
-    return frame(
-        spark, "key int, seq bigint, amount int, note string",
-        [
-            (rng.choice([0, 0, None, rng.randrange(40)]), seq, rng.randint(-9, 9), rng.choice(["a", None]))
-            for seq in rng.sample(range(-(10**18), 10**18), 800)
-        ],
-    )
+
+    def row(seq: int) -> tuple:
+        key = rng.choice([0, 0, None, rng.randrange(40)])
+        return key, seq, rng.randint(-9, 9), rng.choice(["a", None])
+
+    seqs = rng.sample(range(-(10**18), 10**18), 800)
+    return frame(spark, "key int, seq bigint, amount int, note string", map(row, seqs))
 
 
 @pytest.mark.parametrize("by", [["key"], []])
@@ -46,7 +46,9 @@ def test_a_chain_of_calculations_equals_plain_windows(rows, by):
         rows.withColumn("so_far", F.sum(amount).over(in_order))
         .withColumn("overall", F.sum(amount).over(Window.partitionBy(*by)))
         .where(kept)
-        .select("*", *(value.over(in_order) for value in (F.lag(note), F.lead(note), F.row_number())))
+        .withColumn("before", F.lag(note).over(in_order))
+        .withColumn("after", F.lead(note).over(in_order))
+        .withColumn("nth", F.row_number().over(in_order))
     )
     assert rows_of(sliced.rows) == rows_of(plain)
 
@@ -60,7 +62,8 @@ def test_a_hot_key_is_spread_over_slices_of_even_size(rows):
 @pytest.mark.parametrize(("existing", "first_id"), [([], 1), ([3, 2**40], 2**40 + 1), ([-9], -8)])
 def test_ids_follow_the_largest_existing_one(spark, rows, existing, first_id):
     numbered = assign_ids(rows, frame(spark, "id bigint", zip(existing)), ["seq"])
-    assert [row[1] for row in rows_of(numbered, "seq", "id")] == list(range(first_id, first_id + 800))
+    ids_by_seq = [row[1] for row in rows_of(numbered, "seq", "id")]
+    assert ids_by_seq == list(range(first_id, first_id + 800))
 
 
 def test_quantiles_are_exact(rows):

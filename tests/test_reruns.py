@@ -98,6 +98,21 @@ def test_a_feed_that_grows_is_applied_once(spark, odd_dir, tmp_path, shop_dir):
     assert rows_of(summary.drop("new_lines")) == rows_of(recount.drop("name"))
 
 
+def test_rewards_do_not_depend_on_how_the_lines_are_batched(spark, odd_dir, tmp_path):
+    tables = odd_tables(seed=1)
+    first_lines = [row for row in tables["item_requests"] if row[0] < 400]
+    earlier_dir = write_tables(tmp_path / "earlier", **tables | {"item_requests": first_lines})
+
+    def reward_tables(name: str, *deliveries: str) -> list:
+        for data_dir in deliveries:
+            rewards.record_items_with_rewards(spark, data_dir, str(tmp_path / name))
+        written = contents(Shop(spark, str(tmp_path / name)))
+        names = ("special_employees", "special_customers", rewards.NOTICES, rewards.REWARD_TOTALS)
+        return [written[table] for table in names]
+
+    assert reward_tables("twice", earlier_dir, odd_dir) == reward_tables("once", odd_dir)
+
+
 def test_late_lines_leave_the_ledger_files_of_other_months_alone(spark, tmp_path, shop_dir):
     stored = {
         "products": [{"id": 1}, {"id": 2}],

@@ -62,7 +62,7 @@ def test_starting_over_drops_tables_and_marks(spark, shop_dir):
 
 
 @pytest.mark.parametrize(("partition_by", "folders"), [({}, 1), ({"numbers": "odd"}, 2)])
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, shop_dir, partition_by, folders):
+def test_compaction_keeps_the_rows_and_frees_old_folders(spark, shop_dir, partition_by, folders):
     shop = Shop(spark, shop_dir)
     numbers = spark.range(4).withColumn("odd", F.col("id") % 2)
     for _ in range(3):

@@ -167,7 +167,10 @@ def test_the_same_raise_applies_again_only_under_a_new_name(spark, data_dir, sho
 def test_only_an_edit_to_exactly_zero_ends_a_membership(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        special_customers=[{"id": n, "customer_id": n, "cashback": 5 * (n < 4)} for n in range(1, 5)],
+        special_customers=[
+            {"id": n, "customer_id": n, "cashback": balance}
+            for n, balance in enumerate([5, 5, 5, 0], start=1)
+        ],
         cashback_updates=[(4, 1, 9), (1, 1, 0), (2, 2, None), (3, 3, -1), (5, 99, 7)],
     )
     result = loyalty.purge_zero_cashback(spark, data_dir)

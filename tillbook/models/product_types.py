@@ -21,29 +21,31 @@ ENDING_LENGTH = 4
 
 
 def classify_product_type(products: DataFrame) -> DataFrame:
-    """Every product's predicted type; ``suspect`` if it has the default type but reads like another."""
-    described = products.select(
+    """Every product's predicted type; ``suspect`` if it has the default but reads like another."""
+    products = products.withColumn("held_out", F.col("id") % HOLD_OUT_EVERY == 0)
+    has_default = F.col("type") == DEFAULT_PRODUCT_TYPE
+    return _with_predicted_type(products, examples=products.where(~F.col("held_out"))).select(
         F.col("id").alias("product_id"),
         "type",
-        (F.col("id") % HOLD_OUT_EVERY == 0).alias("held_out"),
-        _terms().alias("terms"),
+        "held_out",
+        "predicted_type",
+        (has_default & (F.col("predicted_type") != DEFAULT_PRODUCT_TYPE)).alias("suspect"),
     )
-    is_example = products.where(F.col("id") % HOLD_OUT_EVERY != 0)
-    if is_example.isEmpty():
-        predicted = described.withColumn("predicted_type", F.lit(DEFAULT_PRODUCT_TYPE))
-    else:
-        types = StringIndexer(inputCol="type", outputCol="label").fit(is_example)
-        classifier = Pipeline(
-            stages=[
-                HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-                NaiveBayes(smoothing=0.1),
-            ]
-        ).fit(types.transform(described.where(~F.col("held_out"))))
-        type_name = F.lit(types.labelsArray[0])[F.col("prediction").cast("int")]
-        predicted = classifier.transform(described).withColumn("predicted_type", type_name)
-    has_default = F.col("type") == DEFAULT_PRODUCT_TYPE
-    suspect = has_default & (F.col("predicted_type") != DEFAULT_PRODUCT_TYPE)
-    return predicted.select("product_id", "type", "held_out", "predicted_type", suspect.alias("suspect"))
+
+
+def _with_predicted_type(products: DataFrame, examples: DataFrame) -> DataFrame:
+    """Naive Bayes on hashed terms, which trains in one pass and tolerates misfiled examples."""
+    if examples.isEmpty():
+        return products.withColumn("predicted_type", F.lit(DEFAULT_PRODUCT_TYPE))
+    types = StringIndexer(inputCol="type", outputCol="label").fit(examples)
+    hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms")
+    bayes = NaiveBayes(featuresCol=hashing.getOutputCol(), smoothing=0.1)
+    labelled = types.transform(examples).withColumn("terms", _terms())
+    model = Pipeline(stages=[hashing, bayes]).fit(labelled)
+
+    type_name = F.lit(types.labelsArray[0])[F.col("prediction").cast("int")]
+    scored = model.transform(products.withColumn("terms", _terms()))
+    return scored.withColumn("predicted_type", type_name)
 
 
 def _terms() -> Column:

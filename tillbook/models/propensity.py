@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -72,10 +73,8 @@ def _predict(sales: DataFrame, snapshot: Snapshot, cutoff: date, months: int) ->
         raise ValueError(f"the cutoff must be the first day of a month, not {cutoff}")
     sales = sales.where(all_present("customer_id", "sale_date"))
     known = sales.where(F.col("sale_date") < cutoff)
-    periods = (
-        snapshot(known, shift_month(cutoff, -months * back), shift_month(cutoff, -months * (back - 1)))
-        for back in range(1, TRAINING_PERIODS + 1)
-    )
+    borders = [shift_month(cutoff, months * period) for period in range(-TRAINING_PERIODS, 1)]
+    periods = (snapshot(known, start, end) for start, end in pairwise(borders))
     examples = checkpoint(
         reduce(DataFrame.unionByName, periods).select(
             array_to_vector("features").alias("features"),

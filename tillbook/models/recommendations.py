@@ -23,19 +23,21 @@ PRIOR_BASKETS = 10
 # The score of the most popular product; small enough that any companion outranks it.
 POPULARITY_SCORE = 0.001
 
+# A customer who has bought most of the catalogue gets their ranks listed in blocks of this size.
 _RANKS_PER_BLOCK = 4096
 
 
 def recommend_products(
     sale_items: DataFrame, sale_headers: DataFrame, cutoff: date, k: int
 ) -> DataFrame:
-    """For each customer, the ``k`` best products they have not bought, from sales before the cutoff.
+    """The ``k`` best products that each customer has not bought, from sales before the cutoff.
 
     A product scores the sum, over the customer's products, of the chance that a basket with that
     one also holds it. Popularity breaks ties and fills the lists that companions leave short.
     """
     early = sale_headers.where(all_present("customer_id") & (F.col("sale_date") < cutoff))
-    purchases = checkpoint(with_sale(sale_items, early).select("sale_id", "customer_id", "product_id"))
+    lines = with_sale(sale_items, early)
+    purchases = checkpoint(lines.select("sale_id", "customer_id", "product_id"))
     owned = checkpoint(purchases.select("customer_id", "product_id").distinct())
 
     suggested = owned.join(_companions(purchases), "product_id").select(

@@ -18,7 +18,7 @@ from tillbook.session import checkpoint
 
 
 def product_pairs(sale_items: DataFrame, min_baskets: int) -> DataFrame:
-    """(a, b, shared, n_a, n_b) for the products a < b that share at least ``min_baskets`` baskets."""
+    """(a, b, shared, n_a, n_b) for the products a < b that share ``min_baskets`` or more."""
     baskets = _memberships(sale_items, "sale_id")
     return overlapping_pairs(baskets, lambda n_a, n_b: F.lit(min_baskets), min_baskets)
 

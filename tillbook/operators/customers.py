@@ -152,9 +152,9 @@ def _sharing_a_half(spellings: DataFrame) -> DataFrame:
     shorter or the longer of a pair, so it offers its halves for both lengths.
     """
     halves = [
-        F.xxhash64("sex", "birth_date", shorter, F.lit(end.__name__), end("name", F.floor(shorter / 2)))
+        F.xxhash64("sex", "birth_date", shorter, end_of("name", F.floor(shorter / 2)))
         for shorter in (F.length("name"), F.length("name") - 1)
-        for end in (F.left, F.right)
+        for end_of in (F.left, F.right)
     ]
     offered = spellings.select("node", F.explode(F.array(*halves)).alias("half"))
     shared = offered.groupBy("half").count().where(F.col("count") > 1)
@@ -166,7 +166,7 @@ def _one_edit_apart(spellings: DataFrame) -> DataFrame:
 
     Names are never compared in pairs, which a placeholder birth date would make quadratic. Each
     emits the patterns made by putting a wildcard over or between its characters, and two share a
-    pattern exactly if they are one edit apart. A space serves as the wildcard; names have none left.
+    pattern exactly if they are one edit apart. The wildcard is a space, as names have none left.
     """
     # The spellings of one pattern differ in one character, so the alphabet bounds each window.
     same_pattern = Window.partitionBy("pattern", "birth_date", "sex")

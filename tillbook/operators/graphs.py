@@ -59,11 +59,11 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     )
     even_score = 1 / max(nodes.count(), 1)
     scores = nodes.select("node", F.lit(even_score).alias("score"))
+    received = F.sum(F.col("score") * F.col("share"))
     for step in range(1, steps + 1):
-        received = F.sum(F.col("score") * F.col("share"))
         scores = (
             scores.join(nodes, "node")
-            .select("node", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
             .join(neighbour_lists, ["node", "shard"])
             .select("score", F.inline("links"))
             .groupBy(F.col("neighbour").alias("node"))

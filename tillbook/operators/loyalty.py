@@ -134,7 +134,8 @@ def balance_history(members: DataFrame, edits: DataFrame) -> DataFrame:
     effective = (
         attach(without_copies(edits), redemptions, "customer_id", "left")
         .where(F.col("end").isNull() | (F.col("seq") <= F.col("end")))
-        .select("customer_id", "seq", "cashback", F.col("seq").eqNullSafe(F.col("end")).alias("ends"))
+        .withColumn("ends", F.col("seq").eqNullSafe(F.col("end")))
+        .drop("end")
     )
     stored = members.select("id", "customer_id", "cashback", F.lit(False).alias("ends"))
     events = stored.unionByName(

@@ -105,6 +105,12 @@ class OrderedGroups:
         )
 
     def _add(self, name: str, summary: Column, carry: Column, result: Column) -> OrderedGroups:
+        """Add a column in three steps.
+
+        ``summary`` condenses a group's rows in one slice. ``carry`` turns the ``_summary`` of the
+        group's other slices into what this slice needs to know, and ``result`` combines that
+        ``_carry`` with a window inside the slice.
+        """
         keys = [*self.by, SLICE]
         carries = (
             self.sliced.groupBy(*keys)
@@ -120,7 +126,7 @@ class OrderedGroups:
         return replace(self, sliced=added, one_slice_per_task=True)
 
     def _by_slice(self) -> DataFrame:
-        """Hand each slice to one task, where hashing would give some tasks several and others none."""
+        """Hand each slice to one task; hashing would give some tasks several and others none."""
         if self.one_slice_per_task:
             return self.sliced
         return self.sliced.repartitionById(max(self.sliced.rdd.getNumPartitions(), 1), SLICE)
@@ -151,8 +157,9 @@ def with_positions(rows: DataFrame, name: str, order: Sequence[str], first: int
     in_slice = F.monotonically_increasing_id() % 2**_POSITION_BITS
     sliced = checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), name: in_slice}))
     sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
-    return sliced.withColumn(name, F.col(name) + F.lit(list(starts))[F.col(SLICE)]).drop(SLICE)
+    all_but_last = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = F.lit(list(accumulate(all_but_last, initial=first)))
+    return sliced.withColumn(name, F.col(name) + starts[F.col(SLICE)]).drop(SLICE)
 
 
 def assign_ids(new_rows: DataFrame, existing: DataFrame, order_by: Sequence[str]) -> DataFrame:

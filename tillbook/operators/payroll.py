@@ -42,8 +42,8 @@ def payroll_by_role(
     employees: DataFrame, special_employees: DataFrame, bonuses_due: DataFrame, percent: Decimal
 ) -> DataFrame:
     """Each role's cost after a raise by ``percent``, with the bonuses awarded and those now due."""
-    stored = special_employees.select(F.col("employee_id").alias("id"), F.col("bonus").alias("paid"))
-    new = bonuses_due.select(F.col("employee_id").alias("id"), F.col("bonus").alias("due"))
+    stored = special_employees.select("employee_id", "bonus").toDF("id", "paid")
+    new = bonuses_due.select("employee_id", "bonus").toDF("id", "due")
     total_cost = F.col("raised_salaries") + F.col("stored_bonus") + F.col("new_bonus")
     return (
         employees.join(stored, "id", "left")

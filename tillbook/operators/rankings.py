@@ -61,8 +61,9 @@ def best_and_worst_by_units(sale_items: DataFrame, k: int) -> DataFrame:
     best = best_product_by_units(sale_items, k).withColumn("side", F.lit("best"))
     worst = worst_product_by_units(sale_items, k).withColumn("side", F.lit("worst"))
     best_first = F.when(F.col("side") == "best", F.col("units")).desc()
-    place = F.row_number().over(Window.partitionBy("side").orderBy(best_first, "units", "product_id"))
-    return best.union(worst).select("side", place.alias("place"), "product_id", "units")
+    from_its_end = Window.partitionBy("side").orderBy(best_first, "units", "product_id")
+    place = F.row_number().over(from_its_end).alias("place")
+    return best.union(worst).select("side", place, "product_id", "units")
 
 
 def sales_statistics(

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import AMOUNT, or_zero, scaled, total_or_zero
-from tillbook.operators.lines import valued_sales
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.session import checkpoint
 
@@ -61,17 +60,16 @@ def alerts(lines: DataFrame, rule: RewardRule, opening: DataFrame | None = None)
     )
 
 
-def totals_before(new_lines: DataFrame, sale_items: DataFrame, sale_headers: DataFrame) -> DataFrame:
-    """Opening totals for lines that are already in ``sale_items``: the history without them.
+def totals_of_both_parties(amounts: DataFrame) -> DataFrame:
+    """Sum (seller_id, customer_id, amount) rows per seller and per customer in one pass.
 
-    One pass serves both rules. Each row has a ``seller_id`` or a ``customer_id``, never both.
+    Each row of the result has one of the two ids, so it serves as ``opening`` for either rule.
     """
     parties = ["seller_id", "customer_id"]
-    history = valued_sales(sale_items, sale_headers).select(*parties, "amount")
     return (
-        history.union(new_lines.select(*parties, -F.col("amount")))
-        .groupingSets([[party] for party in parties], *parties)
+        amounts.groupingSets([[party] for party in parties], *parties)
         .agg(total_or_zero("amount").alias("total"))
+        .where(F.coalesce(*parties).isNotNull())
     )
 
 

@@ -46,7 +46,8 @@ def serve_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
     """
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"))
     sliced = in_slices(requests.join(stock, "product_id"), ["product_id", "seq"])
-    return _walk(sliced, _settle_openings(sliced)).select(*requests.columns, "granted", "stock_after")
+    served = _walk(sliced, _settle_openings(sliced))
+    return served.select(*requests.columns, "granted", "stock_after")
 
 
 def stock_movements(served: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Revenue over time.
 
-The windows in this module run over rows that are already summed per day or month, so the
-calendar bounds their size, not the number of sales.
+The windows in this module run over rows that are already summed per day, month or product
+type, so the calendar and the number of types bound their size, not the number of sales.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,8 @@ from tillbook.functions.money import AMOUNT, line_amount, total, total_or_zero
 from tillbook.functions.predicates import all_present
 from tillbook.operators.lines import with_sale
 
+ROLLUP_KEYS = ("year", "month", "type")
+
 SHORT_TREND_DAYS = 7
 LONG_TREND_DAYS = 28
 
@@ -55,59 +55,29 @@ def revenue_rollup(
     level. Instead a sale or customer is counted only at its first appearance in each subtotal, so
     that plain sums over the finest groups give every level.
     """
+    finest = _count_first_appearances(_sales_by_type(sale_items, sale_headers, products))
+    rolled_up = F.grouping_id()
 
-    def is_first(*within: str, order: Sequence[str]) -> Column:
-        return F.row_number().over(Window.partitionBy(*within).orderBy(*order)) == 1
-
-    def is_new(*period: str) -> Column:
-        history = Window.partitionBy("customer_id").orderBy(*levels)
-        return ~F.struct(*period).eqNullSafe(F.lag(F.struct(*period)).over(history))
-
-    levels = ("year", "month", "type")
-    per_customer = (
-        _sales_by_type(sale_items, sale_headers, products)
-        .withColumn("opens_sale", is_first("sale_id", order=["type"]))
-        .withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
-        .groupBy("customer_id", *levels)
-        .agg(
-            F.sum("units").alias("units"),
-            total("revenue").alias("revenue"),
-            F.count("*").alias("sales"),
-            F.count_if("opens_sale").alias("sales_opened"),
-        )
-    )
-    firsts = {"all": is_new("customer_id"), "year": is_new("year"), "month": is_new("year", "month")}
-    finest = (
-        per_customer.withColumns({f"new_in_{level}": first for level, first in firsts.items()})
-        .groupBy(*levels)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("units", "revenue", "sales", "sales_opened")),
-            *(
-                F.count(F.when(F.col(f"new_in_{level}"), F.col("customer_id"))).alias(f"new_in_{level}")
-                for level in firsts
-            ),
-            F.count("customer_id").alias("new_in_type"),
-        )
-    )
-
-    def by_level(choose: Callable[[str], Column]) -> Column:
+    def per_level(of_type: Column, of_month: Column, of_year: Column, of_all: Column) -> Column:
         return (
-            F.when(F.grouping("year") == 1, choose("all"))
-            .when(F.grouping("month") == 1, choose("year"))
-            .when(F.grouping("type") == 1, choose("month"))
-            .otherwise(choose("type"))
+            F.when(rolled_up == 0b000, of_type)
+            .when(rolled_up == 0b001, of_month)
+            .when(rolled_up == 0b011, of_year)
+            .otherwise(of_all)
         )
 
+    sales = ("sales", "new_sales", "new_sales", "new_sales")
+    customers = ("customers", "new_in_month", "new_in_year", "new_ever")
     return (
-        finest.rollup(*levels)
+        finest.rollup(*ROLLUP_KEYS)
         .agg(
-            by_level(F.lit).alias("level"),
+            per_level(*map(F.lit, ("type", "month", "year", "all"))).alias("level"),
             sum_or_zero("units").alias("units"),
             total_or_zero("revenue").alias("revenue"),
-            by_level(lambda level: F.sum("sales" if level == "type" else "sales_opened")).alias("n_sales"),
-            by_level(lambda level: F.sum(f"new_in_{level}")).alias("n_customers"),
+            per_level(*map(F.sum, sales)).alias("n_sales"),
+            per_level(*map(F.sum, customers)).alias("n_customers"),
         )
-        .select("level", *levels, "units", "revenue", "n_sales", "n_customers")
+        .select("level", *ROLLUP_KEYS, "units", "revenue", "n_sales", "n_customers")
     )
 
 
@@ -186,3 +156,37 @@ def _sales_by_type(
         .agg(F.sum("quantity").alias("units"), total(line_amount()).alias("revenue"))
     )
     return with_sale(parts, sale_headers)
+
+
+def _count_first_appearances(sales_by_type: DataFrame) -> DataFrame:
+    """Figures per year, month and type, with the sales and customers that no earlier group has."""
+    first_type = F.row_number().over(Window.partitionBy("sale_id").orderBy("type")) == 1
+    per_customer = (
+        sales_by_type.withColumns(
+            {"year": F.year("sale_date"), "month": F.month("sale_date"), "first_type": first_type}
+        )
+        .groupBy("customer_id", *ROLLUP_KEYS)
+        .agg(
+            F.sum("units").alias("units"),
+            total("revenue").alias("revenue"),
+            F.count("*").alias("sales"),
+            F.count_if("first_type").alias("new_sales"),
+        )
+    )
+    history = Window.partitionBy("customer_id").orderBy(*ROLLUP_KEYS)
+    is_known = F.col("customer_id").isNotNull()
+
+    def new_in(*period: str) -> Column:
+        here = F.struct("customer_id", *period)
+        return (is_known & ~here.eqNullSafe(F.lag(here).over(history))).cast("int")
+
+    flagged = per_customer.withColumns(
+        {
+            "customers": is_known.cast("int"),
+            "new_in_month": new_in("year", "month"),
+            "new_in_year": new_in("year"),
+            "new_ever": new_in(),
+        }
+    )
+    figures = flagged.drop("customer_id", *ROLLUP_KEYS).columns
+    return flagged.groupBy(*ROLLUP_KEYS).agg(*(F.sum(name).alias(name) for name in figures))

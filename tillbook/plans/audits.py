@@ -22,7 +22,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_enums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each sex, type and role in the bulk-load rows would be respelled, defaulted or refused."""
+    """How each sex, type and role in the bulk-load rows is respelled, defaulted or refused."""
     return audits.enum_outcomes(read_table(spark, data_dir, "import_rows"))
 
 

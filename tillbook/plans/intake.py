@@ -107,7 +107,7 @@ def follow_new_lines(shop: Shop, follower: str, react: Callable[[DataFrame, int]
     """Commit what ``react`` makes of the registered lines that ``follower`` has not had yet.
 
     Rewards, stock and summaries each follow the lines at their own pace. The follower's mark moves
-    in the same commit, so it gets every line exactly once. ``react`` also gets the mark's new value.
+    in the same commit, so it gets every line exactly once. ``react`` also gets the new mark.
     """
     latest = shop.mark(ITEM_INTAKE.receipts)
     if shop.mark(follower) < latest:
@@ -157,7 +157,7 @@ def _load(table: str, shop: Shop, data_dir: str) -> DataFrame:
 def _outcomes(
     receipts: DataFrame, column: str = "status", if_accepted: str = "accepted"
 ) -> DataFrame:
-    """Receipts as a report: the stored values of accepted requests, and only the reason of others."""
+    """Receipts as a report: the stored values of accepted requests, only the reason of others."""
     values = receipts.drop("seq", "reason", "batch").columns
     return receipts.select(
         "seq",

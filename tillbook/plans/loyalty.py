@@ -87,7 +87,8 @@ def _close_period(shop: Shop, edits: DataFrame, period_start: date) -> Change:
     updates = loyalty.member_updates(due, shop.table("customers"), remaining)
     after = loyalty.upsert_cashback(remaining, updates, ["customer_id"], ids_after=before)
     outcomes = loyalty.cycle_outcomes(before, remaining, updates)
+    logged = outcomes.withColumn("period_start", F.lit(period_start))
     return Change(
         replace={"special_customers": after.drop("action")},
-        append={**edited.append, CYCLE_LOG: outcomes.withColumn("period_start", F.lit(period_start))},
+        append={**edited.append, CYCLE_LOG: logged},
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import loyalty, rewards
-from tillbook.operators.lines import resolve_sale_parties
+from tillbook.operators.lines import resolve_sale_parties, valued_sales
 from tillbook.operators.rewards import BONUS, CASHBACK, RewardRule
 from tillbook.plans.intake import ITEM_INTAKE, follow_new_lines
 from tillbook.session import checkpoint
@@ -15,6 +15,7 @@ from tillbook.sources.tables import SALES, read_tables
 
 NOTICES = "reward_notices"
 REWARD_LOG = "reward_log"
+REWARD_TOTALS = "reward_totals"
 
 
 def bonus_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,9 @@ def upserted_members(shop: Shop, updates: DataFrame) -> DataFrame:
 
 
 def _reward_new_lines(shop: Shop, new_items: DataFrame, batch: int) -> Change:
-    sale_items, sale_headers = shop.tables(*SALES)
-    lines = checkpoint(resolve_sale_parties(new_items, sale_headers))
-    opening = checkpoint(rewards.totals_before(lines, sale_items, sale_headers))
+    lines = checkpoint(resolve_sale_parties(new_items, shop.table("sale_headers")))
+    amounts = lines.select("seller_id", "customer_id", "amount")
+    opening = _totals_before(shop, amounts)
     alerts = {rule: checkpoint(rewards.alerts(lines, rule, opening)) for rule in (BONUS, CASHBACK)}
 
     staff = shop.tables("employees", "special_employees")
@@ -102,10 +103,22 @@ def _reward_new_lines(shop: Shop, new_items: DataFrame, batch: int) -> Change:
             NOTICES: bonus_notices.union(cashback_notices),
             REWARD_LOG: log.withColumn("batch", F.lit(batch)),
         },
-        replace={"special_customers": upserted_members(shop, updates).drop("action")},
+        replace={
+            "special_customers": upserted_members(shop, updates).drop("action"),
+            REWARD_TOTALS: rewards.totals_of_both_parties(amounts.union(opening)),
+        },
     )
 
 
+def _totals_before(shop: Shop, new_amounts: DataFrame) -> DataFrame:
+    """Everyone's totals before the new lines. Only the first batch has to sum up the history."""
+    if shop.has(REWARD_TOTALS):
+        return shop.table(REWARD_TOTALS)
+    everything = valued_sales(*shop.tables(*SALES)).select(new_amounts.columns)
+    taken_back = new_amounts.withColumn("amount", -F.col("amount"))
+    return checkpoint(rewards.totals_of_both_parties(everything.union(taken_back)))
+
+
 def _of_any_kind(rows: DataFrame, rule: RewardRule, detail: Column) -> DataFrame:
     """One rule's rows under column names that both rules share."""
     return rows.select(

@@ -59,7 +59,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows. The limit lets the optimiser see that, so no task is ever run for it."""
+    """A table without rows. The limit shows that to the optimiser, so no task runs for it."""
     return spark.createDataFrame([], schema).limit(0)
 
 

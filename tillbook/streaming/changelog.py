@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import attach
 from tillbook.session import empty_table
 from tillbook.sources.shop import Change, Shop
 
@@ -30,7 +31,7 @@ class Changelog:
             return empty_table(shop.spark, self.schema)
         versions = shop.table(self.table)
         if matching is not None:
-            versions = versions.join(matching.distinct(), matching.columns, "left_semi")
+            versions = attach(versions, matching.distinct(), matching.columns, "left_semi")
         if len(shop.paths(self.table)) > 1:
             versions = self._latest(versions)
         return versions.drop("version")

@@ -63,7 +63,7 @@ def stream_seller_bonus(
     spark: SparkSession, data_dir: str, shop_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the sale lines into seller bonuses; returns them all, with the line that earned each."""
+    """Stream the sale lines into seller bonuses; returns all, with the line that earned each."""
     shop = Shop.open(spark, data_dir, shop_dir)
     sale_items = read_stream(spark, data_dir, "sale_items", files_per_batch)
     keep_bonuses_current(shop, sale_items).awaitTermination()
@@ -74,7 +74,7 @@ def stream_cashback(
     spark: SparkSession, data_dir: str, shop_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the sale lines into the loyalty table; returns it, marking whom the stream enrolled."""
+    """Stream the sale lines into the loyalty table; returns it with the new members marked."""
     shop = Shop.open(spark, data_dir, shop_dir)
     sale_items = read_stream(spark, data_dir, "sale_items", files_per_batch)
     keep_cashback_current(shop, sale_items).awaitTermination()
@@ -85,7 +85,7 @@ def _follow_totals(
     shop: Shop, sale_items: DataFrame, rule: RewardRule,
     reward: Callable[[DataFrame, DataFrame], Change], every: str | None,
 ) -> StreamingQuery:
-    """Keep the rule's lifetime totals, and call ``reward(lines, opening totals)`` for each batch."""
+    """Keep the rule's lifetime totals, and call ``reward(lines, opening)`` for each batch."""
     totals = Changelog(
         f"streamed_{rule.name}_totals", (rule.party,), f"{rule.party} bigint, total decimal(18,2)"
     )

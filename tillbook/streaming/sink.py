@@ -56,7 +56,7 @@ def _staged(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB unless a store was chosen: state that never expires outgrows the heap."""
+    """Use RocksDB unless a store was chosen, since state that never expires outgrows the heap."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

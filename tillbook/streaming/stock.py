@@ -46,11 +46,12 @@ def keep_stock_current(shop: Shop, requests: DataFrame, every: str | None = None
         touched = fresh.select(F.col("product_id").alias("id")).distinct()
         before = checkpoint(stock_levels(shop, touched))
         moved = stock.stock_movements(stock.serve_requests(before, fresh))
+        first_refusal = F.coalesce(before.first_refused_seq, moved.first_refused_seq)
         after = before.join(moved, "id").select(
             "id",
             moved.stock_left.alias("stock"),
             (before.units_refused + moved.units_refused).alias("units_refused"),
-            F.coalesce(before.first_refused_seq, moved.first_refused_seq).alias("first_refused_seq"),
+            first_refusal.alias("first_refused_seq"),
         )
         return LEVELS.upsert(shop, after) | Change(append={REQUESTS_SEEN: fresh.select("seq")})
 
