@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
-from tests.support import settings, write_tables
+from tests.support import KEEP_SMALL_PARTITIONS, settings, write_tables
 from tillbook.session import build_session
 from tillbook.sources.files import Folder
 
@@ -34,8 +34,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def many_slices(spark) -> Iterator[None]:
-    """Keep all shuffle partitions, so that even a few rows are split as a large table would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, KEEP_SMALL_PARTITIONS):
         yield
 
 

@@ -21,6 +21,9 @@ from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.shop import Shop
 from tillbook.sql import equivalent_sql
 
+# With this, even a few rows are split over all shuffle partitions, as a large table would be.
+KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 

@@ -32,11 +32,11 @@ def test_checks_add_up_and_keep_every_row(spark):
     ]
 
 
-def test_a_null_reference_is_valid(spark):
+def test_a_null_foreign_key_is_valid(spark):
     rows = frame(spark, "seq int, customer_id bigint", [(1, 7), (2, 99), (3, None)])
     customers = frame(spark, "id bigint", [(7,)])
     checked = constraints.check_foreign_keys(rows, {"customer_id": customers})
-    assert violations(checked) == {1: [], 2: [("customer_id", "reference")], 3: []}
+    assert violations(checked) == {1: [], 2: [("customer_id", "foreign_key")], 3: []}
 
 
 def test_the_first_valid_row_holds_a_key_and_nulls_never_collide(spark):

@@ -1,23 +1,38 @@
-"""Every job that SQL can state returns what its SQL returns."""
+"""Every job that SQL can state returns what its SQL returns: on usual, odd and empty tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
-from tillbook.jobs import all_jobs
+from tests.support import KEEP_SMALL_PARTITIONS, assert_matches_sql, settings
+from tillbook.jobs import Job, all_jobs
 from tillbook.sql import equivalent_sql
 
-JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
-
-pytestmark = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
 
 
-def test_on_the_sample_shop(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), job, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark) -> Iterator[dict[Job, Future]]:
+    """The selected comparisons on one data folder, run side by side as each leaves cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = (test.callspec.params for test in tests)
+    selected = [case["job"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(job: Job) -> None:
+        assert_matches_sql(job(spark, data_dir), job, data_dir)
 
-def test_on_odd_rows_cut_into_many_slices(spark, many_slices, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), job, odd_dir)
+    with (
+        settings(spark, KEEP_SMALL_PARTITIONS if request.param == "odd_dir" else {}),
+        ThreadPoolExecutor(5) as pool,
+    ):
+        yield {job: pool.submit(compare, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("job", JOBS)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -30,7 +30,7 @@ class Rule(StrEnum):
     LENGTH = "length"
     SIGN = "sign"
     UNIQUE = "unique"
-    REFERENCE = "reference"
+    FOREIGN_KEY = "foreign_key"
 
 
 def violates(rule: Rule, column: str | None = None) -> Column:
@@ -85,7 +85,7 @@ def check_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> Dat
     dangling = {
         name: F.col(name).isNotNull() & F.col(f"_known_{name}").isNull() for name in parents
     }
-    return _flag(rows, Rule.REFERENCE, dangling).drop(*(f"_known_{name}" for name in parents))
+    return _flag(rows, Rule.FOREIGN_KEY, dangling).drop(*(f"_known_{name}" for name in parents))
 
 
 def check_unique(

@@ -119,7 +119,7 @@ def register_sales(
         F.when(~F.col("found"), "unknown_employee")
         .when(violates(Rule.TYPE, "customer_id"), "bad_customer")
         .when(violates(Rule.TYPE, "sale_date"), "bad_date")
-        .when(violates(Rule.REFERENCE), "unknown_customer")
+        .when(violates(Rule.FOREIGN_KEY), "unknown_customer")
     )
     return _numbered(checked, reason, "sale_headers", sale_headers)
 
@@ -140,8 +140,8 @@ def register_sale_items(
     reason = (
         F.when(violates(Rule.REQUIRED), "missing_key")
         .when(violates(Rule.SIGN), "negative")
-        .when(violates(Rule.REFERENCE, "sale_id"), "unknown_sale")
-        .when(violates(Rule.REFERENCE, "product_id"), "unknown_product")
+        .when(violates(Rule.FOREIGN_KEY, "sale_id"), "unknown_sale")
+        .when(violates(Rule.FOREIGN_KEY, "product_id"), "unknown_product")
         .when(~F.col("holder.is_new"), "already_stored")
         .when(violates(Rule.UNIQUE), "duplicate")
     )

@@ -62,6 +62,6 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in its fully qualified form."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     fs = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return fs, fs.makeQualified(hadoop_path)
