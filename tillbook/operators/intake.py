@@ -17,6 +17,7 @@ from tillbook.functions.parsing import parse
 from tillbook.functions.text import strip
 from tillbook.operators import constraints
 from tillbook.operators.constraints import Rule, violates
+from tillbook.operators.joins import ids_referred_to
 from tillbook.operators.ordered import assign_ids
 from tillbook.session import checkpoint
 from tillbook.sources.schemas import (
@@ -109,11 +110,12 @@ def register_sales(
 ) -> DataFrame:
     """Verdicts on new sales. The submitter is the seller; customer and date are optional."""
     schema = SCHEMAS["sale_headers"]
+    buyers = ids_referred_to(customers, requests, parse("customer_id", ID))
     checked = (
         lookup_employees(_distinct_with_raw(requests), employees)
         .withColumnRenamed("employee_id", "seller_id")
         .transform(constraints.coerce_types, [schema["customer_id"], schema["sale_date"]])
-        .transform(constraints.check_foreign_keys, {"customer_id": customers})
+        .transform(constraints.check_foreign_keys, {"customer_id": buyers})
     )
     reason = (
         F.when(~F.col("found"), "unknown_employee")
@@ -128,7 +130,8 @@ def register_sale_items(
     requests: DataFrame, sale_items: DataFrame, sale_headers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Verdicts on new sale lines. The first valid request for a sale and product wins."""
-    parents = {"sale_id": sale_headers, "product_id": products}
+    sales = ids_referred_to(sale_headers, requests, F.col("sale_id"))
+    parents = {"sale_id": sales, "product_id": products}
     # Requests for one key share both references, so those can be checked after uniqueness.
     checked = (
         without_copies(requests)

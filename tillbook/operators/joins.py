@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import checkpoint
@@ -44,6 +44,16 @@ def having_id_in(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return rows.join(parent.select(F.col("id").alias(column)), column).select(rows.columns)
 
 
+def ids_referred_to(parent: DataFrame, rows: DataFrame, key: Column) -> DataFrame:
+    """The parent's ids that occur as ``key`` in the rows.
+
+    An outer join cannot broadcast the side that it keeps, so looking a small batch up in a huge
+    parent would shuffle all of the parent. This filters the parent while it is scanned instead.
+    """
+    wanted = rows.select(key.alias("id")).distinct()
+    return parent.select("id").join(wanted, "id", "left_semi").hint("rebalance")
+
+
 def mark_presence(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean column ``name``: whether any of the other rows has the same key."""
     present = others.select(key).distinct().withColumn(name, F.lit(True))
