@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck, frame, rows_of, write_tables
+from tillbook.functions.dates import shift_month
 from tillbook.models.product_types import classify_product_type
 from tillbook.plans import predictions
 from tillbook.sources.tables import read_table
@@ -81,6 +82,19 @@ def test_forecasts_cover_every_known_product_and_beat_last_month(spark, data_dir
         assert error <= 0.85 * (rows.naive_units - rows.actual_units).abs().sum()
 
 
+def test_forecasts_follow_the_season_but_not_a_freak_month(spark, tmp_path):
+    months = [shift_month(date(2022, 1, 1), n) for n in range(33)]
+    sales = {month: 40 if month.month == 12 else 20 for month in months} | {date(2023, 10, 1): 900}
+    days = [month for month, count in sales.items() for _ in range(count)]
+    data_dir = write_tables(
+        tmp_path,
+        sale_headers=[(n, 1, 1, day) for n, day in enumerate(days)],
+        sale_items=[(n, n, 1, 1, 10) for n in range(len(days))],
+    )
+    result = predictions.forecast_product_demand(spark, data_dir).orderBy("month").collect()
+    assert [row.forecast_units for row in result] == pytest.approx([20, 20, 40], abs=0.5)
+
+
 def test_repeat_purchase_chances_are_better_than_recency_alone(spark, data_dir, sample_dir):
     result = predictions.predict_repeat_purchase(spark, data_dir)
     facts = duck(data_dir).sql("""

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 from tillbook.operators import joins
 from tillbook.plans import catalogue, raffles, rankings, rewards, totals
+from tillbook.sources.tables import publish
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition skewed.
 NOTHING_IS_SMALL = {
@@ -52,6 +53,14 @@ def test_lines_are_summed_per_sale_in_the_shuffle_that_joins_them(spark, tiny_di
     assert plan_of(totals.sale_totals(spark, tiny_dir)).count("Exchange") == 2
 
 
+def test_published_tables_are_joined_without_a_shuffle(spark, tiny_dir):
+    spark.sql("CREATE DATABASE published")
+    published = publish(spark, tiny_dir, "published", buckets=4)
+    for job in (totals.resolve_sale_parties, totals.sale_totals):
+        assert "Exchange" not in plan_of(job(spark, published))
+        assert_matches_sql(job(spark, published), job, tiny_dir)
+
+
 def test_a_winner_is_found_without_a_full_sort(spark, tiny_dir):
     plan = plan_of(raffles.draw_customer(spark, tiny_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

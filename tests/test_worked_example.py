@@ -140,6 +140,20 @@ def test_a_refused_request_leaves_stock_for_a_later_one(spark, data_dir, shop_di
     assert contents(Shop(spark, shop_dir))["products"][0] == (1, "A", "Peixe", 90, 1, "fish")
 
 
+def test_the_two_stock_jobs_cannot_both_take_from_one_shop(spark, data_dir, shop_dir):
+    stock.fulfil_item_requests(spark, data_dir, shop_dir)
+    assert ("stock", "int") in Shop(spark, shop_dir).table("products").dtypes
+    with pytest.raises(ValueError, match="other stock job"):
+        stock.decrement_stock(spark, data_dir, shop_dir)
+
+
+def test_a_return_may_take_stock_beyond_32_bits(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path, products=[{"id": 1, "stock": 2**31 - 1}], item_requests=[(1, None, 1, -1, None)]
+    )
+    assert rows_of(stock.decrement_stock(spark, data_dir)) == [(1, 2**31, 1, 0)]
+
+
 def test_a_short_line_loses_its_revenue(spark, data_dir):
     result = stock.fulfil_item_requests(spark, data_dir)
     assert rows_of(result, "seq", "outcome", "stock_after", "lost_revenue") == [

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from statistics import fmean
+from statistics import median, median_low
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from tillbook.session import checkpoint
 
 HALF_LIFE_MONTHS = 9
 
-# Growth compares this many latest months with the same months a year before.
-GROWTH_MONTHS = 6
+# The level of traffic is taken from this many latest months, and its season from this many years.
+LEVEL_MONTHS = 6
+SEASON_YEARS = 3
 
 
 def forecast_product_demand(
@@ -54,7 +55,7 @@ def forecast_product_demand(
     forecasts = (
         F.struct(
             F.lit(shift_month(first_month, month)).alias("month"),
-            _median(F.col("rate") * _expected_traffic(traffic, month)).alias("forecast_units"),
+            _median_demand(_expected_traffic(traffic, month)).alias("forecast_units"),
             F.col("actual")[month].alias("actual_units"),
         )
         for month in range(months)
@@ -66,7 +67,7 @@ def forecast_product_demand(
     )
 
 
-def _weight(offset):
+def _weight(offset: int | Column) -> float | Column:
     return 2 ** (offset / HALF_LIFE_MONTHS)
 
 
@@ -87,18 +88,27 @@ def _product_rates(history: DataFrame, traffic: Mapping[int, int]) -> DataFrame:
 
 
 def _expected_traffic(traffic: Mapping[int, int], month: int) -> float:
-    """The same month of the last year times the growth since, or else the recent average."""
-    recent = [traffic.get(past, 0) for past in range(-GROWTH_MONTHS, 0)]
-    year_before = [traffic.get(past - 12, 0) for past in range(-GROWTH_MONTHS, 0)]
-    if all(year_before):
-        return traffic.get(month % 12 - 12, 0) * sum(recent) / sum(year_before)
-    return fmean([lines for lines in recent if lines] or [0])
+    """The recent level of traffic, times how that month stood to the same level in earlier years.
+
+    Both are medians, so that one freak month is not taken for a season.
+    """
+
+    def level(years_ago: int) -> float:
+        months = range(-12 * years_ago - LEVEL_MONTHS, -12 * years_ago)
+        return median([traffic[past] for past in months if past in traffic] or [0])
+
+    seasons = [
+        traffic.get(month % 12 - 12 * years_ago, 0) / level(years_ago)
+        for years_ago in range(1, SEASON_YEARS + 1)
+        if level(years_ago)
+    ]
+    return level(0) * median_low(seasons or [1.0])
 
 
-def _median(mean: Column) -> Column:
-    """The median demand, which minimises the absolute error, for a mean demand.
+def _median_demand(traffic: float) -> Column:
+    """A product's median demand at the given traffic; the median minimises the absolute error.
 
     Demand that comes in packs is skewed to the right, with its median about a third of a pack
     below its mean.
     """
-    return F.greatest(mean - F.col("pack") / 3, F.lit(0.0))
+    return F.greatest(F.col("rate") * traffic - F.col("pack") / 3, F.lit(0.0))

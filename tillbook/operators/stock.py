@@ -63,10 +63,15 @@ def stock_movements(served: DataFrame) -> DataFrame:
 
 
 def decrement_stock(products: DataFrame, served: DataFrame) -> DataFrame:
-    """The products after the served requests. Stock is 64 bits, as returns may raise it further."""
+    """The products after the served requests.
+
+    If returns take a stock beyond 32 bits, the column is widened rather than failing the batch.
+    """
+    fits = served.where(F.col("stock_after") >= 2**31).isEmpty()
+    stock_type = products.schema["stock"].dataType if fits else "bigint"
     return (
         products.join(stock_movements(served), "id", "left")
-        .withColumn("stock", F.coalesce("stock_left", "stock"))
+        .withColumn("stock", F.coalesce("stock_left", "stock").cast(stock_type))
         .select(products.columns)
     )
 

@@ -5,14 +5,18 @@ WITH stripped AS (
     FROM import_rows
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(age, '[+-]?[0-9]+') THEN try_cast(age AS INTEGER) END AS new_age,
+           CASE WHEN regexp_full_match(age, '[+-]?[0-9]+')
+                THEN try_cast(age AS INTEGER) END AS new_age,
            CASE WHEN regexp_full_match(birth_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(birth_date AS DATE) END AS new_birth_date,
            CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?')
-                THEN try_cast(round(try_cast(price AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END AS new_price,
+                THEN try_cast(round(try_cast(price AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END
+                    AS new_price,
            CASE WHEN regexp_full_match(salary, '[+-]?[0-9]+(\.[0-9]+)?')
-                THEN try_cast(round(try_cast(salary AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END AS new_salary,
-           CASE WHEN regexp_full_match(stock, '[+-]?[0-9]+') THEN try_cast(stock AS INTEGER) END AS new_stock
+                THEN try_cast(round(try_cast(salary AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END
+                    AS new_salary,
+           CASE WHEN regexp_full_match(stock, '[+-]?[0-9]+')
+                THEN try_cast(stock AS INTEGER) END AS new_stock
     FROM stripped
 )
 SELECT seq, new_age AS age, new_birth_date AS birth_date, new_price AS price,

@@ -9,7 +9,8 @@ WITH stripped AS (
            CASE WHEN sex IS NULL AND NOT list_contains(named, 'sex') THEN 'M'
                 WHEN lower(sex) = 'm' THEN 'M'
                 WHEN lower(sex) = 'f' THEN 'F' END AS new_sex,
-           CASE WHEN regexp_full_match(age, '[+-]?[0-9]+') THEN try_cast(age AS INTEGER) END AS new_age,
+           CASE WHEN regexp_full_match(age, '[+-]?[0-9]+')
+                THEN try_cast(age AS INTEGER) END AS new_age,
            CASE WHEN regexp_full_match(birth_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(birth_date AS DATE) END AS new_birth_date
     FROM stripped

@@ -6,7 +6,8 @@ WITH stripped AS (
     WHERE target_table = 'employees'
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(age, '[+-]?[0-9]+') THEN try_cast(age AS INTEGER) END AS new_age,
+           CASE WHEN regexp_full_match(age, '[+-]?[0-9]+')
+                THEN try_cast(age AS INTEGER) END AS new_age,
            CASE WHEN sex IS NULL AND NOT list_contains(named, 'sex') THEN 'm'
                 WHEN lower(sex) = 'm' THEN 'm'
                 WHEN lower(sex) = 'f' THEN 'f'
@@ -16,7 +17,8 @@ WITH stripped AS (
                 WHEN lower(role) = 'gerente' THEN 'gerente'
                 WHEN lower(role) = 'ceo' THEN 'CEO' END AS new_role,
            CASE WHEN regexp_full_match(salary, '[+-]?[0-9]+(\.[0-9]+)?')
-                THEN try_cast(round(try_cast(salary AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END AS new_salary,
+                THEN try_cast(round(try_cast(salary AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END
+                    AS new_salary,
            CASE WHEN regexp_full_match(birth_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(birth_date AS DATE) END AS new_birth_date
     FROM stripped

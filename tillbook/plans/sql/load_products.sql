@@ -11,8 +11,10 @@ WITH stripped AS (
                 WHEN lower(type) = 'planta' THEN 'Planta'
                 WHEN lower(type) = 'acessorio' THEN 'Acessorio' END AS new_type,
            CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?')
-                THEN try_cast(round(try_cast(price AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END AS new_price,
-           CASE WHEN regexp_full_match(stock, '[+-]?[0-9]+') THEN try_cast(stock AS INTEGER) END AS new_stock
+                THEN try_cast(round(try_cast(price AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END
+                    AS new_price,
+           CASE WHEN regexp_full_match(stock, '[+-]?[0-9]+')
+                THEN try_cast(stock AS INTEGER) END AS new_stock
     FROM stripped
 ), checked AS (
     SELECT *, concat_ws(',',

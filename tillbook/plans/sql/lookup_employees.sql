@@ -7,7 +7,8 @@ WITH stripped AS (
           SELECT 'sale_requests', seq, employee_id FROM sale_requests)
 ), typed AS (
     SELECT feed, seq,
-           CASE WHEN regexp_full_match(employee_id, '[+-]?[0-9]+') THEN try_cast(employee_id AS BIGINT) END AS employee_id
+           CASE WHEN regexp_full_match(employee_id, '[+-]?[0-9]+')
+                THEN try_cast(employee_id AS BIGINT) END AS employee_id
     FROM stripped
 )
 SELECT feed, seq, employee_id, e.id IS NOT NULL AS found, name, upper(role) AS role_upper,

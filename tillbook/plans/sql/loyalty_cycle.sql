@@ -11,7 +11,8 @@ WITH edits AS (
     QUALIFY id = min(id) OVER (PARTITION BY customer_id)
 ), qualified AS (
     SELECT customer_id, round(sum(quantity * unit_price) * 0.02, 2)::DECIMAL(18, 2) AS earned
-    FROM sale_items i JOIN sale_headers h ON h.id = i.sale_id JOIN customers c ON c.id = h.customer_id
+    FROM sale_items i JOIN sale_headers h ON h.id = i.sale_id
+    JOIN customers c ON c.id = h.customer_id
     GROUP BY customer_id
     HAVING sum(quantity * unit_price) > 500 AND bool_or(sale_date >= DATE '2024-10-01')
 )

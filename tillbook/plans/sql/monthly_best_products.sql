@@ -7,7 +7,8 @@ WITH sold AS (
     GROUP BY ALL
 )
 SELECT month, type,
-       (row_number() OVER (PARTITION BY month, type ORDER BY units DESC, product_id))::INTEGER AS place,
+       (row_number() OVER (PARTITION BY month, type ORDER BY units DESC, product_id))::INTEGER
+           AS place,
        product_id, name, units, revenue
 FROM sold
 QUALIFY place <= 3

@@ -4,7 +4,8 @@ WITH entrants AS (
     FROM sale_headers
     WHERE sale_date IS NOT NULL AND customer_id IN (SELECT id FROM customers)
 )
-SELECT month, (row_number() OVER (PARTITION BY month ORDER BY ticket, customer_id))::INTEGER AS place,
+SELECT month,
+       (row_number() OVER (PARTITION BY month ORDER BY ticket, customer_id))::INTEGER AS place,
        customer_id,
        CASE WHEN customer_id IN (SELECT customer_id FROM special_customers) THEN 200 ELSE 100 END
            AS voucher

@@ -17,7 +17,8 @@ WITH bonus_lines AS (
 ), bonuses AS (
     SELECT min(seq) AS seq, arg_min(bonus, seq) AS bonus FROM bonus_lines GROUP BY seller_id
 ), top_ups AS (
-    SELECT seq, cashback - lag(cashback, 1, 0) OVER earlier AS cost, row_number() OVER earlier AS nth
+    SELECT seq, cashback - lag(cashback, 1, 0) OVER earlier AS cost,
+           row_number() OVER earlier AS nth
     FROM cashback_lines
     WINDOW earlier AS (PARTITION BY customer_id ORDER BY seq)
 )

@@ -1,6 +1,7 @@
 WITH winner AS (
     SELECT id AS customer_id,
-           CASE WHEN id IN (SELECT customer_id FROM special_customers) THEN 200 ELSE 100 END AS voucher
+           CASE WHEN id IN (SELECT customer_id FROM special_customers) THEN 200 ELSE 100 END
+               AS voucher
     FROM customers
     ORDER BY md5('42:' || id), id
     LIMIT 1

@@ -5,10 +5,13 @@ WITH stripped AS (
     FROM product_requests
 ), typed AS (
     SELECT seq, description, coalesce(nullif(name, ''), left(description, 100)) AS name,
-           CASE WHEN regexp_full_match(employee_id, '[+-]?[0-9]+') THEN try_cast(employee_id AS BIGINT) END AS submitter,
-           CASE WHEN regexp_full_match(stock, '[+-]?[0-9]+') THEN try_cast(stock AS INTEGER) END AS stock,
+           CASE WHEN regexp_full_match(employee_id, '[+-]?[0-9]+')
+                THEN try_cast(employee_id AS BIGINT) END AS submitter,
+           CASE WHEN regexp_full_match(stock, '[+-]?[0-9]+')
+                THEN try_cast(stock AS INTEGER) END AS stock,
            CASE WHEN regexp_full_match(price, '[+-]?[0-9]+(\.[0-9]+)?')
-                THEN try_cast(round(try_cast(price AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END AS price
+                THEN try_cast(round(try_cast(price AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END
+                    AS price
     FROM stripped
 ), judged AS (
     SELECT t.*,

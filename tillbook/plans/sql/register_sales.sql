@@ -5,8 +5,10 @@ WITH stripped AS (
     FROM sale_requests
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(employee_id, '[+-]?[0-9]+') THEN try_cast(employee_id AS BIGINT) END AS seller,
-           CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN try_cast(customer_id AS BIGINT) END AS buyer,
+           CASE WHEN regexp_full_match(employee_id, '[+-]?[0-9]+')
+                THEN try_cast(employee_id AS BIGINT) END AS seller,
+           CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+')
+                THEN try_cast(customer_id AS BIGINT) END AS buyer,
            CASE WHEN regexp_full_match(sale_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(sale_date AS DATE) END AS sold_on
     FROM stripped

@@ -6,7 +6,8 @@ WITH accepted AS (
     QUALIFY row_number() OVER (PARTITION BY sale_id, product_id ORDER BY seq) = 1
 )
 SELECT date_trunc('month', sale_date)::DATE AS month, count(*) FILTER (NOT is_new) AS lines_before,
-       coalesce(sum(quantity * unit_price) FILTER (NOT is_new), 0)::DECIMAL(18, 2) AS revenue_before,
+       coalesce(sum(quantity * unit_price) FILTER (NOT is_new), 0)::DECIMAL(18, 2)
+           AS revenue_before,
        count(*) AS lines_after,
        coalesce(sum(quantity * unit_price), 0)::DECIMAL(18, 2) AS revenue_after,
        bool_or(is_new) AND bool_or(NOT is_new) AS restated

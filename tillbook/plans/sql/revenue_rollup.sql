@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month, type, customer_id, i.*
+    SELECT year(sale_date)::INTEGER AS year, month(sale_date)::INTEGER AS month, type, customer_id,
+           i.*
     FROM sale_items i JOIN sale_headers h ON h.id = i.sale_id JOIN products p ON p.id = i.product_id
 )
 SELECT CASE grouping(year, month, type) WHEN 0 THEN 'type' WHEN 1 THEN 'month' WHEN 3 THEN 'year'

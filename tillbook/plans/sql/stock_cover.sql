@@ -10,7 +10,8 @@ WITH lines AS (
     GROUP BY p.id, stock, price
 )
 SELECT *,
-       CASE WHEN stock > 0 AND units_90d > 0 THEN stock::BIGINT * 90 // units_90d END AS days_of_cover,
+       CASE WHEN stock > 0 AND units_90d > 0 THEN stock::BIGINT * 90 // units_90d END
+           AS days_of_cover,
        CASE WHEN stock <= 0 THEN 'out' WHEN last_sale_date IS NULL THEN 'never_sold'
             WHEN units_90d <= 0 THEN 'idle' ELSE 'selling' END AS state
 FROM paced

@@ -15,6 +15,7 @@ SELECT s.id, s.name, s.sex, s.age, s.customer_id, coalesce(d.cashback, s.cashbac
        if(d.customer_id IS NULL, 'kept', 'updated') AS action
 FROM special_customers s LEFT JOIN due d USING (customer_id)
 UNION ALL
-SELECT (SELECT coalesce(max(id), 0) FROM special_customers) + row_number() OVER (ORDER BY first_seq),
+SELECT (SELECT coalesce(max(id), 0) FROM special_customers)
+           + row_number() OVER (ORDER BY first_seq),
        name, sex, age, customer_id, cashback, 'inserted'
 FROM due ANTI JOIN special_customers USING (customer_id)

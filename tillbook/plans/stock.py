@@ -7,6 +7,7 @@ stands, and :func:`fulfil_item_requests` only those that become sale lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import stock
 from tillbook.operators.intake import without_copies
@@ -31,7 +32,7 @@ def decrement_stock(spark: SparkSession, data_dir: str, shop_dir: str | None = N
     return (
         shop.table("products")
         .join(stock.stock_movements(shop.table(STOCK_LOG)), "id", "left")
-        .select("id", "stock", "granted", "refused")
+        .select("id", F.col("stock").cast("bigint"), "granted", "refused")
         .fillna(0)
     )
 
@@ -47,6 +48,8 @@ def fulfil_item_requests(
 
 
 def _serve(shop: Shop, requests: DataFrame, log: str) -> Change:
+    if any(shop.has(other) for other in {STOCK_LOG, FULFILMENT_LOG} - {log}):
+        raise ValueError(f"the other stock job already takes stock from {shop.path}")
     products = shop.table("products")
     served = checkpoint(stock.serve_requests(products, requests))
     return Change(
