@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -54,6 +55,14 @@ def test_the_second_of_two_writers_is_turned_away(spark, shop_dir):
     assert contents(Shop(spark, shop_dir)) == {"numbers": [(0,)]}
 
 
+def test_threads_that_share_a_shop_lose_no_commit(spark, shop_dir):
+    shop = Shop(spark, shop_dir)
+    changes = [Change(append={"numbers": spark.range(n, n + 1)}) for n in range(4)]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(shop.commit, changes))
+    assert contents(Shop(spark, shop_dir)) == {"numbers": [(0,), (1,), (2,), (3,)]}
+
+
 def test_starting_over_drops_tables_and_marks(spark, shop_dir):
     shop = Shop(spark, shop_dir)
     shop.commit(Change(append={"old": spark.range(1), "both": spark.range(1)}, marks={"n": 1}))

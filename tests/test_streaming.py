@@ -150,3 +150,20 @@ def test_a_running_stream_keeps_the_table_current(spark, odd_dir, tmp_path, shop
         query.stop()
     lines = len(TABLES["sale_items"])
     assert lines_counted == [lines // 12, lines // 2, lines]
+
+
+def test_streams_that_share_a_shop_keep_each_others_changes(spark, odd_dir, shop_dir):
+    shop = Shop.open(spark, odd_dir, shop_dir)
+    sale_items = read_stream(spark, odd_dir, "sale_items")
+    running = [
+        rewards.keep_bonuses_current(shop, sale_items),
+        rewards.keep_cashback_current(shop, sale_items),
+        revenue.keep_product_totals_current(shop, sale_items),
+    ]
+    for query in running:
+        query.awaitTermination()
+
+    jobs = (rewards.stream_seller_bonus, rewards.stream_cashback, revenue.stream_product_totals)
+    for job in jobs:
+        assert_matches_sql(job(spark, odd_dir, shop_dir), job, odd_dir)
+    assert Shop(spark, shop_dir).version == len(running)

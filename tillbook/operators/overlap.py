@@ -45,21 +45,23 @@ def overlapping_pairs(
         .where(F.col("n") >= min_groups)
     )
     in_small = rows.where(F.col("size").isNull()).join(items, "item")
+    needed = required(F.col("n_a"), F.col("n_b"))
+    if large_groups.isEmpty():
+        return _qualifying(_count_meetings(_whole_groups(in_small), needed), F.col("seen"), needed)
+
     in_large = _largest_first(rows.where(F.col("size").isNotNull()).join(items, "item"))
     sits_out = F.col("rank") <= F.col("sat_out")
     blocks = _whole_groups(in_small).union(_tile_pairs(in_large.where(~sits_out), small_group))
-
-    needed = required(F.col("n_a"), F.col("n_b"))
     # All items rank their groups in the same order, so the shared groups that go unseen are all
     # among those sat out by one of the two.
     promising = F.col("seen") + F.col("sat_out") >= needed
     candidates = checkpoint(_count_meetings(blocks, needed).where(promising))
-    return (
-        candidates.join(_count_unseen(candidates, in_large, sits_out), ["a", "b"], "left")
-        .withColumn("shared", F.col("seen") + F.coalesce("unseen", F.lit(0)))
-        .where(F.col("shared") >= needed)
-        .select("a", "b", "shared", "n_a", "n_b")
-    )
+    checked = candidates.join(_count_unseen(candidates, in_large, sits_out), ["a", "b"], "left")
+    return _qualifying(checked, F.col("seen") + F.coalesce("unseen", F.lit(0)), needed)
+
+
+def _qualifying(pairs: DataFrame, shared: Column, needed: Column) -> DataFrame:
+    return pairs.where(shared >= needed).select("a", "b", shared.alias("shared"), "n_a", "n_b")
 
 
 def _largest_first(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ A shop has one writer at a time; readers keep the version they opened.
 from __future__ import annotations
 
 import json
+import logging
+import threading
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +30,8 @@ from tillbook.session import empty_table, new_folder
 from tillbook.sources.files import Folder
 from tillbook.sources.schemas import STORED_TABLES
 
+logger = logging.getLogger(__name__)
+
 _WRITE_ID = "write_id"
 
 
@@ -53,10 +57,15 @@ class Change:
 
 
 class Shop:
-    """The tables in a shop folder as of its latest commit."""
+    """The tables in a shop folder as of its latest commit.
+
+    Threads may share one instance. Whoever derives a change from the tables holds ``turn`` from
+    reading them until the commit.
+    """
 
     def __init__(self, spark: SparkSession, shop_dir: str):
         self.spark = spark
+        self.turn = threading.RLock()
         self._folder = Folder(spark, shop_dir)
         self.path = self._folder.path
         self.version = self._latest_version()
@@ -119,17 +128,20 @@ class Shop:
     def commit(self, change: Change) -> None:
         """Write the change's tables side by side, then make them all visible in one step."""
         if change.append or change.replace or change.marks:
-            self._commit(change, self._state)
+            with self.turn:
+                self._commit(change, self._state)
 
     def start_over(self, change: Change) -> None:
         """Commit a change that supersedes every table and mark the shop had."""
-        self._commit(change, _blank_state(self.generation + 1))
+        with self.turn:
+            self._commit(change, _blank_state(self.generation + 1))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in many small files."""
-        column = self._state["tables"][name]["partition_by"]
-        rows = self.table(name).hint("rebalance", *filter(None, [column]))
-        self.commit(Change(replace={name: rows}, partition_by={name: column}))
+        with self.turn:
+            column = self._state["tables"][name]["partition_by"]
+            rows = self.table(name).hint("rebalance", *filter(None, [column]))
+            self.commit(Change(replace={name: rows}, partition_by={name: column}))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and stopped jobs, to delete once no job is running."""
@@ -155,6 +167,7 @@ class Shop:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from error
         self.version, self._state = self.version + 1, state
+        logger.info("version %d of %s changes %s", self.version, self.path, sorted(writes))
 
     def _write(self, name: str, rows: DataFrame, entry: dict) -> dict:
         """Write rows into new folders of a table and return its entry with those added."""

@@ -23,12 +23,12 @@ def apply_stream(
 
     The batch's number is committed with its change, so a batch that Spark delivers again after a
     stop is recognised. With ``every``, such as ``"1 minute"``, the query runs until it is stopped;
-    without, it ends once it has caught up.
+    without, it ends once it has caught up. Queries that are given the same ``shop`` take turns.
     """
     batches_applied = f"stream {name}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with _staged(shop.spark, batch) as rows:
+        with _staged(shop.spark, batch) as rows, shop.turn:
             if batch_id >= shop.mark(batches_applied):
                 shop.commit(change_for(rows) | Change(marks={batches_applied: batch_id + 1}))
 
