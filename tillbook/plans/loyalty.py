@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import loyalty
@@ -58,7 +58,8 @@ def edit_balances(shop: Shop, edits: DataFrame) -> Change:
     fresh = unseen(shop, edits, EDIT_LOG)
     if fresh is None:
         return Change()
-    applied = latest_edits(shop).withColumnRenamed("last_seq", "applied_seq")
+    could_be_newer = F.col("seq") > fresh.agg(F.min("seq")).scalar()
+    applied = latest_edits(shop, could_be_newer).withColumnRenamed("last_seq", "applied_seq")
     is_newer = F.col("applied_seq").isNull() | (F.col("last_seq") > F.col("applied_seq"))
     net = (
         loyalty.net_edits(fresh)
@@ -72,11 +73,12 @@ def edit_balances(shop: Shop, edits: DataFrame) -> Change:
     )
 
 
-def latest_edits(shop: Shop) -> DataFrame:
+def latest_edits(shop: Shop, among: Column | None = None) -> DataFrame:
     """(customer_id, last_seq): each customer's newest edit that the shop has applied."""
     if not shop.has(EDIT_LOG):
         return empty_table(shop.spark, "customer_id bigint, last_seq bigint")
-    return shop.table(EDIT_LOG).groupBy("customer_id").agg(F.max("seq").alias("last_seq"))
+    log = shop.table(EDIT_LOG) if among is None else shop.table(EDIT_LOG).where(among)
+    return log.groupBy("customer_id").agg(F.max("seq").alias("last_seq"))
 
 
 def _close_period(shop: Shop, edits: DataFrame, period_start: date) -> Change:
