@@ -86,7 +86,7 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
 
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
-def test_a_lookup_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch, size, is_broadcast):
+def test_a_summary_is_broadcast_only_up_to_the_limit(spark, monkeypatch, size, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
-    joined = spark.range(100).join(joins.lookup_side(spark.range(size)), "id")
+    joined = spark.range(100).join(joins.broadcast_if_small(spark.range(size)), "id")
     assert ("BroadcastExchange" in plan_of(joined), joined.count()) == (is_broadcast, size)

@@ -142,11 +142,11 @@ def test_a_rebuild_starts_from_nothing_and_replaces_an_earlier_shop(spark, odd_d
         assert rebuilt.table(name).schema == schema.toNullable()
         assert bool(tables[name]) == (name in MASTER_TABLES)
     for name in MASTER_TABLES:
-        verdicts = duck(odd_dir).sql(equivalent_sql(getattr(intake, f"load_{name}"))).fetchall()
-        loaded = [row[3:] for row in in_order(verdicts) if not row[1]]
+        decisions = duck(odd_dir).sql(equivalent_sql(getattr(intake, f"load_{name}"))).fetchall()
+        loaded = [row[3:] for row in in_order(decisions) if not row[1]]
         assert tables[name] == [(number, *row) for number, row in enumerate(loaded, start=1)]
-        assert (name, len(loaded), len(verdicts) - len(loaded)) in counts
-        assert len(tables[intake.IMPORTS[name].quarantine]) == len(verdicts) - len(loaded)
+        assert (name, len(loaded), len(decisions) - len(loaded)) in counts
+        assert len(tables[intake.IMPORTS[name].quarantine]) == len(decisions) - len(loaded)
     for view in ("product_totals", "special_customer_spend", "employee_sales_totals"):
         assert spark.table(view).isEmpty()
 

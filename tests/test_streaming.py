@@ -117,16 +117,16 @@ def test_sales_are_registered_once_and_keep_their_ids(spark, odd_dir, tmp_path,
     feed.deliver(1)
     added = rows_of(intake.stream_register_sales(spark, feed.data_dir, shop_dir))
 
-    verdicts = duck(odd_dir).sql(equivalent_sql(register_sales)).fetchall()
+    decisions = duck(odd_dir).sql(equivalent_sql(register_sales)).fetchall()
     assert_same_rows(
         [(seq, *values) for seq, _, *values in added],
-        [(seq, *values) for seq, status, _, *values in verdicts if status == "accepted"],
+        [(seq, *values) for seq, status, _, *values in decisions if status == "accepted"],
     )
     assert early and set(early) < set(added)
     tables = contents(Shop(spark, shop_dir))
     ids = [header[0] for header in tables["sale_headers"]]
     assert len(set(ids)) == len(ids) and ids[-len(added) :] == sorted(row[1] for row in added)
-    assert len(tables[SALE_INTAKE.quarantine]) == len(verdicts) - len(added)
+    assert len(tables[SALE_INTAKE.quarantine]) == len(decisions) - len(added)
 
     register_sales(spark, odd_dir, shop_dir)
     assert contents(Shop(spark, shop_dir)) == tables

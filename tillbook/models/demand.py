@@ -33,7 +33,7 @@ def forecast_product_demand(
     """Forecasts for ``months`` months from ``first_month``, learned only from the sales before it.
 
     Each row also has the month's ``actual_units`` so far and ``naive_units``, those of the last
-    month before the forecast, against which its accuracy can be judged.
+    month before the forecast, against which its accuracy can be measured.
     """
     offset = F.col("offset")
     monthly = checkpoint(

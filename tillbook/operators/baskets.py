@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.predicates import all_present
 from tillbook.operators.graphs import connected_components, page_rank
-from tillbook.operators.joins import attach, lookup_side
+from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.operators.lines import with_sale
 from tillbook.operators.overlap import overlapping_pairs
 from tillbook.session import checkpoint
@@ -112,9 +112,9 @@ def frequent_sets(
     """
     baskets = _memberships(sale_items, "sale_id")
     needed = max(min_baskets, math.ceil(baskets.select("group").distinct().count() * min_share))
-    frequent_products = lookup_side(baskets.groupBy("item").count().where(F.col("count") >= needed))
+    frequent_products = checkpoint(baskets.groupBy("item").count().where(F.col("count") >= needed))
     tails = (
-        baskets.join(frequent_products, "item", "left_semi")
+        baskets.join(broadcast_if_small(frequent_products), "item", "left_semi")
         .groupBy("group")
         .agg(F.sort_array(F.collect_set("item")).alias("rest"))
         .select(F.array().cast("array<bigint>").alias("prefix"), "rest", F.lit(1).alias("n"))

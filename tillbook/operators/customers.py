@@ -69,10 +69,11 @@ def rfm_scores(customers: DataFrame, sale_items: DataFrame, sale_headers: DataFr
         .groupBy("score", "value")
         .agg(F.count("*").alias("n"))
     )
-    twelve_cuts = exact_quantiles(counts, ["score"], "value", SCORE_LEVELS).collect()
+    # Four cuts for each of three measures, whatever the number of buyers.
+    cuts = exact_quantiles(counts, ["score"], "value", SCORE_LEVELS).collect()
 
     def score(name: str) -> Column:
-        passed = [measures[name] > cut.value for cut in twelve_cuts if cut.score == name]
+        passed = [measures[name] > cut.value for cut in cuts if cut.score == name]
         return sum((step.cast("int") for step in passed), F.lit(1))
 
     return buyers.withColumns({name: score(name) for name in measures})

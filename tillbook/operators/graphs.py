@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not (merges and links.isEmpty()):
         merges.append(checkpoint(_leaders(links, seed=len(merges))))
-        links = checkpoint(_contract(links, merges[-1]))
+        links = checkpoint(_between_leaders(links, merges[-1]))
 
     roots = merges.pop()
     for leaders in reversed(merges):
@@ -75,6 +75,8 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge as two (node, neighbour) links, with its other columns."""
+
     def directed(source: str, target: str) -> Column:
         return F.struct(F.col(source).alias("node"), F.col(target).alias("neighbour"))
 
@@ -83,6 +85,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """(node, leader): the node or neighbour with the smallest hash."""
+
     def priority(node: Column | str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
@@ -91,7 +95,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return links.groupBy("node").agg(leader.alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain once every node is replaced by its leader."""
     return (
         links.join(leaders.toDF("node", "source"), "node")
         .join(leaders.toDF("neighbour", "target"), "neighbour")

@@ -1,8 +1,8 @@
 """Decide which requests become rows of the stored tables.
 
-The loading and registering functions return one *verdict* per distinct request: its ``seq``, the
+The loading and registering functions return one *decision* per distinct request: its ``seq``, the
 columns of the target table, ``reason`` (null if it is accepted) and ``raw``, the request as it
-came. The table's columns are meaningful only on accepted rows. Verdicts are computed once, so
+came. The table's columns are meaningful only on accepted rows. Decisions are computed once, so
 they can be split and written several ways at little cost.
 """
 
@@ -64,7 +64,7 @@ def filter_by_role(
 
 
 def load_table(import_rows: DataFrame, table: str, existing: DataFrame) -> DataFrame:
-    """Verdicts on the bulk-load rows for a master table; the reason lists the failing columns."""
+    """Decisions on the bulk-load rows for a master table; the reason lists the failing columns."""
     fields = [field for field in SCHEMAS[table] if field.name != "id"]
     defaults = {
         name: F.when(is_omitted(name), members[0]).otherwise(F.col(name))
@@ -82,7 +82,7 @@ def load_table(import_rows: DataFrame, table: str, existing: DataFrame) -> DataF
 
 
 def register_products(requests: DataFrame, employees: DataFrame, products: DataFrame) -> DataFrame:
-    """Verdicts on new products. One without a name is named after its description."""
+    """Decisions on new products. One without a name is named after its description."""
     schema = SCHEMAS["products"]
     description = strip("description")
     name = F.coalesce(
@@ -108,7 +108,7 @@ def register_products(requests: DataFrame, employees: DataFrame, products: DataF
 def register_sales(
     requests: DataFrame, employees: DataFrame, customers: DataFrame, sale_headers: DataFrame
 ) -> DataFrame:
-    """Verdicts on new sales. The submitter is the seller; customer and date are optional."""
+    """Decisions on new sales. The submitter is the seller; customer and date are optional."""
     schema = SCHEMAS["sale_headers"]
     buyers = ids_referred_to(customers, requests, parse("customer_id", ID))
     checked = (
@@ -129,7 +129,7 @@ def register_sales(
 def register_sale_items(
     requests: DataFrame, sale_items: DataFrame, sale_headers: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Verdicts on new sale lines. The first valid request for a sale and product wins."""
+    """Decisions on new sale lines. The first valid request for a sale and product wins."""
     sales = ids_referred_to(sale_headers, requests, F.col("sale_id"))
     parents = {"sale_id": sales, "product_id": products}
     # Requests for one key share both references, so those can be checked after uniqueness.
@@ -148,8 +148,8 @@ def register_sale_items(
         .when(~F.col("holder.is_new"), "already_stored")
         .when(violates(Rule.UNIQUE), "duplicate")
     )
-    verdicts = checkpoint(checked.select(*requests.columns, reason.alias("reason")))
-    return verdicts.withColumn("raw", F.struct(*requests.columns))
+    decisions = checkpoint(checked.select(*requests.columns, reason.alias("reason")))
+    return decisions.withColumn("raw", F.struct(*requests.columns))
 
 
 def _distinct_with_raw(requests: DataFrame) -> DataFrame:
@@ -159,9 +159,9 @@ def _distinct_with_raw(requests: DataFrame) -> DataFrame:
 def _numbered(checked: DataFrame, reason: Column, table: str, existing: DataFrame) -> DataFrame:
     """Give the accepted rows ids in ``seq`` order; rejected ones sort last and use up none."""
     values = [name for name in SCHEMAS[table].names if name != "id"]
-    verdicts = checked.select("seq", *values, reason.alias("reason"), "raw").withColumn(
+    decisions = checked.select("seq", *values, reason.alias("reason"), "raw").withColumn(
         "rejected", F.col("reason").isNotNull()
     )
-    return assign_ids(verdicts, existing, ["rejected", "seq"]).select(
+    return assign_ids(decisions, existing, ["rejected", "seq"]).select(
         "seq", F.when(~F.col("rejected"), F.col("id")).alias("id"), *values, "reason", "raw"
     )

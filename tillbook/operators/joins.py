@@ -7,19 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import checkpoint
-
 # Some tens of megabytes for rows of a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def lookup_side(summary: DataFrame) -> DataFrame:
-    """Compute a table of a few numeric columns once, to be joined to a much larger one.
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Count a checkpointed table of a few numeric columns, and broadcast it only if it is small.
 
-    It is broadcast only if a count shows that it is small, which spares the large side a shuffle.
-    Otherwise the join shuffles, and adaptive execution splits its hot keys.
+    That spares the other side of a join its shuffle. A larger table is joined by shuffle, and
+    adaptive execution splits the hot keys.
     """
-    summary = checkpoint(summary)
     return F.broadcast(summary) if summary.count() <= MAX_BROADCAST_ROWS else summary
 
 

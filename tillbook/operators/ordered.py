@@ -129,7 +129,8 @@ class OrderedGroups:
         """Hand each slice to one task; hashing would give some tasks several and others none."""
         if self.one_slice_per_task:
             return self.sliced
-        return self.sliced.repartitionById(max(self.sliced.rdd.getNumPartitions(), 1), SLICE)
+        slices = self.sliced.rdd.getNumPartitions()
+        return self.sliced.repartitionById(slices, SLICE) if slices > 1 else self.sliced
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach, lookup_side
+from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.session import checkpoint
 
@@ -35,15 +35,17 @@ def overlapping_pairs(
     groups a pair must share; it is symmetric and does not fall when either argument grows.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    large_groups = lookup_side(sizes.where(F.col("size") > small_group))
-    rows = checkpoint(memberships.distinct().join(large_groups, "group", "left"))
+    large_groups = checkpoint(sizes.where(F.col("size") > small_group))
+    rows = checkpoint(
+        memberships.distinct().join(broadcast_if_small(large_groups), "group", "left")
+    )
 
     fewest_needed = required(F.count("*"), F.lit(min_groups))
-    items = lookup_side(
+    items = checkpoint(
         rows.groupBy("item")
         .agg(F.count("*").alias("n"), F.least(F.count("size"), fewest_needed - 1).alias("sat_out"))
         .where(F.col("n") >= min_groups)
-    )
+    ).transform(broadcast_if_small)
     in_small = rows.where(F.col("size").isNull()).join(items, "item")
     needed = required(F.col("n_a"), F.col("n_b"))
     if large_groups.isEmpty():

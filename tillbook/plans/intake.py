@@ -33,16 +33,16 @@ def unseen(shop: Shop, requests: DataFrame, log: str) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class Intake:
-    """A way into ``table``: ``judge`` gives the verdicts on the requests of ``feed``."""
+    """A way into ``table``: ``decide`` gives the decisions on the requests of ``feed``."""
 
     name: str
     feed: str
     table: str
-    judge: Callable[[Shop, DataFrame], DataFrame]
+    decide: Callable[[Shop, DataFrame], DataFrame]
 
     @property
     def receipts(self) -> str:
-        """The table of verdicts. Their ``batch`` counts up, as does the mark of the same name."""
+        """The table of decisions. Their ``batch`` counts up, as does the mark of the same name."""
         return f"{self.name}_receipts"
 
     @property
@@ -57,16 +57,16 @@ class Intake:
         fresh = unseen(shop, requests, self.receipts)
         if fresh is None:
             return Change()
-        return self.record(self.judge(shop, fresh), batch=shop.mark(self.receipts) + 1)
+        return self.record(self.decide(shop, fresh), batch=shop.mark(self.receipts) + 1)
 
-    def record(self, verdicts: DataFrame, batch: int) -> Change:
-        """Split verdicts into the rows for the table, the quarantine and the receipts."""
+    def record(self, decisions: DataFrame, batch: int) -> Change:
+        """Split decisions into the rows for the table, the quarantine and the receipts."""
         accepted = F.col("reason").isNull()
         return Change(
             append={
-                self.table: verdicts.where(accepted).select(SCHEMAS[self.table].names),
-                self.quarantine: verdicts.where(~accepted).select("raw.*", "reason"),
-                self.receipts: verdicts.drop("raw").withColumn("batch", F.lit(batch)),
+                self.table: decisions.where(accepted).select(SCHEMAS[self.table].names),
+                self.quarantine: decisions.where(~accepted).select("raw.*", "reason"),
+                self.receipts: decisions.drop("raw").withColumn("batch", F.lit(batch)),
             },
             marks={self.receipts: batch},
         )

@@ -13,7 +13,7 @@ WITH stripped AS (
                 THEN try_cast(round(try_cast(price AS DECIMAL(38, 20)), 2) AS DECIMAL(10, 2)) END
                     AS price
     FROM stripped
-), judged AS (
+), decided AS (
     SELECT t.*,
            CASE WHEN e.id IS NULL THEN 'unknown_employee'
                 WHEN e.role NOT IN ('gerente', 'CEO') THEN 'forbidden'
@@ -26,7 +26,7 @@ WITH stripped AS (
 SELECT seq, status,
        (SELECT coalesce(max(id), 0) FROM products) + row_number() OVER (ORDER BY seq) AS id,
        name, 'Peixe' AS type, price, stock, description
-FROM judged
+FROM decided
 WHERE status = 'accepted'
 UNION ALL BY NAME
-SELECT seq, status FROM judged WHERE status <> 'accepted'
+SELECT seq, status FROM decided WHERE status <> 'accepted'

@@ -12,7 +12,7 @@ WITH stripped AS (
            CASE WHEN regexp_full_match(sale_date, '[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}')
                 THEN try_cast(sale_date AS DATE) END AS sold_on
     FROM stripped
-), judged AS (
+), decided AS (
     SELECT t.*,
            CASE WHEN e.id IS NULL THEN 'unknown_employee'
                 WHEN customer_id IS NOT NULL AND buyer IS NULL THEN 'bad_customer'
@@ -26,7 +26,7 @@ WITH stripped AS (
 SELECT seq, status,
        (SELECT coalesce(max(id), 0) FROM sale_headers) + row_number() OVER (ORDER BY seq) AS id,
        buyer AS customer_id, seller AS seller_id, sold_on AS sale_date
-FROM judged
+FROM decided
 WHERE status = 'accepted'
 UNION ALL BY NAME
-SELECT seq, status FROM judged WHERE status <> 'accepted'
+SELECT seq, status FROM decided WHERE status <> 'accepted'
