@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.predicates import all_present
@@ -20,9 +20,12 @@ MIN_SHARED_BASKETS = 2
 # Baskets added to every product's count, so that the companions of a rare product weigh less.
 PRIOR_BASKETS = 10
 
-# The score of the most popular product; small enough that any companion outranks it.
+# The score of the most popular product; small enough that companions mostly outrank it.
 POPULARITY_SCORE = 0.001
 
+# Scores are added as whole points, so that the order of addition never decides between products.
+_POINTS = 10**9
+
 # A customer who has bought most of the catalogue gets their ranks listed in blocks of this size.
 _RANKS_PER_BLOCK = 4096
 
@@ -43,41 +46,44 @@ def recommend_products(
     suggested = owned.join(_companions(purchases), "product_id").select(
         "customer_id", F.inline("companions")
     )
-    excluded = owned.withColumn("score", F.lit(float("-inf")))
-    by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    by_points = Window.partitionBy("customer_id").orderBy(F.desc("points"), "product_id")
+    # A product that the customer has bought comes in without points, which rules it out.
     return (
         suggested.unionByName(_popular(owned, k))
-        .unionByName(excluded)
+        .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        # Rounding keeps the order of addition from deciding between equal scores.
-        .agg(F.round(F.sum("score"), 12).alias("score"))
-        .where(F.col("score") >= 0)
-        .withColumn("place", F.row_number().over(by_score))
+        .agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("bought"))
+        .where(~F.col("bought"))
+        .withColumn("place", F.row_number().over(by_points))
         .where(F.col("place") <= k)
-        .select("customer_id", "place", "product_id", "score")
+        .select("customer_id", "place", "product_id", (F.col("points") / _POINTS).alias("score"))
     )
 
 
+def _as_points(score: Column) -> Column:
+    return (score * _POINTS).cast("bigint").alias("points")
+
+
 def _companions(purchases: DataFrame) -> DataFrame:
-    """Per product, its strongest ``companions`` as an array of (product_id, score)."""
+    """Per product, its strongest ``companions`` as an array of (product_id, points)."""
     directions = F.array(
         *(
             F.struct(
                 F.col(given).alias("given"),
                 F.col(other).alias("product_id"),
-                (F.col("shared") / (F.col(f"n_{given}") + PRIOR_BASKETS)).alias("score"),
+                _as_points(F.col("shared") / (F.col(f"n_{given}") + PRIOR_BASKETS)),
             )
             for given, other in (("a", "b"), ("b", "a"))
         )
     )
-    by_score = Window.partitionBy("given").orderBy(F.desc("score"), "product_id")
+    by_points = Window.partitionBy("given").orderBy(F.desc("points"), "product_id")
     return checkpoint(
         product_pairs(purchases, MIN_SHARED_BASKETS)
         .select(F.inline(directions))
-        .withColumn("place", F.row_number().over(by_score))
+        .withColumn("place", F.row_number().over(by_points))
         .where(F.col("place") <= COMPANIONS)
         .groupBy("given")
-        .agg(F.collect_list(F.struct("product_id", "score")).alias("companions"))
+        .agg(F.collect_list(F.struct("product_id", "points")).alias("companions"))
         .withColumnRenamed("given", "product_id")
     )
 
@@ -94,5 +100,5 @@ def _popular(owned: DataFrame, k: int) -> DataFrame:
         .repartition("customer_id", "block")
         .select("customer_id", F.explode(F.sequence("block", last_in_block)).alias("rank"))
         .join(ranking, "rank")
-        .select("customer_id", "product_id", (POPULARITY_SCORE / F.col("rank")).alias("score"))
+        .select("customer_id", "product_id", _as_points(POPULARITY_SCORE / F.col("rank")))
     )
