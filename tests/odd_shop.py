@@ -40,8 +40,8 @@ DESCRIPTIONS = [
     "Ração fina ", 'Diz "olá",\r\nem duas\\linhas', "", "null", " \N{FISH}é" * 80, None,
 ]
 PEOPLE = [
-    "Ana Lima", "ANA  LIMA", "Aná Lima", "Ana Limas", "Ana Lemas", "Ana Lmia", "Bna Lima",
-    "na Lima", f"Ana{NBSP}Lima", "A", "B", "Ab", "", " ", "Ана Лима", "Ана Лина",
+    "Zia Vemo", "ZIA  VEMO", "Ziá Vemo", "Zia Vemos", "Zia Vumos", "Zia Vmeo", "Xia Vemo",
+    "ia Vemo", f"Zia{NBSP}Vemo", "A", "B", "Ab", "", " ", "Зиа Вемо", "Зиа Вено",
     "\N{FISH}a", "\N{BLOWFISH}a",
 ]
 SALE_DAYS = [

@@ -10,11 +10,12 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
 from tillbook.operators import graphs
 from tillbook.operators.baskets import frequent_sets
 from tillbook.operators.customers import same_person
 from tillbook.operators.overlap import overlapping_pairs
+from tillbook.plans.baskets import similar_products
 
 
 def components(nodes, edges) -> dict[int, set[int]]:
@@ -88,6 +89,20 @@ def test_a_giant_group_is_not_paired_up(spark):
     assert rows_of(pairs.groupBy(F.col("b") - F.col("a"), "shared").count()) == [(1, 2, 100_000)]
 
 
+def test_similar_products_are_exact_despite_buyers_of_nearly_everything(spark, tmp_path):
+    rng = random.Random(8)
+    purchases = [(buyer, product) for buyer in range(4) for product in rng.sample(range(700), 600)]
+    purchases += [(rng.randrange(4, 60), product) for product in range(700) for _ in range(4)]
+    data_dir = write_tables(
+        tmp_path,
+        sale_headers=[(buyer, buyer, 1, None) for buyer in range(60)],
+        sale_items=[(seq, *purchase, 1, 1) for seq, purchase in enumerate(purchases)],
+    )
+    result = similar_products(spark, data_dir)
+    assert not result.isEmpty()
+    assert_matches_sql(result, similar_products, data_dir)
+
+
 def test_frequent_sets_of_every_size(spark):
     rng = random.Random(4)
     kit = [-3, 2, 9, 10, 11, 100]
