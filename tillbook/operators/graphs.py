@@ -11,20 +11,22 @@ from tillbook.session import checkpoint
 # A node with more links than this has them spread over several shuffle keys.
 LINKS_PER_SHARD = 4096
 STEPS_PER_CHECKPOINT = 5
+PASSES_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component, size) of every node with an edge; ``component`` is its smallest node.
 
-    Each pass merges every node into whichever of itself and its neighbours has the smallest hash,
-    with a new hash each time. The graph shrinks by a constant factor per pass whatever its shape,
-    so a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    Each pass merges every node into whichever of itself and its neighbours comes first. Under a
+    random order the graph shrinks by a constant factor whatever its shape, so a long chain takes a
+    logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). An order is kept for a few passes, which finishes stars of any size, and the
+    first one is that of the ids, which finishes a star around its smallest node at once.
     """
-    links = checkpoint(_both_ways(edges.select("a", "b")).distinct())
+    links = checkpoint(both_ways(edges.select("a", "b")).distinct())
     merges: list[DataFrame] = []
     while not (merges and links.isEmpty()):
-        merges.append(checkpoint(_leaders(links, seed=len(merges))))
+        merges.append(checkpoint(_leaders(links, seed=len(merges) // PASSES_PER_ORDER)))
         links = checkpoint(_between_leaders(links, merges[-1]))
 
     roots = merges.pop()
@@ -44,7 +46,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     Links are gathered once into neighbour lists of bounded length, a hub's into many, so a step
     joins scores to a few rows per node instead of to every link.
     """
-    links = checkpoint(_both_ways(edges.select("a", "b", "weight")))
+    links = checkpoint(both_ways(edges.select("a", "b", "weight")))
     nodes = checkpoint(
         links.groupBy("node").agg(
             F.sum("weight").alias("strength"),
@@ -74,7 +76,7 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     return nodes.join(scores, "node").select("node", "strength", "score")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as two (node, neighbour) links, with its other columns."""
 
     def directed(source: str, target: str) -> Column:
@@ -85,7 +87,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """(node, leader): the node or neighbour with the smallest hash."""
+    """(node, leader): the node or neighbour with the smallest hash, or for seed 0 id."""
+    if seed == 0:
+        return links.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("leader"))
 
     def priority(node: Column | str) -> Column:
         return F.xxhash64(F.lit(seed), node)

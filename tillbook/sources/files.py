@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import new_folder
 
+_PACKAGE = Path(__file__).parents[1]
+_PACKAGE_ARCHIVE = "tillbook-workers.zip"
+
 
 class Folder:
     """A folder on a Hadoop file system. Names passed to the methods are relative to it."""
@@ -36,11 +42,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file; see :meth:`create_bytes`."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all; it must not exist yet."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
@@ -60,6 +70,26 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         fs.delete(folder, True)
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and read them back; far smaller than a checkpoint."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, unless it was submitted as an archive already."""
+    context = spark.sparkContext
+    if not _PACKAGE.is_dir() or any(file.endswith(_PACKAGE_ARCHIVE) for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, new_folder(spark, "package"))
+    folder.create_bytes(_PACKAGE_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.path}/{_PACKAGE_ARCHIVE}")
+
+
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in its fully qualified form."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
