@@ -1,12 +1,32 @@
-"""The corpus operators as jobs on a data folder, with the parameters used in production."""
+"""The corpus operators as jobs on a data folder, with the parameters used in production.
+
+Jobs that would return all token ids or texts return checksums of them, which is enough to compare
+two runs. Call the operators themselves for the full output.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import near_duplicates, repeated_lines
-from tillbook.llm.corpus import read_corpus_table
+from tillbook.llm import (
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    repeated_lines,
+    sharding,
+    similar_vectors,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from tillbook.llm.corpus import read_corpus_table, whole_text
+from tillbook.llm.tokenizer import tokenizer_path
+from tillbook.session import new_folder
+
+BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
+WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +35,98 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, its group, and whether it is kept."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return similar_vectors.embedding_duplicate_groups(embeddings)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of benchmark items, and of which items."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_contamination(_documents(spark, data_dir), items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that occur earlier, exactly or nearly."""
     return repeated_lines.drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out fifth."""
+    docs, held_out = _documents(spark, data_dir), _fold(5) == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def arrow_token_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all token ids as Arrow files, and list the documents as read back from them."""
+    folder = out_dir or new_folder(spark, "tokens")
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(_documents(spark, data_dir), folder, tokenizer, BYTE_END_ID)
+    return _with_checksum(token_files.read_token_documents(spark, folder))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without a held-out quarter."""
+    docs, held_out = _documents(spark, data_dir), _fold(4) == 2
+    model = language.fit_language_model(docs.where(~held_out))
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 4096 tokens."""
+    return pack_documents(_documents(spark, data_dir), tokenizer_dir)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Each document's place in shards of nearly equal bytes that keep equal texts together."""
+    docs, text = _documents(spark, data_dir), whole_text()
+    size = (F.octet_length(text).cast("long") + 1).alias("size")
+    sized = docs.select("doc_id", size, F.crc32(text).alias("text_crc32"))
+    links = sharding.links_between_equals(docs, F.xxhash64(text))
+    placed = sharding.assign_shards(sized.withColumn("law", F.lit("bytes")), links, shards)
+    # Shards that are balanced by bytes do not say where a document would go with one shard more.
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def section_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The tokens of each line of each document, out of one encoding of the whole text."""
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    docs, lines = _documents(spark, data_dir), token_counts.line_sections()
+    return token_counts.count_tokens_by_section(docs, lines, tokenizer)
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The result of :func:`packed_sequences` for any documents."""
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_into_pieces(docs, tokenizer, WORD_END_ID)
+    return packing.pack_pieces(_with_checksum(pieces))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
