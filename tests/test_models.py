@@ -62,6 +62,24 @@ def test_recommendations_are_new_products_and_beat_popularity(spark, data_dir, s
         assert hits >= 1.3 * popular_hits
 
 
+def test_every_companion_with_enough_evidence_is_recommended(spark, tmp_path):
+    baskets = [(0, other) for other in range(1, 31) for _ in range(2)] + [(0, 31), (0,)]
+    data_dir = write_tables(
+        tmp_path,
+        sale_headers=[(n, n, None, "2024-01-01") for n in range(len(baskets))],
+        sale_items=[(100 * n + x, n, x, 1, 1) for n, basket in enumerate(baskets) for x in basket],
+    )
+
+    def companions(**options) -> list[int]:
+        offers = predictions.recommend_products(spark, data_dir, k=40, **options)
+        strong = offers.where((F.col("customer_id") == len(baskets) - 1) & (F.col("score") > 0.01))
+        return sorted(row.product_id for row in strong.collect())
+
+    assert companions() == list(range(1, 31))
+    assert companions(min_shared_baskets=1) == list(range(1, 32))
+    assert companions(min_confidence=0.05) == []
+
+
 def test_forecasts_cover_every_known_product_and_beat_last_month(spark, data_dir, sample_dir):
     result = predictions.forecast_product_demand(spark, data_dir)
     facts = duck(data_dir).sql(f"""

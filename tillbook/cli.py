@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import get_type_hints
@@ -36,26 +36,28 @@ _OPTIONS = {
     str | None: {},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
+    bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Decimal: {"type": number},
     Sequence[Adjustment]: {"type": adjustment, "nargs": "+", "metavar": "ROLE=PERCENT"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="tillbook", description="Run one of the shop's jobs.")
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job, then write its result to ``--output`` or else print its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, output_format = (arguments.pop(key) for key in ("job", "output", "output_format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)

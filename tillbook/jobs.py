@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,16 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir, …)`` that returns a DataFrame, by name."""
-    modules = (
+    """The shop's batch and streaming jobs, by name."""
+    return jobs_in(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of ``(spark, data_dir, …)`` that returns a DataFrame, by name."""
     return {
         name: function
         for module in modules

@@ -21,17 +21,19 @@ from tillbook.operators.lines import with_sale
 from tillbook.session import checkpoint
 
 HALF_LIFE_MONTHS = 9
-
-# The level of traffic is taken from this many latest months, and its season from this many years.
 LEVEL_MONTHS = 6
 SEASON_YEARS = 3
 
 
 def forecast_product_demand(
-    sale_items: DataFrame, sale_headers: DataFrame, first_month: date, months: int
+    sale_items: DataFrame, sale_headers: DataFrame, first_month: date, months: int,
+    level_months: int = LEVEL_MONTHS, season_years: int = SEASON_YEARS,
 ) -> DataFrame:
     """Forecasts for ``months`` months from ``first_month``, learned only from the sales before it.
 
+    The level of traffic is taken from the latest ``level_months``, and its season from the latest
+    ``season_years``. The products' rates are learned from all earlier months.
+
     Each row also has the month's ``actual_units`` so far and ``naive_units``, those of the last
     month before the forecast, against which its accuracy can be measured.
     """
@@ -52,10 +54,11 @@ def forecast_product_demand(
     observed = monthly.groupBy("product_id").agg(
         F.array(*map(units_in, range(months))).alias("actual"), units_in(-1).alias("naive_units")
     )
+    expected = [_expected_traffic(traffic, x, level_months, season_years) for x in range(months)]
     forecasts = (
         F.struct(
             F.lit(shift_month(first_month, month)).alias("month"),
-            _median_demand(_expected_traffic(traffic, month)).alias("forecast_units"),
+            _median_demand(expected[month]).alias("forecast_units"),
             F.col("actual")[month].alias("actual_units"),
         )
         for month in range(months)
@@ -87,19 +90,21 @@ def _product_rates(history: DataFrame, traffic: Mapping[int, int]) -> DataFrame:
     )
 
 
-def _expected_traffic(traffic: Mapping[int, int], month: int) -> float:
+def _expected_traffic(
+    traffic: Mapping[int, int], month: int, level_months: int, season_years: int
+) -> float:
     """The recent level of traffic, times how that month stood to the same level in earlier years.
 
     Both are medians, so that one freak month is not taken for a season.
     """
 
     def level(years_ago: int) -> float:
-        months = range(-12 * years_ago - LEVEL_MONTHS, -12 * years_ago)
+        months = range(-12 * years_ago - level_months, -12 * years_ago)
         return median([traffic[past] for past in months if past in traffic] or [0])
 
     seasons = [
         traffic.get(month % 12 - 12 * years_ago, 0) / level(years_ago)
-        for years_ago in range(1, SEASON_YEARS + 1)
+        for years_ago in range(1, season_years + 1)
         if level(years_ago)
     ]
     return level(0) * median_low(seasons or [1.0])

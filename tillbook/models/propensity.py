@@ -3,6 +3,9 @@
 Both models learn from the past as it looked then: customers are described as of earlier days and
 labelled with what they did next, always before the cutoff. The model is then applied to customers
 as of the cutoff. Their real outcome is returned beside the probability but never learned from.
+
+Labels come from every period of ``months`` months that has sales both in it and before it, or from
+only the latest ``training_periods`` of those if that is given.
 """
 
 from __future__ import annotations
@@ -10,14 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import shift_month
+from tillbook.functions.dates import month_index, shift_month
 from tillbook.functions.money import total_or_zero
 from tillbook.functions.predicates import all_present
 from tillbook.operators.lines import valued_sales
@@ -25,14 +27,15 @@ from tillbook.operators.rewards import CASHBACK, RewardRule
 from tillbook.session import checkpoint
 
 LOOKBACK_DAYS = (90, 180, 365)
-TRAINING_PERIODS = 2
 REGULARISATION = 0.001
 
 # Describes the customers in some sales as of a day, labelled by their sales before a later day.
 Snapshot = Callable[[DataFrame, date, date], DataFrame]
 
 
-def predict_repeat_purchase(sale_headers: DataFrame, cutoff: date, months: int) -> DataFrame:
+def predict_repeat_purchase(
+    sale_headers: DataFrame, cutoff: date, months: int, training_periods: int | None = None
+) -> DataFrame:
     """For each customer with a sale before the cutoff, the chance of another within ``months``."""
 
     def snapshot(sales: DataFrame, day: date, end: date) -> DataFrame:
@@ -43,13 +46,13 @@ def predict_repeat_purchase(sale_headers: DataFrame, cutoff: date, months: int)
             F.array(*_visit_features(day)).alias("features"),
         )
 
-    predictions = _predict(sale_headers, snapshot, cutoff, months)
+    predictions = _predict(sale_headers, snapshot, cutoff, months, training_periods)
     return predictions.withColumnRenamed("outcome", "came_back")
 
 
 def predict_loyalty_entry(
     sale_items: DataFrame, sale_headers: DataFrame, cutoff: date, months: int,
-    rule: RewardRule = CASHBACK,
+    training_periods: int | None = None, rule: RewardRule = CASHBACK,
 ) -> DataFrame:
     """For each buyer still below the threshold at the cutoff, the chance of passing it in time."""
 
@@ -65,16 +68,22 @@ def predict_loyalty_entry(
         ).where(~rule.is_due(F.col("spent")))
 
     sales = checkpoint(valued_sales(sale_items, sale_headers).drop("sale_id", "seller_id"))
-    return _predict(sales, snapshot, cutoff, months).withColumnRenamed("outcome", "crossed")
+    predictions = _predict(sales, snapshot, cutoff, months, training_periods)
+    return predictions.withColumnRenamed("outcome", "crossed")
 
 
-def _predict(sales: DataFrame, snapshot: Snapshot, cutoff: date, months: int) -> DataFrame:
+def _predict(
+    sales: DataFrame, snapshot: Snapshot, cutoff: date, months: int, training_periods: int | None
+) -> DataFrame:
     if cutoff.day != 1:
         raise ValueError(f"the cutoff must be the first day of a month, not {cutoff}")
     sales = sales.where(all_present("customer_id", "sale_date"))
     known = sales.where(F.col("sale_date") < cutoff)
-    borders = [shift_month(cutoff, months * period) for period in range(-TRAINING_PERIODS, 1)]
-    periods = (snapshot(known, start, end) for start, end in pairwise(borders))
+    # Periods are numbered back from the cutoff, so this collects a row per calendar period.
+    period = F.floor((month_index("sale_date") - month_index(F.lit(cutoff))) / months)
+    numbers = sorted((row[0] for row in known.select(period).distinct().collect()), reverse=True)
+    starts = [shift_month(cutoff, months * number) for number in numbers[:-1] or [-1]]
+    periods = (snapshot(known, day, shift_month(day, months)) for day in starts[:training_periods])
     examples = checkpoint(
         reduce(DataFrame.unionByName, periods).select(
             array_to_vector("features").alias("features"),

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.predicates import all_present
 from tillbook.operators.baskets import product_pairs
+from tillbook.operators.joins import attach, broadcast_if_small
 from tillbook.operators.lines import with_sale
 from tillbook.operators.ordered import with_positions
 from tillbook.session import checkpoint
 
-# The model: each product's strongest companions, among those seen with it more than once.
-COMPANIONS = 20
+# What it takes to be a product's companion: baskets in common, and their share of its baskets.
 MIN_SHARED_BASKETS = 2
+MIN_CONFIDENCE = 0.01
 
 # Baskets added to every product's count, so that the companions of a rare product weigh less.
 PRIOR_BASKETS = 10
@@ -31,21 +32,27 @@ _RANKS_PER_BLOCK = 4096
 
 
 def recommend_products(
-    sale_items: DataFrame, sale_headers: DataFrame, cutoff: date, k: int
+    sale_items: DataFrame, sale_headers: DataFrame, cutoff: date, k: int,
+    min_shared_baskets: int = MIN_SHARED_BASKETS, min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """The ``k`` best products that each customer has not bought, from sales before the cutoff.
 
-    A product scores the sum, over the customer's products, of the chance that a basket with that
-    one also holds it. Popularity breaks ties and fills the lists that companions leave short.
+    The *confidence* of B given A is the chance that a basket with A also holds B. B is a companion
+    of A if they share ``min_shared_baskets`` and that chance is ``min_confidence`` or more. A's
+    confidences add up to less than the mean size of its baskets, which bounds its companions at
+    that size over ``min_confidence``; all of them count.
+
+    A product scores its confidences as a companion of the customer's products, added up.
+    Popularity breaks ties and fills the lists that companions leave short.
     """
     early = sale_headers.where(all_present("customer_id") & (F.col("sale_date") < cutoff))
     lines = with_sale(sale_items, early)
     purchases = checkpoint(lines.select("sale_id", "customer_id", "product_id"))
     owned = checkpoint(purchases.select("customer_id", "product_id").distinct())
 
-    suggested = owned.join(_companions(purchases), "product_id").select(
-        "customer_id", F.inline("companions")
-    )
+    companions = _companions(purchases, min_shared_baskets, min_confidence)
+    accompanied = attach(owned, companions, "product_id")
+    suggested = accompanied.select("customer_id", F.inline("companions"))
     by_points = Window.partitionBy("customer_id").orderBy(F.desc("points"), "product_id")
     # A product that the customer has bought comes in without points, which rules it out.
     return (
@@ -64,8 +71,8 @@ def _as_points(score: Column) -> Column:
     return (score * _POINTS).cast("bigint").alias("points")
 
 
-def _companions(purchases: DataFrame) -> DataFrame:
-    """Per product, its strongest ``companions`` as an array of (product_id, points)."""
+def _companions(purchases: DataFrame, min_shared_baskets: int, min_confidence: float) -> DataFrame:
+    """Per product, its ``companions`` as an array of (product_id, points)."""
     directions = F.array(
         *(
             F.struct(
@@ -76,12 +83,10 @@ def _companions(purchases: DataFrame) -> DataFrame:
             for given, other in (("a", "b"), ("b", "a"))
         )
     )
-    by_points = Window.partitionBy("given").orderBy(F.desc("points"), "product_id")
     return checkpoint(
-        product_pairs(purchases, MIN_SHARED_BASKETS)
+        product_pairs(purchases, min_shared_baskets)
         .select(F.inline(directions))
-        .withColumn("place", F.row_number().over(by_points))
-        .where(F.col("place") <= COMPANIONS)
+        .where(F.col("points") >= int(min_confidence * _POINTS))
         .groupBy("given")
         .agg(F.collect_list(F.struct("product_id", "points")).alias("companions"))
         .withColumnRenamed("given", "product_id")
@@ -99,6 +104,6 @@ def _popular(owned: DataFrame, k: int) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
         .repartition("customer_id", "block")
         .select("customer_id", F.explode(F.sequence("block", last_in_block)).alias("rank"))
-        .join(ranking, "rank")
+        .join(broadcast_if_small(ranking), "rank")
         .select("customer_id", "product_id", _as_points(POPULARITY_SCORE / F.col("rank")))
     )

@@ -13,32 +13,53 @@ DEFAULT_CUTOFF = date(2024, 7, 1)
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, k: int = 10
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, k: int = 10,
+    min_shared_baskets: int = recommendations.MIN_SHARED_BASKETS,
+    min_confidence: float = recommendations.MIN_CONFIDENCE,
 ) -> DataFrame:
-    """The products to offer each customer next."""
-    return recommendations.recommend_products(*read_tables(spark, data_dir, *SALES), cutoff, k)
+    """The products to offer each customer next.
+
+    One product suggests another if they share at least ``min_shared_baskets`` baskets, and those
+    are at least ``min_confidence`` of its own.
+    """
+    sales = read_tables(spark, data_dir, *SALES)
+    return recommendations.recommend_products(*sales, cutoff, k, min_shared_baskets, min_confidence)
 
 
 def forecast_product_demand(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1), months: int = 3
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1), months: int = 3,
+    level_months: int = demand.LEVEL_MONTHS, season_years: int = demand.SEASON_YEARS,
 ) -> DataFrame:
-    """Each product's expected units in the months from the cutoff, to plan stock."""
-    return demand.forecast_product_demand(*read_tables(spark, data_dir, *SALES), cutoff, months)
+    """Each product's expected units in the months from the cutoff, to plan stock.
+
+    The shop's level is that of the latest ``level_months``, its season that of ``season_years``.
+    """
+    sales = read_tables(spark, data_dir, *SALES)
+    return demand.forecast_product_demand(*sales, cutoff, months, level_months, season_years)
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, months: int = 6
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, months: int = 6,
+    training_periods: int | None = None,
 ) -> DataFrame:
-    """Each customer's chance of buying again, to aim vouchers at those about to leave."""
+    """Each customer's chance of buying again, to aim vouchers at those about to leave.
+
+    It learns from all earlier periods of ``months`` months, or the latest ``training_periods``.
+    """
     sale_headers = read_table(spark, data_dir, "sale_headers")
-    return propensity.predict_repeat_purchase(sale_headers, cutoff, months)
+    return propensity.predict_repeat_purchase(sale_headers, cutoff, months, training_periods)
 
 
 def predict_loyalty_entry(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, months: int = 6
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, months: int = 6,
+    training_periods: int | None = None,
 ) -> DataFrame:
-    """Each smaller buyer's chance of passing the cashback threshold, to budget the scheme."""
-    return propensity.predict_loyalty_entry(*read_tables(spark, data_dir, *SALES), cutoff, months)
+    """Each smaller buyer's chance of passing the cashback threshold, to budget the scheme.
+
+    It learns from all earlier periods of ``months`` months, or the latest ``training_periods``.
+    """
+    sales = read_tables(spark, data_dir, *SALES)
+    return propensity.predict_loyalty_entry(*sales, cutoff, months, training_periods)
 
 
 def classify_product_type(spark: SparkSession, data_dir: str) -> DataFrame:
