@@ -34,11 +34,10 @@ def overlapping_pairs(
     groups. Items with fewer than ``min_groups`` take no part. ``required(n_a, n_b)`` is how many
     groups a pair must share; it is symmetric and does not fall when either argument grows.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    rows = checkpoint(memberships.distinct())
+    sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
     large_groups = checkpoint(sizes.where(F.col("size") > small_group))
-    rows = checkpoint(
-        memberships.distinct().join(broadcast_if_small(large_groups), "group", "left")
-    )
+    rows = rows.join(broadcast_if_small(large_groups), "group", "left")
 
     fewest_needed = required(F.count("*"), F.lit(min_groups))
     items = checkpoint(
@@ -53,11 +52,11 @@ def overlapping_pairs(
 
     in_large = _largest_first(rows.where(F.col("size").isNotNull()).join(items, "item"))
     sits_out = F.col("rank") <= F.col("sat_out")
-    blocks = _whole_groups(in_small).union(_tile_pairs(in_large.where(~sits_out), small_group))
+    pairs = _whole_groups(in_small).union(_tile_pairs(in_large.where(~sits_out), small_group))
     # All items rank their groups in the same order, so the shared groups that go unseen are all
     # among those sat out by one of the two.
     promising = F.col("seen") + F.col("sat_out") >= needed
-    candidates = checkpoint(_count_meetings(blocks, needed).where(promising))
+    candidates = checkpoint(_count_meetings(pairs, needed).where(promising))
     checked = candidates.join(_count_unseen(candidates, in_large, sits_out), ["a", "b"], "left")
     return _qualifying(checked, F.col("seen") + F.coalesce("unseen", F.lit(0)), needed)
 
@@ -75,31 +74,44 @@ def _largest_first(rows: DataFrame) -> DataFrame:
 
 
 def _members() -> Column:
-    return F.collect_list(F.struct("item", "n", "sat_out")).alias("members")
+    return F.sort_array(F.collect_list(F.struct("item", "n", "sat_out"))).alias("members")
 
 
 def _whole_groups(rows: DataFrame) -> DataFrame:
-    """One block of (members, partners) per small group, in which the group meets itself."""
-    groups = rows.groupBy("group").agg(_members())
-    return groups.select("members", F.col("members").alias("partners"))
+    """(first, second) for the pairs in small groups: each member with those after it."""
+    later = F.sequence(F.col("at") + 1, F.size("members") - 1)
+    return (
+        rows.groupBy("group")
+        .agg(_members())
+        .select("members", F.posexplode("members").alias("at", "first"))
+        .where(F.col("at") < F.size("members") - 1)
+        .select("members", "first", F.explode(later).alias("at"))
+        .select("first", F.get("members", F.col("at")).alias("second"))
+    )
 
 
 def _tile_pairs(rows: DataFrame, tile_size: int) -> DataFrame:
-    """Blocks for large groups, which are cut into tiles so that no task holds one whole."""
+    """The pairs in large groups, which are cut into tiles so that no task holds one whole."""
     tile_counts = rows.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
     tile = F.pmod(F.xxhash64("item"), F.col("n_tiles")).alias("tile")
     tiles = attach(rows, tile_counts, "group").groupBy("group", "n_tiles", tile).agg(_members())
-    visitors = tiles.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    hosts = tiles.select("group", "tile", F.col("members").alias("partners"))
-    return visitors.join(hosts, ["group", "tile"]).select("members", "partners")
+    visitors = tiles.withColumn("host", F.explode(F.sequence("tile", F.col("n_tiles") - 1)))
+    hosts = tiles.select("group", F.col("tile").alias("host"), F.col("members").alias("partners"))
+    return (
+        visitors.join(hosts, ["group", "host"])
+        .withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("partners"))
+        .where((F.col("tile") < F.col("host")) | (F.col("one.item") < F.col("other.item")))
+        .select(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
+    )
 
 
-def _count_meetings(blocks: DataFrame, needed: Column) -> DataFrame:
+def _count_meetings(pairs: DataFrame, needed: Column) -> DataFrame:
     """Count where two items meet, unless one of them has too few groups to ever qualify."""
     return (
-        blocks.select("partners", F.inline("members").alias("a", "n_a", "sat_out_a"))
-        .select("*", F.inline("partners").alias("b", "n_b", "sat_out_b"))
-        .where((F.col("a") < F.col("b")) & (needed <= F.least("n_a", "n_b")))
+        pairs.select("first.*", "second.*")
+        .toDF("a", "n_a", "sat_out_a", "b", "n_b", "sat_out_b")
+        .where(needed <= F.least("n_a", "n_b"))
         .groupBy("a", "b", "n_a", "n_b", F.greatest("sat_out_a", "sat_out_b").alias("sat_out"))
         .agg(F.count("*").alias("seen"))
     )
