@@ -102,9 +102,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def contents(shop: Shop) -> dict[str, list[tuple]]:
-    """The rows of all tables in a shop, read without Spark."""
+    """The rows of all tables in a shop; those that are plain Parquet are read without Spark."""
 
     def rows(name: str) -> list[tuple]:
+        if shop.updates(name):
+            return rows_of(shop.table(name))
         tables = [pq.read_table(path, partitioning=None) for path in _local(shop.paths(name))]
         return in_order(row.values() for table in tables for row in table.to_pylist())
 

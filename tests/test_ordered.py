@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tillbook.operators import ordered
 from tillbook.operators.ordered import SLICE, OrderedGroups, assign_ids, exact_quantiles, in_slices
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -53,6 +54,15 @@ def test_a_chain_of_calculations_equals_plain_windows(rows, by):
     assert rows_of(sliced.rows) == rows_of(plain)
 
 
+@pytest.mark.parametrize("width", [1, 10**17, 2**63 - 1])
+def test_running_totals_do_not_depend_on_the_width_of_a_slice(spark, rows, monkeypatch, width):
+    monkeypatch.setattr(ordered, "SEQS_PER_SLICE", width)
+    opening = frame(spark, "key int, seq bigint, amount int, note string", [(0, None, 100, None)])
+    rows = rows.dropna(subset="key").union(opening)
+    plain = rows.withColumn("total", F.sum("amount").over(Window.partitionBy("key").orderBy("seq")))
+    assert rows_of(ordered.running_total(rows, "key", F.col("amount"), "total")) == rows_of(plain)
+
+
 def test_a_hot_key_is_spread_over_slices_of_even_size(rows):
     sliced = in_slices(rows, ["key", "seq"])
     assert max(size for _, size in sliced.groupBy(SLICE).count().collect()) < 800 / 5

@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, frame, settings
 from tillbook.operators import joins
+from tillbook.operators.ordered import running_total
 from tillbook.plans import catalogue, raffles, rankings, rewards, totals
+from tillbook.plans.intake import ITEM_INTAKE, SALE_INTAKE, newest_rows
+from tillbook.sources.shop import Shop
 from tillbook.sources.tables import publish
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition skewed.
@@ -77,6 +80,43 @@ def test_running_totals_never_hand_a_whole_seller_to_one_task(spark, tiny_dir):
     assert windows and all("_slice" in window for window in windows)
 
 
+def test_running_totals_shuffle_the_rows_once_and_need_no_checkpoint(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS party", "id AS seq")
+    plan = plan_of(running_total(rows, "party", F.col("seq"), "total"))
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange") == 4
+    assert "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
+def test_independent_sums_share_one_pass(spark, tiny_dir):
+    plan = plan_of(catalogue.product_abc_classes(spark, tiny_dir))
+    assert plan.count("ExistingRDD") == 2 and plan.count("Exchange") <= 4
+
+
+def test_a_batch_reads_only_the_stored_rows_near_its_sales(spark, tiny_dir, monkeypatch):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def watched_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows, "formatted"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", watched_checkpoint)
+    shop = Shop.open(spark, tiny_dir)
+    batch = frame(spark, "item_requests", [(1, 7, 1, 1, 1), (2, 900, 1, 1, 1), (3, 902, 1, 1, 1)])
+    ITEM_INTAKE.change(shop, batch)
+    rewards.batch_lines(shop, batch)
+    scans = re.findall(r"/(sale_\w+)\.parquet\]\nPushedFilters: (.*)", "".join(plans))
+    assert {table for table, _ in scans} == {"sale_items", "sale_headers"}
+    for _, pushed in scans:
+        assert sorted(re.findall(r"OrEqual\(\w+,(\d+)", pushed)) == ["7", "7", "900", "902"]
+
+
+def test_new_ids_are_found_without_reading_the_older_rows(spark, tiny_dir):
+    shop = Shop.open(spark, tiny_dir)
+    [(last_id,)] = SALE_INTAKE.run(shop, tiny_dir).agg(F.max("id")).collect()
+    plan = plan_of(newest_rows(shop, "sale_headers"), "formatted")
+    assert f"GreaterThanOrEqual(id,{last_id})" in plan
+
+
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(60_000, numPartitions=8).withColumn("key", key)

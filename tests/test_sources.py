@@ -10,11 +10,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import contents, rows_of
+from tests.support import contents, frame, rows_of
 from tillbook.plans import totals
 from tillbook.session import SHARED_FOLDER_SETTING, shared_folder
 from tillbook.sources.files import scratch_folder
-from tillbook.sources.shop import Change, ConcurrentWriteError, Shop
+from tillbook.sources.shop import Change, ConcurrentWriteError, Shop, Update
 from tillbook.sources.tables import EXPORT_FORMATS, read_table
 
 
@@ -84,6 +84,42 @@ def test_compaction_keeps_the_rows_and_frees_old_folders(spark, shop_dir, partit
     assert len(shop.paths("numbers")) == folders and shop.unused_folders() == sorted(scattered)
 
 
+def test_folders_stay_few_and_a_large_old_one_is_left_alone(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.shop.MAX_FOLDERS", 4)
+    shop = Shop(spark, shop_dir)
+    shop.commit(Change(append={"numbers": spark.range(50_000)}))
+    [large] = shop.paths("numbers")
+    shop.commit(Change(append={"numbers": spark.range(0)}))
+    assert shop.paths("numbers") == [large]
+    for n in range(50_000, 50_012):
+        shop.commit(Change(append={"numbers": spark.range(n, n + 1)}))
+        assert len(shop.paths("numbers")) <= 4 and large in shop.paths("numbers")
+    assert contents(shop)["numbers"] == list(zip(range(50_012)))
+
+
+@pytest.mark.parametrize(("size", "is_rewritten"), [(20_000, False), (3, True)])
+def test_updates_lie_beside_a_table_until_they_rival_it(
+    spark, shop_dir, monkeypatch, size, is_rewritten
+):
+    monkeypatch.setattr("tillbook.sources.shop.MAX_FOLDERS", 2)
+    shop, view = Shop(spark, shop_dir), f"updated_{size}.balances"
+    balances = spark.range(size).withColumn("balance", F.lit(0))
+    shop.commit(Change(append={"balances": balances}, views={view: "SELECT * FROM $balances"}))
+    original, expected = shop.paths("balances"), dict.fromkeys(range(size), 0)
+    for key, balance in [(1, 5), (2, None), (-1, 7), (1, 6), (-1, None), (2, 8), (0, None)]:
+        rows = frame(spark, "id long, balance int, removed boolean", [(key, balance, not balance)])
+        shop.commit(Change(update={"balances": Update(rows)}), rewrite=False)
+        expected[key] = balance
+        assert len(shop.updates("balances")) <= 2
+    assert (shop.paths("balances") != original) == is_rewritten
+
+    remaining = sorted(row for row in expected.items() if row[1] is not None)
+    assert rows_of(Shop(spark, shop_dir).table("balances")) == remaining
+    assert rows_of(spark.table(view)) == remaining
+    shop.compact("balances")
+    assert not shop.updates("balances") and contents(shop)["balances"] == remaining
+
+
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_listings_read_back_as_stored(spark, odd_dir, tmp_path, file_format):
     for table, job in [("customers", totals.list_customers), ("products", totals.list_products)]:

@@ -5,17 +5,25 @@ from __future__ import annotations
 import logging
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.odd_shop import INT_MAX
 from tests.support import frame, rows_of, settings
-from tillbook.operators.stock import serve_requests
+from tillbook.operators import stock as stock_module
+from tillbook.operators.stock import serve_requests, units_taken
 
 SLICES = 24
+REQUESTS = 4000
+SMALL_SLICES_AND_BATCHES = {
+    "spark.sql.shuffle.partitions": str(SLICES),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "70",
+}
 
 # A product's stock and the quantities that its requests are drawn from.
 DEMANDS = {
-    "plenty": (10**6, [1, 2, 5]),
     "runs out": (3000, [1, 1, 2, 5, 30]),
     "runs out with returns": (3000, [1] * 20 + [2, 5, 30, 0, None, -3]),
     "packs leave a remainder": (7001, [6] * 20 + [12, 18, -6]),
@@ -29,7 +37,7 @@ def one_at_a_time(stocks: dict[int, int], requests: list[tuple]) -> list[tuple]:
     stocks, served = dict(stocks), []
     for seq, product, quantity in sorted(requests):
         if product in stocks:
-            granted = None if quantity is None else quantity <= stocks[product]
+            granted = None if quantity is None else 0 <= stocks[product] - quantity <= INT_MAX
             stocks[product] -= quantity if granted else 0
             served.append((seq, product, quantity, granted, stocks[product]))
     return served
@@ -40,10 +48,10 @@ def passes_to_serve(spark, caplog, stock: int, quantities: list) -> int:
     stocks = {1: 4, 2: stock, 3: 50}
     requests = [
         (seq, rng.choices([1, 2, 3, 99, None], [1, 85, 10, 2, 2])[0], rng.choice(quantities))
-        for seq in rng.sample(range(10**6), 4000)
+        for seq in rng.sample(range(10**6), REQUESTS)
     ]
     with (
-        settings(spark, {"spark.sql.shuffle.partitions": str(SLICES)}),
+        settings(spark, SMALL_SLICES_AND_BATCHES),
         caplog.at_level(logging.DEBUG, "tillbook.operators.stock"),
     ):
         served = serve_requests(
@@ -61,3 +69,30 @@ def test_usual_demand_settles_in_a_few_passes(spark, many_slices, caplog, stock,
 
 def test_erratic_demand_is_still_served_exactly(spark, many_slices, caplog):
     assert passes_to_serve(spark, caplog, 500, list(range(-1000, 1200, 7))) < SLICES
+    passes = [record.args for record in caplog.records]
+    assert all(rows_read <= tried * 2 * REQUESTS / SLICES for tried, rows_read in passes)
+    assert passes[-1][1] < passes[0][1] / 2
+
+
+def test_a_product_whose_demand_is_covered_is_not_walked(spark, many_slices, caplog, monkeypatch):
+    walk, walked = stock_module._walk, set()
+
+    def watched_walk(requests, *arguments):
+        walked.update(row.product_id for row in requests.collect())
+        return walk(requests, *arguments)
+
+    monkeypatch.setattr(stock_module, "_walk", watched_walk)
+    passes_to_serve(spark, caplog, 10**6, [1, 2, 5, None, -1])
+    assert walked == {1, 3}
+
+
+@given(st.lists(st.tuples(st.integers(-3, 20), st.lists(st.integers(-9, 12), min_size=1)), min_size=1))
+def test_runs_walked_side_by_side_take_what_each_would_alone(runs):
+    expected = []
+    for stock, quantities in runs:
+        for quantity in quantities:
+            expected.append(quantity if 0 <= stock - quantity <= 20 else 0)
+            stock -= expected[-1]
+    stocks, demands = zip(*runs)
+    starts = np.cumsum([0, *map(len, demands[:-1])])
+    assert units_taken(np.concatenate(demands), starts, np.array(stocks), 20).tolist() == expected

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 import shutil
-from itertools import count, pairwise
+from itertools import count, pairwise, permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,14 +20,18 @@ from tests.support import (
     duck,
     rows_of,
     run_until_done,
+    write_tables,
 )
 from tillbook.plans.intake import SALE_INTAKE, register_sales
+from tillbook.plans.rewards import record_items_with_rewards
+from tillbook.plans.stock import decrement_stock
+from tillbook.plans.totals import list_products
 from tillbook.sources.files import Folder
 from tillbook.sources.schemas import FEEDS, SCHEMAS
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import read_stream
 from tillbook.sql import equivalent_sql
-from tillbook.streaming import changelog, intake, revenue, rewards, stock
+from tillbook.streaming import intake, revenue, rewards, stock
 
 BATCHES = 3
 TABLES = odd_tables(seed=1)
@@ -36,6 +40,7 @@ TABLES = odd_tables(seed=1)
 STREAMS = [
     (rewards.stream_seller_bonus, ["sale_items"], True),
     (rewards.stream_cashback, ["sale_items"], True),
+    (rewards.stream_items_with_rewards, ["item_requests"], True),
     (intake.stream_register_sale_items, ["item_requests"], True),
     (intake.stream_cashback_updates, ["cashback_updates"], False),
     (stock.stream_stock_levels, ["item_requests"], True),
@@ -80,7 +85,7 @@ class Deliveries:
 
 @pytest.fixture(autouse=True)
 def compact_early(monkeypatch):
-    monkeypatch.setattr(changelog, "WRITES_PER_COMPACTION", 2)
+    monkeypatch.setattr("tillbook.sources.shop.MAX_FOLDERS", 2)
 
 
 @pytest.mark.parametrize(("job", "streamed", "in_order"), STREAMS)
@@ -132,6 +137,49 @@ def test_sales_are_registered_once_and_keep_their_ids(spark, odd_dir, tmp_path,
     assert contents(Shop(spark, shop_dir)) == tables
 
 
+def test_streamed_lines_leave_the_tables_that_one_batch_would(
+    spark, odd_dir, tmp_path, shop_dir, request
+):
+    record_items_with_rewards(spark, odd_dir, batch_shop := str(tmp_path / "batch"))
+    request.getfixturevalue("stop_before_every_commit")
+    feed = Deliveries(odd_dir, tmp_path, ["item_requests"], in_order=True)
+    feed.deliver(BATCHES)
+    run_until_done(lambda: rewards.stream_items_with_rewards(spark, feed.data_dir, shop_dir, 1))
+
+    def tables(folder: str) -> dict:
+        written = contents(Shop(spark, folder))
+        del written["item_request_receipts"], written["reward_log"]
+        # A line that is a duplicate within one batch is already stored for a later batch.
+        rejected = written["item_request_quarantine"]
+        rejected[:] = [(*row, why.replace("already_stored", "duplicate")) for *row, why in rejected]
+        return written
+
+    assert tables(shop_dir) == tables(batch_shop)
+
+
+@pytest.mark.parametrize("jobs", list(permutations([decrement_stock, stock.stream_stock_levels])))
+def test_batch_and_stream_keep_one_stock(spark, tiny_dir, shop_dir, jobs):
+    expected = duck(tiny_dir).sql(equivalent_sql(decrement_stock)).select("id, stock").fetchall()
+    for job in jobs:
+        assert_matches_sql(job(spark, tiny_dir, shop_dir), job, tiny_dir)
+        assert_same_rows(rows_of(list_products(spark, shop_dir), "id", "stock"), expected)
+
+
+@pytest.mark.parametrize("job", [rewards.stream_cashback, intake.stream_cashback_updates])
+def test_a_batch_of_one_row_writes_one_member(spark, tmp_path, shop_dir, job):
+    data_dir = write_tables(
+        tmp_path / "data",
+        customers=[{"id": 7}],
+        special_customers=[{"id": n, "customer_id": n, "cashback": 1} for n in range(500)],
+        sale_headers=[(1, 7, None, None)],
+        sale_items=[(1, 1, 1, 1, 600)],
+        cashback_updates=[(1, 7, 12)],
+    )
+    assert rows_of(job(spark, data_dir, shop_dir).where("cashback > 1"), "id", "cashback") == [(7, 12)]
+    written = Path(shop_dir, "special_customers").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+
+
 def test_a_running_stream_keeps_the_table_current(spark, odd_dir, tmp_path, shop_dir):
     feed = Deliveries(odd_dir, tmp_path, ["sale_items"], in_order=False)
     query = revenue.keep_product_totals_current(
@@ -144,7 +192,7 @@ def test_a_running_stream_keeps_the_table_current(spark, odd_dir, tmp_path, shop
         for _ in range(BATCHES):
             feed.deliver(1)
             query.processAllAvailable()
-            written = revenue.PRODUCT_TOTALS.current(Shop(spark, shop_dir))
+            written = Shop(spark, shop_dir).table(revenue.PRODUCT_TOTALS)
             lines_counted.append(sum(row.n_sales for row in written.collect()))
     finally:
         query.stop()

@@ -37,9 +37,10 @@ def abc_classes(products: DataFrame, sale_items: DataFrame) -> DataFrame:
     )
     return (
         OrderedGroups.of(earners, [], ["falling", "product_id"])
-        .row_number("place")
-        .running_sum("cumulative_revenue", F.col("revenue"))
-        .group_sum("all_revenue", F.col("revenue"))
+        .sums(
+            running={"place": F.lit(1), "cumulative_revenue": F.col("revenue")},
+            whole={"all_revenue": F.col("revenue")},
+        )
         .rows.select(
             "product_id", "place", "revenue",
             F.col("cumulative_revenue").cast(AMOUNT),

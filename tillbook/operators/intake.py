@@ -17,8 +17,8 @@ from tillbook.functions.parsing import parse
 from tillbook.functions.text import strip
 from tillbook.operators import constraints
 from tillbook.operators.constraints import Rule, violates
-from tillbook.operators.joins import ids_referred_to
-from tillbook.operators.ordered import assign_ids
+from tillbook.operators.joins import id_ranges, ids_referred_to
+from tillbook.operators.ordered import assign_ids, running_total
 from tillbook.session import checkpoint
 from tillbook.sources.schemas import (
     DEFAULT_PRODUCT_TYPE,
@@ -32,6 +32,8 @@ from tillbook.sources.schemas import (
 # The roles that may add products to the catalogue.
 CATALOGUE_ROLES = ("gerente", "CEO")
 
+OUT_OF_STOCK = "out_of_stock"
+
 
 def without_copies(requests: DataFrame) -> DataFrame:
     """Keep one row of each request. Repeated deliveries are equal in all columns."""
@@ -130,7 +132,9 @@ def register_sale_items(
     requests: DataFrame, sale_items: DataFrame, sale_headers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Decisions on new sale lines. The first valid request for a sale and product wins."""
-    sales = ids_referred_to(sale_headers, requests, F.col("sale_id"))
+    requested = id_ranges(requests, "sale_id")
+    sale_items = sale_items.where(requested("sale_id"))
+    sales = ids_referred_to(sale_headers.where(requested("id")), requests, F.col("sale_id"))
     parents = {"sale_id": sales, "product_id": products}
     # Requests for one key share both references, so those can be checked after uniqueness.
     checked = (
@@ -152,13 +156,50 @@ def register_sale_items(
     return decisions.withColumn("raw", F.struct(*requests.columns))
 
 
+def checkout_sales(
+    requests: DataFrame, employees: DataFrame, customers: DataFrame, products: DataFrame,
+    sale_headers: DataFrame,
+) -> DataFrame:
+    """Decisions on new sales of one unit each, with product, ``unit_price`` and ``stock_after``.
+
+    A product's valid requests are sold in order for as long as its stock lasts.
+    """
+    schema = SCHEMAS["sale_headers"]
+    typed = [schema["customer_id"], schema["sale_date"], SCHEMAS["sale_items"]["product_id"]]
+    buyers = ids_referred_to(customers, requests, parse("customer_id", ID))
+    offers = products.select("id", "price", "stock").toDF("product_id", "unit_price", "stock")
+    invalid = (
+        F.when(~F.col("found"), "unknown_employee")
+        .when(violates(Rule.TYPE, "sale_date"), "bad_date")
+        .when(violates(Rule.TYPE, "customer_id") | violates(Rule.FOREIGN_KEY), "unknown_customer")
+        .when(F.col("stock").isNull(), "unknown_product")
+    )
+    checked = checkpoint(
+        lookup_employees(_distinct_with_raw(requests), employees)
+        .withColumnRenamed("employee_id", "seller_id")
+        .transform(constraints.coerce_types, typed)
+        .transform(constraints.check_foreign_keys, {"customer_id": buyers})
+        .join(offers, "product_id", "left")
+        .withColumn("invalid", invalid)
+        .drop(constraints.VIOLATIONS, "found", "employee_name", "role")
+    )
+    queued = running_total(checked.where(F.isnull("invalid")), "product_id", F.lit(1), "turn")
+    decided = queued.unionByName(checked.dropna(subset="invalid"), allowMissingColumns=True)
+    decided = decided.withColumn("stock_after", (F.col("stock") - F.col("turn")).try_cast("int"))
+    reason = F.coalesce("invalid", F.when(F.col("turn") > F.col("stock"), OUT_OF_STOCK))
+    line = ("product_id", "unit_price", "stock_after")
+    return _numbered(decided, reason, "sale_headers", sale_headers, also=line)
+
+
 def _distinct_with_raw(requests: DataFrame) -> DataFrame:
     return without_copies(requests).withColumn("raw", F.struct(*requests.columns))
 
 
-def _numbered(checked: DataFrame, reason: Column, table: str, existing: DataFrame) -> DataFrame:
+def _numbered(
+    checked: DataFrame, reason: Column, table: str, existing: DataFrame, also: Sequence[str] = ()
+) -> DataFrame:
     """Give the accepted rows ids in ``seq`` order; rejected ones sort last and use up none."""
-    values = [name for name in SCHEMAS[table].names if name != "id"]
+    values = [name for name in (*SCHEMAS[table].names, *also) if name != "id"]
     decisions = checked.select("seq", *values, reason.alias("reason"), "raw").withColumn(
         "rejected", F.col("reason").isNotNull()
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Some tens of megabytes for rows of a few numbers.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_ID_RANGES = 16
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
@@ -51,6 +54,23 @@ def ids_referred_to(parent: DataFrame, rows: DataFrame, key: Column) -> DataFram
     return parent.select("id").join(wanted, "id", "left_semi").hint("rebalance")
 
 
+def id_ranges(batch: DataFrame, column: str) -> Callable[[str], Column]:
+    """A filter, for a column of any name, that holds for all ids in a column of the batch.
+
+    Pushed into a scan, it lets Parquet statistics skip the parts of a large table that the batch
+    cannot refer to. It has several ranges, so that one late row does not bring in all years since.
+    """
+    ids = batch.select(F.col(column).alias("id")).dropna()
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    ranges = []
+    if low is not None:
+        stretch = F.floor(F.col("id") / ((high - low) // MAX_ID_RANGES + 1))
+        ranges = sorted(ids.groupBy(stretch).agg(F.min("id"), F.max("id")).collect(), reverse=True)
+    return lambda name: reduce(
+        or_, (F.col(name).between(first, last) for _, first, last in ranges), F.lit(False)
+    )
+
+
 def mark_presence(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean column ``name``: whether any of the other rows has the same key."""
     present = others.select(key).distinct().withColumn(name, F.lit(True))

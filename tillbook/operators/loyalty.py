@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
 from tillbook.operators.intake import without_copies
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, mark_presence
 from tillbook.operators.lines import party_totals
 from tillbook.operators.ordered import OrderedGroups, assign_ids
 from tillbook.operators.rewards import CASHBACK, RewardRule
@@ -23,13 +23,12 @@ from tillbook.session import checkpoint
 
 def member_updates(due: DataFrame, customers: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of ``due`` whose customer exists, with name, sex, age and ``is_member``."""
+    due = checkpoint(due)
     details = customers.select(F.col("id").alias("customer_id"), "name", "sex", "age")
-    enrolled = members.select("customer_id").distinct().withColumn("is_member", F.lit(True))
-    return checkpoint(
-        due.join(details, "customer_id")
-        .join(enrolled, "customer_id", "left")
-        .fillna({"is_member": False})
-    )
+    # Both large tables are only filtered by the rows that are due, which spares them a shuffle.
+    enrolled = members.join(due, "customer_id", "left_semi")
+    known = due.join(details, "customer_id")
+    return checkpoint(mark_presence(known, enrolled, "customer_id", "is_member"))
 
 
 def upsert_cashback(
@@ -70,14 +69,12 @@ def net_edits(edits: DataFrame) -> DataFrame:
     )
 
 
-def purge_zero_cashback(members: DataFrame, net: DataFrame) -> DataFrame:
-    """The loyalty table after :func:`net_edits`. A stored 0 that nobody edits stays."""
-    edited = F.when(F.col("last_seq").isNotNull(), F.col("balance")).otherwise(F.col("cashback"))
+def edited_members(members: DataFrame, net: DataFrame) -> DataFrame:
+    """The loyalty rows that :func:`net_edits` concern: their new cashback, or ``removed``."""
     return (
-        attach(members, net, "customer_id", "left")
-        .where(~F.col("redeemed").eqNullSafe(True))
-        .withColumn("cashback", edited)
-        .select(members.columns)
+        attach(members, net, "customer_id")
+        .withColumn("cashback", F.col("balance"))
+        .select(*members.columns, F.col("redeemed").alias("removed"))
     )
 
 

@@ -4,6 +4,8 @@ A window function hands each group to one task, which stalls when one seller or
 large share of the rows, and always when the whole table is the group. Here the rows are first
 range-partitioned into *slices* of about equal size. Windows then run within a slice, and what a
 group carries from one slice into the next is worked out from one summary row per slice.
+
+Rows that are ordered by an arrival number need no range partitioning: see :func:`running_total`.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,12 +21,26 @@ from pyspark.sql import functions as F
 from tillbook.session import checkpoint
 
 SLICE = "_slice"
+SEQS_PER_SLICE = 2**17
 _WHOLE_TABLE = "_whole_table"
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
 
 
+class _Step(NamedTuple):
+    """How a column is calculated over slices.
+
+    ``summary`` condenses a group's rows in one slice. ``carry`` turns the summaries of the group's
+    other slices into what this slice needs to know, and ``result`` combines that with a window
+    inside the slice.
+    """
+
+    summary: Column
+    carry: Callable[[Column], Column]
+    result: Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``by`` and ordered by ``order``, ascending with nulls first.
@@ -53,20 +70,9 @@ class OrderedGroups:
         """Keep some rows; later calculations see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def with_columns(self, columns: Mapping[str, Column]) -> OrderedGroups:
-        """Add or replace columns that depend on one row only."""
-        return replace(self, sliced=self.sliced.withColumns(dict(columns)))
-
     def running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the group's sum of a non-null value up to and including each row."""
-        earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, 0)
-        return self._add(
-            name,
-            summary=F.sum(value),
-            carry=F.sum("_summary").over(earlier_slices),
-            result=F.sum(value).over(so_far) + F.coalesce("_carry", F.lit(0)),
-        )
+        return self.sums(running={name: value}, whole={})
 
     def row_number(self, name: str) -> OrderedGroups:
         """Add each row's position in its group, from 1."""
@@ -74,15 +80,30 @@ class OrderedGroups:
 
     def group_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of a non-null value over each row's whole group."""
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        all_slices = self._across_slices().rowsBetween(*everything)
-        whole_slice = self._within_slice().rowsBetween(*everything)
-        return self._add(
-            name,
-            summary=F.sum(value),
-            carry=F.when(F.count("*").over(all_slices) > 1, F.sum("_summary").over(all_slices)),
-            result=F.coalesce("_carry", F.sum(value).over(whole_slice)),
-        )
+        return self.sums(running={}, whole={name: value})
+
+    def sums(self, running: Mapping[str, Column], whole: Mapping[str, Column]) -> OrderedGroups:
+        """Add several running and whole-group sums for the price of one."""
+        start, end = Window.unboundedPreceding, Window.unboundedFollowing
+        across, within = self._across_slices().rowsBetween, self._within_slice().rowsBetween
+
+        def so_far(value: Column) -> _Step:
+            return _Step(
+                F.sum(value),
+                lambda summary: F.sum(summary).over(across(start, -1)),
+                lambda carry: F.sum(value).over(within(start, 0)) + F.coalesce(carry, F.lit(0)),
+            )
+
+        def overall(value: Column) -> _Step:
+            is_split = F.count("*").over(across(start, end)) > 1
+            return _Step(
+                F.sum(value),
+                lambda summary: F.when(is_split, F.sum(summary).over(across(start, end))),
+                lambda carry: F.coalesce(carry, F.sum(value).over(within(start, end))),
+            )
+
+        steps = {name: so_far(value) for name, value in running.items()}
+        return self._add(steps | {name: overall(value) for name, value in whole.items()})
 
     def lag(self, name: str, value: Column) -> OrderedGroups:
         """Add the value of the group's previous row; null on its first."""
@@ -97,32 +118,30 @@ class OrderedGroups:
     ) -> OrderedGroups:
         # The struct tells a neighbour whose value is null from a missing neighbour.
         boxed = F.struct(value.alias("value"))
-        return self._add(
-            name,
-            summary=edge(boxed, F.struct(*self.order)),
-            carry=shift("_summary").over(self._across_slices()),
-            result=F.coalesce(shift(boxed).over(self._within_slice()), "_carry")["value"],
+        step = _Step(
+            edge(boxed, F.struct(*self.order)),
+            lambda summary: shift(summary).over(self._across_slices()),
+            lambda carry: F.coalesce(shift(boxed).over(self._within_slice()), carry)["value"],
         )
+        return self._add({name: step})
 
-    def _add(self, name: str, summary: Column, carry: Column, result: Column) -> OrderedGroups:
-        """Add a column in three steps.
-
-        ``summary`` condenses a group's rows in one slice. ``carry`` turns the ``_summary`` of the
-        group's other slices into what this slice needs to know, and ``result`` combines that
-        ``_carry`` with a window inside the slice.
-        """
+    def _add(self, steps: Mapping[str, _Step]) -> OrderedGroups:
+        """Add columns that do not depend on each other, with one aggregate and one join."""
         keys = [*self.by, SLICE]
+        carried = {f"_carry_{name}": step for name, step in steps.items()}
         carries = (
             self.sliced.groupBy(*keys)
-            .agg(summary.alias("_summary"))
-            .select(*(F.col(key).alias(f"_for_{key}") for key in keys), carry.alias("_carry"))
-            .where(F.col("_carry").isNotNull())
+            .agg(*(step.summary.alias(name) for name, step in carried.items()))
+            .withColumns({name: step.carry(F.col(name)) for name, step in carried.items()})
+            .dropna(how="all", subset=list(carried))
+            .withColumnsRenamed({key: f"_for_{key}" for key in keys})
         )
         # Only the first and last group of a slice reach into other slices, so there are at most
         # two carries per slice however many rows and groups there are.
         same_run = [F.col(key).eqNullSafe(F.col(f"_for_{key}")) for key in keys]
         joined = self._by_slice().join(F.broadcast(carries), same_run, "left")
-        added = joined.withColumn(name, result).drop(*carries.columns)
+        results = {name: step.result(F.col(f"_carry_{name}")) for name, step in steps.items()}
+        added = joined.withColumns(results).drop(*carries.columns)
         return replace(self, sliced=added, one_slice_per_task=True)
 
     def _by_slice(self) -> DataFrame:
@@ -139,6 +158,27 @@ class OrderedGroups:
         return Window.partitionBy(*self.by).orderBy(SLICE)
 
 
+def running_total(rows: DataFrame, by: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of a non-null value over the rows so far, per non-null ``by`` in ``seq`` order.
+
+    ``seq`` is unique within a group, and a null comes first. A slice is a fixed range of ``seq``,
+    which bounds its rows. It takes no sample and no checkpoint, and the rows are shuffled once.
+    """
+    number = F.call_function("div", F.coalesce("seq", F.lit(-(2**63))), F.lit(SEQS_PER_SLICE))
+    sliced = rows.withColumn(SLICE, number)
+    earlier = Window.partitionBy(by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(by, SLICE).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    carries = (
+        sliced.groupBy(by, SLICE)
+        .agg(F.sum(value).alias("_summary"))
+        .select(by, SLICE, F.sum("_summary").over(earlier).alias("_carry"))
+        .dropna(subset="_carry")
+    )
+    total = F.sum(value).over(so_far) + F.coalesce("_carry", F.lit(0))
+    joined = sliced.repartition(by, SLICE).join(carries, [by, SLICE], "left")
+    return joined.select(*rows.columns, total.alias(name))
+
+
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range-partition the rows and number the partitions in order, in the column ``SLICE``.
 
@@ -177,8 +217,7 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int
     """
     placed = (
         OrderedGroups.of(counts.select(*by, value, "n"), by, [value])
-        .running_sum("reached", F.col("n"))
-        .group_sum("size", F.col("n"))
+        .sums(running={"reached": F.col("n")}, whole={"size": F.col("n")})
         .rows.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
     )
     target = F.col("part") * F.col("size")

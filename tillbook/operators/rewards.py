@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import AMOUNT, or_zero, scaled, total_or_zero
-from tillbook.operators.ordered import OrderedGroups
+from tillbook.operators.ordered import OrderedGroups, running_total
 from tillbook.session import checkpoint
 
 
@@ -55,22 +55,18 @@ CASHBACK = RewardRule(
 def alerts(lines: DataFrame, rule: RewardRule, opening: DataFrame | None = None) -> DataFrame:
     """(seq, party, total, reward, message) of each line that leaves a total above the threshold."""
     message = F.concat(F.lit(rule.notice), F.col(rule.name).cast("string"))
-    return _rewarded_lines(lines, rule, opening).rows.select(
+    return _rewarded_lines(lines, rule, opening).select(
         "seq", rule.party, "total", rule.name, message.alias("message")
     )
 
 
-def totals_of_both_parties(amounts: DataFrame) -> DataFrame:
-    """Sum (seller_id, customer_id, amount) rows per seller and per customer in one pass.
-
-    Each row of the result has one of the two ids, so it serves as ``opening`` for either rule.
-    """
-    parties = ["seller_id", "customer_id"]
-    return (
-        amounts.groupingSets([[party] for party in parties], *parties)
-        .agg(total_or_zero("amount").alias("total"))
-        .where(F.coalesce(*parties).isNotNull())
+def amounts_by_party(lines: DataFrame) -> DataFrame:
+    """Each row once for its seller and once for its customer, as a ``kind`` and a ``party_id``."""
+    parties = (
+        F.struct(F.lit(rule.name).alias("kind"), F.col(rule.party).alias("party_id"))
+        for rule in (BONUS, CASHBACK)
     )
+    return lines.select(F.inline(F.array(*parties)), "*").dropna(subset="party_id")
 
 
 def closing_totals(
@@ -125,12 +121,13 @@ def monthly_reward_cost(
     lines = checkpoint(lines.select("seq", bonus.party, cashback.party, "amount", month))
     bonuses = (
         _rewarded_lines(lines, bonus, keep=["month"])
-        .rows.groupBy(bonus.party)
+        .groupBy(bonus.party)
         .agg(F.min_by("month", "seq").alias("month"), F.min_by(bonus.name, "seq").alias("bonus"))
         .drop(bonus.party)
     )
+    balances = _rewarded_lines(lines, cashback, keep=["month"])
     top_ups = (
-        _rewarded_lines(lines, cashback, keep=["month"])
+        OrderedGroups.of(balances, [cashback.party], ["seq"])
         .lag("previous", F.col(cashback.name))
         .rows.select(
             "month",
@@ -166,11 +163,10 @@ def _amounts(
 
 def _rewarded_lines(
     lines: DataFrame, rule: RewardRule, opening: DataFrame | None = None, keep: Sequence[str] = ()
-) -> OrderedGroups:
+) -> DataFrame:
     total = F.col("total").cast(AMOUNT)
     return (
-        OrderedGroups.of(_amounts(lines, rule, opening, keep), [rule.party], ["seq"])
-        .running_sum("total", F.col("amount"))
+        running_total(_amounts(lines, rule, opening, keep), rule.party, F.col("amount"), "total")
         .where(F.col("seq").isNotNull() & rule.is_due(F.col("total")))
-        .with_columns({"total": total, rule.name: rule.reward(total)})
+        .withColumns({"total": total, rule.name: rule.reward(total)})
     )

@@ -1,8 +1,8 @@
 """Serve requests from stock, first come first served.
 
 A request is granted only if the remaining stock covers it, and a refused one takes nothing: stock
-10 with requests 7, 5, 2 ends at 1. That is no running sum, so a product's requests have to be
-walked in order.
+10 with requests 7, 5, 2 ends at 1. Where the stock covers a product's whole demand, a running sum
+is enough. The requests for the other products are walked in order, a stretch of grants at a time.
 
 To keep a best seller from occupying a single task, all requests are cut into slices that are
 walked side by side. A slice that continues a product needs the stock that the slice before it
@@ -18,16 +18,25 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import sum_or_zero
 from tillbook.functions.money import AMOUNT, line_amount
-from tillbook.operators.ordered import SLICE, in_slices
+from tillbook.operators.joins import attach
+from tillbook.operators.ordered import SLICE, OrderedGroups, in_slices
+from tillbook.sources.files import scratch_folder, ship_package
 
 logger = logging.getLogger(__name__)
 
+# The most that the ``products`` table can hold.
+MAX_STOCK = 2**31 - 1
+
+# How many requests of each product one step of the walk looks at, at least and at most.
+_LOOK_AHEAD = (8, 512)
+
 # The requests for one product within one slice: (product_id, slice).
 Run = tuple[int, int]
 
@@ -39,15 +48,36 @@ class _Trial(NamedTuple):
     near_miss: int | None
 
 
-def serve_requests(products: DataFrame, requests: DataFrame) -> DataFrame:
+def serve_requests(products: DataFrame, requests: DataFrame, ceiling: int = MAX_STOCK) -> DataFrame:
     """Add ``granted`` and ``stock_after`` to the distinct requests for known products.
 
-    Granted negative quantities add stock. A null quantity takes nothing; ``granted`` is null too.
+    Negative quantities add stock, and are refused if that would take it above the ``ceiling``.
+    A null quantity takes nothing; ``granted`` is null too.
     """
-    stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"))
-    sliced = in_slices(requests.join(stock, "product_id"), ["product_id", "seq"])
-    served = _walk(sliced, _settle_openings(sliced))
-    return served.select(*requests.columns, "granted", "stock_after")
+    asked = F.coalesce(F.col("quantity").cast("bigint"), F.lit(0))
+    demand = requests.groupBy("product_id").agg(
+        F.sum(F.greatest(asked, F.lit(0))).alias("wanted"),
+        F.sum(F.greatest(-asked, F.lit(0))).alias("returned"),
+    )
+    stock = F.col("_stock")
+    covered = (F.col("wanted") <= stock) & (stock + F.col("returned") <= ceiling)
+    outlook = (
+        products.select(F.col("id").alias("product_id"), F.col("stock").alias("_stock"))
+        .join(demand, "product_id")
+        .select("product_id", "_stock", covered.alias("_covered"))
+    )
+    sliced = in_slices(attach(requests, outlook, "product_id"), ["product_id", "seq"])
+
+    summed = (
+        OrderedGroups(sliced.where("_covered"), ("product_id",), ("seq",))
+        .running_sum("taken", asked)
+        .rows.withColumn("granted", F.when(F.isnotnull("quantity"), True))
+        .withColumn("stock_after", stock - F.col("taken"))
+    )
+    scarce = sliced.where(~F.col("_covered"))
+    walked = _walk(scarce, _settle_openings(scarce, ceiling), ceiling)
+    columns = [*requests.columns, "granted", "stock_after"]
+    return summed.select(columns).union(walked.select(columns))
 
 
 def stock_movements(served: DataFrame) -> DataFrame:
@@ -63,15 +93,10 @@ def stock_movements(served: DataFrame) -> DataFrame:
 
 
 def decrement_stock(products: DataFrame, served: DataFrame) -> DataFrame:
-    """The products after the served requests.
-
-    If returns take a stock beyond 32 bits, the column is widened rather than failing the batch.
-    """
-    fits = served.where(F.col("stock_after") >= 2**31).isEmpty()
-    stock_type = products.schema["stock"].dataType if fits else "bigint"
+    """The products that the served requests concern, with the stock left, up to ``MAX_STOCK``."""
     return (
-        products.join(stock_movements(served), "id", "left")
-        .withColumn("stock", F.coalesce("stock_left", "stock").cast(stock_type))
+        products.join(stock_movements(served), "id")
+        .withColumn("stock", F.least("stock_left", F.lit(MAX_STOCK)).cast("int"))
         .select(products.columns)
     )
 
@@ -90,74 +115,122 @@ def fulfilment(served: DataFrame) -> DataFrame:
     )
 
 
-def _walk(sliced: DataFrame, openings: Mapping[Run, int]) -> DataFrame:
+def units_taken(
+    quantities: np.ndarray, starts: np.ndarray, stock: np.ndarray, ceiling: int
+) -> np.ndarray:
+    """What each request takes, for consecutive runs with the given starts and opening stocks.
+
+    In each step all runs advance together: past the requests that their stock refuses as it is,
+    then through the stretch that a running sum grants.
+    """
+
+    def fits(level: np.ndarray) -> np.ndarray:
+        return (level >= 0) & (level <= ceiling)
+
+    taken, at, ends = np.zeros_like(quantities), starts, np.append(starts[1:], len(quantities))
+    while len(at):
+        rows = at[:, None] + np.arange(np.clip(len(quantities) // len(at), *_LOOK_AHEAD))
+        asked = quantities.take(rows, mode="clip")
+        granting = np.logical_or.accumulate(fits(stock[:, None] - asked), axis=1)
+        asked *= granting
+        as_assumed = ~granting | fits(stock[:, None] - asked.cumsum(axis=1))
+        settled = np.logical_and.accumulate(as_assumed & (rows < ends[:, None]), axis=1)
+        taken[rows[settled]] = asked[settled]
+        at, stock = at + settled.sum(axis=1), stock - asked.sum(axis=1, where=settled)
+        at, ends, stock = (values[at < ends] for values in (at, ends, stock))
+    return taken
+
+
+def _walk(sliced: DataFrame, openings: Mapping[Run, int], ceiling: int) -> DataFrame:
     """Serve each run from its opening stock, or else from the product's full stock."""
 
-    def with_stock_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, stock = None, 0
+    def with_stock_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = dict(openings)
         for batch in batches:
             products, slices, full_stocks, quantities = (
-                batch[name].fill_null(0).to_numpy().tolist()
+                batch[name].fill_null(0).to_numpy().astype(np.int64)
                 for name in ("product_id", SLICE, "_stock", "quantity")
             )
-            before = []
-            for run, full_stock, quantity in zip(zip(products, slices), full_stocks, quantities):
-                if run != current:
-                    current, stock = run, openings.get(run, full_stock)
-                before.append(stock)
-                if quantity <= stock:
-                    stock -= quantity
-            yield batch.append_column("stock_before", pa.array(before, pa.int64()))
-
-    schema = sliced.withColumn("stock_before", F.lit(None).cast("bigint")).schema
-    granted = F.col("quantity") <= F.col("stock_before")
-    taken = F.when(granted, F.col("quantity")).otherwise(0)
+            continues = (products[1:] == products[:-1]) & (slices[1:] == slices[:-1])
+            starts = np.flatnonzero(np.append(True, ~continues))
+            runs = list(zip(products[starts].tolist(), slices[starts].tolist()))
+            stock = np.array(list(map(known.get, runs, full_stocks[starts])))
+            taken = units_taken(quantities, starts, stock, ceiling)
+            so_far, lengths = taken.cumsum(), np.diff(starts, append=len(taken))
+            after = np.repeat(stock + (so_far - taken)[starts], lengths) - so_far
+            known[runs[-1]] = after[-1]
+            yield batch.append_column("taken", taken).append_column("stock_after", after)
+
+    ship_package(sliced.sparkSession)
+    added = dict.fromkeys(["taken", "stock_after"], F.lit(None).cast("bigint"))
+    if_granted = F.col("stock_after") + F.col("taken") - F.col("quantity")
     return (
         sliced.sortWithinPartitions("product_id", "seq")
-        .mapInArrow(with_stock_before, schema)
-        .withColumns({"granted": granted, "stock_after": F.col("stock_before") - taken})
+        .mapInArrow(with_stock_after, sliced.withColumns(added).schema)
+        .withColumn("granted", if_granted.between(0, ceiling))
     )
 
 
-def _settle_openings(sliced: DataFrame) -> dict[Run, int]:
+def _settle_openings(sliced: DataFrame, ceiling: int) -> dict[Run, int]:
     """The exact opening stock of each run of the products that span several slices.
 
     At most one product crosses each border between slices, so whatever is collected or broadcast
-    here has at most one row per slice.
+    here has at most one row per slice. Those products' requests are stored with a folder per slice,
+    so that a pass reads only the slices that it has to try.
     """
-    split_products = (
+    spark = sliced.sparkSession
+    split = (
         sliced.groupBy("product_id", "_stock")
         .agg(F.min(SLICE).alias("first"), F.max(SLICE).alias("last"))
         .where(F.col("first") < F.col("last"))
-        .collect()
+        .toArrow()
     )
+    if not split:
+        return {}
+    last_slices = F.broadcast(spark.createDataFrame(split.select(["product_id", "last"])))
+    leading = sliced.join(last_slices, "product_id").where(F.col(SLICE) < F.col("last"))
+    leading = leading.select("product_id", "seq", "quantity", "_stock", SLICE)
     trials: dict[Run, dict[int, _Trial]] = defaultdict(dict)
-    while True:
-        openings, untried = {}, {}
-        for product, stock, first, last in split_products:
-            for number in range(first, last):
-                if stock not in trials[product, number]:
-                    untried[product, number] = stock
-                stock = _expected_closing(trials[product, number], stock)
-                openings[product, number + 1] = stock
-        if not untried:
-            return openings
-        logger.debug("trying the opening stock of %d slices", len(untried))
-        results = _try_openings(sliced, untried)
-        for run, opening in untried.items():
-            trials[run][opening] = results.get(run, _Trial(opening, None))
-
-
-def _try_openings(sliced: DataFrame, openings: Mapping[Run, int]) -> dict[Run, _Trial]:
-    products, slices = zip(*openings)
-    runs = sliced.sparkSession.createDataFrame(pa.table({"product_id": products, SLICE: slices}))
-    missing = F.when(~F.col("granted"), F.col("quantity") - F.col("stock_before"))
+    with scratch_folder(spark) as folder:
+        leading.write.partitionBy(SLICE).parquet(folder)
+        by_slice = spark.read.schema(leading.schema).parquet(folder)
+        while True:
+            openings, untried = _chain(split, trials)
+            if not untried:
+                return openings
+            results = _try_openings(by_slice, untried, ceiling)
+            for run, opening in untried.items():
+                trials[run][opening] = results.get(run, _Trial(opening, None))
+
+
+def _chain(
+    split_products: pa.Table, trials: Mapping[Run, Mapping[int, _Trial]]
+) -> tuple[dict[Run, int], dict[Run, int]]:
+    """The expected opening of every run, and those of them that have not been tried."""
+    openings, untried = {}, {}
+    for product, stock, first, last in zip(*split_products.to_pydict().values()):
+        for number in range(first, last):
+            if stock not in trials[product, number]:
+                untried[product, number] = stock
+            stock = _expected_closing(trials[product, number], stock)
+            openings[product, number + 1] = stock
+    return openings, untried
+
+
+def _try_openings(
+    by_slice: DataFrame, openings: Mapping[Run, int], ceiling: int
+) -> dict[Run, _Trial]:
+    wanted = by_slice.where(F.col(SLICE).isin([number for _, number in openings]))
+    shortfall = F.col("quantity") - F.col("stock_after")
+    missing = F.when(~F.col("granted") & (shortfall > 0), shortfall)
     results = (
-        _walk(sliced.join(F.broadcast(runs), runs.columns, "left_semi"), openings)
-        .groupBy(runs.columns)
-        .agg(F.max_by("stock_after", "seq"), F.min(missing))
+        _walk(wanted.repartition(SLICE), openings, ceiling)
+        .groupBy("product_id", SLICE)
+        .agg(F.max_by("stock_after", "seq"), F.min(missing), F.count("*"))
+        .collect()
     )
-    return {(product, number): _Trial(*trial) for product, number, *trial in results.collect()}
+    logger.debug("tried %d slices of %d requests", len(openings), sum(row[-1] for row in results))
+    return {(product, number): _Trial(*trial) for product, number, *trial, _ in results}
 
 
 def _expected_closing(trials: Mapping[int, _Trial], opening: int) -> int:

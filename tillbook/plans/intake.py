@@ -7,14 +7,14 @@ receipt is never looked at again, so a feed may be delivered twice or keep growi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import intake
-from tillbook.session import checkpoint
+from tillbook.session import checkpoint, empty_table
 from tillbook.sources.schemas import MASTER_TABLES, SCHEMAS
 from tillbook.sources.shop import Change, Shop
 from tillbook.sources.tables import read_table
@@ -33,12 +33,16 @@ def unseen(shop: Shop, requests: DataFrame, log: str) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class Intake:
-    """A way into ``table``: ``decide`` gives the decisions on the requests of ``feed``."""
+    """A way into ``table``: ``decide`` gives the decisions on the requests of ``feed``.
+
+    ``rival`` names another way for the same requests; those that it has decided are skipped.
+    """
 
     name: str
     feed: str
     table: str
     decide: Callable[[Shop, DataFrame], DataFrame]
+    rival: str | None = None
 
     @property
     def receipts(self) -> str:
@@ -52,23 +56,35 @@ class Intake:
 
     def change(self, shop: Shop, requests: DataFrame) -> Change:
         """What taking in the requests does to the shop."""
+        decisions = self.decisions(shop, requests)
+        return Change() if decisions is None else self.record(decisions, self.next_batch(shop))
+
+    def decisions(self, shop: Shop, requests: DataFrame) -> DataFrame | None:
+        """The decisions on the requests that are new to the shop; None if it has seen them all."""
         if "target_table" in requests.columns:
             requests = requests.where(F.col("target_table") == self.table)
+        if self.rival:
+            left_over = unseen(shop, requests, f"{self.rival}_receipts")
+            requests = requests.limit(0) if left_over is None else left_over
         fresh = unseen(shop, requests, self.receipts)
-        if fresh is None:
-            return Change()
-        return self.record(self.decide(shop, fresh), batch=shop.mark(self.receipts) + 1)
+        return None if fresh is None else self.decide(shop, fresh)
+
+    def next_batch(self, shop: Shop) -> int:
+        """The number that the next decisions are recorded under."""
+        return shop.mark(self.receipts) + 1
 
     def record(self, decisions: DataFrame, batch: int) -> Change:
         """Split decisions into the rows for the table, the quarantine and the receipts."""
-        accepted = F.col("reason").isNull()
+        accepted, marks = F.col("reason").isNull(), {self.receipts: batch}
+        if "id" in decisions.columns and (last_id := decisions.agg(F.max("id")).first()[0]):
+            marks[_last_id_mark(self.table)] = last_id
         return Change(
             append={
                 self.table: decisions.where(accepted).select(SCHEMAS[self.table].names),
                 self.quarantine: decisions.where(~accepted).select("raw.*", "reason"),
                 self.receipts: decisions.drop("raw").withColumn("batch", F.lit(batch)),
             },
-            marks={self.receipts: batch},
+            marks=marks,
         )
 
     def run(self, shop: Shop, data_dir: str) -> DataFrame:
@@ -77,23 +93,43 @@ class Intake:
         return shop.table(self.receipts)
 
 
+def newest_rows(shop: Shop, table: str) -> DataFrame:
+    """Enough of a table to find its largest id: the rows from the last id handed out."""
+    last_id = shop.mark(_last_id_mark(table))
+    return shop.table(table).where(F.col("id") >= last_id) if last_id else shop.table(table)
+
+
+def _last_id_mark(table: str) -> str:
+    return f"last id of {table}"
+
+
 def _bulk_import(table: str) -> Intake:
     return Intake(
         f"{table}_import", "import_rows", table,
-        lambda shop, rows: intake.load_table(rows, table, shop.table(table)),
+        lambda shop, rows: intake.load_table(rows, table, newest_rows(shop, table)),
     )
 
 
 IMPORTS = {table: _bulk_import(table) for table in MASTER_TABLES}
 PRODUCT_INTAKE = Intake(
     "product_request", "product_requests", "products",
-    lambda shop, rows: intake.register_products(rows, *shop.tables("employees", "products")),
+    lambda shop, rows: intake.register_products(
+        rows, shop.table("employees"), newest_rows(shop, "products")
+    ),
 )
 SALE_INTAKE = Intake(
     "sale_request", "sale_requests", "sale_headers",
     lambda shop, rows: intake.register_sales(
-        rows, *shop.tables("employees", "customers", "sale_headers")
+        rows, *shop.tables("employees", "customers"), newest_rows(shop, "sale_headers")
+    ),
+    rival="checkout",
+)
+CHECKOUT = Intake(
+    "checkout", "sale_requests", "sale_headers",
+    lambda shop, rows: intake.checkout_sales(
+        rows, *shop.tables("employees", "customers", "products"), newest_rows(shop, "sale_headers")
     ),
+    rival=SALE_INTAKE.name,
 )
 ITEM_INTAKE = Intake(
     "item_request", "item_requests", "sale_items",
@@ -102,17 +138,33 @@ ITEM_INTAKE = Intake(
     ),
 )
 
+# The lines of checked-out sales, whose ``batch`` is counted together with that of ITEM_INTAKE.
+CHECKOUT_LINES = "checkout_lines"
+LINE_SOURCES = (ITEM_INTAKE.receipts, CHECKOUT_LINES)
+
+
+def new_lines(shop: Shop, follower: str, sources: Sequence[str] = LINE_SOURCES) -> DataFrame:
+    """The registered sale lines that ``follower`` has not had yet."""
+    lines = empty_table(shop.spark, SCHEMAS["sale_items"].toNullable())
+    is_new = F.col("reason").isNull() & (F.col("batch") > shop.mark(follower))
+    if shop.mark(follower) < shop.mark(ITEM_INTAKE.receipts):
+        for source in filter(shop.has, sources):
+            lines = lines.union(shop.table(source).where(is_new).select(lines.columns))
+    return lines
 
-def follow_new_lines(shop: Shop, follower: str, react: Callable[[DataFrame, int], Change]) -> None:
-    """Commit what ``react`` makes of the registered lines that ``follower`` has not had yet.
+
+def follow_new_lines(
+    shop: Shop, follower: str, react: Callable[[DataFrame, int], Change],
+    sources: Sequence[str] = LINE_SOURCES,
+) -> None:
+    """Commit what ``react`` makes of the :func:`new_lines`.
 
     Rewards, stock and summaries each follow the lines at their own pace. The follower's mark moves
     in the same commit, so it gets every line exactly once. ``react`` also gets the new mark.
     """
     latest = shop.mark(ITEM_INTAKE.receipts)
     if shop.mark(follower) < latest:
-        is_new = F.col("reason").isNull() & (F.col("batch") > shop.mark(follower))
-        lines = shop.table(ITEM_INTAKE.receipts).where(is_new).select(SCHEMAS["sale_items"].names)
+        lines = new_lines(shop, follower, sources)
         shop.commit(react(lines, latest) | Change(marks={follower: latest}))
 
 
@@ -133,12 +185,12 @@ def load_products(spark: SparkSession, data_dir: str, shop_dir: str | None = Non
 
 def register_products(spark: SparkSession, data_dir: str, shop_dir: str | None = None) -> DataFrame:
     """Add the products that managers and the CEO submit; returns each request's status."""
-    return _outcomes(PRODUCT_INTAKE.run(Shop.open(spark, data_dir, shop_dir), data_dir))
+    return outcomes(PRODUCT_INTAKE.run(Shop.open(spark, data_dir, shop_dir), data_dir))
 
 
 def register_sales(spark: SparkSession, data_dir: str, shop_dir: str | None = None) -> DataFrame:
     """Add the sales that staff type in; returns each request's status."""
-    return _outcomes(SALE_INTAKE.run(Shop.open(spark, data_dir, shop_dir), data_dir))
+    return outcomes(SALE_INTAKE.run(Shop.open(spark, data_dir, shop_dir), data_dir))
 
 
 def register_sale_items(
@@ -150,11 +202,7 @@ def register_sale_items(
     return receipts.select("seq", status, "sale_id", "product_id", "quantity", "unit_price")
 
 
-def _load(table: str, shop: Shop, data_dir: str) -> DataFrame:
-    return _outcomes(IMPORTS[table].run(shop, data_dir), column="violations", if_accepted="")
-
-
-def _outcomes(
+def outcomes(
     receipts: DataFrame, column: str = "status", if_accepted: str = "accepted"
 ) -> DataFrame:
     """Receipts as a report: the stored values of accepted requests, only the reason of others."""
@@ -164,3 +212,7 @@ def _outcomes(
         F.coalesce("reason", F.lit(if_accepted)).alias(column),
         *(F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in values),
     )
+
+
+def _load(table: str, shop: Shop, data_dir: str) -> DataFrame:
+    return outcomes(IMPORTS[table].run(shop, data_dir), column="violations", if_accepted="")

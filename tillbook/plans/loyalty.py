@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import loyalty
 from tillbook.plans.intake import unseen
 from tillbook.session import checkpoint, empty_table
-from tillbook.sources.shop import Change, Shop
+from tillbook.sources.shop import Change, Shop, Update
 from tillbook.sources.tables import SALES, read_table, read_tables
 
 EDIT_LOG = "balance_edit_log"
@@ -66,9 +66,9 @@ def edit_balances(shop: Shop, edits: DataFrame) -> Change:
         .join(applied, "customer_id", "left")
         .where(F.col("redeemed") | is_newer)
     )
-    members = loyalty.purge_zero_cashback(shop.table("special_customers"), net)
+    edited = checkpoint(loyalty.edited_members(shop.table("special_customers"), net))
     return Change(
-        replace={"special_customers": members},
+        update={"special_customers": Update(edited)},
         append={EDIT_LOG: fresh.select("seq", "customer_id").distinct()},
     )
 
@@ -84,7 +84,8 @@ def latest_edits(shop: Shop, among: Column | None = None) -> DataFrame:
 def _close_period(shop: Shop, edits: DataFrame, period_start: date) -> Change:
     before = shop.table("special_customers")
     edited = edit_balances(shop, edits)
-    remaining = checkpoint(edited.replace.get("special_customers", before))
+    update = edited.update.get("special_customers")
+    remaining = checkpoint(update.applied_to(before) if update else before)
     due = loyalty.period_cashback(*shop.tables(*SALES), period_start)
     updates = loyalty.member_updates(due, shop.table("customers"), remaining)
     after = loyalty.upsert_cashback(remaining, updates, ["customer_id"], ids_after=before)

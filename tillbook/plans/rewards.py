@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import total_or_zero
 from tillbook.operators import loyalty, rewards
+from tillbook.operators.joins import having_id_in, id_ranges
 from tillbook.operators.lines import resolve_sale_parties, valued_sales
 from tillbook.operators.rewards import BONUS, CASHBACK, RewardRule
-from tillbook.plans.intake import ITEM_INTAKE, follow_new_lines
+from tillbook.plans.intake import ITEM_INTAKE, follow_new_lines, new_lines
 from tillbook.session import checkpoint
-from tillbook.sources.shop import Change, Shop
+from tillbook.sources.shop import Change, Shop, Update
 from tillbook.sources.tables import SALES, read_tables
 
 NOTICES = "reward_notices"
 REWARD_LOG = "reward_log"
+
+# Per party: the lifetime ``total``, the ``opening`` total from before the shop rewarded any line,
+# and the ``last_seq`` rewarded since, if any.
 REWARD_TOTALS = "reward_totals"
+PARTY = ["kind", "party_id"]
+
+# Only the parties in these tables earn rewards and are sent notices.
+EARNERS = {BONUS: "employees", CASHBACK: "customers"}
+
+_ENROL_ORDER = ["first_seq"]
 
 
 def bonus_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +60,8 @@ def upsert_cashback(spark: SparkSession, data_dir: str, shop_dir: str | None = N
     """Replay all sale lines, enrolling the customers who qualify and refreshing their cashback."""
     shop = Shop.open(spark, data_dir, shop_dir)
     alerts = rewards.alerts(resolve_sale_parties(*shop.tables(*SALES)), CASHBACK)
-    members = checkpoint(upserted_members(shop, cashback_updates(shop, alerts)))
+    stored, updates = shop.table("special_customers"), cashback_updates(shop, alerts)
+    members = checkpoint(loyalty.upsert_cashback(stored, updates, _ENROL_ORDER))
     shop.commit(Change(replace={"special_customers": members.drop("action")}))
     return members
 
@@ -59,32 +71,96 @@ def record_items_with_rewards(
 ) -> DataFrame:
     """Register the requested sale lines, then reward them on top of the history.
 
-    Returns the rewards that the latest batch of lines earned. Every line that leaves a total above
-    its threshold also gets a row in the table ``reward_notices``.
+    Returns the rewards that the latest batch of lines earned. Every line that leaves a known
+    party's total above its threshold also gets a row in the table ``reward_notices``.
     """
     shop = Shop.open(spark, data_dir, shop_dir)
+    open_reward_totals(shop)
     ITEM_INTAKE.run(shop, data_dir)
-    follow_new_lines(shop, REWARD_LOG, lambda lines, batch: _reward_new_lines(shop, lines, batch))
+    reward_registered_lines(shop)
     return shop.table(REWARD_LOG).where(F.col("batch") == shop.mark(REWARD_LOG)).drop("batch")
 
 
+def open_reward_totals(shop: Shop) -> None:
+    """Sum up the history, once in a shop's life, without the lines that still await rewards."""
+    if shop.has(REWARD_TOTALS):
+        return
+    columns = "seller_id", "customer_id", "amount"
+    everything = valued_sales(*shop.tables(*SALES)).select(*columns)
+    waiting = resolve_sale_parties(new_lines(shop, REWARD_LOG), shop.table("sale_headers"))
+    taken_back = waiting.withColumn("amount", -F.col("amount")).select(*columns)
+    totals = (
+        rewards.amounts_by_party(everything.union(taken_back))
+        .groupBy(PARTY)
+        .agg(total_or_zero("amount").alias("opening"))
+        .withColumns({"total": F.col("opening"), "last_seq": F.lit(None).cast("bigint")})
+    )
+    shop.commit(Change(replace={REWARD_TOTALS: totals}))
+
+
+def reward_registered_lines(shop: Shop) -> None:
+    """Reward the lines that were registered without it."""
+    open_reward_totals(shop)
+
+    def reward(items: DataFrame, batch: int) -> Change:
+        return _reward_new_lines(shop, batch_lines(shop, items), batch)
+
+    follow_new_lines(shop, REWARD_LOG, reward)
+
+
+def with_rewards(shop: Shop, registration: Change) -> Change:
+    """A change that registers a batch of lines, extended by the rewards that they earn.
+
+    Lines that other jobs have registered meanwhile are rewarded along with them. The shop's totals
+    must have been opened with :func:`open_reward_totals`.
+    """
+    if "sale_items" not in registration.append:
+        return registration
+    batch = registration.marks[ITEM_INTAKE.receipts]
+    items = new_lines(shop, REWARD_LOG).unionByName(registration.append["sale_items"])
+    lines = batch_lines(shop, items, registration.append.get("sale_headers"))
+    return registration | _reward_new_lines(shop, lines, batch) | Change(marks={REWARD_LOG: batch})
+
+
+def batch_lines(shop: Shop, items: DataFrame, new_headers: DataFrame | None = None) -> DataFrame:
+    """(seq, seller_id, customer_id, amount) of a batch, reading only the headers near its sales."""
+    headers = shop.table("sale_headers").where(id_ranges(items, "sale_id")("id"))
+    if new_headers is not None:
+        headers = headers.unionByName(new_headers)
+    lines = resolve_sale_parties(items, headers)
+    return checkpoint(lines.select("seq", "seller_id", "customer_id", "amount"))
+
+
 def cashback_updates(shop: Shop, alerts: DataFrame) -> DataFrame:
     """The new balances that cashback alerts give the shop's customers."""
     due = rewards.cashback_due(alerts)
     return loyalty.member_updates(due, *shop.tables("customers", "special_customers"))
 
 
-def upserted_members(shop: Shop, updates: DataFrame) -> DataFrame:
-    """The shop's loyalty table after the updates, enrolling in the order of first qualifying."""
-    return loyalty.upsert_cashback(shop.table("special_customers"), updates, ["first_seq"])
+def changed_members(shop: Shop, updates: DataFrame) -> DataFrame:
+    """Only the loyalty rows that the updates change or add, each with its ``action``."""
+    members = shop.table("special_customers")
+    concerned = members.join(updates, "customer_id", "left_semi")
+    return checkpoint(loyalty.upsert_cashback(concerned, updates, _ENROL_ORDER, ids_after=members))
 
 
-def _reward_new_lines(shop: Shop, new_items: DataFrame, batch: int) -> Change:
-    lines = checkpoint(resolve_sale_parties(new_items, shop.table("sale_headers")))
-    amounts = lines.select("seller_id", "customer_id", "amount")
-    opening = _totals_before(shop, amounts)
-    alerts = {rule: checkpoint(rewards.alerts(lines, rule, opening)) for rule in (BONUS, CASHBACK)}
+def _reward_new_lines(shop: Shop, lines: DataFrame, batch: int) -> Change:
+    added = rewards.amounts_by_party(lines).select(*PARTY, F.col("amount").alias("total"), "seq")
+    touched = added.select(PARTY).distinct()
+    before = checkpoint(shop.table(REWARD_TOTALS).join(touched, PARTY, "left_semi"))
+    after = (
+        before.unionByName(added, allowMissingColumns=True)
+        .groupBy(PARTY)
+        .agg(*(total_or_zero(x).alias(x) for x in ("opening", "total")), F.max("seq"))
+        .toDF(*before.columns)
+    )
+
+    def alerts_of(rule: RewardRule) -> DataFrame:
+        opening = before.where(F.col("kind") == rule.name).withColumnRenamed("party_id", rule.party)
+        raised = rewards.alerts(lines, rule, opening)
+        return checkpoint(having_id_in(raised, rule.party, shop.table(EARNERS[rule])))
 
+    alerts = {rule: alerts_of(rule) for rule in EARNERS}
     staff = shop.tables("employees", "special_employees")
     bonuses = checkpoint(rewards.new_bonuses(alerts[BONUS], *staff))
     updates = cashback_updates(shop, alerts[CASHBACK])
@@ -103,22 +179,13 @@ def _reward_new_lines(shop: Shop, new_items: DataFrame, batch: int) -> Change:
             NOTICES: bonus_notices.union(cashback_notices),
             REWARD_LOG: log.withColumn("batch", F.lit(batch)),
         },
-        replace={
-            "special_customers": upserted_members(shop, updates).drop("action"),
-            REWARD_TOTALS: rewards.totals_of_both_parties(amounts.union(opening)),
+        update={
+            "special_customers": Update(changed_members(shop, updates)),
+            REWARD_TOTALS: Update(after, PARTY),
         },
     )
 
 
-def _totals_before(shop: Shop, new_amounts: DataFrame) -> DataFrame:
-    """Everyone's totals before the new lines. Only the first batch has to sum up the history."""
-    if shop.has(REWARD_TOTALS):
-        return shop.table(REWARD_TOTALS)
-    everything = valued_sales(*shop.tables(*SALES)).select(new_amounts.columns)
-    taken_back = new_amounts.withColumn("amount", -F.col("amount"))
-    return checkpoint(rewards.totals_of_both_parties(everything.union(taken_back)))
-
-
 def _of_any_kind(rows: DataFrame, rule: RewardRule, detail: Column) -> DataFrame:
     """One rule's rows under column names that both rules share."""
     return rows.select(

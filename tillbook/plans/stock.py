@@ -1,7 +1,7 @@
 """Jobs that take requested units out of stock.
 
-The two jobs are alternatives for one feed: :func:`decrement_stock` serves every request as it
-stands, and :func:`fulfil_item_requests` only those that become sale lines.
+A shop treats its line requests in one of two ways: :func:`decrement_stock`, like the stream of
+stock levels, serves every request as it stands, and the others only those that are valid lines.
 """
 
 from __future__ import annotations
@@ -10,29 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import stock
-from tillbook.operators.intake import without_copies
+from tillbook.operators.intake import OUT_OF_STOCK, without_copies
 from tillbook.plans.intake import ITEM_INTAKE, follow_new_lines, unseen
 from tillbook.session import checkpoint
-from tillbook.sources.shop import Change, Shop
+from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.shop import Change, Shop, Update
 from tillbook.sources.tables import read_table
 
 REQUESTS_SEEN = "stock_requests_seen"
 STOCK_LOG = "stock_log"
 FULFILMENT_LOG = "fulfilment_log"
 
+# The units by which streamed returns have taken a product beyond what ``products`` can hold.
+SURPLUS = "stock_surplus"
+
 
 def decrement_stock(spark: SparkSession, data_dir: str, shop_dir: str | None = None) -> DataFrame:
     """Serve the stock requests in order; returns each product's stock, grants and refusals."""
     shop = Shop.open(spark, data_dir, shop_dir)
-    feed = read_table(spark, data_dir, "item_requests").select("seq", "product_id", "quantity")
-    requests = unseen(shop, without_copies(feed), REQUESTS_SEEN)
-    if requests is not None:
-        seen = Change(append={REQUESTS_SEEN: requests.select("seq")})
-        shop.commit(_serve(shop, requests, STOCK_LOG) | seen)
+    shop.commit(take_stock(shop, read_table(spark, data_dir, "item_requests")))
     return (
         shop.table("products")
         .join(stock.stock_movements(shop.table(STOCK_LOG)), "id", "left")
-        .select("id", F.col("stock").cast("bigint"), "granted", "refused")
+        .select("id", "stock", "granted", "refused")
         .fillna(0)
     )
 
@@ -43,15 +43,72 @@ def fulfil_item_requests(
     """Register the requested sale lines and serve them from stock; returns the revenue lost."""
     shop = Shop.open(spark, data_dir, shop_dir)
     ITEM_INTAKE.run(shop, data_dir)
-    follow_new_lines(shop, FULFILMENT_LOG, lambda lines, _: _serve(shop, lines, FULFILMENT_LOG))
+    serve_registered_lines(shop)
     return stock.fulfilment(shop.table(FULFILMENT_LOG))
 
 
-def _serve(shop: Shop, requests: DataFrame, log: str) -> Change:
+def serve_registered_lines(shop: Shop) -> None:
+    """Take stock for the requested lines that were registered without it."""
+
+    def serve(lines: DataFrame, _batch: int) -> Change:
+        return _serve(shop, lines, FULFILMENT_LOG)
+
+    follow_new_lines(shop, FULFILMENT_LOG, serve, sources=[ITEM_INTAKE.receipts])
+
+
+def sell_from_stock(shop: Shop, requests: DataFrame) -> Change:
+    """Register only the requested lines that the stock covers, and take their stock.
+
+    A valid line that is short is quarantined, and logged as lost revenue instead of being booked.
+    All earlier lines must have been served; see :func:`serve_registered_lines`.
+    """
+    decisions = ITEM_INTAKE.decisions(shop, requests)
+    if decisions is None:
+        return Change()
+    valid = decisions.where(F.isnull("reason")).select(SCHEMAS["sale_items"].names)
+    serving = _serve(shop, valid, FULFILMENT_LOG)
+    short = serving.append[FULFILMENT_LOG].where(~F.col("granted")).select("seq", "granted")
+    reason = F.coalesce("reason", F.when(~F.col("granted"), OUT_OF_STOCK))
+    final = decisions.join(short, "seq", "left").withColumn("reason", reason).drop("granted")
+    batch = ITEM_INTAKE.next_batch(shop)
+    served = Change(marks={FULFILMENT_LOG: batch})
+    return ITEM_INTAKE.record(checkpoint(final), batch) | serving | served
+
+
+def take_stock(shop: Shop, requests: DataFrame, keep_surplus: bool = False) -> Change:
+    """Serve the requests that the shop has not seen, whether they come in a batch or a stream.
+
+    A return that ``products`` cannot hold is refused, or with ``keep_surplus`` noted separately.
+    """
+    distinct = without_copies(requests.select("seq", "product_id", "quantity"))
+    fresh = unseen(shop, distinct, REQUESTS_SEEN)
+    if fresh is None:
+        return Change()
+    seen = Change(append={REQUESTS_SEEN: fresh.select("seq")})
+    return _serve(shop, fresh, STOCK_LOG, keep_surplus) | seen
+
+
+def stock_with_surplus(shop: Shop) -> DataFrame:
+    """(id, stock, surplus) of all products, where the stock includes the surplus."""
+    surplus = shop.table_or_empty(SURPLUS, "id bigint, surplus bigint")
+    levels = shop.table("products").join(surplus, "id", "left").fillna({"surplus": 0})
+    return levels.select("id", (F.col("stock") + F.col("surplus")).alias("stock"), "surplus")
+
+
+def _serve(shop: Shop, requests: DataFrame, log: str, keep_surplus: bool = False) -> Change:
     if any(shop.has(other) for other in {STOCK_LOG, FULFILMENT_LOG} - {log}):
         raise ValueError(f"the other stock job already takes stock from {shop.path}")
-    products = shop.table("products")
-    served = checkpoint(stock.serve_requests(products, requests))
-    return Change(
-        replace={"products": stock.decrement_stock(products, served)}, append={log: served}
-    )
+    products, updates = shop.table("products"), {}
+    if keep_surplus:
+        levels = stock_with_surplus(shop)
+        served = checkpoint(stock.serve_requests(levels, requests, ceiling=2**63 - 1))
+        surplus = F.col("stock_left") - stock.MAX_STOCK
+        updates[SURPLUS] = Update(
+            levels.join(stock.stock_movements(served), "id")
+            .where((F.col("surplus") > 0) | (surplus > 0))
+            .select("id", surplus.alias("surplus"), (surplus <= 0).alias("removed"))
+        )
+    else:
+        served = checkpoint(stock.serve_requests(products, requests))
+    updates["products"] = Update(stock.decrement_stock(products, served))
+    return Change(update=updates, append={log: served})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from tillbook.session import new_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _PACKAGE_ARCHIVE = "tillbook-workers.zip"
+_SHIPPING = threading.Lock()
 
 
 class Folder:
@@ -33,6 +35,10 @@ class Folder:
         """Whether the file or folder exists."""
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -79,15 +85,19 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, unless it was submitted as an archive already."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(file.endswith(_PACKAGE_ARCHIVE) for file in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(x.endswith(_PACKAGE_ARCHIVE) for x in context.listFiles):
+            folder = Folder(spark, new_folder(spark, "package"))
+            folder.create_bytes(_PACKAGE_ARCHIVE, _zipped_package())
+            context.addPyFile(f"{folder.path}/{_PACKAGE_ARCHIVE}")
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, new_folder(spark, "package"))
-    folder.create_bytes(_PACKAGE_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_PACKAGE_ARCHIVE}")
+    return content.getvalue()
 
 
 def _resolve(spark: SparkSession, path: str):

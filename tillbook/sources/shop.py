@@ -9,6 +9,9 @@ commit that names the folders each table now consists of::
 A job that stops before its commit leaves only folders that no table names, so it can simply be
 run again. A commit also carries *marks*, counters in which jobs note how far they have come.
 A shop has one writer at a time; readers keep the version they opened.
+
+Two things keep the many small commits of a stream cheap. Changed rows can be written beside their
+table instead of rewriting it, and a table's newest folders are merged when there are too many.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from string import Template
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +37,9 @@ from tillbook.sources.schemas import STORED_TABLES
 
 logger = logging.getLogger(__name__)
 
+MAX_FOLDERS = 16
+
+_FILE_BYTES = 128 * 2**20
 _WRITE_ID = "write_id"
 
 
@@ -39,17 +47,36 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the shop after this one opened it."""
 
 
+class Update(NamedTuple):
+    """Rows that supersede those with the same ``key``, which is unique and never null.
+
+    A row in which the optional column ``removed`` is true takes its key out of the table.
+    """
+
+    rows: DataFrame
+    key: Sequence[str] = ("id",)
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        """The table's next state."""
+        untouched = table.join(self.rows, list(self.key), "left_anti").select(table.columns)
+        return untouched.union(_remaining(self.rows).to(table.schema))
+
+
 @dataclass(frozen=True)
 class Change:
     """What one commit does. Tables that it names for the first time are created.
 
     ``partition_by`` names, per table, a column whose values each get a folder of their own.
+    ``views`` maps ``database.view`` to SQL that names tables as ``$table``. From then on every
+    commit points those catalog views at the tables' current files.
     """
 
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
+    update: Mapping[str, Update] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    views: Mapping[str, str] = field(default_factory=dict)
 
     def __or__(self, other: Change) -> Change:
         """Two changes to different tables as one."""
@@ -105,31 +132,39 @@ class Shop:
         return self._state["marks"].get(name, 0)
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet paths that make up a table, for tools that read it directly."""
+        """The Parquet paths of a table, for tools that read it directly; see :meth:`updates`."""
         entry = self._state["tables"][name]
-        written = [f"{self.path}/{folder}" for folder in entry["folders"]]
+        written = self._absolute(entry["folders"])
         return [entry["source"], *written] if "source" in entry else written
 
+    def updates(self, name: str) -> list[str]:
+        """The paths of changed rows that lie beside a table until it is compacted."""
+        return self._absolute(self._state["tables"][name].get("updates", []))
+
     def table(self, name: str) -> DataFrame:
         """Read a table. The result is not affected by later commits."""
         entry = self._state["tables"][name]
-        schema = StructType.fromJson(entry["schema"])
-        if not self.paths(name):
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        if entry["partition_by"]:
-            reader = reader.option("basePath", f"{self.path}/{name}")
-        return reader.parquet(*self.paths(name)).select(*schema.names)
+        rows = self._read(name, self.paths(name))
+        if self.updates(name):
+            return Update(self._latest(name, self.updates(name)), entry["key"]).applied_to(rows)
+        return rows
+
+    def table_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Read a table that may not have been written yet."""
+        return self.table(name) if self.has(name) else empty_table(self.spark, schema)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Read several tables."""
         return [self.table(name) for name in names]
 
-    def commit(self, change: Change) -> None:
-        """Write the change's tables side by side, then make them all visible in one step."""
-        if change.append or change.replace or change.marks:
+    def commit(self, change: Change, rewrite: bool = True) -> None:
+        """Write the change's tables side by side, then make them all visible in one step.
+
+        An update rewrites its table, or with ``rewrite=False`` is stored beside it.
+        """
+        if any(vars(change).values()):
             with self.turn:
-                self._commit(change, self._state)
+                self._commit(change, self._state, rewrite)
 
     def start_over(self, change: Change) -> None:
         """Commit a change that supersedes every table and mark the shop had."""
@@ -137,7 +172,7 @@ class Shop:
             self._commit(change, _blank_state(self.generation + 1))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in many small files."""
+        """Rewrite a table as plain Parquet in few files, with its updates applied."""
         with self.turn:
             column = self._state["tables"][name]["partition_by"]
             rows = self.table(name).hint("rebalance", *filter(None, [column]))
@@ -145,21 +180,46 @@ class Shop:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and stopped jobs, to delete once no job is running."""
-        in_use = {path for name in self.table_names() for path in self.paths(name)}
+        names = self.table_names()
+        in_use = {path for name in names for path in self.paths(name) + self.updates(name)}
         found = self._folder.find(f"*/{_WRITE_ID}=*") + self._folder.find(f"*/*=*/{_WRITE_ID}=*")
         return sorted({f"{self.path}/{folder}" for folder in found} - in_use)
 
-    def _commit(self, change: Change, base: dict) -> None:
-        kept = {name: entry for name, entry in base["tables"].items() if name not in change.replace}
-        writes = {}
+    def refresh_views(self, changed: Collection[str] | None = None) -> None:
+        """Point the shop's catalog views, or those on the changed tables, at the current files."""
+        for view, text in self._state.get("views", {}).items():
+            used = Template(text).get_identifiers()
+            if changed is None or any(name in changed for name in used):
+                query = Template(text).substitute({name: self._as_sql(name) for name in used})
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def _commit(self, change: Change, base: dict, rewrite: bool = True) -> None:
+        replace, beside = dict(change.replace), {}
+        for name, update in change.update.items():
+            if name not in base["tables"]:
+                replace[name] = _remaining(update.rows)
+            elif rewrite:
+                replace[name] = update.applied_to(self.table(name))
+            else:
+                beside[name] = update
+        kept = {name: entry for name, entry in base["tables"].items() if name not in replace}
+
+        def write(name: str, rows: DataFrame | Update) -> dict:
+            if name in beside:
+                return self._add_update(name, rows, kept[name])
+            entry = kept.get(name) or _new_entry(rows.schema, change.partition_by.get(name))
+            return self._append(name, rows, entry)
+
         with ThreadPoolExecutor() as pool:
-            for name, rows in {**change.append, **change.replace}.items():
-                entry = kept.get(name) or _new_entry(rows.schema, change.partition_by.get(name))
-                write = inheritable_thread_target(self.spark)(self._write)
-                writes[name] = pool.submit(write, name, rows, entry)
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(write), name, rows)
+                for name, rows in {**change.append, **replace, **beside}.items()
+            }
         state = {
             "generation": base["generation"],
             "marks": {**base["marks"], **change.marks},
+            "views": {**self._state.get("views", {}), **change.views},
             "tables": kept | {name: write.result() for name, write in writes.items()},
         }
         try:
@@ -168,19 +228,94 @@ class Shop:
             raise ConcurrentWriteError(f"{self.path} has changed; run the job again") from error
         self.version, self._state = self.version + 1, state
         logger.info("version %d of %s changes %s", self.version, self.path, sorted(writes))
+        self.refresh_views(None if change.views else writes)
 
-    def _write(self, name: str, rows: DataFrame, entry: dict) -> dict:
+    def _append(self, name: str, rows: DataFrame, entry: dict) -> dict:
         """Write rows into new folders of a table and return its entry with those added."""
+        folders, column = entry["folders"], entry["partition_by"]
+        written = self._write(name, rows.to(StructType.fromJson(entry["schema"])), column)
+        if written and not column:
+            folders = self._with_room(name, folders, self._read)
+        return {**entry, "folders": folders + written}
+
+    def _add_update(self, name: str, update: Update, entry: dict) -> dict:
+        """Write changed rows beside a table, unless those there have grown to rival its size."""
+        schema, folders = StructType.fromJson(entry["schema"]), entry.get("updates", [])
+        crowded = len(folders) >= MAX_FOLDERS
+        if crowded and 4 * self._size(self.updates(name)) >= self._size(self.paths(name)):
+            return self._append(name, update.applied_to(self.table(name)), _new_entry(schema))
+        versions = _with_removed(update.rows).withColumn("version", F.lit(self.version))
+        if written := self._write(name, versions.to(_versioned(schema))):
+            folders = self._with_room(name, folders, self._latest)
+        return {**entry, "key": list(update.key), "updates": folders + written}
+
+    def _with_room(
+        self, name: str, folders: list[str], read: Callable[[str, list[str]], DataFrame]
+    ) -> list[str]:
+        """Make room for one more folder by merging the newest, back to a much larger one.
+
+        Large old folders are thus left alone until the newer ones have caught up with them.
+        """
+        if len(folders) < MAX_FOLDERS:
+            return folders
+        sizes = [self._size([path]) for path in self._absolute(folders)]
+        first = len(folders) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        merged = read(name, self._absolute(folders[first:]))
+        files = sum(sizes[first:]) // _FILE_BYTES + 1
+        return folders[:first] + self._write(name, merged.coalesce(files))
+
+    def _write(self, name: str, rows: DataFrame, column: str | None = None) -> list[str]:
+        """Write rows into new folders of a table and name those; no rows make no folder."""
         write_id = uuid.uuid4().hex
-        rows = rows.to(StructType.fromJson(entry["schema"]))
-        if column := entry["partition_by"]:
-            writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
-            writer.partitionBy(column, _WRITE_ID).parquet(f"{self.path}/{name}")
-            written = self._folder.find(f"{name}/{column}=*/{_WRITE_ID}={write_id}")
-        else:
-            written = [f"{name}/{_WRITE_ID}={write_id}"]
-            rows.write.parquet(f"{self.path}/{written[0]}")
-        return {**entry, "folders": entry["folders"] + written}
+        writer = rows.withColumn(_WRITE_ID, F.lit(write_id)).write.mode("append")
+        writer.partitionBy(*filter(None, [column, _WRITE_ID])).parquet(f"{self.path}/{name}")
+        parent = f"{name}/{column}=*" if column else name
+        return self._folder.find(f"{parent}/{_WRITE_ID}={write_id}")
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        entry = self._state["tables"][name]
+        schema = StructType.fromJson(entry["schema"])
+        if not paths:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        if entry["partition_by"]:
+            reader = reader.option("basePath", f"{self.path}/{name}")
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _latest(self, name: str, paths: list[str]) -> DataFrame:
+        """The newest version of each key in some of a table's updates."""
+        entry = self._state["tables"][name]
+        schema = _versioned(StructType.fromJson(entry["schema"]))
+        versions = self.spark.read.schema(schema).parquet(*paths)
+        if len(paths) == 1:
+            return versions
+        newest = F.max_by(F.struct(*schema.names), "version").alias("newest")
+        return versions.groupBy(entry["key"]).agg(newest).select("newest.*")
+
+    def _as_sql(self, name: str) -> str:
+        """What :meth:`table` reads, as a subquery that a catalog view can hold."""
+        entry = self._state["tables"][name]
+        schema = StructType.fromJson(entry["schema"])
+        columns = ", ".join(schema.names)
+        rows = _files_as_sql(schema, self.paths(name))
+        if not self.updates(name):
+            return rows
+        key = ", ".join(entry["key"])
+        versions = _files_as_sql(_versioned(schema), self.updates(name))
+        newest = f"SELECT max_by(struct({columns}, removed), version) AS newest FROM {versions}"
+        return f"""(
+            SELECT {columns} FROM {rows} LEFT ANTI JOIN {versions} USING ({key})
+            UNION ALL
+            SELECT {columns} FROM (SELECT newest.* FROM ({newest} GROUP BY {key})) WHERE NOT removed
+        )"""
+
+    def _absolute(self, folders: list[str]) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in folders]
+
+    def _size(self, paths: list[str]) -> int:
+        return sum(Folder(self.spark, path).size() for path in paths)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one of any number."""
@@ -203,3 +338,23 @@ def _blank_state(generation: int = 0) -> dict:
 
 def _new_entry(schema: StructType, partition_by: str | None = None) -> dict:
     return {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by, "folders": []}
+
+
+def _versioned(schema: StructType) -> StructType:
+    return StructType([*schema]).add("removed", "boolean").add("version", "long")
+
+
+def _with_removed(rows: DataFrame) -> DataFrame:
+    return rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
+
+
+def _remaining(rows: DataFrame) -> DataFrame:
+    return _with_removed(rows).where(~F.col("removed")).drop("removed")
+
+
+def _files_as_sql(schema: StructType, paths: list[str]) -> str:
+    """A subquery over Parquet paths. Its first branch has no rows and only declares the types."""
+    typed = ", ".join(f"CAST(NULL AS {x.dataType.simpleString()}) AS {x.name}" for x in schema)
+    reads = (f"{', '.join(schema.names)} FROM parquet.`{x.replace('`', '``')}`" for x in paths)
+    branches = " UNION ALL SELECT ".join([f"{typed} WHERE false", *reads])
+    return f"(SELECT {branches})"

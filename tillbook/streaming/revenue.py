@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import line_amount, total_or_zero
 from tillbook.functions.predicates import all_present
+from tillbook.operators.joins import id_ranges
 from tillbook.operators.totals import names_by, units_and_revenue
-from tillbook.sources.shop import Change, Shop
+from tillbook.session import checkpoint
+from tillbook.sources.shop import Change, Shop, Update
 from tillbook.sources.tables import SALES, read_stream
-from tillbook.streaming.changelog import Changelog
 from tillbook.streaming.sink import apply_stream
 
-PRODUCT_TOTALS = Changelog(
-    "streamed_product_totals",
-    ("product_id",),
-    "product_id bigint, n_sales bigint, units bigint, revenue decimal(18,2)",
-)
-MATCHED_SALES = Changelog(
-    "streamed_sales",
-    ("sale_id",),
-    "sale_id bigint, seller_id bigint, sale_date date, n_lines bigint, revenue decimal(18,2)",
-)
-DAILY_REVENUE = Changelog(
-    "streamed_daily_revenue",
-    ("seller_id", "sale_date"),
-    "seller_id bigint, sale_date date, n_sales bigint, n_lines bigint, revenue decimal(18,2)",
+PRODUCT_TOTALS = "streamed_product_totals"
+SALE_PARTS = "streamed_sale_parts"
+DAILY_REVENUE = "streamed_daily_revenue"
+
+_DAY = ["seller_id", "sale_date"]
+_PRODUCT_COLUMNS = "product_id bigint, n_sales bigint, units bigint, revenue decimal(18,2)"
+_DAY_COLUMNS = (
+    "seller_id bigint, sale_date date, n_sales bigint, n_lines bigint, revenue decimal(18,2)"
 )
 
 
@@ -38,9 +33,11 @@ def keep_product_totals_current(
     totals = sale_items.groupBy("product_id").agg(
         F.count("*").alias("n_sales"), *units_and_revenue()
     )
-    return apply_stream(
-        shop, "product_totals", totals, lambda changed: PRODUCT_TOTALS.upsert(shop, changed), every
-    )
+
+    def change_for(changed: DataFrame) -> Change:
+        return Change(update={PRODUCT_TOTALS: Update(changed, ["product_id"])})
+
+    return apply_stream(shop, "product_totals", totals, change_for, every)
 
 
 def keep_daily_revenue_current(
@@ -48,38 +45,27 @@ def keep_daily_revenue_current(
 ) -> StreamingQuery:
     """Keep revenue per seller and day current when lines and headers are separate streams.
 
-    A stream-stream join would have to keep every line forever. Instead both streams are summed
-    into one row of state per sale, where lines wait for their header. A sale is passed on whenever
-    it changes and has both, and the days that it touches are added up again.
+    A stream-stream join would have to keep every line forever. Instead each batch appends one row
+    per sale with what it brought, so lines wait there for their header. A batch's sales are looked
+    up among those rows, and the difference that it makes to them is added to their days.
     """
-    headers = sale_headers.withColumnRenamed("id", "sale_id")
-    sales = (
-        sale_items.unionByName(headers, allowMissingColumns=True)
-        .groupBy("sale_id")
-        .agg(
-            F.max("seller_id").alias("seller_id"),
-            F.max("sale_date").alias("sale_date"),
-            F.count("seq").alias("n_lines"),
-            total_or_zero(line_amount()).alias("revenue"),
-        )
-        .where(all_present(*DAILY_REVENUE.key) & (F.col("n_lines") > 0))
-    )
 
-    def change_for(changed: DataFrame) -> Change:
-        same_days = MATCHED_SALES.current(shop, matching=changed.select(*DAILY_REVENUE.key))
-        days = (
-            same_days.join(changed, "sale_id", "left_anti")
-            .unionByName(changed)
-            .groupBy(*DAILY_REVENUE.key)
-            .agg(
-                F.count("*").alias("n_sales"),
-                F.sum("n_lines").alias("n_lines"),
-                total_or_zero("revenue").alias("revenue"),
-            )
-        )
-        return MATCHED_SALES.upsert(shop, changed) | DAILY_REVENUE.upsert(shop, days)
-
-    return apply_stream(shop, "daily_revenue", sales, change_for, every)
+    def change_for(batch: DataFrame) -> Change:
+        parts = checkpoint(_per_sale(batch))
+        earlier = parts.limit(0)
+        if shop.has(SALE_PARTS):
+            nearby = shop.table(SALE_PARTS).where(id_ranges(parts, "sale_id")("sale_id"))
+            earlier = checkpoint(_per_sale(nearby.join(parts, "sale_id", "left_semi")))
+        after, before = _counted(_per_sale(parts.union(earlier)), 1), _counted(earlier, -1)
+        gains = checkpoint(_per_day(after.union(before)))
+        stored = shop.table_or_empty(DAILY_REVENUE, _DAY_COLUMNS).join(gains, _DAY, "left_semi")
+        days = Update(_per_day(stored.union(gains)), _DAY)
+        return Change(append={SALE_PARTS: parts}, update={DAILY_REVENUE: days})
+
+    lines = sale_items.select("sale_id", F.lit(1).alias("n_lines"), line_amount().alias("revenue"))
+    headers = sale_headers.select(F.col("id").alias("sale_id"), *_DAY)
+    both = lines.unionByName(headers, allowMissingColumns=True)
+    return apply_stream(shop, "daily_revenue", both, change_for, every)
 
 
 def stream_product_totals(
@@ -91,7 +77,7 @@ def stream_product_totals(
     sale_items = read_stream(spark, data_dir, "sale_items", files_per_batch)
     keep_product_totals_current(shop, sale_items).awaitTermination()
     names = names_by(shop.table("products"), "product_id")
-    return names.join(PRODUCT_TOTALS.current(shop), "product_id")
+    return names.join(shop.table_or_empty(PRODUCT_TOTALS, _PRODUCT_COLUMNS), "product_id")
 
 
 def stream_seller_daily_revenue(
@@ -102,4 +88,23 @@ def stream_seller_daily_revenue(
     shop = Shop.open(spark, data_dir, shop_dir)
     streams = (read_stream(spark, data_dir, name, files_per_batch) for name in SALES)
     keep_daily_revenue_current(shop, *streams).awaitTermination()
-    return DAILY_REVENUE.current(shop)
+    return shop.table_or_empty(DAILY_REVENUE, _DAY_COLUMNS)
+
+
+def _sums() -> list[Column]:
+    return [F.sum("n_lines").alias("n_lines"), total_or_zero("revenue").alias("revenue")]
+
+
+def _per_sale(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sale_id").agg(*(F.max(name).alias(name) for name in _DAY), *_sums())
+
+
+def _per_day(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(_DAY).agg(F.sum("n_sales").alias("n_sales"), *_sums())
+
+
+def _counted(sales: DataFrame, sign: int) -> DataFrame:
+    """What the sales that have both a header and a line add to their days, or take from them."""
+    figures = ((F.col(name) * sign).alias(name) for name in ("n_lines", "revenue"))
+    complete = sales.where(all_present(*_DAY, "n_lines"))
+    return complete.select(*_DAY, F.lit(sign).alias("n_sales"), *figures)

@@ -1,4 +1,7 @@
-"""Bonuses and cashback from a stream of all sale lines, which arrive in ``seq`` order.
+"""Bonuses and cashback from a stream of sale lines that arrive in ``seq`` order.
+
+:func:`record_items_continuously` takes new lines and rewards them on top of the stored history. The
+other two streams are fed all lines from the first, and keep one reward each.
 
 Each micro-batch goes through the batch operators, opening with the totals that the batches before
 it left. A hot seller's lines are thus spread over many tasks, which per-key stream state could not
@@ -14,18 +17,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import rewards
-from tillbook.operators.joins import mark_presence
-from tillbook.operators.lines import resolve_sale_parties
+from tillbook.operators.joins import having_id_in, mark_presence
 from tillbook.operators.rewards import BONUS, CASHBACK, RewardRule
-from tillbook.plans.rewards import cashback_updates, upserted_members
+from tillbook.plans.intake import ITEM_INTAKE
+from tillbook.plans.rewards import (
+    EARNERS,
+    PARTY,
+    REWARD_LOG,
+    REWARD_TOTALS,
+    batch_lines,
+    cashback_updates,
+    changed_members,
+    open_reward_totals,
+    with_rewards,
+)
 from tillbook.session import checkpoint
-from tillbook.sources.shop import Change, Shop
+from tillbook.sources.shop import Change, Shop, Update
 from tillbook.sources.tables import read_stream
-from tillbook.streaming.changelog import Changelog
 from tillbook.streaming.sink import apply_stream
 
-AWARDS = Changelog("streamed_awards", ("employee_id",), "employee_id bigint, award_seq bigint")
-ENROLMENTS = Changelog("streamed_enrolments", ("id",), "id bigint")
+AWARDS = "streamed_awards"
+ENROLMENTS = "streamed_enrolments"
+
+
+def record_items_continuously(
+    shop: Shop, requests: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Register requested lines, and in the same commit write their totals, rewards and notices."""
+    with shop.turn:
+        open_reward_totals(shop)
+
+    def change_for(batch: DataFrame) -> Change:
+        return with_rewards(shop, ITEM_INTAKE.change(shop, batch))
+
+    return apply_stream(shop, "items_with_rewards", requests, change_for, every)
 
 
 def keep_bonuses_current(
@@ -33,11 +58,11 @@ def keep_bonuses_current(
 ) -> StreamingQuery:
     """Add each seller to ``special_employees`` at the line that first takes them past the mark."""
 
-    def award(lines: DataFrame, opening: DataFrame) -> Change:
+    def award(lines: DataFrame, opening: DataFrame | None) -> Change:
         staff = shop.tables("employees", "special_employees")
         bonuses = checkpoint(rewards.bonuses_due(lines, *staff, rule, opening))
         awards = bonuses.select("employee_id", F.col("seq").alias("award_seq"))
-        return Change(append={"special_employees": bonuses}) | AWARDS.upsert(shop, awards)
+        return Change(append={"special_employees": bonuses, AWARDS: awards})
 
     return _follow_totals(shop, sale_items, rule, award, every)
 
@@ -47,14 +72,13 @@ def keep_cashback_current(
 ) -> StreamingQuery:
     """Enrol customers in ``special_customers`` as they qualify and keep their cashback current."""
 
-    def upsert(lines: DataFrame, opening: DataFrame) -> Change:
+    def upsert(lines: DataFrame, opening: DataFrame | None) -> Change:
         updates = cashback_updates(shop, rewards.alerts(lines, rule, opening))
         if updates.isEmpty():
             return Change()
-        members = checkpoint(upserted_members(shop, updates))
+        members = changed_members(shop, updates)
         enrolled = members.where(F.col("action") == "inserted").select("id")
-        upserted = Change(replace={"special_customers": members.drop("action")})
-        return upserted | ENROLMENTS.upsert(shop, enrolled)
+        return Change(update={"special_customers": Update(members)}, append={ENROLMENTS: enrolled})
 
     return _follow_totals(shop, sale_items, rule, upsert, every)
 
@@ -67,7 +91,8 @@ def stream_seller_bonus(
     shop = Shop.open(spark, data_dir, shop_dir)
     sale_items = read_stream(spark, data_dir, "sale_items", files_per_batch)
     keep_bonuses_current(shop, sale_items).awaitTermination()
-    return shop.table("special_employees").join(AWARDS.current(shop), "employee_id", "left")
+    awards = shop.table_or_empty(AWARDS, "employee_id bigint, award_seq bigint")
+    return shop.table("special_employees").join(awards, "employee_id", "left")
 
 
 def stream_cashback(
@@ -78,23 +103,51 @@ def stream_cashback(
     shop = Shop.open(spark, data_dir, shop_dir)
     sale_items = read_stream(spark, data_dir, "sale_items", files_per_batch)
     keep_cashback_current(shop, sale_items).awaitTermination()
-    return mark_presence(shop.table("special_customers"), ENROLMENTS.current(shop), "id", "is_new")
+    enrolled = shop.table_or_empty(ENROLMENTS, "id bigint")
+    return mark_presence(shop.table("special_customers"), enrolled, "id", "is_new")
+
+
+def stream_items_with_rewards(
+    spark: SparkSession, data_dir: str, shop_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Stream requested lines into the shop and reward them on top of the history.
+
+    Returns each known seller and customer who gained a line: their total before and after, and
+    their bonus or latest cashback with the line that earned it, if they earned any.
+    """
+    shop = Shop.open(spark, data_dir, shop_dir)
+    requests = read_stream(spark, data_dir, ITEM_INTAKE.feed, files_per_batch)
+    record_items_continuously(shop, requests).awaitTermination()
+
+    gained = shop.table(REWARD_TOTALS).dropna(subset="last_seq").drop("last_seq")
+    sellers, customers = (
+        having_id_in(gained.where(F.col("kind") == rule.name), "party_id", shop.table(table))
+        for rule, table in EARNERS.items()
+    )
+    columns = "kind string, party_id bigint, seq bigint, reward decimal(18,2)"
+    earned = (
+        shop.table_or_empty(REWARD_LOG, columns)
+        .groupBy(PARTY)
+        .agg(F.max("seq").alias("seq"), F.max_by("reward", "seq").alias("reward"))
+    )
+    return sellers.union(customers).join(earned, PARTY, "left")
 
 
 def _follow_totals(
     shop: Shop, sale_items: DataFrame, rule: RewardRule,
-    reward: Callable[[DataFrame, DataFrame], Change], every: str | None,
+    reward: Callable[[DataFrame, DataFrame | None], Change], every: str | None,
 ) -> StreamingQuery:
     """Keep the rule's lifetime totals, and call ``reward(lines, opening)`` for each batch."""
-    totals = Changelog(
-        f"streamed_{rule.name}_totals", (rule.party,), f"{rule.party} bigint, total decimal(18,2)"
-    )
+    totals = f"streamed_{rule.name}_totals"
 
     def change_for(batch: DataFrame) -> Change:
-        lines = resolve_sale_parties(batch, shop.table("sale_headers"))
-        lines = checkpoint(lines.select(rule.party, "seq", "amount"))
-        opening = checkpoint(totals.current(shop, matching=lines.select(rule.party)))
-        closing = rewards.closing_totals(lines, rule, opening)
-        return reward(lines, opening) | totals.upsert(shop, closing)
+        lines = batch_lines(shop, batch)
+        opening = None
+        if shop.has(totals):
+            touched = lines.select(rule.party).distinct()
+            opening = checkpoint(shop.table(totals).join(touched, rule.party, "left_semi"))
+        closing = Update(rewards.closing_totals(lines, rule, opening), [rule.party])
+        return reward(lines, opening) | Change(update={totals: closing})
 
     return apply_stream(shop, rule.name, sale_items, change_for, every)

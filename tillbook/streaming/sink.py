@@ -30,7 +30,8 @@ def apply_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         with _staged(shop.spark, batch) as rows, shop.turn:
             if batch_id >= shop.mark(batches_applied):
-                shop.commit(change_for(rows) | Change(marks={batches_applied: batch_id + 1}))
+                counted = Change(marks={batches_applied: batch_id + 1})
+                shop.commit(change_for(rows) | counted, rewrite=False)
 
     writer = (
         stream.writeStream.foreachBatch(apply)

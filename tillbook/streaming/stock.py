@@ -1,62 +1,30 @@
-"""Live stock levels from a stream of requests whose first deliveries come in ``seq`` order."""
+"""Live stock levels from a stream of requests whose first deliveries come in ``seq`` order.
+
+The stream shares its logs and ``products.stock`` with the batch job, so a request counts once even
+if it reaches the shop both ways.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators import stock
-from tillbook.operators.intake import without_copies
-from tillbook.plans.intake import unseen
-from tillbook.session import checkpoint
-from tillbook.sources.shop import Change, Shop
+from tillbook.operators.stock import stock_movements
+from tillbook.plans.stock import STOCK_LOG, stock_with_surplus, take_stock
+from tillbook.session import empty_table
+from tillbook.sources.shop import Shop
 from tillbook.sources.tables import read_stream
-from tillbook.streaming.changelog import Changelog
 from tillbook.streaming.sink import apply_stream
 
-REQUESTS_SEEN = "streamed_stock_requests"
-LEVELS = Changelog(
-    "streamed_stock_levels",
-    ("id",),
-    "id bigint, stock bigint, units_refused bigint, first_refused_seq bigint",
-)
-
-
-def stock_levels(shop: Shop, ids: DataFrame | None = None) -> DataFrame:
-    """The live level of all products, or of the given ``id``s; untouched ones have their stock."""
-    products = shop.table("products").select("id", F.col("stock").alias("initial"))
-    if ids is not None:
-        products = products.join(ids, "id", "left_semi")
-    return products.join(LEVELS.current(shop, matching=ids), "id", "left").select(
-        "id",
-        F.coalesce("stock", "initial").alias("stock"),
-        F.coalesce("units_refused", F.lit(0)).alias("units_refused"),
-        "first_refused_seq",
-    )
-
 
 def keep_stock_current(shop: Shop, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Serve each request once, however often it is delivered, and keep the levels written."""
-
-    def change_for(batch: DataFrame) -> Change:
-        fresh = unseen(shop, without_copies(batch), REQUESTS_SEEN)
-        if fresh is None:
-            return Change()
-        touched = fresh.select(F.col("product_id").alias("id")).distinct()
-        before = checkpoint(stock_levels(shop, touched))
-        moved = stock.stock_movements(stock.serve_requests(before, fresh))
-        first_refusal = F.coalesce(before.first_refused_seq, moved.first_refused_seq)
-        after = before.join(moved, "id").select(
-            "id",
-            moved.stock_left.alias("stock"),
-            (before.units_refused + moved.units_refused).alias("units_refused"),
-            first_refusal.alias("first_refused_seq"),
-        )
-        return LEVELS.upsert(shop, after) | Change(append={REQUESTS_SEEN: fresh.select("seq")})
-
+    """Serve each request once, however often it is delivered, and keep the stock written."""
+    serve = partial(take_stock, shop, keep_surplus=True)
     wanted = requests.select("seq", "product_id", "quantity")
-    return apply_stream(shop, "stock_levels", wanted, change_for, every)
+    return apply_stream(shop, "stock_levels", wanted, serve, every)
 
 
 def stream_stock_levels(
@@ -67,4 +35,11 @@ def stream_stock_levels(
     shop = Shop.open(spark, data_dir, shop_dir)
     requests = read_stream(spark, data_dir, "item_requests", files_per_batch)
     keep_stock_current(shop, requests).awaitTermination()
-    return stock_levels(shop).withColumnRenamed("id", "product_id")
+    if not shop.has(STOCK_LOG):
+        shop.commit(take_stock(shop, empty_table(spark, requests.schema)))
+    return (
+        stock_with_surplus(shop)
+        .join(stock_movements(shop.table(STOCK_LOG)), "id", "left")
+        .select(F.col("id").alias("product_id"), "stock", "units_refused", "first_refused_seq")
+        .fillna({"units_refused": 0})
+    )
