@@ -18,7 +18,7 @@ from tests.support import (
     write_tables,
 )
 from tillbook.operators.totals import product_totals
-from tillbook.plans import intake, loyalty, payroll, rewards, shop, stock, summaries
+from tillbook.plans import checkout, intake, loyalty, payroll, rewards, shop, stock, summaries, views
 from tillbook.sources.schemas import FEEDS, MASTER_TABLES, STORED_TABLES
 from tillbook.sources.shop import Shop
 from tillbook.sql import equivalent_sql
@@ -28,6 +28,7 @@ STANDALONE_JOBS = [
     rewards.award_seller_bonus, rewards.upsert_cashback, loyalty.loyalty_cycle,
     stock.decrement_stock, payroll.adjust_salaries,
     summaries.refresh_product_totals, summaries.restate_monthly_revenue,
+    checkout.checkout_sales, shop.migrate_shop_tables, views.live_report_views,
 ]
 
 

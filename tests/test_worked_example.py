@@ -9,12 +9,30 @@ from decimal import Decimal as D
 import pytest
 
 from tests.support import contents, rows_of, write_tables
+from tillbook.operators import migration
 from tillbook.operators.lines import resolve_sale_parties
 from tillbook.operators.payroll import Adjustment
 from tillbook.operators.rewards import BONUS, alerts
-from tillbook.plans import audits, loyalty, payroll, raffles, rankings, rewards, stock, totals
+from tillbook.plans import (
+    audits,
+    checkout,
+    estimates,
+    intake,
+    loyalty,
+    payroll,
+    raffles,
+    rankings,
+    rewards,
+    shop,
+    stock,
+    summaries,
+    totals,
+    views,
+)
 from tillbook.sources.shop import Shop
 from tillbook.sources.tables import SALES, read_tables
+from tillbook.streaming.intake import stream_cashback_updates
+from tillbook.streaming.stock import stream_stock_levels
 
 TABLES = {
     "employees": [
@@ -147,11 +165,14 @@ def test_the_two_stock_jobs_cannot_both_take_from_one_shop(spark, data_dir, shop
         stock.decrement_stock(spark, data_dir, shop_dir)
 
 
-def test_a_return_may_take_stock_beyond_32_bits(spark, tmp_path):
+def test_a_return_beyond_32_bits_is_refused_unless_it_is_streamed(spark, tmp_path, shop_dir):
     data_dir = write_tables(
         tmp_path, products=[{"id": 1, "stock": 2**31 - 1}], item_requests=[(1, None, 1, -1, None)]
     )
-    assert rows_of(stock.decrement_stock(spark, data_dir)) == [(1, 2**31, 1, 0)]
+    assert rows_of(stock.decrement_stock(spark, data_dir)) == [(1, 2**31 - 1, 0, 1)]
+    assert rows_of(stream_stock_levels(spark, data_dir, shop_dir)) == [(1, 2**31, 0, None)]
+    products = Shop(spark, shop_dir).table("products").select("stock")
+    assert (products.dtypes, rows_of(products)) == ([("stock", "int")], [(2**31 - 1,)])
 
 
 def test_a_short_line_loses_its_revenue(spark, data_dir):
@@ -161,6 +182,122 @@ def test_a_short_line_loses_its_revenue(spark, data_dir):
     ]
 
 
+def test_in_a_whole_batch_a_short_line_is_lost_and_neither_booked_nor_rewarded(
+    spark, tmp_path, shop_dir
+):
+    requests = [(11, 6, 3, 1, 2000), (11, 6, 3, 1, 2000), (12, 6, 4, 7, 1)]
+    data_dir = write_tables(tmp_path / "data", **TABLES | {"item_requests": requests})
+    shop.run_shop_batch(spark, data_dir, shop_dir)
+    tables = contents(Shop(spark, shop_dir))
+
+    assert [line[0] for line in tables["sale_items"]] == [*range(1, 9), 12]
+    assert tables["item_request_quarantine"] == [(11, 6, 3, 1, 2000, "out_of_stock")]
+    assert tables["special_employees"] == tables["special_customers"] == []
+    assert tables["report_employee_sales_totals"][1] == (4, "Lia", 237)
+    assert [product[4] for product in tables["products"]] == [10, 5, 0, 0]
+    lost = checkout.sell_requested_items(spark, data_dir, shop_dir)
+    assert rows_of(lost, "seq", "outcome", "lost_revenue") == [(11, "short", 2000), (12, "served", 0)]
+
+
+def test_unknown_parties_get_neither_rewards_nor_notices(spark, tmp_path, shop_dir):
+    strangers = {"sale_headers": [(1, 98, 99, None)], "item_requests": [(11, 1, 3, 1, 2000)]}
+    data_dir = write_tables(tmp_path / "data", **TABLES | strangers)
+    assert rewards.record_items_with_rewards(spark, data_dir, shop_dir).isEmpty()
+    tables = contents(Shop(spark, shop_dir))
+    assert tables["sale_items"][-1][0] == 11 and tables["reward_notices"] == []
+
+
+def test_a_checkout_records_whole_sales_or_nothing(spark, tmp_path, shop_dir):
+    requests = [
+        (1, "9", "9", "9", "soon"), (2, "4", "9", "9", "2025-02-29"), (3, "4", "", "9", None),
+        (4, "4", None, None, None), (5, " +04", "3", "1", "2025-01-02"), (6, "4", None, "1", None),
+        (7, "4", "3", "1", None),
+    ]
+    changes = {"products": [(1, "A", "Peixe", 400, 2, None)], "item_requests": []}
+    data_dir = write_tables(tmp_path / "data", **TABLES | changes, sale_requests=requests * 2)
+    summaries.refresh_product_totals(spark, data_dir, shop_dir)
+    result = checkout.checkout_sales(spark, data_dir, shop_dir)
+    assert rows_of(result, "seq", "status", "sale_id", "stock_after") == [
+        (1, "unknown_employee", None, None), (2, "bad_date", None, None),
+        (3, "unknown_customer", None, None), (4, "unknown_product", None, None),
+        (5, "sold", 7, 1), (6, "sold", 8, 0), (7, "out_of_stock", None, None),
+    ]
+    assert intake.register_sales(spark, data_dir, shop_dir).isEmpty()
+
+    tables = contents(Shop(spark, shop_dir))
+    assert tables["sale_headers"][6:] == [(7, 3, 4, date(2025, 1, 2)), (8, None, 4, None)]
+    assert tables["sale_items"][8:] == [(9, 7, 1, 1, 400), (10, 8, 1, 1, 400)]
+    assert tables["products"] == [(1, "A", "Peixe", 400, 0, None)]
+    assert tables["special_employees"] == [(4, "Lia", "vendedor", D("51.50"))]
+    assert tables["special_customers"] == [(1, "Gil", "M", 25, 3, D("12.60"))]
+    assert [row[:-1] for row in tables["checkout_quarantine"]] == [*requests[:4], requests[6]]
+    assert rows_of(summaries.refresh_product_totals(spark, data_dir, shop_dir)) == [(1, 10, 1600, 2)]
+
+
+def test_published_views_follow_every_job_in_every_session(spark, tmp_path, shop_dir):
+    data_dir = write_tables(tmp_path / "data", **TABLES, cashback_updates=[(1, 3, 0)])
+    database = views.publish_report_views(Shop.open(spark, data_dir, shop_dir))
+    other_session = spark.newSession()
+
+    def members_spend() -> list[tuple]:
+        return rows_of(other_session.sql(f"SELECT * FROM {database}.special_customer_spend"))
+
+    assert members_spend() == []
+    rewards.record_items_with_rewards(spark, data_dir, shop_dir)
+    assert members_spend() == [(3, "Gil", 1090)]
+    stream_cashback_updates(spark, data_dir, shop_dir)
+    assert members_spend() == []
+
+
+def test_a_migration_sets_offenders_and_their_dependants_aside(spark, tmp_path, shop_dir):
+    export = {
+        "sale_headers": [(1, 1, None, None), (2, 9, 9, None), (3, None, 9, None)],
+        "sale_items": [
+            (1, 1, 1, 1, 1), (2, 1, 1, 1, 2), (3, 2, 9, 1, 4), (4, 9, 9, -1, 8), (5, 1, 9, None, 1),
+        ],
+        "special_customers": [
+            {"id": n, "customer_id": owner, "cashback": n}
+            for n, owner in enumerate([1, 1, 9, 9, None, None], start=1)
+        ],
+    }
+    report = shop.migrate_shop_tables(spark, write_tables(tmp_path, **TABLES | export), shop_dir)
+    assert rows_of(report.where("table_name LIKE 's%'")) == [
+        ("sale_headers", "kept", 1, 1, None),
+        ("sale_headers", "unknown_customer", 1, 2, None),
+        ("sale_headers", "unknown_seller", 1, 3, None),
+        ("sale_items", "duplicate", 1, 2, 2),
+        ("sale_items", "kept", 1, 1, 1),
+        ("sale_items", "rejected_sale", 1, 3, 4),
+        ("sale_items", "unknown_product", 1, 5, 0),
+        ("sale_items", "unknown_sale", 1, 4, -8),
+        ("special_customers", "duplicate", 1, 2, 2),
+        ("special_customers", "kept", 3, 1, 12),
+        ("special_customers", "unknown_customer", 2, 3, 7),
+    ]
+    assert rows_of(shop.migrate_shop_tables(spark, shop_dir)) == rows_of(report.where("status = 'kept'"))
+
+
+def test_a_migration_that_loses_rows_is_reported(spark, data_dir, monkeypatch):
+    with_reasons = migration.with_reasons
+    monkeypatch.setattr(
+        migration, "with_reasons", lambda x: {"sale_items": with_reasons(x)["sale_items"].limit(7)}
+    )
+    with pytest.raises(shop.ReconciliationError, match="n_rows=-1"):
+        shop.migrate_shop_tables(spark, data_dir)
+
+
+def test_active_customers_can_be_estimated_from_a_shop_folder(spark, data_dir, shop_dir):
+    intake.register_sale_items(spark, data_dir, shop_dir)
+    from_shop, from_data = (estimates.approx_active_customers(spark, x) for x in (shop_dir, data_dir))
+    assert rows_of(from_shop) == rows_of(from_data) != []
+
+
+def test_a_raise_is_recognised_however_it_is_spelled(spark, data_dir, shop_dir):
+    for role, percent in [("vendedor", "5"), ("Vendedor", "5.00")]:
+        payroll.adjust_salaries(spark, data_dir, shop_dir, [Adjustment(role, D(percent))])
+    assert rows_of(Shop(spark, shop_dir).table("employees"), "id", "salary")[0] == (1, 1890)
+
+
 def test_adjustments_compound_and_one_that_overflows_changes_nobody(spark, data_dir):
     review = [
         Adjustment("VENDEDOR", D(5)), Adjustment("ceo", D(5)),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import sketches
 from tillbook.sources.shop import Change, Shop
-from tillbook.sources.tables import SALES, read_tables
+from tillbook.sources.tables import SALES, read_table, read_tables
 
 SELLER_MONTHS = "seller_month_summaries"
 
@@ -25,7 +25,8 @@ def approx_active_customers(
     with :func:`tillbook.operators.sketches.customers_between`.
     """
     shop = Shop.open(spark, data_dir, shop_dir)
-    summaries = sketches.seller_month_summaries(shop.table("sale_headers"))
+    sale_headers = read_table(spark, shop.path if shop.version else data_dir, "sale_headers")
+    summaries = sketches.seller_month_summaries(sale_headers)
     shop.commit(Change(replace={SELLER_MONTHS: summaries}))
     return sketches.active_customers(shop.table(SELLER_MONTHS))
 

@@ -34,7 +34,8 @@ def adjust_salaries(
     the name ``review`` when the same ones are meant to be applied again, say a year later.
     """
     shop = Shop.open(spark, data_dir, shop_dir)
-    review = review or ", ".join(f"{role} {percent}%" for role, percent in adjustments)
+    spelled = (f"{role.lower()} {percent.normalize():zf}%" for role, percent in adjustments)
+    review = review or ", ".join(spelled)
     applied = f"salary review {review}"
     if not shop.mark(applied):
         employees = shop.table("employees").withColumn("old_salary", F.col("salary"))

@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators import migration
 from tillbook.operators.intake import load_table
-from tillbook.plans import intake, loyalty, rankings, rewards, stock, totals
-from tillbook.session import empty_table, new_folder
+from tillbook.plans import checkout, intake, loyalty, rankings, totals
+from tillbook.session import checkpoint, empty_table, new_folder
 from tillbook.sources.schemas import STORED_TABLES
 from tillbook.sources.shop import Change, Shop
-from tillbook.sources.tables import read_table
+from tillbook.sources.tables import read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -24,11 +25,16 @@ BATCH_STEPS = (
     intake.load_products,
     intake.register_products,
     intake.register_sales,
-    rewards.record_items_with_rewards,
-    stock.fulfil_item_requests,
+    checkout.sell_requested_items,
     loyalty.purge_zero_cashback,
 )
 REPORTS_MARK = "reports"
+MIGRATED_MARK = "migrated"
+MIGRATION_REPORT = "migration_report"
+
+
+class ReconciliationError(RuntimeError):
+    """The rows or amounts that a migration wrote do not add up to its export."""
 
 
 def rebuild_shop_tables(
@@ -62,12 +68,42 @@ def rebuild_shop_tables(
     return reduce(DataFrame.unionByName, counts)
 
 
+def migrate_shop_tables(
+    spark: SparkSession, data_dir: str, shop_dir: str | None = None
+) -> DataFrame:
+    """Take an export over into a new shop in which all keys hold; returns rows and money by status.
+
+    Rows that break a key, and lines of such sales, go to ``<table>_migration_quarantine``. What was
+    written is then read back and reconciled with the export, and the result is kept as the table
+    ``migration_report``. A shop that is already in use is refused.
+    """
+    shop = Shop(spark, shop_dir or new_folder(spark, "shop"))
+    export = dict(zip(STORED_TABLES, read_tables(spark, data_dir, *STORED_TABLES)))
+    if not shop.mark(MIGRATED_MARK):
+        if shop.version:
+            raise ValueError(f"{shop.path} already holds a shop")
+        tables = dict(export)
+        for name, rows in migration.with_reasons(export).items():
+            tables[name] = rows.where(F.isnull("reason")).drop("reason")
+            tables[_quarantine(name)] = rows.dropna(subset="reason")
+        shop.commit(Change(replace=tables, marks={MIGRATED_MARK: 1}))
+
+    if not shop.has(MIGRATION_REPORT):
+        written = ((name, x) for name in export for x in (name, _quarantine(name)) if shop.has(x))
+        report = checkpoint(migration.tally((name, shop.table(x)) for name, x in written))
+        if differences := migration.differences(report, migration.tally(export.items())).collect():
+            raise ReconciliationError(f"written less exported: {differences}")
+        shop.commit(Change(replace={MIGRATION_REPORT: report}))
+    return shop.table(MIGRATION_REPORT)
+
+
 def run_shop_batch(spark: SparkSession, data_dir: str, shop_dir: str | None = None) -> DataFrame:
     """Apply all five feeds to the shop and write its reports; returns the size of every table.
 
-    Imports come first, then new products, sales and lines, the rewards and stock that follow from
-    the lines, and the balance edits. Each step commits on its own and skips what it has applied
-    before, so after a stop the job is simply run again.
+    Imports come first, then new products and sales, then the lines that the stock covers with
+    their rewards, and the balance edits. A line that is short counts only as lost revenue. Each
+    step commits on its own and skips what it has applied before, so after a stop the job is simply
+    run again.
     """
     shop_dir = shop_dir or new_folder(spark, "shop")
     for step in BATCH_STEPS:
@@ -92,3 +128,7 @@ def table_sizes(spark: SparkSession, shop_dir: str) -> DataFrame:
         for name in shop.table_names()
     )
     return reduce(DataFrame.unionByName, sizes)
+
+
+def _quarantine(table: str) -> str:
+    return f"{table}_migration_quarantine"
