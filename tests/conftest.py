@@ -40,13 +40,20 @@ def many_slices(spark) -> Iterator[None]:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def tiny_dir(test_data) -> str:
+    return str(test_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data) -> str:
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -28,12 +28,14 @@ def without_white_space(text: Column | str) -> Column:
 def without_accents(text: Column | str) -> Column:
     """Decompose the text canonically and drop its combining marks.
 
-    Spark has no normalisation function, so this calls the ICU library that Spark ships.
+    Spark has no normalisation function, so this calls the ICU library that Spark ships. The call
+    is slow and is skipped for ASCII text, which has one byte per character.
     """
     decomposed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
     )
-    return F.when(F.isnotnull(text), F.regexp_replace(decomposed, r"\p{M}", ""))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.coalesce(F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{M}", "")), text)
 
 
 def fold(text: Column | str) -> Column:

@@ -109,14 +109,19 @@ def least_sold_by_count(products: DataFrame, sale_items: DataFrame, k: int = 1)
     return _described(counted.orderBy("n_sales", "product_id").limit(k), products)
 
 
-def top_description_by_count(products: DataFrame, sale_items: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` descriptions with the most sale lines, merging the products that share one."""
+def top_description_by_count(
+    products: DataFrame, sale_items: DataFrame, k: int = 1, folded: bool = False
+) -> DataFrame:
+    """The ``k`` descriptions with the most sale lines, merging the products that share one.
+
+    If ``folded``, case and accents make no difference and the smallest id gives the spelling.
+    """
     counts = sale_items.groupBy(F.col("product_id").alias("id")).agg(F.count("*").alias("n_sales"))
-    return _top_descriptions(products.join(counts, "id"), k)
+    return _top_descriptions(products.join(counts, "id"), k, folded)
 
 
 def top_description_by_id_match(
-    products: DataFrame, sale_headers: DataFrame, k: int = 1
+    products: DataFrame, sale_headers: DataFrame, k: int = 1, folded: bool = False
 ) -> DataFrame:
     """The ``k`` descriptions whose products most often have the same id as a sale.
 
@@ -124,7 +129,7 @@ def top_description_by_id_match(
     compared with :func:`top_description_by_count`.
     """
     matched = products.join(sale_headers.select("id"), "id", "left_semi")
-    return _top_descriptions(matched.withColumn("n_sales", F.lit(1)), k)
+    return _top_descriptions(matched.withColumn("n_sales", F.lit(1)), k, folded)
 
 
 def description_counts_folded(products: DataFrame, sale_items: DataFrame) -> DataFrame:
@@ -196,8 +201,7 @@ def seller_monthly_ranking(
     )
     places = (
         OrderedGroups.of(levels.withColumn("falling", -F.col("revenue")), ["month"], ["falling"])
-        .running_sum("reached", F.col("tied"))
-        .group_sum("month_revenue", F.col("tied_revenue"))
+        .sums(running={"reached": F.col("tied")}, whole={"month_revenue": F.col("tied_revenue")})
         .rows.select(
             "month",
             "revenue",
@@ -226,10 +230,15 @@ def _described(top_k: DataFrame, products: DataFrame) -> DataFrame:
     return descriptions.join(top_k, "product_id")
 
 
-def _top_descriptions(counted_products: DataFrame, k: int) -> DataFrame:
+def _top_descriptions(counted_products: DataFrame, k: int, folded: bool) -> DataFrame:
+    n_sales = F.sum("n_sales").alias("n_sales")
+    counted = counted_products.groupBy("description").agg(n_sales, F.min("id").alias("id"))
+    if folded:
+        spelling = F.min_by("description", "id").alias("description")
+        keyed = counted.withColumn("folded", fold("description"))
+        counted = keyed.groupBy("folded").agg(spelling, n_sales)
     return (
-        counted_products.groupBy("description")
-        .agg(F.sum("n_sales").alias("n_sales"))
+        counted.select("description", "n_sales")
         .orderBy(F.desc("n_sales"), F.asc_nulls_last("description"))
         .limit(k)
     )

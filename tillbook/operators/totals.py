@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_amount, total
-from tillbook.operators.lines import party_totals
+from tillbook.operators.joins import attach
+from tillbook.operators.lines import party_totals, with_sale
 
 
 def list_customers(customers: DataFrame) -> DataFrame:
@@ -83,3 +84,15 @@ def lifetime_totals(
     """All-time totals of just the sellers or customers with a line sold on or after a day."""
     totals = party_totals(sale_items, sale_headers, party)
     return totals.where(F.col("last_sale_date") >= active_since).select(party, "total")
+
+
+def batch_lifetime_totals(
+    sale_items: DataFrame, sale_headers: DataFrame, party: str, batch: DataFrame
+) -> DataFrame:
+    """All-time totals of just the sellers or customers of a batch of lines, however old its sales.
+
+    ``batch`` only names the sales; to be counted, its lines must be among ``sale_items``.
+    """
+    touched = with_sale(batch.select("sale_id").distinct(), sale_headers).select(party).distinct()
+    their_sales = attach(sale_headers, touched, party, "left_semi")
+    return party_totals(sale_items, their_sales, party).select(party, "total")

@@ -66,16 +66,20 @@ def most_and_least_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return most.unionByName(least)
 
 
-def top_description_by_count(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    """The most-sold description, merging the products that share one."""
+def top_description_by_count(
+    spark: SparkSession, data_dir: str, k: int = 1, folded: bool = False
+) -> DataFrame:
+    """The most-sold description of all products; if ``folded``, regardless of case and accents."""
     tables = read_tables(spark, data_dir, "products", "sale_items")
-    return rankings.top_description_by_count(*tables, k)
+    return rankings.top_description_by_count(*tables, k, folded)
 
 
-def top_description_by_id_match(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+def top_description_by_id_match(
+    spark: SparkSession, data_dir: str, k: int = 1, folded: bool = False
+) -> DataFrame:
     """The legacy best-seller figure, which matches sale ids to product ids; for comparison only."""
     tables = read_tables(spark, data_dir, "products", "sale_headers")
-    return rankings.top_description_by_id_match(*tables, k)
+    return rankings.top_description_by_id_match(*tables, k, folded)
 
 
 def description_counts_folded(spark: SparkSession, data_dir: str) -> DataFrame:

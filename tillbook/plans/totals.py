@@ -64,17 +64,29 @@ def register_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def seller_lifetime_totals(
-    spark: SparkSession, data_dir: str, since: date = LATEST_BATCH_START
+    spark: SparkSession, data_dir: str, since: date = LATEST_BATCH_START,
+    from_seq: int | None = None,
 ) -> DataFrame:
-    """All-time revenue of just the sellers who have sold since a day."""
-    return totals.lifetime_totals(*read_tables(spark, data_dir, *SALES), "seller_id", since)
+    """All-time revenue of the sellers who have sold since a day, or have lines ``from_seq`` on."""
+    return _lifetime_totals(spark, data_dir, "seller_id", since, from_seq)
 
 
 def customer_lifetime_totals(
-    spark: SparkSession, data_dir: str, since: date = LATEST_BATCH_START
+    spark: SparkSession, data_dir: str, since: date = LATEST_BATCH_START,
+    from_seq: int | None = None,
 ) -> DataFrame:
-    """All-time spend of just the customers who have bought since a day."""
-    return totals.lifetime_totals(*read_tables(spark, data_dir, *SALES), "customer_id", since)
+    """All-time spend of the customers who bought since a day, or have lines ``from_seq`` on."""
+    return _lifetime_totals(spark, data_dir, "customer_id", since, from_seq)
+
+
+def _lifetime_totals(
+    spark: SparkSession, data_dir: str, party: str, since: date, from_seq: int | None
+) -> DataFrame:
+    sale_items, sale_headers = read_tables(spark, data_dir, *SALES)
+    if from_seq is None:
+        return totals.lifetime_totals(sale_items, sale_headers, party, since)
+    batch = sale_items.where(sale_items.seq >= from_seq)
+    return totals.batch_lifetime_totals(sale_items, sale_headers, party, batch)
 
 
 def _as_view(name: str, rows: DataFrame) -> DataFrame:
