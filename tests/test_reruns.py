@@ -18,7 +18,17 @@ from tests.support import (
     write_tables,
 )
 from tillbook.operators.totals import product_totals
-from tillbook.plans import checkout, intake, loyalty, payroll, rewards, shop, stock, summaries, views
+from tillbook.plans import (
+    checkout,
+    intake,
+    loyalty,
+    payroll,
+    rewards,
+    shop,
+    stock,
+    summaries,
+    views,
+)
 from tillbook.sources.schemas import FEEDS, MASTER_TABLES, STORED_TABLES
 from tillbook.sources.shop import Shop
 from tillbook.sql import equivalent_sql

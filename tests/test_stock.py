@@ -31,6 +31,7 @@ DEMANDS = {
     "absurd requests": (10**6, [1, 2, 5, INT_MAX]),
     "returns outgrow 32 bits": (INT_MAX, [1, -INT_MAX]),
 }
+STOCK_AND_QUANTITIES = st.tuples(st.integers(-3, 20), st.lists(st.integers(-9, 12), min_size=1))
 
 
 def one_at_a_time(stocks: dict[int, int], requests: list[tuple]) -> list[tuple]:
@@ -86,7 +87,7 @@ def test_a_product_whose_demand_is_covered_is_not_walked(spark, many_slices, cap
     assert walked == {1, 3}
 
 
-@given(st.lists(st.tuples(st.integers(-3, 20), st.lists(st.integers(-9, 12), min_size=1)), min_size=1))
+@given(st.lists(STOCK_AND_QUANTITIES, min_size=1))
 def test_runs_walked_side_by_side_take_what_each_would_alone(runs):
     expected = []
     for stock, quantities in runs:

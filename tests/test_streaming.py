@@ -175,7 +175,8 @@ def test_a_batch_of_one_row_writes_one_member(spark, tmp_path, shop_dir, job):
         sale_items=[(1, 1, 1, 1, 600)],
         cashback_updates=[(1, 7, 12)],
     )
-    assert rows_of(job(spark, data_dir, shop_dir).where("cashback > 1"), "id", "cashback") == [(7, 12)]
+    changed = job(spark, data_dir, shop_dir).where("cashback > 1")
+    assert rows_of(changed, "id", "cashback") == [(7, 12)]
     written = Path(shop_dir, "special_customers").rglob("*.parquet")
     assert sum(pq.read_metadata(file).num_rows for file in written) == 1
 

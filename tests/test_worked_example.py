@@ -196,7 +196,9 @@ def test_in_a_whole_batch_a_short_line_is_lost_and_neither_booked_nor_rewarded(
     assert tables["report_employee_sales_totals"][1] == (4, "Lia", 237)
     assert [product[4] for product in tables["products"]] == [10, 5, 0, 0]
     lost = checkout.sell_requested_items(spark, data_dir, shop_dir)
-    assert rows_of(lost, "seq", "outcome", "lost_revenue") == [(11, "short", 2000), (12, "served", 0)]
+    assert rows_of(lost, "seq", "outcome", "lost_revenue") == [
+        (11, "short", 2000), (12, "served", 0),
+    ]
 
 
 def test_unknown_parties_get_neither_rewards_nor_notices(spark, tmp_path, shop_dir):
@@ -231,7 +233,8 @@ def test_a_checkout_records_whole_sales_or_nothing(spark, tmp_path, shop_dir):
     assert tables["special_employees"] == [(4, "Lia", "vendedor", D("51.50"))]
     assert tables["special_customers"] == [(1, "Gil", "M", 25, 3, D("12.60"))]
     assert [row[:-1] for row in tables["checkout_quarantine"]] == [*requests[:4], requests[6]]
-    assert rows_of(summaries.refresh_product_totals(spark, data_dir, shop_dir)) == [(1, 10, 1600, 2)]
+    summary = summaries.refresh_product_totals(spark, data_dir, shop_dir)
+    assert rows_of(summary) == [(1, 10, 1600, 2)]
 
 
 def test_published_views_follow_every_job_in_every_session(spark, tmp_path, shop_dir):
@@ -274,7 +277,8 @@ def test_a_migration_sets_offenders_and_their_dependants_aside(spark, tmp_path,
         ("special_customers", "kept", 3, 1, 12),
         ("special_customers", "unknown_customer", 2, 3, 7),
     ]
-    assert rows_of(shop.migrate_shop_tables(spark, shop_dir)) == rows_of(report.where("status = 'kept'"))
+    again = shop.migrate_shop_tables(spark, shop_dir)
+    assert rows_of(again) == rows_of(report.where("status = 'kept'"))
 
 
 def test_a_migration_that_loses_rows_is_reported(spark, data_dir, monkeypatch):
@@ -288,7 +292,8 @@ def test_a_migration_that_loses_rows_is_reported(spark, data_dir, monkeypatch):
 
 def test_active_customers_can_be_estimated_from_a_shop_folder(spark, data_dir, shop_dir):
     intake.register_sale_items(spark, data_dir, shop_dir)
-    from_shop, from_data = (estimates.approx_active_customers(spark, x) for x in (shop_dir, data_dir))
+    from_shop = estimates.approx_active_customers(spark, shop_dir)
+    from_data = estimates.approx_active_customers(spark, data_dir)
     assert rows_of(from_shop) == rows_of(from_data) != []
 
 

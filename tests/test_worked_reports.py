@@ -26,7 +26,8 @@ TABLES = {
     ],
     "products": [
         (1, "A", "Peixe", 100, 10, "Acará"), (2, "B", "Planta", 10, 0, "ACARA"),
-        (3, "C", "Peixe", 5, 4, "acará "), (4, "D", "Peixe", 2, 3, None), (5, "D", "Peixe", 1, 1, ""),
+        (3, "C", "Peixe", 5, 4, "acará "), (4, "D", "Peixe", 2, 3, None),
+        (5, "D", "Peixe", 1, 1, ""),
     ],
     "sale_headers": [
         (1, 1, 1, "2023-12-31"),
@@ -100,7 +101,9 @@ def test_payroll_rounds_each_salary_before_adding(report):
 
 def test_cashback_reconciliation(report):
     assert report("cashback_reconciliation") == [
-        (1, 1020, D("20.40"), 25, "over"), (2, 250, 0, 0, "unearned"), (3, 1000, 20, None, "missing"),
+        (1, 1020, D("20.40"), 25, "over"),
+        (2, 250, 0, 0, "unearned"),
+        (3, 1000, 20, None, "missing"),
     ]
     members = [
         {"id": 1, "customer_id": 1, "cashback": 20},
@@ -113,7 +116,8 @@ def test_cashback_reconciliation(report):
 
 def test_balance_history_skips_unchanged_balances_and_ends_at_zero(report):
     edits = [(1, 1, 25), (2, 1, None), (2, 1, None), (3, 1, None), (5, 1, 4), (6, 1, 0), (7, 1, 9)]
-    assert report("cashback_balance_history", cashback_updates=[*edits, (4, 2, 0), (8, None, 1)]) == [
+    edits += [(4, 2, 0), (8, None, 1)]
+    assert report("cashback_balance_history", cashback_updates=edits) == [
         (1, 1, 1, 25, None, 2, False), (1, 2, 1, None, 2, 5, False), (1, 3, 1, 4, 5, 6, True),
         (2, 1, 2, 0, None, 4, True), (3, 1, None, 7, None, None, False),
     ]
@@ -176,7 +180,9 @@ def test_equal_values_get_equal_scores(report):
 
 def test_spend_by_customer_group(report):
     assert report("spend_by_customer_group") == [
-        ("F", 20, True, 2, 2, 4, 1270), ("M", -10, False, 1, 1, 1, 1000), ("M", 30, False, 1, 0, 0, 0),
+        ("F", 20, True, 2, 2, 4, 1270),
+        ("M", -10, False, 1, 1, 1, 1000),
+        ("M", 30, False, 1, 0, 0, 0),
     ]
 
 
@@ -240,7 +246,8 @@ def test_stock_cover_looks_at_exactly_90_days(report):
     days = ["2024-10-02", "2024-10-03", "2024-12-31", "2025-01-01"]
     headers = [(n, None, None, day) for n, day in enumerate(days)]
     lines = [*((n, n, 1, units, 1) for n, units in enumerate([50, 3, 4, 50])), (4, 0, 3, 1, 1)]
-    assert report("stock_cover", sale_headers=headers, sale_items=[*lines, (5, 3, 4, 1, 1)])[:4] == [
+    lines.append((5, 3, 4, 1, 1))
+    assert report("stock_cover", sale_headers=headers, sale_items=lines)[:4] == [
         (1, 10, 1000, 7, date(2024, 12, 31), 128, "selling"),
         (2, 0, 0, 0, None, None, "out"),
         (3, 4, 20, 0, date(2024, 10, 2), None, "idle"),
@@ -257,7 +264,8 @@ def test_repeated_sales_match_in_any_line_order_and_on_nulls(report):
 
 def test_lookup_employees(report):
     requests = [{"seq": n, "employee_id": x} for n, x in enumerate(["\u00a0+001", "2", "9", "1.0"])]
-    assert report("lookup_employees", product_requests=requests * 2, sale_requests=requests[:1]) == [
+    feeds = {"product_requests": requests * 2, "sale_requests": requests[:1]}
+    assert report("lookup_employees", **feeds) == [
         ("product_requests", 0, 1, True, "Rui", "VENDEDOR", False),
         ("product_requests", 1, 2, True, None, "GERENTE", True),
         ("product_requests", 2, 9, False, None, None, False),
