@@ -85,11 +85,12 @@ class Neighbourhood:
         """
         masks = F.array(*(F.lit(mask).cast("long") for mask in self.masks))
         entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-        own, other = F.col("fingerprint"), F.col("other")
-        bucket = self.position(own).bitwiseAND(F.col("mask"))
-        other_bucket = self.position(other).bitwiseAND(F.col("other_mask"))
+        own, other = F.col("own.fingerprint"), F.col("other.fingerprint")
+        bucket = self.position(own).bitwiseAND(F.col("own.mask"))
+        other_bucket = self.position(other).bitwiseAND(F.col("other.mask"))
         partner = (bucket == other_bucket) & (own != other) & self.near(own, other)
-        accompanied = entries.join(entries.toDF("other", "other_mask"), partner, "left_semi")
+        # With aliases rather than renamed columns, both sides read one and the same shuffle.
+        accompanied = entries.alias("own").join(entries.alias("other"), partner, "left_semi")
         return accompanied.select(bucket.alias("bucket"), "fingerprint")
 
     def groups(
@@ -115,7 +116,9 @@ class Neighbourhood:
         sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
         tiles = (
             attach(members, sizes, "bucket")
-            .groupBy("bucket", F.pmod(F.xxhash64("bucket", "node"), F.col("tiles")))
+            .withColumn("number", F.pmod(F.xxhash64("bucket", "node"), F.col("tiles")))
+            .repartition("bucket", "number")
+            .groupBy("bucket", "number")
             .agg(F.collect_list(F.struct("node", "fingerprint")).alias("tile"))
         )
 
