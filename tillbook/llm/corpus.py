@@ -10,7 +10,7 @@ from tillbook.session import checkpoint
 from tillbook.sources.files import ship_package
 
 # Tasks build arrays of some tens of bytes per byte of text, so batches are bounded by size.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
