@@ -36,7 +36,8 @@ TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(),
 
 @cache
 def loaded(name: str) -> tuple[Tokenizer, Encoder]:
-    return Tokenizer.from_file(tokenizer_path(name)), Encoder(tokenizer_path(name), with_spans=True)
+    definition = Path(tokenizer_path(name)).read_bytes()
+    return Tokenizer.from_buffer(definition), Encoder(definition, with_spans=True)
 
 
 def encoded(text: str | None, name: str = BYTE_TOKENIZER):
@@ -55,17 +56,16 @@ def test_remembered_words_give_the_ids_and_offsets_of_whole_texts(name, texts):
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenizer_module, "REMEMBERED_TOKENS", 20)
+    monkeypatch.setattr(tokenizer_module, "REMEMBERED_BYTES", 20)
     for text in (prose(random.Random(seed), 30) for seed in range(4)):
         assert loaded(BYTE_TOKENIZER)[1].encode(pa.array([text])).ids.tolist() == encoded(text).ids
 
 
-def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts(tmp_path):
+def test_a_tokenizer_that_cuts_would_disturb_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    tokenizer.save(path := str(tmp_path / "prefixed.json"))
-    text = "one, two.\nthree"
-    assert Encoder(path).encode(pa.array([text])).ids.tolist() == tokenizer.encode(text).ids
+    encoder, text = Encoder(tokenizer.to_str().encode()), "one, two.\nthree"
+    assert encoder.encode(pa.array([text])).ids.tolist() == tokenizer.encode(text).ids
 
 
 def test_token_files_round_trip(spark, tmp_path, many_slices, small_batches):
@@ -81,7 +81,8 @@ def test_token_files_round_trip(spark, tmp_path, many_slices, small_batches):
     assert in_order(zip((row.doc_id for row in rows), ids)) == in_order(
         (doc_id, [*encoded(text).ids, 2]) for doc_id, text in docs
     )
-    assert [row.doc_id for row in rows] == sorted((x for x, _ in docs), key=lambda x: (x is None, x))
+    nulls_last = sorted((doc_id for doc_id, _ in docs), key=lambda x: (x is None, x))
+    assert [row.doc_id for row in rows] == nulls_last
     assert [row.n_tokens for row in rows] == list(map(len, ids))
     assert [row.start for row in rows] == list(accumulate(map(len, ids[:-1]), initial=0))
 
@@ -124,7 +125,8 @@ def test_lines_of_odd_rows_add_up_to_their_documents(spark):
     path = tokenizer_path(WORD_TOKENIZER)
     counts = count_tokens_by_section(documents(spark, ODD_DOCS), line_sections(), path).collect()
     totals = [(doc_id, len(encoded(text, WORD_TOKENIZER))) for doc_id, text in ODD_DOCS]
-    assert in_order((x.doc_id, x.document_tokens) for x in counts if x.name == "title") == in_order(totals)
+    titles = [row for row in counts if row.name == "title"]
+    assert in_order((row.doc_id, row.document_tokens) for row in titles) == in_order(totals)
     assert sum(row.n_tokens for row in counts) == sum(total for _, total in totals)
 
 
@@ -136,7 +138,8 @@ def test_odd_sections_and_fields(spark):
     counts = rows_of(count_tokens_by_section(docs, F.col("sections"), path))
     assert [row[5] for row in counts] == [2, 2, 0, 0, 0, 2, 0]
 
-    fields = frame(spark, "doc_id long, title string, note string, text string", [(1, "one", None, "two")])
+    columns = "doc_id long, title string, note string, text string"
+    fields = frame(spark, columns, [(1, "one", None, "two")])
     counts = count_tokens_by_field(fields, ["note", "title", "text"], path, separator=" ")
     assert rows_of(counts, "section", "name", "n_tokens", "n_crossing") == [
         (0, "note", 0, 0), (1, "title", 1, 1), (2, "text", 1, 1)

@@ -70,8 +70,7 @@ class Decoder:
     def restore(self, texts: pa.Array) -> pa.Array:
         """Non-null texts in lower case, with every suspicious token decoded."""
         data, bounds = utf8(pc.utf8_lower(texts))
-        cuts = _token_cuts(data, bounds)
-        tokens = Words.at(data, bounds, cuts[:-1], cuts[1:])
+        tokens = Words.between(data, bounds, _token_cuts(data, bounds))
         suspicious = _suspicious(tokens.vocabulary)
         decoded = map(self.decode, tokens.vocabulary.filter(suspicious).to_numpy(False))
         decoded = pa.array(list(decoded), tokens.vocabulary.type)

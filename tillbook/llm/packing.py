@@ -34,7 +34,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = encoder.value.encode(batch["text"]).ended_with(end_id)
+            tokens = encoder().encode(batch["text"]).ended_with(end_id)
             first_pieces = bounds_of(-(-np.diff(tokens.bounds) // capacity))
             row = owners(first_pieces)
             piece = np.arange(len(row)) - first_pieces[row]

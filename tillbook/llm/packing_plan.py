@@ -53,10 +53,12 @@ def fit_patterns(histogram: Mapping[int, int], capacity: int) -> list[tuple[list
     edges = np.ceil(middles - capacity / n_classes / 2).astype(int).tolist()
     classes = [range(low, high) for low, high in zip(edges, edges[1:])]
     patterns = list(_partitions(n_classes, n_classes, PIECES_PER_PATTERN))
-    uses = np.stack([np.bincount(x, minlength=n_classes + 1)[1:] for x in patterns], axis=1)
-    wanted = np.array([sum(histogram.get(length, 0) for length in lengths) for lengths in classes])
     weights = np.sqrt(middles[:-1])
-    repeats = np.floor(non_negative_least_squares(uses * weights[:, None], wanted * weights) + 1e-6)
+    uses = np.zeros((n_classes, len(patterns)))
+    for number, sizes in enumerate(patterns):
+        uses[:, number] = np.bincount(sizes, minlength=n_classes + 1)[1:] * weights
+    wanted = np.array([sum(histogram.get(length, 0) for length in lengths) for lengths in classes])
+    repeats = np.floor(non_negative_least_squares(uses, wanted * weights) + 1e-6)
     return [
         ([classes[size - 1] for size in patterns[number]], int(repeats[number]))
         for number in np.flatnonzero(repeats)

@@ -28,18 +28,23 @@ class Words:
     ends: np.ndarray
 
     @classmethod
-    def at(
-        cls, data: np.ndarray, text_bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> Words:
-        """The words at ascending, non-empty byte ranges."""
-        encoded = substrings(data, starts, ends).dictionary_encode()
-        bounds = np.searchsorted(starts, text_bounds)
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, ends)
+    def between(cls, data: np.ndarray, text_bounds: np.ndarray, cuts: np.ndarray) -> Words:
+        """The words between ascending byte offsets, which include the texts' bounds."""
+        return cls._of(strings(data, cuts), text_bounds, cuts[:-1], cuts[1:])
 
     @classmethod
     def where(cls, data: np.ndarray, text_bounds: np.ndarray, inside: np.ndarray) -> Words:
         """The words that are the longest runs of bytes marked as ``inside``."""
-        return cls.at(data, text_bounds, *runs(inside, text_bounds))
+        starts, ends = runs(inside, text_bounds)
+        words_and_gaps = strings(data, np.append(np.stack([starts, ends], axis=1), len(data)))
+        return cls._of(words_and_gaps.take(2 * np.arange(len(starts))), text_bounds, starts, ends)
+
+    @classmethod
+    def _of(
+        cls, words: pa.Array, text_bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Words:
+        encoded, bounds = words.dictionary_encode(), np.searchsorted(starts, text_bounds)
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, ends)
 
     @property
     def owners(self) -> np.ndarray:

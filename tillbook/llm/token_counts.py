@@ -74,7 +74,7 @@ def count_tokens_by_section(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = encoder.value.encode(batch["text"])
+            tokens = encoder().encode(batch["text"])
             names, lengths = batch["sections"].flatten().flatten()
             bounds = bounds_of(batch["sections"].value_lengths().to_numpy())
             text_bounds = bounds_of(pc.utf8_length(batch["text"]).to_numpy())

@@ -95,8 +95,6 @@ def write_token_files(
     if target.has("manifest"):
         raise FileExistsError(f"{target.path} already holds token files")
     folder, encoder = target.path, shared_encoder(spark, tokenizer_path)
-    id_type = pa.uint16() if max(encoder.value.largest_id, end_id) < 2**16 else pa.uint32()
-    schema = _file_schema(id_type, sequence_length)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -104,9 +102,10 @@ def write_token_files(
         part = TaskContext.get().partitionId()
         file = f"part-{part:06}-{uuid.uuid4().hex}.arrow"
         encoded = (
-            (batch["doc_id"], encoder.value.encode(batch["text"]).ended_with(end_id))
+            (batch["doc_id"], encoder().encode(batch["text"]).ended_with(end_id))
             for batch in chain([first], batches)
         )
+        schema = _file_schema(max(encoder().largest_id, end_id), sequence_length)
         totals = _write_file(f"{folder}/{file}", schema, encoded)
         yield pa.RecordBatch.from_pylist([{"part": part, "file": file, **totals}])
 
@@ -140,9 +139,9 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     return one_each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _file_schema(id_type: pa.DataType, length: int) -> pa.Schema:
+def _file_schema(largest_id: int, length: int) -> pa.Schema:
     columns = {
-        "input_ids": pa.list_(id_type, length),
+        "input_ids": pa.list_(pa.uint16() if largest_id < 2**16 else pa.uint32(), length),
         "attention_mask": pa.list_(pa.bool_(), length),
         "documents": pa.list_(_DOCUMENT),
     }

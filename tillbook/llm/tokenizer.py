@@ -8,21 +8,34 @@ times faster. A tokenizer for which a probe shows otherwise gets its texts uncut
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillbook.llm.corpus import prepare_workers
-from tillbook.llm.texts import SPACE, Words, bounds_of, character_offsets, ranges, strings, utf8
-
-# A worker forgets its words once they add up to this many tokens: about 100 MB in all.
-REMEMBERED_TOKENS = 3_000_000
+from tillbook.llm.texts import (
+    SPACE,
+    Words,
+    bounds_of,
+    character_offsets,
+    positions_in,
+    ranges,
+    strings,
+    utf8,
+)
+
+# When a worker's words and their tokens outgrow this, it forgets the newer half, which are rarer.
+REMEMBERED_BYTES = 32 * 2**20
+
+# The tokenizer needs about a kilobyte for each word that it is given in one call.
+_WORDS_PER_CALL = 1024
 
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -47,15 +60,16 @@ class Tokens:
 
 
 class Encoder:
-    """A tokenizer that adds no special tokens and neither pads nor truncates."""
+    """A tokenizer, given as JSON, that adds no special tokens and neither pads nor truncates."""
 
-    def __init__(self, path: str, with_spans: bool = False):
-        self._tokenizer = Tokenizer.from_file(str(path))
+    def __init__(self, definition: bytes, with_spans: bool = False):
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._with_spans = with_spans
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._forget()
+        self._words, self._bounds = pa.array([], pa.large_string()), np.zeros(1, np.int64)
+        self._ids, self._spans = np.empty(0, np.uint32), np.empty((0, 2), np.int32)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.arange(256) > SPACE
@@ -66,8 +80,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Tokens:
         """Encode non-null texts."""
         data, text_bounds = utf8(texts)
-        cuts = self._cuts(data, text_bounds)
-        words = Words.at(data, text_bounds, cuts[:-1], cuts[1:])
+        words = Words.between(data, text_bounds, self._cuts(data, text_bounds))
         entries = self._entries(words.vocabulary)[words.codes]
         rows, word_bounds = ranges(self._bounds[entries], self._bounds[entries + 1])
         spans = None
@@ -91,28 +104,33 @@ class Encoder:
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of some distinct words is remembered, after encoding the new ones."""
-        if len(self._ids) + len(self._entry_of) > REMEMBERED_TOKENS:
-            self._forget()
-        words = words.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
-        if new := words[entries < 0].tolist():
-            numbers = range(len(self._entry_of), len(self._entry_of) + len(new))
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
-            self._bounds = np.append(self._bounds[:-1], self._bounds[-1] + bounds_of(lengths))
-            self._ids = np.append(self._ids, np.array(encoding.ids, np.uint32))
-            if self._with_spans:
-                spans = np.array(encoding.offsets, np.int32).reshape(-1, 2)
-                self._spans = np.concatenate([self._spans, spans])
-            self._entry_of.update(zip(new, numbers))
-            entries[entries < 0] = numbers
+        if self._words.nbytes + self._ids.nbytes + self._spans.nbytes > REMEMBERED_BYTES:
+            self._words = self._words[: len(self._words) // 2]
+            self._bounds = self._bounds[: len(self._words) + 1]
+            self._ids, self._spans = self._ids[: self._bounds[-1]], self._spans[: self._bounds[-1]]
+        # Hashing the batch's words is cheaper than hashing all that are remembered.
+        in_batch, entries = positions_in(self._words, words), np.full(len(words), -1)
+        entries[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        if len(new):
+            self._remember(words.take(new))
         return entries
 
-    def _forget(self) -> None:
-        self._entry_of: dict[str, int] = {}
-        self._bounds = np.zeros(1, np.int64)
-        self._ids = np.empty(0, np.uint32)
-        self._spans = np.empty((0, 2), np.int32)
+    def _remember(self, words: pa.Array) -> None:
+        lengths, ids, spans = [], [self._ids], [self._spans]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+            ids.append(np.array(encoding.ids, np.uint32))
+            if self._with_spans:
+                offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
+                spans.append(offsets.reshape(-1, 2))
+        bounds = self._bounds[-1] + bounds_of(np.concatenate(lengths))
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.append(self._bounds[:-1], bounds)
+        self._ids, self._spans = np.concatenate(ids), np.concatenate(spans)
 
     def _encodes_like_tokenizer(self, text: str) -> bool:
         ours = self.encode(pa.array([text]))
@@ -121,10 +139,25 @@ class Encoder:
         return same_spans and ours.ids.tolist() == whole.ids
 
 
-def shared_encoder(spark: SparkSession, path: str, with_spans: bool = False) -> Broadcast:
-    """An :class:`Encoder` for tasks. Only the submitting process needs to see the file."""
+@dataclass
+class _Shipped:
+    """A tokenizer file on its way to the workers, each of which loads it once."""
+
+    definition: bytes
+    with_spans: bool
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.definition, self.with_spans)
+
+
+def shared_encoder(
+    spark: SparkSession, path: str, with_spans: bool = False
+) -> Callable[[], Encoder]:
+    """How a task gets its worker's :class:`Encoder`. Only this process needs to see the file."""
     prepare_workers(spark)
-    return spark.sparkContext.broadcast(Encoder(path, with_spans))
+    shipped = spark.sparkContext.broadcast(_Shipped(Path(path).read_bytes(), with_spans))
+    return lambda: shipped.value.encoder
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
