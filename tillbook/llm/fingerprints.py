@@ -21,7 +21,8 @@ BITS = 64
 
 # These two shape the plan and never the result: how many unrelated fingerprints may share a
 # bucket before longer keys pay off, and about how many members of a bucket are held at once.
-BUCKET_LOAD = 16
+# Longer keys mean more shuffled rows, and one of those costs about as much as 100 comparisons.
+BUCKET_LOAD = 64
 TILE_SIZE = 256
 
 # Adding up a few hashes within a row is much cheaper than aggregating each of them.
