@@ -30,8 +30,8 @@ MAX_MARKERS = 20_000
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # The log likelihood ratio against chance that a marker needs, and the spread expected of weights.
-_MIN_EVIDENCE = 6.0
-_WEIGHT_SCALE = 20.0
+_MIN_EVIDENCE = 3.0
+_WEIGHT_SCALE = 60.0
 
 
 @dataclass(frozen=True)
