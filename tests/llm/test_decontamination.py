@@ -29,8 +29,9 @@ def occurrences(text: list, item: list, size: int) -> list[tuple[int, int]]:
 @given(st.lists(st.tuples(SEQUENCES, st.integers(1, 5)), max_size=5), SEQUENCES)
 def test_automaton_finds_the_longest_matches_and_all_windows(items, text):
     automaton = SuffixAutomaton([item for item, _ in items], [size for _, size in items])
-    matches = [x for item, _ in items for size in range(1, 15) for x in occurrences(text, item, size)]
-    longest = [max((b - a for a, b in matches if b == end + 1), default=0) for end in range(len(text))]
+    matches = [x for item, _ in items for n in range(1, 15) for x in occurrences(text, item, n)]
+    ends = range(1, len(text) + 1)
+    longest = [max((b - a for a, b in matches if b == end), default=0) for end in ends]
     assert [length for _, length in automaton.longest_matches(text)] == longest
 
     by_item = [occurrences(text, item, size) for item, size in items]
@@ -43,11 +44,12 @@ def test_automaton_finds_the_longest_matches_and_all_windows(items, text):
 @pytest.mark.parametrize("block_bytes", [10_000, 400])
 def test_hits_equal_a_search_for_every_window(spark, small_batches, block_bytes):
     rng = random.Random(1)
-    items = list(enumerate(prose(rng, count) for count in (2, 3, 9, 10, 11, 25, 25, 40, 12, 12, 12)))
+    items = list(enumerate(prose(rng, n) for n in (2, 3, 9, 10, 11, 25, 25, 40, 12, 12, 12)))
     items += [(11, items[7][1][40:]), (12, None), (13, "--"), (2, "ÉtÉ İstanbul"), (None, "twice")]
 
     def passage() -> str:
-        quoted = rng.choice(items[:12])[1].upper().split()[rng.randint(0, 1) :][: rng.randint(8, 30)]
+        _, item = rng.choice(items[:12])
+        quoted = item.upper().split()[rng.randint(0, 1) :][: rng.randint(8, 30)]
         return rng.choice([prose(rng, 5), ", ".join(quoted)])
 
     docs = [*enumerate(" ".join(passage() for _ in range(4)) for _ in range(60)), *ODD_DOCS]
@@ -66,7 +68,9 @@ def test_spans_are_given_in_words_and_characters(spark):
     docs = documents(spark, [(1, "é"), (2, "Ça va? One two, THREE four! ñ one two")]).coalesce(1)
     items = frame(spark, ITEMS, [(1, "one two three four five")])
     result = find_contamination(docs, items, Limits(item_coverage=0.6))
-    assert rows_of(result, "spans", "cleaned") == [([], None), ([(2, 6, 7, 26)], "Ça va? \n! ñ one two")]
+    assert rows_of(result, "spans", "cleaned") == [
+        ([], None), ([(2, 6, 7, 26)], "Ça va? \n! ñ one two"),
+    ]
 
 
 def test_spans_are_cut_and_documents_over_the_coverage_limit_go(spark):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import inspect
 import random
 import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.support import CLASHING, ODD_DOCS, assert_extras_untouched, prose
 from tests.support import arrow_table, assert_same_rows, in_order, rows_of
+from tillbook.jobs import jobs_in
 from tillbook.llm import queries
 from tillbook.llm.corpus import read_corpus_table
 from tillbook.llm.tokenizer import tokenizer_path
@@ -30,13 +31,6 @@ TABLES = {
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, quality int, toxic int",
 }
-JOBS = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-    and name[0] != "_"
-    and "data_dir" in inspect.signature(function).parameters
-]
 
 
 def write_corpus(folder: Path, **tables: list) -> str:
@@ -46,7 +40,7 @@ def write_corpus(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs_in([queries]).values(), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
@@ -96,7 +90,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         6: f"{d} {item}",
         7: f"ka {item}",
     }
-    odd = [(doc_id, text and f"{text} {prose(random.Random(text), 9)}") for doc_id, text in ODD_DOCS]
+    odd = [(x, text and f"{text} {prose(random.Random(text), 9)}") for x, text in ODD_DOCS]
     rows = [
         (doc_id, text, None if doc_id == 3 else "aa", None, 0, *CLASHING, "score", "n_removed")
         for doc_id, text in [*texts.items(), (8, "12 34"), *odd]
@@ -107,7 +101,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     source = read_corpus_table(spark, data_dir, "documents")
     stages = [spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.schema == source.schema for stage in stages)
-    gone = [rows_of(x.select("doc_id").exceptAll(y.select("doc_id"))) for x, y in zip([source, *stages], stages)]
+    ids = [table.select("doc_id") for table in (source, *stages)]
+    gone = [rows_of(before.exceptAll(after)) for before, after in pairwise(ids)]
     assert gone == [[(None,), (8,), (9000,), (9001,)], [(5,)], [(2,), (9005,)], [(7,)]]
 
     kept = stages[-1].where(F.col("doc_id").between(1, 8))

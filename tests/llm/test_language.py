@@ -29,7 +29,8 @@ def test_counts_equal_plain_counting(spark, small_batches):
     docs = [*ODD_DOCS[:-1], (1, "It's café time, it IS"), (2, "a")]
     lowered = [(text or "").replace("İ", "I").replace("Σ", "σ").lower() for _, text in docs]
     words = [word for text in lowered for word in regex.findall(r"[\p{L}\p{M}]+", text)]
-    grams = [f" {x} "[at : at + n] for x in words for n in (1, 2, 3, 4) for at in range(len(x) + 3 - n)]
+    padded = [f" {word} " for word in words]
+    grams = [x[at : at + n] for x in padded for n in range(1, 5) for at in range(len(x) + 1 - n)]
     counted = word_counts(documents(spark, docs), F.lit("all"))
     assert dict(rows_of(counted, "term", "n")) == Counter(words)
     assert dict(rows_of(ngram_counts(counted, 4), "term", "n")) == Counter(grams)
@@ -48,7 +49,8 @@ def test_held_out_texts_are_identified(spark, model):
 def test_known_words_come_before_their_ngrams(spark):
     rows = [("abab xyxy xyxy xyxy", "aa"), ("ababa babab xyxy xyxy", "bb")]
     model = fit_language_model(frame(spark, LABELLED, rows))
-    known, unseen, short, shared = model.predict(pa.array(["abab", "ababab", "qbq", "xyxy"])).tolist()
+    texts = pa.array(["abab", "ababab", "qbq", "xyxy"])
+    known, unseen, short, shared = model.predict(texts).tolist()
     assert [x["lang_pred"] for x in (known, unseen, short, shared)] == ["aa", "bb", "bb", "aa"]
     assert math.isclose(shared["score"], 3 / 5, rel_tol=1e-6)
 

@@ -54,7 +54,8 @@ def test_groups_equal_those_of_all_pairs(spark):
     docs = corpus()
     prints = [fingerprint(text) for _, text in docs]
     rows = range(len(docs))
-    groups = components(rows, (x for x in combinations(rows, 2) if distance(*map(prints.__getitem__, x)) <= 4))
+    links = ((a, b) for a, b in combinations(rows, 2) if distance(prints[a], prints[b]) <= 4)
+    groups = components(rows, links)
     ids = [{docs[member][0] for member in groups[row]} - {None} for row in rows]
     expected = [(docs[row][0], prints[row], min(ids[row], default=None)) for row in rows]
     assert any(len({prints[row] for row in group}) > 3 for group in groups.values())
@@ -76,7 +77,7 @@ def test_crowds_and_chains_are_exact_whatever_the_tiles_and_grids(spark, monkeyp
     values = {*chain, *(flipped(-1, rng.randint(1, 4)) for _ in range(200))}
     groups = components(values, (x for x in combinations(values, 2) if distance(*x) <= 4))
     found = fingerprint_groups(frame(spark, "fingerprint long", zip(values)), 4)
-    assert rows_of(found) == in_order((x, min(group)) for x, group in groups.items() if len(group) > 1)
+    assert rows_of(found) == in_order((x, min(own)) for x, own in groups.items() if len(own) > 1)
 
 
 def test_manhattan_distance_is_that_of_the_segment_counts(spark):
@@ -84,12 +85,14 @@ def test_manhattan_distance_is_that_of_the_segment_counts(spark):
     pairs = [(signed(rng.getrandbits(64)), signed(rng.getrandbits(64))) for _ in range(50)]
     measured = manhattan_distance(segment_counts(F.col("a")), segment_counts(F.col("b")))
     for a, b, got in frame(spark, "a long, b long", pairs).select("*", measured).collect():
-        steps = [abs((a >> at & 3).bit_count() - (b >> at & 3).bit_count()) for at in range(0, 64, 2)]
+        segments = [(a >> at & 3, b >> at & 3) for at in range(0, 64, 2)]
+        steps = [abs(x.bit_count() - y.bit_count()) for x, y in segments]
         assert got == sum(steps) <= distance(a, b)
 
 
 def test_one_row_of_each_group_stays(spark):
     docs = [(2, "one two three"), (1, "ONE two\nthree"), (None, "one two three"), *ODD_DOCS]
     kept = drop_near_duplicates(documents(spark, docs)).collect()
-    assert in_order(row[:1] for row in kept) == in_order(zip([1, 9000, 9003, 9004, 9005, 9005, None, -7]))
+    expected = [None, -7, 1, 9000, 9003, 9004, 9005, 9005]
+    assert in_order(row[:1] for row in kept) == list(zip(expected))
     assert_extras_untouched(kept)

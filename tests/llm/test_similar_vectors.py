@@ -18,7 +18,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def neighbours(rng: np.random.Generator, vectors: np.ndarray, low: float, high: float) -> np.ndarray:
+def neighbours(
+    rng: np.random.Generator, vectors: np.ndarray, low: float, high: float
+) -> np.ndarray:
     noise, cosine = rng.normal(size=vectors.shape), rng.uniform(low, high, (len(vectors), 1))
     aside = unit(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
@@ -27,7 +29,8 @@ def neighbours(rng: np.random.Generator, vectors: np.ndarray, low: float, high:
 def search_both_ways(spark, vectors: np.ndarray, labels: np.ndarray) -> tuple[list, list]:
     vectors = vectors.astype(np.float32)
     exact = unit(vectors.astype(np.float64))
-    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(exact), dtype=bool)
+    linked = (exact @ exact.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     groups = components(range(len(exact)), np.argwhere(linked).tolist())
     expected = [(x, linked[x].sum(), min(group), x == min(group)) for x, group in groups.items()]
     rows = frame(spark, EMBEDDINGS, zip(range(len(exact)), vectors.tolist(), labels.tolist()))
@@ -67,7 +70,8 @@ def test_table_distances_are_off_by_no_more_than_the_coding_error():
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
-    alone = [(4, [1.0, 0.0], 2), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0] + [0.0] * 20, 1)]
+    alone = [(4, [1.0, 0.0], 2), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None)]
+    alone.append((7, [1.0] + [0.0] * 20, 1))
     linked = [(2, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1e-30, -0.0], 1), (8, [1.0, -0.0], 1)]
     table = frame(spark, EMBEDDINGS, [*rows, *alone, *linked, (None, [1.0, 0.0], 1)])
     result = embedding_duplicate_groups(table.withColumns(dict.fromkeys(CLASHING, F.lit(0))))

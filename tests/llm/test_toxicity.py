@@ -21,7 +21,8 @@ LABELS = "doc_id long, toxic int"
 
 
 def text_with(rng: random.Random, insults: list[str]) -> str:
-    return " ".join([*(f"{prose(rng, 10)} {word}" for word in insults), prose(rng, 20), "a good day"])
+    phrases = [f"{prose(rng, 10)} {word}" for word in insults]
+    return " ".join([*phrases, prose(rng, 20), "a good day"])
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,8 @@ def model(spark):
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(240)]
     docs = [(doc_id, text_with(rng, rng.sample(INSULTS, 2 * toxic))) for doc_id, toxic in labels]
     odd_labels = [(None, 1), (1, None), (0, 0), (9000, 0), (123_456, 1)]
-    return fit_toxicity_model(documents(spark, docs + ODD_DOCS), frame(spark, LABELS, labels + odd_labels))
+    table = frame(spark, LABELS, labels + odd_labels)
+    return fit_toxicity_model(documents(spark, docs + ODD_DOCS), table)
 
 
 @pytest.mark.parametrize(
