@@ -8,6 +8,7 @@ times faster. A tokenizer for which a probe shows otherwise gets its texts uncut
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,7 +33,7 @@ from tillbook.llm.texts import (
 )
 
 # When a worker's words and their tokens outgrow this, it forgets the newer half, which are rarer.
-REMEMBERED_BYTES = 32 * 2**20
+REMEMBERED_BYTES = 48 * 2**20
 
 # The tokenizer needs about a kilobyte for each word that it is given in one call.
 _WORDS_PER_CALL = 1024
@@ -66,10 +67,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._with_spans = with_spans
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._words, self._bounds = pa.array([], pa.large_string()), np.zeros(1, np.int64)
-        self._ids, self._spans = np.empty(0, np.uint32), np.empty((0, 2), np.int32)
+        self._memory = _WordMemory(self._tokenizer, with_spans)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._opens_word = np.arange(256) > SPACE
@@ -81,13 +80,11 @@ class Encoder:
         """Encode non-null texts."""
         data, text_bounds = utf8(texts)
         words = Words.between(data, text_bounds, self._cuts(data, text_bounds))
-        entries = self._entries(words.vocabulary)[words.codes]
-        rows, word_bounds = ranges(self._bounds[entries], self._bounds[entries + 1])
-        spans = None
-        if self._with_spans:
-            word_starts = np.repeat(character_offsets(data, words.starts), np.diff(word_bounds))
-            spans = self._spans.take(rows, axis=0) + word_starts[:, None]
-        return Tokens(self._ids[rows], word_bounds[words.bounds], spans)
+        tokens = self._memory.tokens_of(words)
+        if tokens.spans is not None:
+            word_starts = character_offsets(data, words.starts)
+            tokens.spans[:] += np.repeat(word_starts, np.diff(tokens.bounds))[:, None]
+        return Tokens(tokens.ids, tokens.bounds[words.bounds], tokens.spans)
 
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Byte offsets at which texts fall apart into pieces that are encoded independently."""
@@ -102,41 +99,60 @@ class Encoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
+    def _encodes_like_tokenizer(self, text: str) -> bool:
+        ours = self.encode(pa.array([text]))
+        whole = self._tokenizer.encode(text, add_special_tokens=False)
+        same_spans = ours.spans is None or np.array_equal(ours.spans, whole.offsets)
+        return same_spans and ours.ids.tolist() == whole.ids
+
+
+class _WordMemory:
+    """The words that a worker has encoded and their tokens, in flat arrays that grow in place."""
+
+    def __init__(self, tokenizer: Tokenizer, with_spans: bool):
+        self._tokenizer, self._with_spans = tokenizer, with_spans
+        self._text, self._text_bounds = array("B"), array("q", [0])
+        self._ids, self._spans, self._bounds = array("I"), array("i"), array("q", [0])
+
+    def tokens_of(self, words: Words) -> Tokens:
+        """The tokens by word, with spans that are counted from the start of their word."""
+        entries = self._entries(words.vocabulary)[words.codes]
+        rows, bounds = ranges(*np.asarray(self._bounds)[[entries, entries + 1]])
+        spans = np.asarray(self._spans).reshape(-1, 2).take(rows, 0) if self._with_spans else None
+        return Tokens(np.asarray(self._ids)[rows], bounds, spans)
+
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where each of some distinct words is remembered, after encoding the new ones."""
-        if self._words.nbytes + self._ids.nbytes + self._spans.nbytes > REMEMBERED_BYTES:
-            self._words = self._words[: len(self._words) // 2]
-            self._bounds = self._bounds[: len(self._words) + 1]
-            self._ids, self._spans = self._ids[: self._bounds[-1]], self._spans[: self._bounds[-1]]
+        held = self._text, self._text_bounds, self._ids, self._spans, self._bounds
+        if sum(len(values) * values.itemsize for values in held) > REMEMBERED_BYTES:
+            self._keep_first(len(self._bounds) // 2)
         # Hashing the batch's words is cheaper than hashing all that are remembered.
-        in_batch, entries = positions_in(self._words, words), np.full(len(words), -1)
+        in_batch = positions_in(strings(self._text, self._text_bounds), words)
+        entries = np.full(len(words), -1)
         entries[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        if len(new):
-            self._remember(words.take(new))
+        entries[new] = len(in_batch) + np.arange(len(new))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            self._add(words.take(new[start : start + _WORDS_PER_CALL]))
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
-        lengths, ids, spans = [], [self._ids], [self._spans]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-            ids.append(np.array(encoding.ids, np.uint32))
-            if self._with_spans:
-                offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
-                spans.append(offsets.reshape(-1, 2))
-        bounds = self._bounds[-1] + bounds_of(np.concatenate(lengths))
-        self._words = pa.concat_arrays([self._words, words])
-        self._bounds = np.append(self._bounds[:-1], bounds)
-        self._ids, self._spans = np.concatenate(ids), np.concatenate(spans)
+    def _add(self, words: pa.Array) -> None:
+        encoding = self._tokenizer.encode(
+            words.to_numpy(False).tolist(), is_pretokenized=True, add_special_tokens=False
+        )
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        data, bounds = utf8(words)
+        self._text_bounds.frombytes((len(self._text) + bounds[1:]).tobytes())
+        self._text.frombytes(data.tobytes())
+        self._bounds.frombytes((len(self._ids) + lengths.cumsum()).tobytes())
+        self._ids.fromlist(encoding.ids)
+        if self._with_spans:
+            self._spans.extend(chain.from_iterable(encoding.offsets))
 
-    def _encodes_like_tokenizer(self, text: str) -> bool:
-        ours = self.encode(pa.array([text]))
-        whole = self._tokenizer.encode(text, add_special_tokens=False)
-        same_spans = ours.spans is None or np.array_equal(ours.spans, whole.offsets)
-        return same_spans and ours.ids.tolist() == whole.ids
+    def _keep_first(self, count: int) -> None:
+        del self._text_bounds[count + 1 :], self._bounds[count + 1 :]
+        del self._text[self._text_bounds[-1] :], self._ids[self._bounds[-1] :]
+        del self._spans[2 * self._bounds[-1] :]
 
 
 @dataclass
