@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCS, assert_extras_untouched, documents, prose
 from tests.support import frame, rows_of
+from tillbook.llm.corpus import hash_sample
 from tillbook.llm.deobfuscation import lattice
 from tillbook.llm.toxicity import fit_toxicity_model, restore_texts, score_toxicity
 
@@ -78,6 +79,13 @@ def test_held_out_texts_are_caught_also_in_disguise(spark, model):
     assert [score >= 0.5 for _, score in scores] == [bool(insults) for insults in cases]
 
 
+def test_a_sample_holds_the_smallest_hashes_however_the_rows_are_dealt(spark):
+    by_hash = spark.range(2000).orderBy(F.xxhash64("id")).collect()
+    for size, partitions in [(10, 1), (10, 7), (5000, 3)]:
+        rows = spark.range(2000, numPartitions=partitions)
+        assert hash_sample(rows, F.xxhash64("id"), size).collect() == by_hash[:size]
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*ODD_DOCS, (1, "a1" * 20_000)])
     rows = restore_texts(score_toxicity(docs, model), model.decoder).collect()

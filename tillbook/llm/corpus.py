@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,16 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return boxed.join(repeated, key, "left_anti").union(once_each).drop(key)
 
 
+def hash_sample(rows: DataFrame, row_hash: Column, size: int) -> DataFrame:
+    """A repeatable sample: the ``size`` rows with the smallest 64-bit hashes, in that order.
+
+    The filter spares each task from sending ``size`` rows of its own to the final selection.
+    """
+    share = Fraction(2 * (size + 16), max(rows.count(), 1))
+    likely = rows.where(row_hash < int(share * 2**64) - 2**63) if share < 1 else rows
+    return likely.orderBy(row_hash).limit(size)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import prepare_workers, with_fields
+from tillbook.llm.corpus import hash_sample, prepare_workers, with_fields
 from tillbook.llm.quantizer import SUBSPACE_DIMENSIONS, Quantizer
 from tillbook.llm.texts import bounds_of, owners
 from tillbook.operators.graphs import connected_components
@@ -113,19 +113,14 @@ def _search(distinct: DataFrame, min_cosine: float, recall: float, sample_size:
 
 
 def _sample(distinct: DataFrame, size: int) -> np.ndarray:
-    """The vectors with the smallest hashes, in their commonest dimension rounded up to subspaces.
-
-    The filter spares each task from sending ``size`` vectors of its own to the final selection.
-    """
-    share = min(2 * (size + 16) / distinct.count(), 1)
-    likely = distinct.where(F.col("node") <= int(share * (2**64 - 2**12)) - 2**63)
-    vectors = likely.orderBy("node").limit(size).toArrow()["embedding"].combine_chunks()
+    """Some unit vectors in random order, in their commonest dimension rounded up to subspaces."""
+    vectors = hash_sample(distinct, F.col("node"), size).toArrow()["embedding"].combine_chunks()
     [(dimensions, _)] = Counter(vectors.value_lengths().to_pylist()).most_common(1)
     return _unit_vectors(vectors, dimensions + -dimensions % SUBSPACE_DIMENSIONS).astype(np.float32)
 
 
 def _indexed(distinct: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
-    """Add each vector's ``lists`` to probe, its own first, and its ``codes`` and coding ``error``."""
+    """Add each vector's ``lists`` to probe, its own first, its ``codes`` and their ``error``."""
 
     @F.arrow_udf("lists array<int>, codes binary, error float")
     def index(vectors: pa.Array) -> pa.Array:

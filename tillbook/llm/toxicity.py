@@ -18,7 +18,7 @@ from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import prepare_workers, whole_text, with_fields
+from tillbook.llm.corpus import hash_sample, prepare_workers, whole_text, with_fields
 from tillbook.llm.deobfuscation import Decoder, fit_decoder
 from tillbook.llm.texts import letter_words, owners, positions_in, ranges
 from tillbook.operators.joins import broadcast_if_small
@@ -61,14 +61,9 @@ def fit_toxicity_model(
     examples, all texts score the share of toxic examples, or 0 if there are no examples at all.
     """
     decoder = fit_decoder(docs)
-    chosen = checkpoint(
-        labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labels)
-    )
+    is_toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
+    by_id = labels.groupBy("doc_id").agg(is_toxic).dropna()
+    chosen = checkpoint(hash_sample(by_id, F.xxhash64("doc_id"), max_labels))
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     with scratch_folder(docs.sparkSession) as scratch:
