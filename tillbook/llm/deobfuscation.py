@@ -9,9 +9,10 @@ has a lattice of a single path, and passes as it is.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from itertools import groupby
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,7 @@ _SPELLED_OUT_LETTERS = 3
 _REMEMBERED = 300_000
 # A look-alike before a letter or, unless it is punctuation, after one; or a separator in a word.
 _DISGUISED = r"[0-9@$€!|+(*]\pL|\pL[0-9@$€]|[\pL0-9@$€][ .\-_*~/]+[\pL@$€]"
+_UNCERTAIN = re.compile(r"(.)\1+|[\W\d_]", re.DOTALL)
 
 Reading = tuple[str, float]
 
@@ -64,7 +66,7 @@ class Decoder:
         for history, total in followed.items():
             pruned = max(counts.get(history, 0) - total, 0) if history != " " else 0
             self._histories[history] = (kinds[history] + pruned, total + kinds[history] + pruned)
-        self._steps: dict[tuple[str, str], tuple[float, str]] = {}
+        self._steps: dict[str, tuple[float, str]] = {}
         self._decoded: dict[str, str] = {}
 
     def restore(self, texts: pa.Array) -> pa.Array:
@@ -81,8 +83,8 @@ class Decoder:
     def decode(self, token: str) -> str:
         """The likeliest meaning of a lower-case token; white space at its end is kept."""
         if (decoded := self._decoded.get(token)) is None:
-            if len(self._decoded) + len(self._steps) > _REMEMBERED:
-                self._decoded, self._steps = {}, {}
+            if len(self._decoded) > _REMEMBERED:
+                self._decoded.clear()
             typed = token.rstrip()
             decoded = self._viterbi(typed) + token[len(typed) :]
             if len(token) < 64:
@@ -97,6 +99,11 @@ class Decoder:
         """Keep the cheapest path per state of the language model, as a linked list of readings."""
         paths: dict[str, tuple[float, tuple]] = {" ": (0.0, ())}
         for readings in lattice(typed):
+            if len(paths) == len(readings) == 1 and readings[0][0].isalpha():
+                # Without a rival path there is nothing to weigh.
+                [(history, (_, path))], [(meant, _)] = paths.items(), readings
+                paths = {(history + meant)[1 - self._order :]: (0.0, (meant, path))}
+                continue
             extended: dict[str, tuple[float, tuple]] = {}
             for history, (cost, path) in paths.items():
                 for meant, channel_cost in readings:
@@ -116,7 +123,7 @@ class Decoder:
         """The cost of a text after a history, and the history after it."""
         total = 0.0
         for character in text:
-            cost, history = self._steps.get((history, character)) or self._step(history, character)
+            cost, history = self._steps.get(history + character) or self._step(history, character)
             total += cost
         return total, history
 
@@ -127,7 +134,9 @@ class Decoder:
             step = -math.log(self._probability(gram)), gram[1 - self._order :]
         else:
             step = 0.0 if history == " " else -math.log(self._probability(f"{history} ")), " "
-        self._steps[history, character] = step
+        if len(self._steps) > _REMEMBERED:
+            self._steps.clear()
+        self._steps[history + character] = step
         return step
 
     def _probability(self, gram: str) -> float:
@@ -145,24 +154,33 @@ def fit_decoder(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHAR
     return Decoder(dict(zip(kept["term"].to_pylist(), kept["n"].to_pylist())), order)
 
 
-def lattice(typed: str) -> Iterator[list[Reading]]:
-    """For each run of one character, what it may stand for and what the channel charges."""
-    end = 0
-    for character, run in groupby(typed):
-        start, end = end, end + len(list(run))
-        run = typed[start:end]
-        if character.isalpha():
-            yield _repetitions(character, len(run), 0.0)
-            continue
+def lattice(typed: str) -> Iterator[Sequence[Reading]]:
+    """For each part of a token, what it may stand for and what the channel charges for that."""
+    done = 0
+    for run in _UNCERTAIN.finditer(typed):
+        start, end = run.span()
+        if start > done:
+            yield [(typed[done:start], 0.0)]
         within = start > 0 and end < len(typed)
-        is_stray = character in LOOK_ALIKES and (within or character not in "!(*")
-        readings = [(run, STRAY_SYMBOL_COST if is_stray else 0.0)]
-        for letter in LOOK_ALIKES.get(character, ""):
-            readings += _repetitions(letter, len(run), LOOK_ALIKE_COST * len(run))
-        if within and character in _SEPARATORS:
-            after_single = start == 1 or typed[start - 2] in _SEPARATORS
-            readings.append(("", SPELLING_OUT_COST if after_single else BROKEN_WORD_COST))
-        yield readings
+        yield _readings(run[0], within, start < 2 or typed[start - 2] in _SEPARATORS)
+        done = end
+    if done < len(typed):
+        yield [(typed[done:], 0.0)]
+
+
+@lru_cache(maxsize=1024)
+def _readings(run: str, within_token: bool, after_single_letter: bool) -> Sequence[Reading]:
+    """The readings of a repeated letter, or of a run of one digit or symbol."""
+    character = run[0]
+    if character.isalpha():
+        return _repetitions(character, len(run), 0.0)
+    is_stray = character in LOOK_ALIKES and (within_token or character not in "!(*")
+    readings = [(run, STRAY_SYMBOL_COST if is_stray else 0.0)]
+    for letter in LOOK_ALIKES.get(character, ""):
+        readings += _repetitions(letter, len(run), LOOK_ALIKE_COST * len(run))
+    if within_token and character in _SEPARATORS:
+        readings.append(("", SPELLING_OUT_COST if after_single_letter else BROKEN_WORD_COST))
+    return readings
 
 
 def _repetitions(letter: str, times: int, cost: float) -> list[Reading]:
