@@ -173,20 +173,28 @@ def _count_first_appearances(sales_by_type: DataFrame) -> DataFrame:
             F.count_if("first_type").alias("new_sales"),
         )
     )
-    history = Window.partitionBy("customer_id").orderBy(*ROLLUP_KEYS)
+    history = Window.partitionBy("customer_id").orderBy("period", "type")
     is_known = F.col("customer_id").isNotNull()
 
-    def new_in(*period: str) -> Column:
-        here = F.struct("customer_id", *period)
-        return (is_known & ~here.eqNullSafe(F.lag(here).over(history))).cast("int")
+    def new_if(differs: Column) -> Column:
+        return (is_known & (F.isnull("previous") | differs)).cast("int")
 
-    flagged = per_customer.withColumns(
-        {
-            "customers": is_known.cast("int"),
-            "new_in_month": new_in("year", "month"),
-            "new_in_year": new_in("year"),
-            "new_ever": new_in(),
-        }
+    # One number per month, and the lowest of all for undated sales, so that one lag is enough.
+    period, previous = F.col("period"), F.col("previous")
+    flagged = (
+        per_customer.withColumn(
+            "period", F.coalesce(F.col("year") * 12 + F.col("month") - 1, F.lit(-(2**31)))
+        )
+        .withColumn("previous", F.lag(period).over(history))
+        .withColumns(
+            {
+                "customers": is_known.cast("int"),
+                "new_in_month": new_if(period != previous),
+                "new_in_year": new_if(F.floor(period / 12) != F.floor(previous / 12)),
+                "new_ever": new_if(F.lit(False)),
+            }
+        )
+        .drop("period", "previous")
     )
     figures = flagged.drop("customer_id", *ROLLUP_KEYS).columns
     return flagged.groupBy(*ROLLUP_KEYS).agg(*(F.sum(name).alias(name) for name in figures))
