@@ -12,5 +12,7 @@ def equivalent_sql(job: Callable) -> str | None:
     It reads the tables and feeds as views under their own names.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
