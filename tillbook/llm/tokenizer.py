@@ -21,16 +21,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillbook.llm.corpus import prepare_workers
-from tillbook.llm.texts import (
-    SPACE,
-    Words,
-    bounds_of,
-    character_offsets,
-    positions_in,
-    ranges,
-    strings,
-    utf8,
-)
+from tillbook.llm.texts import SPACE, Words, character_offsets, positions_in, ranges, strings, utf8
 
 # When a worker's words and their tokens outgrow this, it forgets the newer half, which are rarer.
 REMEMBERED_BYTES = 48 * 2**20
