@@ -3,14 +3,18 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCS, assert_extras_untouched, documents, prose
 from tests.support import frame, in_order, rows_of
+from tillbook.llm import decontamination
 from tillbook.llm.automaton import SuffixAutomaton
 from tillbook.llm.decontamination import Limits, decontaminate, find_contamination
+from tillbook.llm.texts import Words, letter_words
+from tillbook.llm.window_filter import WindowFilter
 
 ITEMS = "item_id long, text string"
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14)
@@ -41,6 +45,22 @@ def test_automaton_finds_the_longest_matches_and_all_windows(items, text):
     assert found == {number for number, hits in enumerate(by_item) if hits}
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(SEQUENCES, st.integers(1, 5)), max_size=5), st.lists(SEQUENCES))
+def test_window_filter_suspects_all_texts_with_a_window_and_given_room_no_other(items, texts):
+    def as_words(sequences: list) -> Words:
+        spelled = [" ".join("abc"[word] for word in sequence) for sequence in sequences]
+        return letter_words(pa.array(spelled, pa.string()))
+
+    roomy, crowded = WindowFilter(2**16), WindowFilter(8)
+    for item, size in items:
+        roomy.add(as_words([item]), [size])
+        crowded.add(as_words([item]), [size])
+    holds = [any(occurrences(text, *item) for item in items) for text in texts]
+    assert roomy.suspects(as_words(texts)).tolist() == holds
+    assert (crowded.suspects(as_words(texts)) >= holds).all()
+
+
 @pytest.mark.parametrize("block_bytes", [10_000, 400])
 def test_hits_equal_a_search_for_every_window(spark, small_batches, block_bytes):
     rng = random.Random(1)
@@ -84,6 +104,40 @@ def test_spans_are_cut_and_documents_over_the_coverage_limit_go(spark):
     assert_extras_untouched(rows)
 
 
+@pytest.mark.parametrize("block_bytes, filter_bytes", [(10_000, 1000), (100, 1000), (100, 1)])
+def test_windows_that_a_cut_joins_up_go_whichever_block_holds_them(
+    spark, monkeypatch, block_bytes, filter_bytes
+):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BYTES", filter_bytes)
+    other, filler = " ".join(reversed(QUESTION.split())), "lorem " * 30
+
+    def around(outer: str, inner: str) -> str:
+        return " ".join([*outer.split()[:6], inner, *outer.split()[6:]])
+
+    nested = [around(QUESTION, around(other, QUESTION)), around(other, around(QUESTION, other))]
+    docs = documents(spark, [*enumerate(filler + text for text in nested), *ODD_DOCS])
+    items = frame(spark, ITEMS, [(1, QUESTION), (2, other)])
+    rows = decontaminate(docs, items, block_bytes=block_bytes).collect()
+    assert in_order(row[:2] for row in rows) == in_order([(0, filler), (1, filler), *ODD_DOCS])
+    assert_extras_untouched(rows)
+
+
+def test_the_corpus_is_scanned_twice_however_many_blocks_there_are(spark):
+    rng, rows_read = random.Random(1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(item_id, prose(rng, 20)) for item_id in range(5)]
+    docs = frame(spark, "doc_id long, text string", [items[0], (1, QUESTION)])
+    docs = docs.mapInArrow(counted, docs.schema)
+    result = find_contamination(docs, frame(spark, ITEMS, items), block_bytes=50)
+    assert rows_of(result, "doc_id", "n_hit") == [(0, 20), (1, 0)]
+    assert rows_read.value == 2 * 2
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     kept = decontaminate(documents(spark, ODD_DOCS), frame(spark, ITEMS, []))
     assert rows_of(kept, "doc_id", "text") == in_order(ODD_DOCS)

@@ -5,8 +5,9 @@ A-Z in lower case. Documents are streamed through a suffix automaton of the item
 never shuffled. A match counts once it reaches a length limit or covers enough of an item; such a
 run of an item's words is called a *window*.
 
-The automaton is broadcast, so a benchmark is taken in blocks of bounded size. Every block after
-the first costs one more scan of the corpus.
+The automaton is broadcast, so a benchmark is taken in blocks of bounded size. With several blocks,
+a filter over all of them first sets aside the documents that cannot hold a window, and the rest go
+through every automaton. The result is the same, and the corpus is scanned twice at most.
 """
 
 from __future__ import annotations
@@ -20,17 +21,20 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.automaton import SuffixAutomaton
-from tillbook.llm.corpus import document_key, prepare_workers, spare_name, whole_text, with_fields
+from tillbook.llm.corpus import prepare_workers, spare_name, whole_text, with_fields
 from tillbook.llm.texts import Words, bounds_of, character_offsets, owners, positions_in, runs, utf8
-from tillbook.operators.joins import attach
+from tillbook.llm.window_filter import WindowFilter
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.session import checkpoint
 
 BLOCK_BYTES = 4 * 2**20
+# The filter is as large as the benchmark, up to this. It stays selective for about twice as much.
+MAX_FILTER_BYTES = 64 * 2**20
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
@@ -86,13 +90,12 @@ def decontaminate(
 
 
 class _Matcher:
-    """One block of items."""
+    """One block of items. Only one that is ``alone`` can tell when a cut text is clean."""
 
-    def __init__(self, items: pa.Table, limits: Limits):
-        words = _normalised_words(items["text"].combine_chunks())
+    def __init__(self, items: pa.Table, limits: Limits, alone: bool):
+        words, sizes = _words_and_window_sizes(items, limits)
         sequences = [words.codes[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
-        sizes = [limits.window_size(len(sequence)) for sequence in sequences]
-        self._automaton = SuffixAutomaton(sequences, sizes)
+        self._automaton, self._alone = SuffixAutomaton(sequences, sizes), alone
         self._shortest = min((size for size, x in zip(sizes, sequences) if x), default=1)
         self._vocabulary, self._item_ids = words.vocabulary, items["item_id"].to_pylist()
 
@@ -145,13 +148,15 @@ class _Matcher:
         return words, hit, items
 
     def _cleaned(self, texts: pa.Array, words: Words, hit: np.ndarray) -> list[str | None]:
-        """Cut out the hit words, and again wherever the two sides of a cut now form a window."""
+        """Cut out the hit words; if alone, again wherever the sides of a cut now form a window."""
         cleaned: list[str | None] = [None] * len(texts)
         rows = range(len(texts))
         while remains := _without_hits(texts, words, hit):
             rows, texts = [rows[row] for row in remains], pa.array(remains.values())
             for row, text in zip(rows, remains.values()):
                 cleaned[row] = text
+            if not self._alone:
+                break
             words, hit, _ = self._scan(texts)
         return cleaned
 
@@ -161,6 +166,11 @@ def _normalised_words(texts: pa.Array) -> Words:
     return Words.where(data, bounds, _IN_WORD[data])
 
 
+def _words_and_window_sizes(items: pa.Table, limits: Limits) -> tuple[Words, list[int]]:
+    words = _normalised_words(items["text"].combine_chunks())
+    return words, [limits.window_size(count) for count in np.diff(words.bounds).tolist()]
+
+
 def _without_hits(texts: pa.Array, words: Words, hit: np.ndarray) -> dict[int, str]:
     """For each text with a hit, by its number, the parts between the hits as lines."""
     data, bounds = utf8(texts)
@@ -180,32 +190,80 @@ def _with_findings(
     docs: DataFrame, items: DataFrame, limits: Limits, block_bytes: int
 ) -> tuple[DataFrame, str]:
     """The documents with a struct of findings, and the name of that column."""
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    key, name = spare_name(docs, "document"), spare_name(docs, "findings")
-    no_hits = F.lit(None).cast(f"array<struct<{_HITS}>>")
+    prepare_workers(docs.sparkSession)
+    share, name = docs.sparkSession.sparkContext.broadcast, spare_name(docs, "findings")
+    blocks = _blocks(items, block_bytes)
+    if len(blocks) == 1:
+        matcher = share(_Matcher(blocks[0].toArrow(), limits, alone=True))
+        return docs.withColumn(name, _findings(matcher)), name
+
+    windows, matchers = WindowFilter(min(len(blocks) * block_bytes, MAX_FILTER_BYTES)), []
+    for block in (rows.toArrow() for rows in blocks):
+        windows.add(*_words_and_window_sizes(block, limits))
+        matchers.append(share(_Matcher(block, limits, alone=False)))
+    filtered = docs.withColumn(name, _findings_if_clear(share(windows)))
+    is_clear, serial = F.col(name).isNotNull(), spare_name(docs, "serial")
+    suspects = filtered.where(~is_clear).drop(name)
+    suspects = checkpoint(suspects.withColumn(serial, F.monotonically_increasing_id()))
+    found = _examined_until_clean(suspects.select(F.col(serial).alias("serial"), "text"), matchers)
+    for matcher in matchers:
+        matcher.unpersist()
+    examined = suspects.join(found.toDF(serial, name), serial).drop(serial)
+    return filtered.where(is_clear).union(examined), name
+
+
+def _findings(matcher: Broadcast, earlier: Column | None = None) -> Column:
+    """What a block finds in ``text``, on top of the ``earlier`` hits of other blocks."""
+
+    @F.arrow_udf(_FINDINGS)
+    def examine(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        return matcher.value.examine(texts, hits)
+
+    return F.explode(F.array(examine(whole_text(), F.lit(earlier).cast(f"array<struct<{_HITS}>>"))))
+
+
+def _findings_if_clear(windows: Broadcast) -> Column:
+    """The findings for a ``text`` that cannot hold a window, and null for any other."""
+
+    @F.arrow_udf("long")
+    def count_if_clear(texts: pa.Array) -> pa.Array:
+        words = _normalised_words(texts)
+        return pa.array(np.diff(words.bounds), mask=windows.value.suspects(words))
+
+    def without_hits(n_words: Column) -> Column:
+        findings = F.struct(n_words, F.lit(0), F.array(), F.array(), F.lit(None))
+        return F.when(n_words.isNotNull(), findings.cast(f"struct<{_FINDINGS}>"))
 
-    def findings(block: DataFrame, earlier: Column) -> Column:
-        matcher = spark.sparkContext.broadcast(_Matcher(block.toArrow(), limits))
+    return F.explode(F.transform(F.array(count_if_clear(whole_text())), without_hits))
+
+
+def _examined_until_clean(texts: DataFrame, matchers: Sequence[Broadcast]) -> DataFrame:
+    """(serial, found) for (serial, text), cutting again wherever the sides of a cut form a window.
+
+    Every cut leaves fewer words, which tells a text's first pass from its last.
+    """
+    passes = [_examined(texts, matchers)]
+    while not (cut := passes[-1].where("found.n_hit > 0")).isEmpty():
+        remains = cut.select("serial", F.col("found.cleaned").alias("text"))
+        passes.append(_examined(remains, matchers).where("found.n_hit > 0"))
+    cleaned = F.min_by("found.cleaned", "found.n_words")
+    found = F.max_by("found", "found.n_words").withField("cleaned", cleaned)
+    return reduce(DataFrame.union, passes).groupBy("serial").agg(found.alias("found"))
 
-        @F.arrow_udf(_FINDINGS)
-        def examine(texts: pa.Array, hits: pa.Array) -> pa.Array:
-            return matcher.value.examine(texts, hits)
 
-        return F.explode(F.array(examine(whole_text(), earlier)))
+def _examined(texts: DataFrame, matchers: Sequence[Broadcast]) -> DataFrame:
+    """(serial, found) for (serial, text): the hits of all blocks together, cut out once."""
 
-    def hits_of(block: DataFrame) -> DataFrame:
-        found = docs.select(document_key().alias(key), findings(block, no_hits).alias("found"))
-        hits = F.first(F.struct("found.spans", "found.items")).alias("hits")
-        return checkpoint(found.where(F.col("found.n_hit") > 0).groupBy(key).agg(hits))
+    def hits_of(matcher: Broadcast) -> DataFrame:
+        found = texts.withColumn("found", _findings(matcher)).where("found.n_hit > 0")
+        hits = F.struct("found.spans", "found.items").alias("hits")
+        return checkpoint(found.select("serial", hits))
 
-    last, *others = _blocks(items, block_bytes)
-    if not others:
-        return docs.withColumn(name, findings(last, no_hits)), name
+    *others, last = matchers
     hits = reduce(DataFrame.union, map(hits_of, others))
-    earlier = hits.groupBy(key).agg(F.collect_list("hits").alias(name))
-    marked = attach(docs.withColumn(key, document_key()), earlier, key, "left").drop(key)
-    return marked.withColumn(name, findings(last, F.col(name))), name
+    earlier = hits.groupBy("serial").agg(F.collect_list("hits").alias("earlier"))
+    found = _findings(last, F.col("earlier")).alias("found")
+    return checkpoint(texts.join(earlier, "serial", "left").select("serial", found))
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
