@@ -29,7 +29,7 @@ TILE_SIZE = 256
 _SHINGLES_PER_ROW = 8
 
 
-def simhash(rows: DataFrame, folder: str, shingle_words: int = 1) -> DataFrame:
+def simhash(rows: DataFrame, folder: str, shingle_words: int) -> DataFrame:
     """Replace the array ``words`` by a ``fingerprint``; the other columns must identify a row.
 
     A bit is set if it is set in over half of the XXH64 hashes of the shingles: all runs of
@@ -63,8 +63,12 @@ def covering_masks(max_distance: int, count: int, unit_bits: int, agreement: flo
     blocks = [0] * (max_distance + kept)
     for bit in range(BITS):
         blocks[bit // unit_bits % len(blocks)] |= 1 << bit
-    masks = (sum(chosen) for chosen in combinations(blocks, kept))
-    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
+    return [signed(sum(chosen)) for chosen in combinations(blocks, kept)]
+
+
+def signed(mask: int) -> int:
+    """The ``long`` with the same 64 bits."""
+    return int.from_bytes(mask.to_bytes(8), signed=True)
 
 
 @dataclass(frozen=True)
