@@ -47,6 +47,17 @@ def test_recall_of_pairs_just_above_the_threshold(spark, monkeypatch):
     assert sum(row[1] for row in found) >= 0.97 * sum(row[1] for row in expected) > 1500
 
 
+def test_recall_of_correlated_vectors_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "LIST_SIZE", 16)
+    rng = np.random.default_rng(4)
+    axes = np.linalg.qr(rng.normal(size=(128, 6))).Q.T
+    vectors = unit(rng.normal(size=(4000, 6))) @ axes + rng.normal(0, 0.002, (4000, 128))
+    found, expected = search_both_ways(spark, vectors, np.zeros(4000, int))
+    assert all(got[1] <= wanted[1] for got, wanted in zip(found, expected, strict=True))
+    n_found, n_true = (sum(row[1] for row in rows) for rows in (found, expected))
+    assert n_found >= 0.99 * n_true > 10_000
+
+
 def test_a_crowd_spread_over_many_tiles_is_counted_exactly(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "TILE_SIZE", 40)
     rng = np.random.default_rng(2)

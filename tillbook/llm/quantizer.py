@@ -36,10 +36,18 @@ class Quantizer:
         """Each vector's nearest lists, its own first."""
         return _nearest(vectors, self.centroids, count)
 
+    def list_ranks(self, vectors: np.ndarray) -> np.ndarray:
+        """How many probes it takes each vector (rows) to reach each list (columns)."""
+        order = self.nearest_lists(vectors, len(self.centroids))
+        ranks = np.empty(order.shape, np.min_scalar_type(order.shape[1]))
+        np.put_along_axis(ranks, order, np.arange(1, order.shape[1] + 1), axis=1)
+        return ranks
+
     def sufficient_probes(self, sample: np.ndarray, cosine: float, recall: float) -> int:
         """How many lists must be probed to find a share ``recall`` of the hardest neighbours.
 
-        Each sample vector is given a neighbour at exactly the cosine, in a random direction.
+        Each sample vector is given a neighbour at exactly the cosine, in a random direction. Real
+        neighbours along correlated dimensions need more probes, so this is only a lower limit.
         """
         noise = np.random.default_rng(0).standard_normal(sample.shape, np.float32)
         noise -= sample * (noise * sample).sum(axis=1, keepdims=True)

@@ -3,7 +3,8 @@
 Every distinct vector is indexed, and probes its nearest lists. The asymmetric distance to a coded
 member, less that member's coding error, is a lower bound of their true distance, so the shortlist
 loses nothing; exact cosines then decide. Links can be missed only through lists that are not
-probed, and the number of probes is set from the recall that is asked for.
+probed. The probes are raised until sampled vectors reach their true neighbours, found by comparing
+them with the whole table, at the recall that is asked for.
 
 A list's members and queries are cut into tiles of bounded size. A tile reports link counts and a
 spanning forest rather than pairs, so a crowd of near copies stays linear in its output.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ TILE_SIZE = 1024
 
 _SAMPLES_PER_LIST = 32
 _CALIBRATION_SIZE = 4096
+_COSINES_AT_ONCE = 2**21
 # Room for single-precision rounding in the lower bound.
 _ROUNDING = 5e-3
 _LINKS = "node long, n_links long, root long"
@@ -104,6 +107,8 @@ def _search(distinct: DataFrame, min_cosine: float, recall: float, sample_size:
 
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(quantizer)
+    if probes < len(quantizer.centroids):
+        probes = max(probes, _probes_for_true_neighbours(distinct, shared, min_cosine, recall))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, shared.value, min_cosine)
@@ -119,13 +124,59 @@ def _sample(distinct: DataFrame, size: int) -> np.ndarray:
     return _unit_vectors(vectors, dimensions + -dimensions % SUBSPACE_DIMENSIONS).astype(np.float32)
 
 
+def _probes_for_true_neighbours(
+    distinct: DataFrame, shared: Broadcast, min_cosine: float, recall: float
+) -> int:
+    """The probes with which a share ``recall`` of sampled vectors reach all of their neighbours.
+
+    The share holds among those that have any, both by number and weighted by their links.
+    """
+    rows = distinct.select("node", F.xxhash64("space").alias("space"), "embedding")
+    sample = hash_sample(rows, F.xxhash64("node"), _CALIBRATION_SIZE).toArrow()
+    points = _points(sample["embedding"].combine_chunks(), shared.value)
+    sampled = rows.sparkSession.sparkContext.broadcast((sample, shared.value.list_ranks(points)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        quantizer, (queries, ranks) = shared.value, sampled.value
+        query_nodes, query_spaces = queries["node"].to_numpy(), queries["space"].to_numpy()
+        query_vectors = queries["embedding"].combine_chunks()
+        for batch in batches:
+            nodes, spaces = batch["node"].to_numpy(), batch["space"].to_numpy()
+            probes, links = np.zeros((2, len(queries)), np.int64)
+            for space in np.intersect1d(spaces, query_spaces):
+                members, asking = (np.flatnonzero(x == space) for x in (spaces, query_spaces))
+                vectors = batch["embedding"].take(members)
+                homes = quantizer.nearest_lists(_points(vectors, quantizer), 1)[:, 0]
+                exact = _unit_vectors(vectors, len(vectors[0])).T
+                for own in np.array_split(asking, len(asking) * len(homes) // _COSINES_AT_ONCE + 1):
+                    cosines = _unit_vectors(query_vectors.take(own), len(exact)) @ exact
+                    linked = (cosines >= min_cosine) & (query_nodes[own, None] != nodes[members])
+                    probes[own] = (ranks[np.ix_(own, homes)] * linked).max(axis=1)
+                    links[own] = linked.sum(axis=1)
+            found = pa.record_batch({"node": query_nodes, "probes": probes, "links": links})
+            yield found.filter(links > 0)
+
+    needs = rows.mapInArrow(compare, "node long, probes long, links long").groupBy("node")
+    needs = needs.agg(F.max("probes"), F.sum("links")).drop("node").collect()
+    sampled.unpersist()
+    if not needs:
+        return 1
+    probes, links = np.array(needs).T
+    shares = (np.quantile(probes, recall, method="inverted_cdf", weights=x) for x in (None, links))
+    return int(max(shares))
+
+
+def _points(vectors: pa.ListArray, quantizer: Quantizer) -> np.ndarray:
+    return _unit_vectors(vectors, quantizer.centroids.shape[1]).astype(np.float32)
+
+
 def _indexed(distinct: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
     """Add each vector's ``lists`` to probe, its own first, its ``codes`` and their ``error``."""
 
     @F.arrow_udf("lists array<int>, codes binary, error float")
     def index(vectors: pa.Array) -> pa.Array:
         quantizer = shared.value
-        points = _unit_vectors(vectors, quantizer.centroids.shape[1]).astype(np.float32)
+        points = _points(vectors, quantizer)
         lists = quantizer.nearest_lists(points, probes)
         codes, errors = quantizer.encode(points, lists[:, 0])
         bounds = np.arange(len(lists) + 1) * lists.shape[1]
@@ -142,13 +193,12 @@ def _indexed(distinct: DataFrame, shared: Broadcast, probes: int) -> DataFrame:
 def _tiles(indexed: DataFrame) -> DataFrame:
     """Send each vector, as a member and as a query, to the tiles of lists where it is needed.
 
-    Two lists need to meet only once, so a vector probes no list with a lower number than its own.
+    Only members keep their ``lists``, which tell whether a pair also meets the other way round.
     """
-    home = F.col("lists")[0]
-    members = indexed.withColumns({"list": home, "is_member": F.lit(True)})
-    onward = F.explode(F.filter("lists", lambda number: number >= home))
-    queries = indexed.withColumn("list", onward).withColumn("is_member", F.lit(False))
-    visits = members.union(queries).withColumn("at_home", F.col("list") == home).drop("lists")
+    indexed = indexed.withColumn("home", F.col("lists")[0])
+    members = indexed.withColumns({"list": F.col("home"), "is_member": F.lit(True)})
+    queries = indexed.withColumn("list", F.explode("lists")).withColumn("is_member", F.lit(False))
+    visits = members.unionByName(queries.drop("lists"), allowMissingColumns=True)
     is_member = F.col("is_member")
     shapes = visits.groupBy("space", "list").agg(
         F.ceil(F.count_if(is_member) / TILE_SIZE).alias("rows"),
@@ -173,15 +223,20 @@ def _links_in_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> p
 
     vectors, nodes = tile["embedding"].combine_chunks(), column("node")
     members, queries = np.flatnonzero(column("is_member")), np.flatnonzero(~column("is_member"))
+    if not len(members):
+        return pa.table(dict.fromkeys(("node", "n_links", "root"), nodes[:0]))
     codes = np.frombuffer(b"".join(column("codes")[members]), np.uint8)
-    points = _unit_vectors(vectors.take(queries), quantizer.centroids.shape[1]).astype(np.float32)
+    points = _points(vectors.take(queries), quantizer)
     distances = quantizer.asymmetric_distances(
         codes.reshape(-1, len(quantizer.codebooks)), column("list")[0], points
     )
     reach = math.sqrt(2 - 2 * min_cosine) + column("error")[members] + _ROUNDING
     shortlist = distances <= reach[:, None]
-    # Two members of a list find each other twice, and each finds itself.
-    shortlist &= ~column("at_home")[queries] | (nodes[members, None] < nodes[queries])
+    # Two vectors that probe each other's lists meet twice, and each meets itself.
+    lists = tile["lists"].combine_chunks().take(members).flatten().to_numpy()
+    probed = np.zeros((len(members), len(quantizer.centroids)), bool)
+    np.put_along_axis(probed, lists.reshape(len(members), -1), True, axis=1)
+    shortlist &= ~probed[:, column("home")[queries]] | (nodes[members, None] < nodes[queries])
 
     rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
     members, queries = members[rows], queries[columns]
