@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_DOCS, assert_extras_untouched, documents, prose
 from tests.support import frame, rows_of
 from tillbook.llm.corpus import hash_sample
-from tillbook.llm.deobfuscation import lattice
+from tillbook.llm.deobfuscation import fit_decoder, lattice
 from tillbook.llm.toxicity import fit_toxicity_model, restore_texts, score_toxicity
 
 INSULTS = ["idiot", "stupid", "loser", "fool"]
@@ -80,6 +80,12 @@ def test_held_out_texts_are_caught_also_in_disguise(spark, model):
     assert [score >= 0.5 for _, score in scores] == [bool(insults) for insults in cases]
 
 
+def test_a_rare_word_of_a_large_corpus_is_restored(spark):
+    docs = [*enumerate(["a good day " * 20_000] * 30), (30, "vixily")]
+    decoder = fit_decoder(documents(spark, docs))
+    assert decoder.decode("v1xi1y") == "vixily"
+
+
 def test_a_sample_holds_the_smallest_hashes_however_the_rows_are_dealt(spark):
     by_hash = spark.range(2000).orderBy(F.xxhash64("id")).collect()
     for size, partitions in [(10, 1), (10, 7), (5000, 3)]:

@@ -20,12 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frequencies import frequent_terms, ngram_counts, word_counts
+from tillbook.llm.frequencies import ngram_counts, word_counts
 from tillbook.llm.texts import SPACE, Words, character_offsets, runs, strings, utf8
-from tillbook.sources.files import scratch_folder, stored
 
 ORDER = 5
-MIN_SHARE = 1e-6
 
 # The letters that a digit or symbol commonly stands for.
 LOOK_ALIKES = {
@@ -60,12 +58,8 @@ class Decoder:
         for gram, count in counts.items():
             followed[gram[:-1]] += count
             kinds[gram[:-1]] += 1
-        # Witten-Bell smoothing, where the counts of n-grams too rare to keep back off as well. A
-        # single space is counted at both ends of a word but followed only at its start.
-        self._histories = {}
-        for history, total in followed.items():
-            pruned = max(counts.get(history, 0) - total, 0) if history != " " else 0
-            self._histories[history] = (kinds[history] + pruned, total + kinds[history] + pruned)
+        # Witten-Bell smoothing: a history backs off by the number of characters seen after it.
+        self._histories = {x: (kinds[x], total + kinds[x]) for x, total in followed.items()}
         self._steps: dict[str, tuple[float, str]] = {}
         self._decoded: dict[str, str] = {}
 
@@ -146,12 +140,10 @@ class Decoder:
         return (self._counts.get(gram, 0) + spare * lower) / total
 
 
-def fit_decoder(docs: DataFrame, order: int = ORDER, min_share: float = MIN_SHARE) -> Decoder:
-    """Count the character n-grams of all documents; at most ``order / min_share`` are kept."""
-    with scratch_folder(docs.sparkSession) as scratch:
-        grams = stored(ngram_counts(word_counts(docs, F.lit("")), order), scratch)
-        kept = frequent_terms(grams, min_share, kind=F.length("term"))
-    return Decoder(dict(zip(kept["term"].to_pylist(), kept["n"].to_pylist())), order)
+def fit_decoder(docs: DataFrame, order: int = ORDER) -> Decoder:
+    """Count the character n-grams of all documents; each is kept, however rare."""
+    grams = ngram_counts(word_counts(docs, F.lit("")), order).select("term", "n").toArrow()
+    return Decoder(dict(zip(grams["term"].to_pylist(), grams["n"].to_pylist())), order)
 
 
 def lattice(typed: str) -> Iterator[Sequence[Reading]]:
