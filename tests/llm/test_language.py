@@ -55,6 +55,23 @@ def test_known_words_come_before_their_ngrams(spark):
     assert math.isclose(shared["score"], 3 / 5, rel_tol=1e-6)
 
 
+def test_rare_words_score_the_same_as_if_they_were_broadcast(spark):
+    rows = [("abab shared" + " xyxy" * 20, "aa"), ("ababa babab shared " * 7, "bb")]
+    texts = ["abab", "abab", "abab ababab abab xyxy", "shared", "ababab"]
+    docs = documents(spark, [*enumerate(texts), *ODD_DOCS])
+
+    def identified(min_share: float) -> list:
+        model = fit_language_model(frame(spark, LABELLED, rows), min_share=min_share)
+        result = identify_language(docs, model).orderBy("doc_id", "text").collect()
+        assert_extras_untouched(result)
+        return result
+
+    joined, broadcast = identified(0.2), identified(1e-9)
+    assert [row.lang_pred for row in joined if row.text == "abab"] == ["aa", "aa"]
+    assert [row[:-1] for row in joined] == [row[:-1] for row in broadcast]
+    assert [x.score for x in joined] == pytest.approx([x.score for x in broadcast], rel=1e-5)
+
+
 def test_odd_rows(spark, model):
     rows = identify_language(documents(spark, [*ODD_DOCS, (1, "漢字"), (2, "́")]), model).collect()
     assert len(rows) == len(ODD_DOCS) + 2

@@ -48,24 +48,28 @@ def ngram_counts(words: DataFrame, longest: int) -> DataFrame:
     return _summed(words.mapInArrow(count, words.schema))
 
 
-def frequent_terms(counts: DataFrame, min_share: float, kind: Column | None = None) -> pa.Table:
-    """Collect (group, term, n, share) for terms with ``min_share`` or more of their group's count.
+def term_shares(counts: DataFrame, kind: Column | None = None) -> DataFrame:
+    """(group, term, n, share): each term's part of its group's count.
 
-    With a ``kind``, such as an n-gram's length, shares are taken within each kind. At most
-    ``1 / min_share`` terms per group and kind can qualify, however large the corpus is.
+    With a ``kind``, such as an n-gram's length, shares are taken within each kind.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
     counts = counts.withColumn("kind", F.lit("all") if kind is None else kind)
     totals = checkpoint(counts.groupBy("group", "kind").agg(F.sum("n").alias("total")))
-    return (
-        counts.join(broadcast_if_small(totals), ["group", "kind"])
-        .select("group", "term", "n", (F.col("n") / F.col("total")).alias("share"))
-        .where(F.col("share") >= min_share)
-        .toArrow()
+    return counts.join(broadcast_if_small(totals), ["group", "kind"]).select(
+        "group", "term", "n", (F.col("n") / F.col("total")).alias("share")
     )
 
 
+def frequent_terms(counts: DataFrame, min_share: float) -> pa.Table:
+    """Collect the :func:`term_shares` of ``min_share`` or more.
+
+    At most ``1 / min_share`` terms per group can qualify, however large the corpus is.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("min_share must be above 0 and at most 1")
+    return term_shares(counts).where(F.col("share") >= min_share).toArrow()
+
+
 def _counts_batch(groups: pa.Array, terms: pa.Array, n: pa.Array | np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"group": groups, "term": terms.cast(groups.type), "n": n})
 

@@ -2,22 +2,28 @@
 
 After Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method for language
 identification", 2016.
+
+Frequent words and the n-grams are broadcast. All other learned words stay in a table, to which the
+documents' words are joined, so only words that were never seen back off.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import prepare_workers, spare_name, whole_text, with_fields
-from tillbook.llm.frequencies import frequent_terms, ngram_counts, word_counts
-from tillbook.llm.texts import character_ngrams, letter_words, positions_in
+from tillbook.llm.frequencies import frequent_terms, ngram_counts, term_shares, word_counts
+from tillbook.llm.texts import bounds_of, character_ngrams, letter_words, positions_in
+from tillbook.operators.joins import broadcast_if_small
+from tillbook.session import checkpoint, new_folder
 from tillbook.sources.files import scratch_folder, stored
 
 UNDETERMINED = "und"
@@ -45,26 +51,39 @@ class LogFrequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The frequencies of words, and of n-grams by their length, in each of the ``languages``."""
+    """The frequencies of words, and of n-grams by their length, in each of the ``languages``.
+
+    ``words`` holds the frequent ones. ``rare_words`` (word, gains) has the hash of every other, and
+    by how much its log frequency in each language exceeds the score of its n-grams.
+    """
 
     languages: Sequence[str]
     words: LogFrequencies
     ngrams: dict[int, LogFrequencies]
+    rare_words: DataFrame | None = None
+
+    def predict(self, texts: pa.Array, gains: np.ndarray | None = None) -> pa.StructArray:
+        """The likeliest language of each text, and its probability under equal priors.
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text, and its probability under equal priors."""
+        ``gains``, by (text, language), are the means over a text's words outside ``words``.
+        """
+        if self.rare_words is not None and gains is None:
+            raise ValueError("this model keeps words in a table; use identify_language")
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             words = letter_words(texts)
-            by_word, owners = self._word_scores(words.vocabulary), words.owners
+            by_word, owners = self.word_scores(words.vocabulary), words.owners
             totals = np.stack([np.bincount(owners, x[words.codes], len(texts)) for x in by_word.T])
+            if gains is not None:
+                outside = positions_in(words.vocabulary, self.words.terms) < 0
+                totals = totals + gains.T * np.bincount(owners, outside[words.codes], len(texts))
             told = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             best[told] = totals.argmax(axis=0)[told]
             score[told] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)[told]
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
 
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
+    def word_scores(self, words: pa.Array) -> np.ndarray:
         """A known word's log frequencies, or else the mean of its longest known n-grams'."""
         scores = np.zeros((len(words), len(self.languages)), np.float32)
         rows = positions_in(words, self.words.terms)
@@ -87,27 +106,76 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of all documents whose ``lang`` is not null.
 
-    A term is known to a language if it has at least ``min_share`` of that language's terms of its
-    kind. That bounds the model at ``(1 + longest_ngram) / min_share`` terms per language. Rarer
-    words are scored like unseen ones, by their n-grams.
+    A word is broadcast if it has at least ``min_share`` of some language's words; the rest are
+    written to a new folder in the session's shared one. The predictions are the same either way.
     """
-    with scratch_folder(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    with scratch_folder(spark) as scratch:
         labelled = docs.where(F.col("lang").isNotNull())
         word_table = stored(word_counts(labelled, F.col("lang")), f"{scratch}/words")
         gram_table = stored(ngram_counts(word_table, longest_ngram), f"{scratch}/ngrams")
-        words = frequent_terms(word_table, min_share)
         # The padding alone says nothing about a word in an unknown script.
-        grams = frequent_terms(gram_table.where(F.col("term") != " "), min_share, F.length("term"))
-    languages = sorted(grams["group"].unique().to_pylist())
-
-    def frequencies(shares: pa.Table) -> LogFrequencies:
-        rarest = pc.min(shares["share"]).as_py() or min_share
-        return LogFrequencies.of(shares, languages, unseen=rarest / 10)
-
-    lengths = pc.utf8_length(grams["term"])
-    sizes = range(1, longest_ngram + 1)
-    ngrams = {size: frequencies(grams.filter(pc.equal(lengths, size))) for size in sizes}
-    return LanguageModel(languages, frequencies(words), ngrams)
+        grams = term_shares(gram_table.where(F.col("term") != " "), F.length("term")).toArrow()
+        languages = sorted(grams["group"].unique().to_pylist())
+
+        def frequencies(size: int) -> LogFrequencies:
+            own = grams.filter(pc.equal(pc.utf8_length(grams["term"]), size))
+            return LogFrequencies.of(own, languages, _unseen_share(pc.min(own["share"]).as_py()))
+
+        ngrams = {size: frequencies(size) for size in range(1, longest_ngram + 1)}
+        shares = term_shares(word_table)
+        unseen = _unseen_share(shares.agg(F.min("share")).first()[0])
+        terms = pa.table({"term": frequent_terms(word_table, min_share)["term"].unique()})
+        frequent = F.broadcast(spark.createDataFrame(terms, "term string"))
+        words = shares.join(frequent, "term", "left_semi").toArrow()
+        model = LanguageModel(languages, LogFrequencies.of(words, languages, unseen), ngrams)
+        if len(words) == word_table.count():
+            return model
+        gains = _word_gains(shares.join(frequent, "term", "left_anti"), model, unseen)
+        return replace(model, rare_words=stored(gains, new_folder(spark, "words")))
+
+
+def _unseen_share(rarest: float | None) -> float:
+    return (rarest or 1) / 10
+
+
+def _word_gains(shares: DataFrame, model: LanguageModel, unseen: float) -> DataFrame:
+    """(word, gains) for the words of (group, term, share), which the model does not hold."""
+    shared = shares.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<float>")
+    def gains(terms: pa.Array, by_language: pa.Array) -> pa.Array:
+        scores = shared.value.word_scores(terms)
+        values = np.log(by_language.flatten().to_numpy().astype(np.float32)) - scores.ravel()
+        return pa.ListArray.from_arrays(np.arange(len(terms) + 1) * scores.shape[1], values)
+
+    own = (F.when(F.col("group") == x, F.col("share")).otherwise(unseen) for x in model.languages)
+    words = shares.groupBy("term").agg(F.array(*map(F.max, own)).alias("shares"))
+    return words.select(F.xxhash64("term").alias("word"), gains("term", "shares").alias("gains"))
+
+
+def _text_gains(docs: DataFrame, rare_words: DataFrame, shared: Broadcast) -> DataFrame:
+    """(digest, gains): per text, the mean gains of its infrequent words, unaffected by copies."""
+
+    def infrequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = letter_words(batch["text"])
+            outside = (positions_in(words.vocabulary, shared.value.words.terms) < 0)[words.codes]
+            terms = words.vocabulary.take(words.codes[outside]).cast(batch["text"].type)
+            terms = pa.ListArray.from_arrays(bounds_of(outside)[words.bounds], terms)
+            yield pa.record_batch({"digest": batch["digest"], "terms": terms})
+
+    columns = range(len(shared.value.languages))
+    means = (F.avg(F.coalesce(F.get("gains", column), F.lit(0))) for column in columns)
+    return (
+        docs.select(F.xxhash64(whole_text()).alias("digest"), whole_text().alias("text"))
+        .mapInArrow(infrequent, "digest long, terms array<string>")
+        .select("digest", F.explode("terms").alias("term"))
+        .select("digest", F.xxhash64("term").alias("word"))
+        .join(rare_words, "word", "left")
+        .groupBy("digest")
+        .agg(F.array(*means).alias("gains"))
+    )
 
 
 def identify_language(
@@ -119,14 +187,22 @@ def identify_language(
     learned nothing. Ties, as for a script never seen, go to the first language by name.
     """
     prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare_words=None))
 
     @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
-
+    def predict(texts: pa.Array, gains: pa.Array) -> pa.Array:
+        shape = len(texts), len(shared.value.languages)
+        return shared.value.predict(texts, gains.flatten().to_numpy().reshape(shape))
+
+    digest, found = spare_name(docs, "text_digest"), spare_name(docs, "word_gains")
+    gains = F.array_repeat(F.lit(0.0), len(model.languages))
+    if model.rare_words is not None:
+        by_text = checkpoint(_text_gains(docs, model.rare_words, shared)).toDF(digest, found)
+        same_text = F.xxhash64(whole_text()) == F.col(digest)
+        docs = docs.join(broadcast_if_small(by_text), same_text, "left")
+        gains = F.coalesce(found, gains)
     named = f"struct<`{language}`: string, `{score}`: double>"
-    return with_fields(docs, predict(whole_text()).cast(named))
+    return with_fields(docs, predict(whole_text(), gains).cast(named)).drop(digest, found)
 
 
 def keep_identified(
