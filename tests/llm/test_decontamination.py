@@ -138,6 +138,20 @@ def test_the_corpus_is_scanned_twice_however_many_blocks_there_are(spark):
     assert rows_read.value == 2 * 2
 
 
+def test_the_items_of_several_blocks_are_indexed_in_tasks_only(spark, monkeypatch):
+    indexed_here, split = [], decontamination._normalised_words
+    monkeypatch.setattr(
+        decontamination, "_normalised_words", lambda x: indexed_here.extend(x) or split(x)
+    )
+    monkeypatch.setattr(decontamination, "_BUNDLE_BYTES", 200, raising=False)
+    rng = random.Random(1)
+    items = [(item_id, prose(rng, 20)) for item_id in range(5)]
+    table = frame(spark, ITEMS, items)
+    result = find_contamination(documents(spark, items), table, block_bytes=200)
+    assert rows_of(result, "doc_id", "n_hit", "items") == [(x, 20, [str(x)]) for x in range(5)]
+    assert not indexed_here
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     kept = decontaminate(documents(spark, ODD_DOCS), frame(spark, ITEMS, []))
     assert rows_of(kept, "doc_id", "text") == in_order(ODD_DOCS)

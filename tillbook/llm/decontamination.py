@@ -5,16 +5,18 @@ A-Z in lower case. Documents are streamed through a suffix automaton of the item
 never shuffled. A match counts once it reaches a length limit or covers enough of an item; such a
 run of an item's words is called a *window*.
 
-The automaton is broadcast, so a benchmark is taken in blocks of bounded size. With several blocks,
-a filter over all of them first sets aside the documents that cannot hold a window, and the rest go
-through every automaton. The result is the same, and the corpus is scanned twice at most.
+A benchmark is taken in blocks of bounded size, and the automaton of a single block is broadcast.
+With several blocks, tasks build and store the automata. A filter over all of them first sets aside
+the documents that cannot hold a window, and the rest meet every automaton in bundles. The result
+is the same, and the corpus is scanned twice at most.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.automaton import SuffixAutomaton
-from tillbook.llm.corpus import prepare_workers, spare_name, whole_text, with_fields
+from tillbook.llm.corpus import BATCH_BYTES, prepare_workers, spare_name, whole_text, with_fields
 from tillbook.llm.texts import Words, bounds_of, character_offsets, owners, positions_in, runs, utf8
-from tillbook.llm.window_filter import WindowFilter
+from tillbook.llm.window_filter import PARTS, WindowFilter, merged_parts
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.session import checkpoint
 
@@ -36,6 +38,8 @@ BLOCK_BYTES = 4 * 2**20
 # The filter is as large as the benchmark, up to this. It stays selective for about twice as much.
 MAX_FILTER_BYTES = 64 * 2**20
 
+_BUNDLE_BYTES = 8 * 2**20
+_MAX_FILTER_TASKS = 256
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
 _HITS = f"spans array<struct<{', '.join(f'{x} long' for x in _SPAN_FIELDS)}>>, items array<string>"
@@ -192,26 +196,47 @@ def _with_findings(
     """The documents with a struct of findings, and the name of that column."""
     prepare_workers(docs.sparkSession)
     share, name = docs.sparkSession.sparkContext.broadcast, spare_name(docs, "findings")
-    blocks = _blocks(items, block_bytes)
-    if len(blocks) == 1:
-        matcher = share(_Matcher(blocks[0].toArrow(), limits, alone=True))
+    blocks, n_blocks = _blocks(items, block_bytes)
+    if n_blocks == 1:
+        matcher = share(_Matcher(blocks.toArrow(), limits, alone=True))
         return docs.withColumn(name, _findings(matcher)), name
 
-    windows, matchers = WindowFilter(min(len(blocks) * block_bytes, MAX_FILTER_BYTES)), []
-    for block in (rows.toArrow() for rows in blocks):
-        windows.add(*_words_and_window_sizes(block, limits))
-        matchers.append(share(_Matcher(block, limits, alone=False)))
+    windows = _window_filter(blocks, limits, min(n_blocks * block_bytes, MAX_FILTER_BYTES))
+    matchers = _stored_matchers(blocks, limits)
     filtered = docs.withColumn(name, _findings_if_clear(share(windows)))
     is_clear, serial = F.col(name).isNotNull(), spare_name(docs, "serial")
     suspects = filtered.where(~is_clear).drop(name)
     suspects = checkpoint(suspects.withColumn(serial, F.monotonically_increasing_id()))
     found = _examined_until_clean(suspects.select(F.col(serial).alias("serial"), "text"), matchers)
-    for matcher in matchers:
-        matcher.unpersist()
     examined = suspects.join(found.toDF(serial, name), serial).drop(serial)
     return filtered.where(is_clear).union(examined), name
 
 
+def _window_filter(items: DataFrame, limits: Limits, n_bytes: int) -> WindowFilter:
+    """The filter of all items, filled and merged in tasks."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = WindowFilter(n_bytes)
+        for batch in batches:
+            own.add(*_words_and_window_sizes(pa.table(batch), limits))
+        yield own.parts()
+
+    parts = items.select("text").coalesce(_MAX_FILTER_TASKS).mapInArrow(fill, PARTS)
+    windows = WindowFilter(n_bytes)
+    for part in parts.groupBy("start").applyInArrow(merged_parts, PARTS).collect():
+        windows.add_part(*part)
+    return windows
+
+
+def _stored_matchers(blocks: DataFrame, limits: Limits) -> DataFrame:
+    """Per block, its pickled ``matcher``."""
+
+    def build(items: pa.Table) -> pa.Table:
+        return pa.table({"matcher": [pickle.dumps(_Matcher(items, limits, alone=False))]})
+
+    return checkpoint(blocks.groupBy("block").applyInArrow(build, "matcher binary"))
+
+
 def _findings(matcher: Broadcast, earlier: Column | None = None) -> Column:
     """What a block finds in ``text``, on top of the ``earlier`` hits of other blocks."""
 
@@ -237,7 +262,7 @@ def _findings_if_clear(windows: Broadcast) -> Column:
     return F.explode(F.transform(F.array(count_if_clear(whole_text())), without_hits))
 
 
-def _examined_until_clean(texts: DataFrame, matchers: Sequence[Broadcast]) -> DataFrame:
+def _examined_until_clean(texts: DataFrame, matchers: DataFrame) -> DataFrame:
     """(serial, found) for (serial, text), cutting again wherever the sides of a cut form a window.
 
     Every cut leaves fewer words, which tells a text's first pass from its last.
@@ -251,29 +276,46 @@ def _examined_until_clean(texts: DataFrame, matchers: Sequence[Broadcast]) -> Da
     return reduce(DataFrame.union, passes).groupBy("serial").agg(found.alias("found"))
 
 
-def _examined(texts: DataFrame, matchers: Sequence[Broadcast]) -> DataFrame:
+def _examined(texts: DataFrame, matchers: DataFrame) -> DataFrame:
     """(serial, found) for (serial, text): the hits of all blocks together, cut out once."""
 
-    def hits_of(matcher: Broadcast) -> DataFrame:
-        found = texts.withColumn("found", _findings(matcher)).where("found.n_hit > 0")
-        hits = F.struct("found.spans", "found.items").alias("hits")
-        return checkpoint(found.select("serial", hits))
-
-    *others, last = matchers
-    hits = reduce(DataFrame.union, map(hits_of, others))
-    earlier = hits.groupBy("serial").agg(F.collect_list("hits").alias("earlier"))
-    found = _findings(last, F.col("earlier")).alias("found")
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pickled, bundle in (row for batch in batches for row in zip(*batch.columns)):
+            matcher, rows = pickle.loads(pickled.as_buffer()), bundle.values
+            step = math.ceil(len(rows) / (rows.nbytes // BATCH_BYTES + 1))
+            for start in range(0, len(rows), step):
+                serials, some = rows.slice(start, step).flatten()
+                found = matcher.examine(some, pa.nulls(len(some)))
+                hits = {"serial": serials, **{x: found.field(x) for x in ("spans", "items")}}
+                yield pa.record_batch(hits).filter(pc.greater(found.field("n_hit"), 0))
+
+    n_bundles = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUNDLE_BYTES + 1
+    bundles = checkpoint(
+        texts.groupBy(F.pmod(F.xxhash64("serial"), n_bundles).alias("number"))
+        .agg(F.collect_list(F.struct("serial", whole_text().alias("text"))).alias("bundle"))
+        .repartition(n_bundles, "number")
+        .select("bundle")
+    )
+    meetings = matchers.crossJoin(bundles.hint("shuffle_replicate_nl"))
+    hits = meetings.mapInArrow(match, f"serial long, {_HITS}").groupBy("serial")
+    earlier = hits.agg(F.collect_list(F.struct("spans", "items")).alias("earlier"))
+    # A matcher without items only merges the hits that it is given.
+    no_items = pa.table(dict.fromkeys(("item_id", "text"), pa.array([], pa.string())))
+    merger = texts.sparkSession.sparkContext.broadcast(_Matcher(no_items, Limits(), alone=False))
+    found = _findings(merger, F.col("earlier")).alias("found")
     return checkpoint(texts.join(earlier, "serial", "left").select("serial", found))
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The items in blocks that exceed ``block_bytes`` by less than one item."""
+def _blocks(items: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The items, and how many blocks they fill; if several, each item has its ``block``.
+
+    A block exceeds ``block_bytes`` by less than one item.
+    """
     items = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = F.octet_length("text") + 1
     total = items.agg(F.sum(size)).first()[0] or 0
     if total <= block_bytes:
-        return [items]
+        return items, 1
     placed = OrderedGroups.of(items, [], ["item_id", "text"]).running_sum("end", size).rows
     numbered = checkpoint(placed.withColumn("block", F.floor((F.col("end") - 1) / block_bytes)))
-    numbers = sorted(row.block for row in numbered.select("block").distinct().collect())
-    return [numbered.where(F.col("block") == number) for number in numbers]
+    return numbered, math.ceil(total / block_bytes)

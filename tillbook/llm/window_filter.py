@@ -10,10 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pandas.util import hash_array
 
 from tillbook.llm.texts import Words
 
+PARTS = "start long, bits binary, sizes array<long>"
+
+_PART_BYTES = 2**16
 _BITS_PER_WINDOW = 12
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 _ROLL = np.uint64(0x9E37_79B9_7F4A_7C15)
@@ -36,6 +40,18 @@ class WindowFilter:
                 hashes = hash_array(hashes)
                 np.bitwise_or.at(self._bytes, *self._places(hashes))
 
+    def parts(self) -> pa.RecordBatch:
+        """The filter as rows of ``PARTS``."""
+        starts = range(0, len(self._bytes), _PART_BYTES)
+        bits = [self._bytes[start : start + _PART_BYTES].tobytes() for start in starts]
+        sizes = pa.array([sorted(self._sizes)] * len(starts), pa.list_(pa.int64()))
+        return pa.record_batch({"start": starts, "bits": bits, "sizes": sizes})
+
+    def add_part(self, start: int, bits: bytes, sizes: Sequence[int]) -> None:
+        """Add one of the :meth:`parts` of an equally large filter."""
+        self._bytes[start : start + len(bits)] |= np.frombuffer(bits, np.uint8)
+        self._sizes.update(sizes)
+
     def suspects(self, texts: Words) -> np.ndarray:
         """For each text, whether it may hold a window."""
         suspect = np.zeros(len(texts.bounds) - 1, bool)
@@ -61,3 +77,10 @@ class WindowFilter:
 
     def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (hashes >> 3) % len(self._bytes), 1 << (hashes & 7).astype(np.uint8)
+
+
+def merged_parts(parts: pa.Table) -> pa.Table:
+    """The union of several filters' parts with the same ``start``, as one row."""
+    bits = np.bitwise_or.reduce([np.frombuffer(x, np.uint8) for x in parts["bits"].to_pylist()])
+    sizes = sorted(set().union(*parts["sizes"].to_pylist()))
+    return pa.table([parts["start"][:1], [bits.tobytes()], [sizes]], schema=parts.schema)
