@@ -6,6 +6,9 @@ bounded number of pairs per row. Large groups go through prefix filtering (Chaud
 Kaushik, "A primitive operator for similarity joins in data cleaning", 2006): an item that must
 share t groups with a partner can sit out its t - 1 largest and still meets every such partner in
 another. The groups sat out are then looked up for the promising pairs only. The result is exact.
+
+Pairs are not shuffled one by one. Each group sends an item the list of its more frequent partners,
+and the task that gets an item's lists counts them. The most frequent items thus get the least.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.operators.joins import attach, broadcast_if_small, in_tasks, look_up
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.session import checkpoint
 
@@ -34,33 +37,64 @@ def overlapping_pairs(
     groups. Items with fewer than ``min_groups`` take no part. ``required(n_a, n_b)`` is how many
     groups a pair must share; it is symmetric and does not fall when either argument grows.
     """
-    rows = checkpoint(memberships.distinct())
-    sizes = rows.groupBy("group").agg(F.count("*").alias("size"))
-    large_groups = checkpoint(sizes.where(F.col("size") > small_group))
+    n_rows = memberships.count()
+    rows = checkpoint(in_tasks(memberships, n_rows, "group", "item").distinct())
+    is_large = F.col("size") > small_group
+    # A large group keeps a row of its own, and small ones are only counted by size.
+    sizes = checkpoint(
+        _sizes(rows).groupBy(F.when(is_large, F.col("group")).alias("group"), "size").count()
+    )
+    large_groups = sizes.where(is_large).drop("count")
     rows = rows.join(broadcast_if_small(large_groups), "group", "left")
 
-    fewest_needed = required(F.count("*"), F.lit(min_groups))
+    n, n_large = F.count("*"), F.count("size")
     items = checkpoint(
         rows.groupBy("item")
-        .agg(F.count("*").alias("n"), F.least(F.count("size"), fewest_needed - 1).alias("sat_out"))
+        .agg(
+            n.alias("n"),
+            F.least(n_large, required(n, F.lit(min_groups)) - 1).alias("sat_out"),
+            (required(n, n) - n_large).alias("must_meet"),
+        )
         .where(F.col("n") >= min_groups)
-    ).transform(broadcast_if_small)
-    in_small = rows.where(F.col("size").isNull()).join(items, "item")
+        .withColumn("reach", _reach(F.col("n"), required, n_rows))
+    )
+    in_small = look_up(rows.where(F.col("size").isNull()), items, "item")
+    lists = _whole_groups(in_tasks(in_small, n_rows, "group"))
+    n_pairs = _total_pairs(sizes.where(~is_large), F.col("count"))
     needed = required(F.col("n_a"), F.col("n_b"))
     if large_groups.isEmpty():
-        return _qualifying(_count_meetings(_whole_groups(in_small), needed), F.col("seen"), needed)
+        return _qualifying(_count_meetings(lists, n_pairs, items), F.col("seen"), needed)
 
-    in_large = _largest_first(rows.where(F.col("size").isNotNull()).join(items, "item"))
+    in_large = _largest_first(look_up(rows.where(F.col("size").isNotNull()), items, "item"))
     sits_out = F.col("rank") <= F.col("sat_out")
-    pairs = _whole_groups(in_small).union(_tile_pairs(in_large.where(~sits_out), small_group))
+    lists = lists.union(_tiled_groups(in_large.where(~sits_out), small_group))
+    n_pairs += _total_pairs(_sizes(in_large.where(~sits_out)), F.lit(1))
     # All items rank their groups in the same order, so the shared groups that go unseen are all
     # among those sat out by one of the two.
     promising = F.col("seen") + F.col("sat_out") >= needed
-    candidates = checkpoint(_count_meetings(pairs, needed).where(promising))
+    candidates = checkpoint(_count_meetings(lists, n_pairs, items).where(promising))
     checked = candidates.join(_count_unseen(candidates, in_large, sits_out), ["a", "b"], "left")
     return _qualifying(checked, F.col("seen") + F.coalesce("unseen", F.lit(0)), needed)
 
 
+def _reach(n: Column, required: Requirement, most: int) -> Column:
+    """By bisection, the most groups that a partner can have if ``n`` shared ones are to suffice."""
+
+    def extended(reach: Column, step: Column) -> Column:
+        return F.when(required(n, reach + step) <= n, reach + step).otherwise(reach)
+
+    steps = F.lit([2**bit for bit in range(most.bit_length(), -1, -1)])
+    return F.aggregate(steps, F.lit(0).cast("bigint"), extended)
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("group").agg(F.count("*").alias("size"))
+
+
+def _total_pairs(sizes: DataFrame, n_groups: Column) -> int:
+    return (sizes.agg(F.sum(n_groups * F.col("size") * (F.col("size") - 1))).first()[0] or 0) // 2
+
+
 def _qualifying(pairs: DataFrame, shared: Column, needed: Column) -> DataFrame:
     return pairs.where(shared >= needed).select("a", "b", shared.alias("shared"), "n_a", "n_b")
 
@@ -74,46 +108,60 @@ def _largest_first(rows: DataFrame) -> DataFrame:
 
 
 def _members() -> Column:
-    return F.sort_array(F.collect_list(F.struct("item", "n", "sat_out"))).alias("members")
+    member = F.struct("n", "item", "must_meet", "reach")
+    return F.sort_array(F.collect_list(member)).alias("members")
 
 
 def _whole_groups(rows: DataFrame) -> DataFrame:
-    """(first, second) for the pairs in small groups: each member with those after it."""
-    later = F.sequence(F.col("at") + 1, F.size("members") - 1)
-    return (
-        rows.groupBy("group")
-        .agg(_members())
-        .select("members", F.posexplode("members").alias("at", "first"))
-        .where(F.col("at") < F.size("members") - 1)
-        .select("members", "first", F.explode(later).alias("at"))
-        .select("first", F.get("members", F.col("at")).alias("second"))
-    )
+    """The partner lists from small groups."""
+    groups = rows.groupBy("group").agg(_members())
+    return _partner_lists(groups, lambda _own, at: F.slice("members", at + 2, F.size("members")))
 
 
-def _tile_pairs(rows: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs in large groups, which are cut into tiles so that no task holds one whole."""
+def _tiled_groups(rows: DataFrame, tile_size: int) -> DataFrame:
+    """The partner lists from large groups, cut into tiles so that no task holds one whole."""
     tile_counts = rows.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
     tile = F.pmod(F.xxhash64("item"), F.col("n_tiles")).alias("tile")
     tiles = attach(rows, tile_counts, "group").groupBy("group", "n_tiles", tile).agg(_members())
-    visitors = tiles.withColumn("host", F.explode(F.sequence("tile", F.col("n_tiles") - 1)))
-    hosts = tiles.select("group", F.col("tile").alias("host"), F.col("members").alias("partners"))
-    return (
-        visitors.join(hosts, ["group", "host"])
-        .withColumn("one", F.explode("members"))
-        .withColumn("other", F.explode("partners"))
-        .where((F.col("tile") < F.col("host")) | (F.col("one.item") < F.col("other.item")))
-        .select(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
-    )
+    visitors = tiles.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    hosts = tiles.select("group", F.col("tile").alias("host"), F.col("members").alias("others"))
+    visits = visitors.join(hosts, ["group", "host"])
+    return _partner_lists(visits, lambda own, _at: F.filter("others", lambda x: x > own))
 
 
-def _count_meetings(pairs: DataFrame, needed: Column) -> DataFrame:
-    """Count where two items meet, unless one of them has too few groups to ever qualify."""
-    return (
-        pairs.select("first.*", "second.*")
-        .toDF("a", "n_a", "sat_out_a", "b", "n_b", "sat_out_b")
-        .where(needed <= F.least("n_a", "n_b"))
-        .groupBy("a", "b", "n_a", "n_b", F.greatest("sat_out_a", "sat_out_b").alias("sat_out"))
+def _partner_lists(groups: DataFrame, after: Callable[[Column, Column], Column]) -> DataFrame:
+    """(item, must_meet, partners): those ``after`` a member that it has enough groups for."""
+
+    def listed(own: Column, at: Column) -> Column:
+        within_reach = F.filter(after(own, at), lambda other: other.n <= own.reach)
+        return F.struct(
+            own.item.alias("item"),
+            own.must_meet.alias("must_meet"),
+            within_reach.item.alias("partners"),
+        )
+
+    return groups.select(F.inline(F.transform("members", listed))).where(F.size("partners") > 0)
+
+
+def _count_meetings(lists: DataFrame, n_pairs: int, items: DataFrame) -> DataFrame:
+    """(a, b, n_a, n_b, sat_out, seen) for the pairs that meet often enough to have a chance.
+
+    An item ``must_meet`` a more frequent partner so often even if they share all its large groups.
+    """
+    counted = (
+        in_tasks(lists, n_pairs, "item")
+        .select("item", "must_meet", F.explode("partners").alias("partner"))
+        .groupBy("item", "must_meet", "partner")
         .agg(F.count("*").alias("seen"))
+        .where(F.col("seen") >= F.col("must_meet"))
+    )
+    details = broadcast_if_small(items.select("item", F.struct("item", "n", "sat_out")))
+    a, b = F.least("own", "other"), F.greatest("own", "other")
+    return (
+        counted.join(details.toDF("item", "own"), "item")
+        .join(details.toDF("partner", "other"), "partner")
+        .select(a.item, b.item, a.n, b.n, F.greatest(a.sat_out, b.sat_out), "seen")
+        .toDF("a", "b", "n_a", "n_b", "sat_out", "seen")
     )
 
 
