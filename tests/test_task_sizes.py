@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_tables
 from tests.test_query_plans import plan_of
+from tillbook.models import recommendations
 from tillbook.operators import joins
 from tillbook.operators.overlap import overlapping_pairs
+from tillbook.plans.predictions import recommend_products
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +44,22 @@ def test_pairs_are_counted_in_the_task_that_spells_them_out(spark):
     counts = Counter(pair for items in groups for pair in combinations(sorted(items), 2))
     expected = sorted((*pair, n) for pair, n in counts.items() if n >= 2)
     assert rows_of(result, "a", "b", "shared") == expected
+
+
+def test_offers_are_not_shuffled_and_score_alike_on_every_route(spark, tmp_path, monkeypatch):
+    baskets = [(n % 45, (0, 1 + n % 6, 7 + n % 9)) for n in range(60)] + [(99, range(3, 30))]
+    data_dir = write_tables(
+        tmp_path,
+        sale_headers=[(n, buyer, None, "2024-01-01") for n, (buyer, _) in enumerate(baskets)],
+        sale_items=[(100 * n + x, n, x, 1, 1) for n, (_, xs) in enumerate(baskets) for x in xs],
+    )
+    with monkeypatch.context() as roomy:
+        roomy.setattr(joins, "ROWS_PER_TASK", 10**6)
+        expected = recommend_products(spark, data_dir, k=3)
+    assert not re.search(r"hashpartitioning\(rank", plan_of(expected))
+
+    monkeypatch.setattr(recommendations, "_RANKS_PER_BLOCK", 7)
+    monkeypatch.setattr(recommendations, "_BROADCAST_ENTRIES", 60)
+    result = recommend_products(spark, data_dir, k=3)
+    assert "Exchange" not in plan_of(result).partition("Generate posexplode(listed")[0]
+    assert rows_of(result) == rows_of(expected)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.predicates import all_present
 from tillbook.operators.baskets import product_pairs
-from tillbook.operators.joins import attach, broadcast_if_small
+from tillbook.operators.joins import broadcast_if_small, in_tasks, look_up
 from tillbook.operators.lines import with_sale
 from tillbook.operators.ordered import with_positions
 from tillbook.session import checkpoint
@@ -27,9 +28,15 @@ POPULARITY_SCORE = 0.001
 # Scores are added as whole points, so that the order of addition never decides between products.
 _POINTS = 10**9
 
-# A customer who has bought most of the catalogue gets their ranks listed in blocks of this size.
+# A customer who needs more of the popularity ranking than this is scored by many tasks, and gets
+# their ranks listed in blocks of this size.
 _RANKS_PER_BLOCK = 4096
 
+# The lists of the most bought products are broadcast up to this many entries, about 64 MB. A list
+# takes a few entries' room itself. All other lists are joined, so neither changes the result.
+_BROADCAST_ENTRIES = 4_000_000
+_ENTRIES_PER_LIST = 6
+
 
 def recommend_products(
     sale_items: DataFrame, sale_headers: DataFrame, cutoff: date, k: int,
@@ -48,17 +55,31 @@ def recommend_products(
     early = sale_headers.where(all_present("customer_id") & (F.col("sale_date") < cutoff))
     lines = with_sale(sale_items, early)
     purchases = checkpoint(lines.select("sale_id", "customer_id", "product_id"))
-    owned = checkpoint(purchases.select("customer_id", "product_id").distinct())
+    keys = "customer_id", "product_id"
+    owned = checkpoint(in_tasks(purchases.select(*keys), purchases.count(), *keys).distinct())
 
     companions = _companions(purchases, min_shared_baskets, min_confidence)
-    accompanied = attach(owned, companions, "product_id")
-    suggested = accompanied.select("customer_id", F.inline("companions"))
+    buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("falling"))
+    ranking = with_positions(buyers, "rank", ["falling", "product_id"])
+    # So many of the most bought products hold ``k`` that are new to the customer.
+    depths = checkpoint(owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth")))
+
+    is_heavy = F.col("depth") > _RANKS_PER_BLOCK
+    heavy = broadcast_if_small(depths.where(is_heavy))
+    of_others, of_heavy = (owned.join(heavy, "customer_id", how) for how in ("anti", "semi"))
+    gathered = _gathered_offers(of_others, depths.where(~is_heavy), companions, ranking)
+    if heavy.isEmpty():
+        return _best(gathered, k)
+    scattered = _scattered_offers(of_heavy, depths.where(is_heavy), companions, ranking)
+    return _best(gathered, k).union(_best(scattered, k))
+
+
+def _best(offers: DataFrame, k: int) -> DataFrame:
+    """Each customer's ``k`` best of the offers (customer_id, product_id, points)."""
     by_points = Window.partitionBy("customer_id").orderBy(F.desc("points"), "product_id")
     # A product that the customer has bought comes in without points, which rules it out.
     return (
-        suggested.unionByName(_popular(owned, k))
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        offers.groupBy("customer_id", "product_id")
         .agg(F.sum("points").alias("points"), F.bool_or(F.isnull("points")).alias("bought"))
         .where(~F.col("bought"))
         .withColumn("place", F.row_number().over(by_points))
@@ -71,39 +92,108 @@ def _as_points(score: Column) -> Column:
     return (score * _POINTS).cast("bigint").alias("points")
 
 
+def _confidence(shared: Column) -> Column:
+    return shared / (F.col("baskets") + PRIOR_BASKETS)
+
+
 def _companions(purchases: DataFrame, min_shared_baskets: int, min_confidence: float) -> DataFrame:
-    """Per product, its ``companions`` as an array of (product_id, points)."""
+    """Per product, its ``baskets``, its ``companions`` and the baskets ``shared`` with each."""
     directions = F.array(
         *(
             F.struct(
-                F.col(given).alias("given"),
-                F.col(other).alias("product_id"),
-                _as_points(F.col("shared") / (F.col(f"n_{given}") + PRIOR_BASKETS)),
+                F.col(given).alias("product_id"),
+                F.col(f"n_{given}").alias("baskets"),
+                F.col(other).alias("companion"),
             )
             for given, other in (("a", "b"), ("b", "a"))
         )
     )
+    found = F.sort_array(F.collect_list(F.struct("shared", "companion")))
     return checkpoint(
         product_pairs(purchases, min_shared_baskets)
-        .select(F.inline(directions))
-        .where(F.col("points") >= int(min_confidence * _POINTS))
-        .groupBy("given")
-        .agg(F.collect_list(F.struct("product_id", "points")).alias("companions"))
-        .withColumnRenamed("given", "product_id")
+        .select(F.inline(directions), "shared")
+        .where(_as_points(_confidence(F.col("shared"))) >= int(min_confidence * _POINTS))
+        .groupBy("product_id", "baskets")
+        .agg(found.companion.alias("companions"), found.shared.alias("shared"))
     )
 
 
-def _popular(owned: DataFrame, k: int) -> DataFrame:
-    """For each customer, just enough of the most bought products that ``k`` of them are new."""
-    buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("falling"))
-    ranking = with_positions(buyers, "rank", ["falling", "product_id"])
+def _companions_and_itself() -> Column:
+    """The product comes last, where ``shared`` has no number and hence gives it no points."""
+    return F.array_append(F.coalesce("companions", F.array()), F.col("product_id"))
+
+
+def _gathered_offers(
+    owned: DataFrame, depths: DataFrame, companions: DataFrame, ranking: DataFrame
+) -> DataFrame:
+    """The offers to customers who fit into a task, partitioned by customer.
+
+    Only a row per purchase and one per customer are shuffled. The offers, which are many times
+    more, are spelled out by the task that also adds them up and ranks them. A purchase of a common
+    product does not even carry its list there.
+    """
+    products = checkpoint(ranking.join(companions, "product_id", "left"))
+    last_common, n_offers = _broadcast_ranks_and_offers(products)
+    n_offers += depths.agg(F.sum("depth")).first()[0] or 0
+    lists, fields = products.dropna(subset="companions"), ["baskets", "companions", "shared"]
+    is_common = F.col("rank") <= last_common
+    own_list = F.struct(*fields).alias("own")
+    common = F.broadcast(lists.where(is_common).select("product_id", own_list))
+    rare = lists.where(~is_common).select("product_id", *fields)
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", "product_id"))).product_id
+    popular = ranking.where(F.col("rank") <= _RANKS_PER_BLOCK).agg(by_rank).scalar()
+
+    is_purchase, at = F.isnull("depth"), F.col("at")
+    listed = F.when(is_purchase, _companions_and_itself()).otherwise(F.slice(popular, 1, "depth"))
+    popularity = POPULARITY_SCORE / (at + 1)
+    score = F.when(is_purchase, _confidence(F.get("shared", at))).otherwise(popularity)
+    # No list is empty, and an outer explode keeps Spark from testing that before the shuffle.
+    return (
+        look_up(owned.join(common, "product_id", "anti"), rare, "product_id", "left")
+        .unionByName(owned.join(common, "product_id", "semi"), allowMissingColumns=True)
+        .unionByName(depths, allowMissingColumns=True)
+        .transform(in_tasks, n_offers, "customer_id")
+        .join(common, "product_id", "left")
+        .withColumns({name: F.coalesce(name, f"own.{name}") for name in fields})
+        .select("customer_id", "depth", "baskets", "shared", listed.alias("listed"))
+        .select("*", F.posexplode_outer("listed").alias("at", "product_id"))
+        .select("customer_id", "product_id", _as_points(score))
+    )
+
+
+def _broadcast_ranks_and_offers(products: DataFrame) -> tuple[int, int]:
+    """Up to which rank the lists fit into a broadcast, and how many offers all purchases make."""
+    length = F.size(_companions_and_itself())
+    tiers = sorted(
+        products.groupBy(F.floor(8 * F.log2("rank")))
+        .agg(
+            F.max("rank").alias("last"),
+            F.sum(length + _ENTRIES_PER_LIST).alias("entries"),
+            F.sum(-F.col("falling") * length).alias("offers"),
+        )
+        .collect()
+    )
+    totals = accumulate(tier.entries for tier in tiers)
+    fitting = (tier.last for tier, total in zip(tiers, totals) if total <= _BROADCAST_ENTRIES)
+    return max(fitting, default=0), sum(tier.offers for tier in tiers)
+
+
+def _scattered_offers(
+    owned: DataFrame, depths: DataFrame, companions: DataFrame, ranking: DataFrame
+) -> DataFrame:
+    """The offers to customers who may have bought most of the catalogue, in no order."""
+    suggested = (
+        look_up(owned, companions, "product_id", "left")
+        .select("*", F.posexplode(_companions_and_itself()).alias("at", "offer"))
+        .select("customer_id", "offer", _as_points(_confidence(F.get("shared", F.col("at")))))
+    )
+    blocks = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))
     last_in_block = F.least(F.col("block") + _RANKS_PER_BLOCK - 1, "depth")
     return (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + k).alias("depth"))
-        .withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
+        depths.withColumn("block", F.explode(blocks))
         .repartition("customer_id", "block")
         .select("customer_id", F.explode(F.sequence("block", last_in_block)).alias("rank"))
         .join(broadcast_if_small(ranking), "rank")
         .select("customer_id", "product_id", _as_points(POPULARITY_SCORE / F.col("rank")))
+        .union(suggested)
     )
