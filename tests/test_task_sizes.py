@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, write_tables
+from tests.support import assert_matches_sql, frame, rows_of, write_tables
 from tests.test_query_plans import plan_of
 from tillbook.models import recommendations
 from tillbook.operators import joins
 from tillbook.operators.overlap import overlapping_pairs
 from tillbook.plans.predictions import recommend_products
+from tillbook.plans.rankings import top_seller_per_product
 
 
 @pytest.fixture(autouse=True)
@@ -63,3 +64,16 @@ def test_offers_are_not_shuffled_and_score_alike_on_every_route(spark, tmp_path,
     result = recommend_products(spark, data_dir, k=3)
     assert "Exchange" not in plan_of(result).partition("Generate posexplode(listed")[0]
     assert rows_of(result) == rows_of(expected)
+
+
+def test_top_sellers_take_more_tasks_for_more_lines(spark, tmp_path):
+    terms = {"role": "vendedor", "salary": 1, "sex": "F"}
+    data_dir = write_tables(
+        tmp_path,
+        employees=[{"id": n, "name": f"seller {n}", **terms} for n in range(5)],
+        sale_headers=[(n, None, n % 6, None) for n in range(100)],
+        sale_items=[(n, min(n % 130, 99), n % 17, n % 4 or None, 1) for n in range(800)],
+    )
+    result = top_seller_per_product(spark, data_dir)
+    assert min(task_counts(result), default=0) >= 800 / 40
+    assert_matches_sql(result, top_seller_per_product, data_dir)

@@ -16,6 +16,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.money import total, total_or_zero
 from tillbook.functions.predicates import all_present
 from tillbook.functions.text import fold
+from tillbook.operators.joins import attach, broadcast_if_small, in_tasks, look_up
 from tillbook.operators.lines import valued_sales, with_sale
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.totals import names_by, units_and_revenue
@@ -170,13 +171,22 @@ def monthly_best_products(
 def top_seller_per_product(
     sale_items: DataFrame, sale_headers: DataFrame, employees: DataFrame
 ) -> DataFrame:
-    """For every product, the employee who sold the most units of it and how many sold any."""
-    seller = F.struct("seller_id", "name", "units")
-    return (
-        with_sale(sale_items, sale_headers)
+    """For every product, the employee who sold the most units of it and how many sold any.
+
+    There are nearly as many pairs of product and seller as lines, so the number of tasks follows
+    the number of lines, and names are fetched for the winners only.
+    """
+    n_lines = sale_items.count()
+    sales = sale_headers.select(F.col("id").alias("sale_id"), "seller_id")
+    staff = names_by(employees, "seller_id")
+    seller = F.struct("seller_id", "units")
+    winners = (
+        look_up(sale_items.select("sale_id", "product_id", "quantity"), sales, "sale_id")
+        .transform(in_tasks, n_lines, "product_id", "seller_id")
         .groupBy("product_id", "seller_id")
         .agg(F.sum("quantity").alias("units"))
-        .join(names_by(employees, "seller_id"), "seller_id")
+        .join(broadcast_if_small(staff.select("seller_id")), "seller_id")
+        .transform(in_tasks, n_lines, "product_id")
         .groupBy("product_id")
         .agg(
             leader(seller, F.col("units"), tie_break="seller_id").alias("top"),
@@ -184,6 +194,10 @@ def top_seller_per_product(
         )
         .select("product_id", "top.*", "n_sellers")
     )
+    names = staff.groupBy("seller_id").agg(F.min("name").alias("name"))
+    return attach(winners, names, "seller_id").select(
+        "product_id", "seller_id", "name", "units", "n_sellers"
+    )
 
 
 def seller_monthly_ranking(
