@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
 from tests.test_query_plans import plan_of
 from tillbook.models import recommendations
-from tillbook.operators import joins
+from tillbook.operators import graphs, joins
 from tillbook.operators.overlap import overlapping_pairs
 from tillbook.plans.predictions import recommend_products
 from tillbook.plans.rankings import top_seller_per_product
@@ -77,3 +77,11 @@ def test_top_sellers_take_more_tasks_for_more_lines(spark, tmp_path):
     result = top_seller_per_product(spark, data_dir)
     assert min(task_counts(result), default=0) >= 800 / 40
     assert_matches_sql(result, top_seller_per_product, data_dir)
+
+
+def test_page_rank_takes_more_tasks_for_more_links(spark):
+    star = spark.range(1, 301).selectExpr("0L AS a", "id AS b", "2L AS weight")
+    result = graphs.page_rank(star, steps=1, damping=0.5)
+    assert min(task_counts(result), default=0) >= 600 / 40
+    leaves = [(leaf, 2, (1 + 1 / 300) / 602) for leaf in range(1, 301)]
+    assert_same_rows(result.collect(), [(0, 600, 0.5), *leaves])
