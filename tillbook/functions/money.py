@@ -27,8 +27,12 @@ def total(amount: Column | str) -> Column:
 
     It adds whole cents, which is as exact as adding wide decimals and about a third faster.
     """
-    cents = (F.col(amount) if isinstance(amount, str) else amount) * 100
-    return (F.sum(cents.cast("bigint")) * F.lit(Decimal("0.01"))).cast(AMOUNT)
+    return _sum_of_cents(_cents(amount))
+
+
+def total_of_lines() -> Column:
+    """The :func:`total` of :func:`line_amount`, multiplied in whole cents as well."""
+    return _sum_of_cents(F.col("quantity") * _cents("unit_price"))
 
 
 def total_or_zero(amount: Column | str) -> Column:
@@ -39,3 +43,11 @@ def total_or_zero(amount: Column | str) -> Column:
 def scaled(amount: Column, factor: Decimal) -> Column:
     """The amount times ``factor``, rounded half away from zero to cents."""
     return F.round(amount * F.lit(factor), 2).cast(AMOUNT)
+
+
+def _cents(amount: Column | str) -> Column:
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
+
+
+def _sum_of_cents(cents: Column) -> Column:
+    return (F.sum(cents) * F.lit(Decimal("0.01"))).cast(AMOUNT)

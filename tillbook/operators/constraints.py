@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField
 
 from tillbook.functions.parsing import parse, parse_member
 from tillbook.functions.predicates import all_present
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import broadcast_if_small, sieved
 from tillbook.session import checkpoint
 
 VIOLATIONS = "violations"
@@ -77,15 +77,24 @@ def coerce_types(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     return _convert(rows, Rule.TYPE, typed)
 
 
-def check_foreign_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Flag values that are no ``id`` of their column's parent table. Null refers to nothing."""
+def check_foreign_keys(
+    rows: DataFrame, parents: Mapping[str, DataFrame], references: DataFrame | None = None
+) -> DataFrame:
+    """Flag values that are no ``id`` of their column's parent table. Null refers to nothing.
+
+    ``references`` is a table, cheap to read, with all values of those columns under the same names.
+    Given it, each value is looked up once, and the rows are not shuffled unless very many dangle.
+    """
+    dangling = {}
     for name, parent in parents.items():
-        ids = parent.select(F.col("id").alias(name), F.lit(True).alias(f"_known_{name}"))
-        rows = rows.join(ids, name, "left")
-    dangling = {
-        name: F.col(name).isNotNull() & F.col(f"_known_{name}").isNull() for name in parents
-    }
-    return _flag(rows, Rule.FOREIGN_KEY, dangling).drop(*(f"_known_{name}" for name in parents))
+        ids, matched = parent.select(F.col("id").alias(name)), f"_matched_{name}"
+        if references is None:
+            dangling[name] = F.col(name).isNotNull() & F.col(matched).isNull()
+        else:
+            unknown = references.select(name).distinct().join(ids, name, "left_anti")
+            ids, dangling[name] = broadcast_if_small(checkpoint(unknown)), F.isnotnull(matched)
+        rows = rows.join(ids.withColumn(matched, F.lit(True)), name, "left")
+    return _flag(rows, Rule.FOREIGN_KEY, dangling).drop(*(f"_matched_{name}" for name in parents))
 
 
 def check_unique(
@@ -98,26 +107,36 @@ def check_unique(
     struct ``holder`` describes the row that holds the key: ``is_new`` (false for an existing
     row), its ``order_by`` value and the columns in ``show``.
     """
-    claims = rows.where(all_present(*key))
+    rows, columns = checkpoint(rows), list(dict.fromkeys([*key, order_by, *show]))
+    claims = all_present(*key)
     if VIOLATIONS in rows.columns:
-        claims = claims.where(F.size(VIOLATIONS) == 0)
-
-    def first_per_key(candidates: DataFrame, is_new: bool) -> DataFrame:
-        holder = F.struct(
-            F.lit(is_new).alias("is_new"),
-            F.min(order_by).alias(order_by),
-            *(F.min_by(name, order_by).alias(name) for name in show),
+        claims &= F.size(VIOLATIONS) == 0
+
+    def first(is_new: bool) -> Column:
+        eligible = F.col("_is_new") == is_new
+        order = F.when(eligible, F.col(order_by))
+        shown = (F.min_by(name, order).alias(name) for name in show)
+        holder = F.struct(F.lit(is_new).alias("is_new"), F.min(order).alias(order_by), *shown)
+        return F.when(F.bool_or(eligible), holder)
+
+    keyed = rows.where(all_present(*key)).select(*columns, F.when(claims, True).alias("_is_new"))
+    stored = sieved(existing, keyed.select(*key)).select(*columns, F.lit(False).alias("_is_new"))
+    # Most rows are alone with their key and hold it themselves; only the other keys are joined.
+    contested = checkpoint(
+        keyed.union(stored)
+        .groupBy(*key)
+        .agg(
+            F.coalesce(first(is_new=False), first(is_new=True)).alias("holder"),
+            ((F.count("*") > 1) & F.bool_or("_is_new")).alias("_contested"),
         )
-        return candidates.groupBy(*key).agg(holder.alias("new" if is_new else "stored"))
-
-    earliest = checkpoint(first_per_key(claims, is_new=True))
-    # The existing table is only filtered, which takes no shuffle of it when the new keys are few.
-    contested = existing.join(earliest, list(key), "left_semi").hint("rebalance")
-    holders = earliest.join(first_per_key(contested, is_new=False), list(key), "left").select(
-        *key, F.coalesce("stored", "new").alias("holder")
+        .where("_contested")
+        .drop("_contested")
     )
+    itself = F.when(claims, F.struct(F.lit(True).alias("is_new"), order_by, *show))
+    held = rows.join(broadcast_if_small(contested), list(key), "left")
+    held = held.withColumn("holder", F.coalesce("holder", itself))
     taken = ~F.col("holder.is_new") | (F.col("holder")[order_by] < F.col(order_by))
-    return _flag(attach(rows, holders, key, "left"), Rule.UNIQUE, {",".join(key): taken})
+    return _flag(held, Rule.UNIQUE, {",".join(key): taken})
 
 
 def _convert(rows: DataFrame, rule: Rule, converted: Mapping[str, Column]) -> DataFrame:

@@ -17,7 +17,7 @@ from tillbook.functions.parsing import parse
 from tillbook.functions.text import strip
 from tillbook.operators import constraints
 from tillbook.operators.constraints import Rule, violates
-from tillbook.operators.joins import id_ranges, ids_referred_to
+from tillbook.operators.joins import broadcast_if_small, id_ranges, ids_referred_to
 from tillbook.operators.ordered import assign_ids, running_total
 from tillbook.session import checkpoint
 from tillbook.sources.schemas import (
@@ -54,7 +54,7 @@ def lookup_employees(requests: DataFrame, employees: DataFrame) -> DataFrame:
         "role",
     )
     parsed = requests.withColumn("employee_id", parse("employee_id", ID))
-    return parsed.join(staff, "employee_id", "left").fillna({"found": False})
+    return parsed.join(broadcast_if_small(staff), "employee_id", "left").fillna({"found": False})
 
 
 def filter_by_role(
@@ -112,12 +112,13 @@ def register_sales(
 ) -> DataFrame:
     """Decisions on new sales. The submitter is the seller; customer and date are optional."""
     schema = SCHEMAS["sale_headers"]
-    buyers = ids_referred_to(customers, requests, parse("customer_id", ID))
+    typed_in = requests.select(parse("customer_id", ID).alias("customer_id"))
+    buyers = ids_referred_to(customers, typed_in, F.col("customer_id"))
     checked = (
         lookup_employees(_distinct_with_raw(requests), employees)
         .withColumnRenamed("employee_id", "seller_id")
         .transform(constraints.coerce_types, [schema["customer_id"], schema["sale_date"]])
-        .transform(constraints.check_foreign_keys, {"customer_id": buyers})
+        .transform(constraints.check_foreign_keys, {"customer_id": buyers}, typed_in)
     )
     reason = (
         F.when(~F.col("found"), "unknown_employee")
@@ -142,7 +143,7 @@ def register_sale_items(
         .transform(constraints.check_not_null, SALE_ITEM_KEY)
         .transform(constraints.check_not_negative, ["quantity", "unit_price"])
         .transform(constraints.check_unique, sale_items, SALE_ITEM_KEY, "seq")
-        .transform(constraints.check_foreign_keys, parents)
+        .transform(constraints.check_foreign_keys, parents, requests)
     )
     reason = (
         F.when(violates(Rule.REQUIRED), "missing_key")
@@ -203,6 +204,7 @@ def _numbered(
     decisions = checked.select("seq", *values, reason.alias("reason"), "raw").withColumn(
         "rejected", F.col("reason").isNotNull()
     )
-    return assign_ids(decisions, existing, ["rejected", "seq"]).select(
+    # Sorting reads its input twice, first to sample it, and would run all the checks both times.
+    return assign_ids(checkpoint(decisions), existing, ["rejected", "seq"]).select(
         "seq", F.when(~F.col("rejected"), F.col("id")).alias("id"), *values, "reason", "raw"
     )

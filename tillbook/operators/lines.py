@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import leader
-from tillbook.functions.money import line_amount, total
+from tillbook.functions.money import line_amount, total, total_of_lines
 
 
 def with_sale(rows: DataFrame, sale_headers: DataFrame, how: str = "inner") -> DataFrame:
@@ -27,13 +27,13 @@ def valued_sales(sale_items: DataFrame, sale_headers: DataFrame) -> DataFrame:
     The lines are summed before the join. That shrinks the shuffle, collapses even the largest
     sale to one row, and leaves the rows partitioned the way the join needs them.
     """
-    amounts = sale_items.groupBy("sale_id").agg(total(line_amount()).alias("amount"))
+    amounts = sale_items.groupBy("sale_id").agg(total_of_lines().alias("amount"))
     return with_sale(amounts, sale_headers)
 
 
 def party_totals(sale_items: DataFrame, sale_headers: DataFrame, party: str) -> DataFrame:
     """Per ``customer_id`` or ``seller_id`` with a line: total, n_sales and last_sale_date."""
-    sales = valued_sales(sale_items, sale_headers.where(F.col(party).isNotNull()))
+    sales = valued_sales(sale_items, sale_headers).where(F.col(party).isNotNull())
     return sales.groupBy(party).agg(
         total("amount").alias("total"),
         F.count("*").alias("n_sales"),

@@ -19,7 +19,7 @@ from tillbook.functions.text import fold
 from tillbook.operators.joins import attach, broadcast_if_small, in_tasks, look_up
 from tillbook.operators.lines import valued_sales, with_sale
 from tillbook.operators.ordered import OrderedGroups
-from tillbook.operators.totals import names_by, units_and_revenue
+from tillbook.operators.totals import names_by, product_sums, units_and_revenue
 from tillbook.operators.trends import product_months
 from tillbook.session import checkpoint
 
@@ -229,11 +229,11 @@ def seller_monthly_ranking(
 
 
 def _units_per_product(sale_items: DataFrame) -> DataFrame:
-    return sale_items.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    return product_sums(sale_items).select("product_id", "units")
 
 
 def _sales_per_product(products: DataFrame, sale_items: DataFrame, how: str) -> DataFrame:
-    counts = sale_items.groupBy("product_id").agg(F.count("*").alias("n_sales"))
+    counts = product_sums(sale_items).select("product_id", "n_sales")
     ids = products.select(F.col("id").alias("product_id"))
     return ids.join(counts, "product_id", how).fillna({"n_sales": 0})
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import line_amount, total
+from tillbook.functions.money import line_amount, total, total_of_lines
 from tillbook.operators.joins import attach
 from tillbook.operators.lines import party_totals, with_sale
 
@@ -24,7 +24,12 @@ def list_products(products: DataFrame) -> DataFrame:
 
 def units_and_revenue() -> list[Column]:
     """Aggregates over sale lines; each is null if no line has the numbers for it."""
-    return [F.sum("quantity").alias("units"), total(line_amount()).alias("revenue")]
+    return [F.sum("quantity").alias("units"), total_of_lines().alias("revenue")]
+
+
+def product_sums(sale_items: DataFrame) -> DataFrame:
+    """(product_id, units, revenue, n_sales) of every id on a line, known product or not."""
+    return sale_items.groupBy("product_id").agg(*units_and_revenue(), F.count("*").alias("n_sales"))
 
 
 def names_by(table: DataFrame, key: str) -> DataFrame:
@@ -34,7 +39,7 @@ def names_by(table: DataFrame, key: str) -> DataFrame:
 
 def product_totals(products: DataFrame, sale_items: DataFrame) -> DataFrame:
     """Units and revenue, at the prices charged, of every known product that has sold."""
-    totals = sale_items.groupBy("product_id").agg(*units_and_revenue())
+    totals = product_sums(sale_items).drop("n_sales")
     return names_by(products, "product_id").join(totals, "product_id")
 
 

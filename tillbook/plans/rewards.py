@@ -145,9 +145,12 @@ def changed_members(shop: Shop, updates: DataFrame) -> DataFrame:
 
 
 def _reward_new_lines(shop: Shop, lines: DataFrame, batch: int) -> Change:
-    added = rewards.amounts_by_party(lines).select(*PARTY, F.col("amount").alias("total"), "seq")
-    touched = added.select(PARTY).distinct()
-    before = checkpoint(shop.table(REWARD_TOTALS).join(touched, PARTY, "left_semi"))
+    added = checkpoint(
+        rewards.amounts_by_party(lines)
+        .groupBy(PARTY)
+        .agg(total_or_zero("amount").alias("total"), F.max("seq").alias("seq"))
+    )
+    before = checkpoint(shop.table(REWARD_TOTALS).join(added, PARTY, "left_semi"))
     after = (
         before.unionByName(added, allowMissingColumns=True)
         .groupBy(PARTY)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import migration
 from tillbook.operators.intake import load_table
+from tillbook.operators.lines import valued_sales
+from tillbook.operators.totals import product_sums
 from tillbook.plans import checkout, intake, loyalty, rankings, totals
-from tillbook.session import checkpoint, empty_table, new_folder
+from tillbook.session import checkpoint, computed_once, empty_table, new_folder
 from tillbook.sources.schemas import STORED_TABLES
 from tillbook.sources.shop import Change, Shop
-from tillbook.sources.tables import read_table, read_tables
+from tillbook.sources.tables import SALES, read_table, read_tables
 
 logger = logging.getLogger(__name__)
 
@@ -112,11 +114,7 @@ def run_shop_batch(spark: SparkSession, data_dir: str, shop_dir: str | None = No
 
     shop = Shop(spark, shop_dir)
     if shop.mark(REPORTS_MARK) != shop.version:
-        reports = totals.register_views(spark, shop_dir)
-        for report in (rankings.sales_statistics, rankings.most_and_least_sold):
-            reports[report.__name__] = report(spark, shop_dir)
-        tables = {f"report_{name}": rows for name, rows in reports.items()}
-        shop.commit(Change(replace=tables, marks={REPORTS_MARK: shop.version + 1}))
+        _write_reports(shop)
     return table_sizes(spark, shop_dir)
 
 
@@ -130,5 +128,16 @@ def table_sizes(spark: SparkSession, shop_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
+def _write_reports(shop: Shop) -> None:
+    """Store all reports. They share one sum of the lines per sale and one per product."""
+    items, headers = shop.tables(*SALES)
+    with computed_once(valued_sales(items, headers)), computed_once(product_sums(items)):
+        reports = totals.register_views(shop.spark, shop.path)
+        for report in (rankings.sales_statistics, rankings.most_and_least_sold):
+            reports[report.__name__] = report(shop.spark, shop.path)
+        tables = {f"report_{name}": rows for name, rows in reports.items()}
+        shop.commit(Change(replace=tables, marks={REPORTS_MARK: shop.version + 1}))
+
+
 def _quarantine(table: str) -> str:
     return f"{table}_migration_quarantine"

@@ -69,10 +69,13 @@ def sell_from_stock(shop: Shop, requests: DataFrame) -> Change:
     serving = _serve(shop, valid, FULFILMENT_LOG)
     short = serving.append[FULFILMENT_LOG].where(~F.col("granted")).select("seq", "granted")
     reason = F.coalesce("reason", F.when(~F.col("granted"), OUT_OF_STOCK))
-    final = decisions.join(short, "seq", "left").withColumn("reason", reason).drop("granted")
+    final = decisions.join(short, "seq", "left").withColumn("reason", reason)
+    # The raw request only repeats the other columns, so it is put together again afterwards.
+    raw = F.struct(*decisions.select("raw.*").columns)
+    final = checkpoint(final.drop("granted", "raw")).withColumn("raw", raw)
     batch = ITEM_INTAKE.next_batch(shop)
     served = Change(marks={FULFILMENT_LOG: batch})
-    return ITEM_INTAKE.record(checkpoint(final), batch) | serving | served
+    return ITEM_INTAKE.record(final, batch) | serving | served
 
 
 def take_stock(shop: Shop, requests: DataFrame, keep_surplus: bool = False) -> Change:
@@ -110,5 +113,5 @@ def _serve(shop: Shop, requests: DataFrame, log: str, keep_surplus: bool = False
         )
     else:
         served = checkpoint(stock.serve_requests(products, requests))
-    updates["products"] = Update(stock.decrement_stock(products, served))
+    updates["products"] = Update(checkpoint(stock.decrement_stock(products, served)))
     return Change(update=updates, append={log: served})
