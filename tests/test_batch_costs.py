@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import threading
 
 import pytest
 from pyspark.sql import DataFrame
@@ -38,7 +39,8 @@ def test_every_row_is_told_who_holds_its_key(spark, monkeypatch, limit):
     holders = {key: (is_new, seq, units) for is_new, seq, key, units in reversed(claims)}
     signed = constraints.check_not_negative(frame(spark, schema, new), ["units"])
     held = constraints.check_unique(signed, frame(spark, schema, stored), ["key"], "seq", ["units"])
-    expected = [(seq, None if key is None else holders.get(key)) for seq, key, _ in new]
+    claimed = {key for _, key, units in new if units >= 0} - {None}
+    expected = [(seq, holders[key] if key in claimed else None) for seq, key, _ in new]
     assert rows_of(held, "seq", "holder") == expected
 
 
@@ -65,10 +67,11 @@ def test_reports_share_their_sums_of_the_lines(spark, tmp_path, shop_dir, monkey
         sale_items=[(1, 1, 1, 3, "0.35"), (2, 1, 2, -1, "0.10"), (3, 1, 3, None, 5)],
     )
     Shop.open(spark, data_dir, shop_dir).commit(Change(marks={"opened": 1}))
-    plans, write = {}, Shop._write
+    plans, write, printing = {}, Shop._write, threading.Lock()
 
     def watched_write(self: Shop, name: str, rows: DataFrame, *more) -> list[str]:
-        plans[name] = plan_of(rows)
+        with printing:
+            plans[name] = plan_of(rows)
         return write(self, name, rows, *more)
 
     monkeypatch.setattr(Shop, "_write", watched_write)
